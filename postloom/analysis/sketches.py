@@ -61,12 +61,13 @@ def frequent_patterns(
         F.call_function("approx_top_k_accumulate", "term", tracked).alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = partial.agg(
+    # Without a grouping, a task with no rows would have to hand over a sketch of no known type.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("total").alias("total"),
     )
     top = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(1 / least_share)))
-    patterns = merged.where(F.col("total") > 0).select(F.inline(top).alias("term", "uses"), "total")
+    patterns = merged.select(F.inline(top).alias("term", "uses"), "total")
     return split_words(patterns.where(F.col("uses") >= F.col("total") * cut), "term")
 
 
