@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 T = TypeVar("T")
 
 _BYTES_PER_SPLIT = 128 << 20
+_BYTES_PER_MERGED_PARTITION = 1 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 
@@ -30,10 +31,16 @@ def spread(rows: DataFrame) -> DataFrame:
     Text cleaning is bound by the processor, so it pays to shuffle a few megabytes first. Inputs
     large enough to fill the cluster by themselves are returned as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    tasks = min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK))
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
+    return _repartition_if_small(rows, _BYTES_PER_SPLIT)
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`spread`, for rows that are about to be grouped by ``keys``.
+
+    Adaptive execution merges the partitions of a small shuffle however heavy the work behind it
+    is. For such inputs only, this shuffle takes the place of the grouping's own.
+    """
+    return _repartition_if_small(rows, _BYTES_PER_MERGED_PARTITION, *keys)
 
 
 @contextmanager
@@ -76,3 +83,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(F.lit(text), ArrayType(fields)))
     )
+
+
+def _repartition_if_small(rows: DataFrame, bytes_per_core: int, *keys: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK))
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * bytes_per_core else rows

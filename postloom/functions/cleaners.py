@@ -1,8 +1,9 @@
 """The nine text cleaners. Each replaces all matches and leaves null as null."""
 
+import operator
 import string
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,6 +66,15 @@ def collapse_spaces(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, "  +", " "))
 
 
+# The three slowest cleaners are skipped for a text that holds none of these. The cleaners before
+# them only put in spaces, so it is enough to look at the original text.
+_TRIGGERS = {
+    strip_retweet_markers: ["RT"],
+    strip_html: [">", ";"],
+    strip_urls: ["://", "w.", "W."],
+}
+
+
 def cleaning_steps(keep_dots: bool = True) -> list[Cleaner]:
     """The cleaners in the order in which a post goes through them."""
     return [
@@ -82,9 +92,14 @@ def cleaning_steps(keep_dots: bool = True) -> list[Cleaner]:
 
 def clean(text: Column, keep_dots: bool = True) -> Column:
     """The text after all nine cleaners. Case is kept, and the result may be empty."""
+    cleaned = text
     for step in cleaning_steps(keep_dots):
-        text = step(text)
-    return text
+        if step in _TRIGGERS:
+            needed = reduce(operator.or_, map(text.contains, _TRIGGERS[step]))
+            cleaned = F.when(needed, step(cleaned)).otherwise(cleaned)
+        else:
+            cleaned = step(cleaned)
+    return cleaned
 
 
 def normalize(text: Column, keep_dots: bool = True) -> Column:

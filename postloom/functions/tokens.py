@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postloom.functions.cleaners import ACCOUNT_NAME
 from postloom.schemas import PATTERN_WORDS
 
-_WORD = "[^ .]++"
+_WORD = "[^ .]+"
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -30,7 +30,7 @@ def words(text: Column) -> Column:
 def ngrams(text: Column, n: int) -> Column:
     """Every ``n`` consecutive words of a cleaned text that lie in one sentence, as one string."""
     run = " ".join([_WORD] * n)
-    return _matches(text, f"(?<![^ .])(?=({run})){_WORD}", group=1)
+    return _matches(text, f"(?<![^ .])(?=({run})){_WORD} ?", group=1)
 
 
 def patterns(text: Column) -> Column:

@@ -1,7 +1,8 @@
 """Communities by modularity, after the Louvain method (Blondel and others, 2008).
 
 Nodes move to the neighbouring community in which they gain the most modularity. Then each
-community becomes one node, and the same is done on that smaller graph. Unlike plain label
+community becomes one node, and the same is done on that smaller graph. At the end the single
+nodes may move once more, which frees those that joined the wrong group early. Unlike plain label
 propagation, this does not let an account that everybody mentions pull the whole graph together.
 """
 
@@ -14,10 +15,10 @@ from postloom.operators.joins import join_lookup
 from postloom.sources.scratch import materialize
 
 # All nodes move at once. If none sat a sweep out, two neighbours could swap places for ever.
-_PERCENT_MOVING = 70
+_PERCENT_MOVING = 60
 
 
-def find_communities(links: DataFrame, levels: int = 3, sweeps: int = 5) -> DataFrame:
+def find_communities(links: DataFrame, levels: int = 4, sweeps: int = 4) -> DataFrame:
     """Per node of weighted links, whose direction is ignored: its community and how well it fits.
 
     ``community`` is the name of its best-connected member and ``community_size`` their number.
@@ -25,15 +26,15 @@ def find_communities(links: DataFrame, levels: int = 3, sweeps: int = 5) -> Data
     """
     edges = materialize(_summed(both_ways(links)))
     total_weight = float(edges.agg(F.sum("weight")).first()[0] or 1)
-    return _describe(edges, _partition(edges, total_weight, levels, sweeps))
+    members = _partition(edges, total_weight, levels, sweeps)
+    return _describe(edges, _settle(edges, members, total_weight, sweeps))
 
 
 def _partition(edges: DataFrame, total_weight: float, levels: int, sweeps: int) -> DataFrame:
     """Each ``node`` with its ``degree`` and the ``name`` of its community."""
     degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = materialize(degrees.withColumn("name", F.col("node")))
-    for sweep in range(sweeps):
-        members = materialize(_move(edges, members, total_weight, seed=sweep))
+    alone = materialize(degrees.withColumn("name", F.col("node")))
+    members = _settle(edges, alone, total_weight, sweeps, first_seed=levels * sweeps)
     if levels == 1:
         return members
 
@@ -44,6 +45,14 @@ def _partition(edges: DataFrame, total_weight: float, levels: int, sweeps: int)
     return materialize(members.drop("merged_name"))
 
 
+def _settle(
+    edges: DataFrame, members: DataFrame, total_weight: float, sweeps: int, first_seed: int = 0
+) -> DataFrame:
+    for seed in range(first_seed, first_seed + sweeps):
+        members = materialize(_move(edges, members, total_weight, seed))
+    return members
+
+
 def _move(edges: DataFrame, members: DataFrame, total_weight: float, seed: int) -> DataFrame:
     neighbours = members.select(F.col("node").alias("target"), "name")
     ties = join_lookup(edges.where(F.col("source") != F.col("target")), neighbours, "target")

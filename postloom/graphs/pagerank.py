@@ -1,4 +1,9 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by power iteration.
+
+The links are partitioned and sorted once and then stay in place, so a step shuffles only scores.
+Several steps run as one job. The score that every node gets regardless of links is held fixed
+during these, which spares each step a sum over all nodes and leaves the solution the same.
+"""
 
 import math
 
@@ -6,42 +11,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.execution import cached, union_all
+from postloom.operators.joins import join_lookup
 from postloom.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
+STEPS_PER_JOB = 6
 
 
 def pagerank(
     links: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-8,
     links_per_task: int = LINKS_PER_TASK,
 ) -> DataFrame:
     """Score the nodes of distinct weighted links: node, score, n_in, n_out. Scores add up to 1.
 
-    Nodes without outgoing links share their score among all. Iteration ends when the scores
-    together change by less than ``tolerance``. The links are partitioned once and stay in place,
-    with those of a node cut into parts of ``links_per_task``, so only scores are shuffled.
+    Nodes without outgoing links share their score among all. Iteration ends when a job changes
+    no score by more than the share ``tolerance``. The links of a node that has more than
+    ``links_per_task`` are cut into parts for different tasks.
     """
     links = materialize(links)
-    nodes = materialize(_degrees(links).withColumn("parts", F.ceil(F.col("n_out") / links_per_task)))
-    n_nodes, n_senders = nodes.agg(F.count("*"), F.count_if(F.col("parts") > 0)).first()
-    n_nodes = max(n_nodes, 1)
-
-    scores = nodes.select("node", "parts", F.lit(1 / n_nodes).alias("score"))
-    sent = n_senders / n_nodes
-    with cached(_shares(links, nodes)) as shares:
-        # Each step shrinks the change by the damping at least.
-        for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-            base = (1 - damping * sent) / n_nodes
-            scores = materialize(_step(scores, shares, base, damping))
-            sent, change = scores.agg(
-                F.sum(F.when(F.col("parts") > 0, F.col("score"))),
-                F.sum(F.abs(F.col("score") - F.col("previous"))),
-            ).first()
-            if change is None or change < tolerance:
-                break
-    return scores.join(nodes, "node").select("node", "score", "n_in", "n_out")
+    parts = F.ceil(F.col("n_out") / links_per_task)
+    nodes = materialize(_degrees(links).withColumns({"parts": parts, "score": F.lit(1.0)}))
+    n_nodes, most_parts = nodes.agg(F.count("*"), F.max("parts")).first()
+    if not n_nodes:
+        return nodes.select("node", "score", "n_in", "n_out")
+
+    keys = ["node", "part"] if most_parts > 1 else ["node"]
+    score = F.col("score")
+    sums = [F.sum(score), F.sum(F.when(F.col("n_out") > 0, score))]
+    total, sent = nodes.agg(*sums).first()
+    # Twice what the slowest graph needs, in which a step shrinks the error only by the damping.
+    step_limit = 2 * math.log(tolerance * (1 - damping) / n_nodes, damping)
+    with cached(_shares(links, nodes).repartition(*keys).sortWithinPartitions(keys)) as shares:
+        for _ in range(math.ceil(step_limit / STEPS_PER_JOB)):
+            # Scores are kept in units of what every node gets regardless of links.
+            unit = (total - damping * sent) / n_nodes
+            nodes = materialize(_advance(nodes, unit, shares, keys, damping))
+            change = F.max(F.abs(F.col("previous") / score - 1))
+            total, sent, greatest_change = nodes.agg(*sums, change).first()
+            if greatest_change <= tolerance:
+                return nodes.select("node", (score / total).alias("score"), "n_in", "n_out")
+    raise RuntimeError(f"the scores did not settle to within {tolerance}")
 
 
 def _degrees(links: DataFrame) -> DataFrame:
@@ -61,29 +72,29 @@ def _degrees(links: DataFrame) -> DataFrame:
 
 
 def _shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each link's ``share`` of its node's score, partitioned by that node and a ``part`` of it."""
-    outgoing = links.withColumnRenamed("source", "node").join(nodes, "node")
-    return outgoing.select(
+    """Per link: its ``node`` and ``part``, its ``share`` of the score, and the target's parts."""
+    outgoing = join_lookup(links.withColumnRenamed("source", "node"), nodes, "node").select(
         "node",
         F.pmod(F.xxhash64("target"), "parts").alias("part"),
-        "target",
         (F.col("weight") / F.col("weight_out")).alias("share"),
-    ).repartition("node", "part")
+        "target",
+    )
+    return join_lookup(outgoing, nodes.select(F.col("node").alias("target"), "parts"), "target")
 
 
-def _step(scores: DataFrame, shares: DataFrame, base: float, damping: float) -> DataFrame:
-    senders = scores.where(F.col("parts") > 0).select(
-        "node", "score", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    )
-    arriving = shares.join(senders, ["node", "part"]).select(
-        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
-    )
-    return (
-        union_all([arriving, scores.select("node", "parts", "score")])
-        .groupBy("node")
-        .agg(
-            F.max("parts").alias("parts"),
-            F.max("score").alias("previous"),
-            (base + damping * F.coalesce(F.sum("received"), F.lit(0.0))).alias("score"),
-        )
-    )
+def _advance(
+    nodes: DataFrame, unit: float, shares: DataFrame, keys: list[str], damping: float
+) -> DataFrame:
+    """The nodes with their ``score`` after some steps, and the ``previous`` one."""
+    nodes = nodes.withColumn("previous", F.col("score") / unit)
+    score = 1 + F.coalesce("received", F.lit(0.0))
+    passed_on = F.sum(damping * F.col("share") * score).alias("received")
+    each_part = F.explode(F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0))))
+
+    inflow = nodes.select("node", "parts", (F.col("previous") - 1).alias("received"))
+    for _ in range(STEPS_PER_JOB):
+        senders = inflow.withColumn("part", each_part) if "part" in keys else inflow
+        flowing = shares.join(senders.drop("parts").hint("merge"), keys, "left")
+        inflow = flowing.groupBy("target").agg(F.max("parts"), passed_on).toDF(*inflow.columns)
+    arrived = nodes.join(inflow.drop("parts"), "node", "left")
+    return arrived.withColumn("score", score).drop("received")

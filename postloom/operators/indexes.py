@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from postloom.functions import tokens
 from postloom.operators.lexicon import tag_parts_of_speech
-from postloom.operators.postings import inverted_index
+from postloom.operators.postings import index_shards, inverted_index
 from postloom.operators.terms import term_occurrences
 from postloom.operators.text import explode_hashtags, explode_patterns, explode_words, split_words
 from postloom.schemas import DAY, HASHTAG_INDEX, PATTERN_INDEX, POST_KEY, TERM_INDEX, WORD_INDEX
 
 
-def word_index(sentences: DataFrame, lexicon: DataFrame, shard_digits: int = 0) -> DataFrame:
+def word_index(sentences: DataFrame, lexicon: DataFrame, shard_digits: int = 1) -> DataFrame:
     """Each day's words with their parts of speech. There is no stop list or minimum count."""
     entries = inverted_index(explode_words(sentences), ["word", DAY], shard_digits=shard_digits)
     return tag_parts_of_speech(entries, lexicon).select(WORD_INDEX.names)
@@ -19,38 +19,38 @@ def word_index(sentences: DataFrame, lexicon: DataFrame, shard_digits: int = 0)
 
 def sharded_word_index(sentences: DataFrame, shard_digits: int = 1) -> DataFrame:
     """Each day's words by ``shard``, the value of the leading hex digits of the post ids."""
-    entries = inverted_index(explode_words(sentences), ["word", DAY], shard_digits=shard_digits)
+    entries = index_shards(explode_words(sentences), ["word", DAY], shard_digits=shard_digits)
     shard = F.conv("shard", 16, 10).cast("int").alias("shard")
     return entries.select(DAY, "word", shard, "cnt", "id", "rtcnt")
 
 
-def pattern_index(sentences: DataFrame, shard_digits: int = 0) -> DataFrame:
+def pattern_index(sentences: DataFrame, shard_digits: int = 1) -> DataFrame:
     """Each day's three-word patterns. They overlap, but never span two sentences."""
     occurrences = explode_patterns(sentences)
     entries = inverted_index(occurrences, ["pattern", DAY], shard_digits=shard_digits)
     return split_words(entries, "pattern").select(PATTERN_INDEX.names)
 
 
-def hashtag_index(raw: DataFrame, shard_digits: int = 0) -> DataFrame:
+def hashtag_index(raw: DataFrame, shard_digits: int = 1) -> DataFrame:
     """Each day's hashtags. Case matters, and posts whose text cleans to nothing count too."""
     entries = inverted_index(explode_hashtags(raw), ["word", DAY], shard_digits=shard_digits)
     return entries.select(HASHTAG_INDEX.names)
 
 
-def term_index(raw: DataFrame, shard_digits: int = 0) -> DataFrame:
+def term_index(raw: DataFrame, shard_digits: int = 1) -> DataFrame:
     """The word, pattern and hashtag indexes as one table of kinds and terms."""
     keys = ["term", "kind", DAY]
     entries = inverted_index(term_occurrences(raw), keys, shard_digits=shard_digits)
     return entries.select(TERM_INDEX.names)
 
 
-def mention_index(raw: DataFrame, shard_digits: int = 0) -> DataFrame:
+def mention_index(raw: DataFrame, shard_digits: int = 1) -> DataFrame:
     """Each day's mentioned accounts, in lower case, found in the uncleaned texts."""
     mentioned = F.explode(tokens.mentions(F.col("mess"))).alias("account")
     mentions = raw.select(*POST_KEY, "rtcnt", mentioned).withColumn("account", F.lower("account"))
-    return inverted_index(mentions, [DAY, "account"], shard_digits=shard_digits).drop("shard")
+    return inverted_index(mentions, [DAY, "account"], shard_digits=shard_digits)
 
 
-def origin_index(raw: DataFrame, shard_digits: int = 0) -> DataFrame:
+def origin_index(raw: DataFrame, shard_digits: int = 1) -> DataFrame:
     """Each day's posts by country and time zone."""
-    return inverted_index(raw, [DAY, "place", "usertz"], shard_digits=shard_digits).drop("shard")
+    return inverted_index(raw, [DAY, "place", "usertz"], shard_digits=shard_digits)

@@ -4,11 +4,14 @@ An entry has the posting list ``id``, its length ``cnt`` and the weight sum ``rt
 holds each id once, but the weight is summed over every occurrence: a post with 3 reposts that
 uses a word three times adds 1 to ``cnt`` and 9 to ``rtcnt``.
 
-A common word can be in a third of all posts, so no task ever gathers and sorts a key's ids.
-Ids are digests. They are grouped by their leading digits into even shards, which different tasks
-turn into finished stretches of the list. Up to ``POSTS_PER_WHOLE_LIST`` posts, the stretches are
-then put end to end. Beyond that a list might not fit in a row, and the shards stay separate rows
-whose counts and sums add up exactly.
+A common word can be in half of a day's posts. Ids are digests, so their leading hex digits cut
+any list into even shards, and enough ``shard_digits`` are taken that no task gathers more than
+about ``POSTS_PER_SHARD`` ids for one key:
+
+* 0 digits, for days of up to a million posts: each list is built in one step.
+* 1 digit, up to 16 million: different tasks sort the shards, which are then put end to end.
+* 2 digits or more: a whole list might not fit in a row, so each shard stays a row of its own.
+  The counts and sums of a key's rows add up exactly, and their lists follow one another.
 """
 
 from collections.abc import Sequence
@@ -17,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.execution import estimated_bytes
+from postloom.functions.values import format_field
 from postloom.schemas import DAY
 
 SEPARATOR = ","
 POSTS_PER_SHARD = 1_000_000
-POSTS_PER_WHOLE_LIST = 16 * POSTS_PER_SHARD
 
 # A 128-bit digest cannot be stored in less, however the file is compressed.
 _LEAST_BYTES_PER_ID = 16
@@ -29,66 +32,74 @@ _LEAST_BYTES_PER_ID = 16
 
 def serialize_postings(ids: Column, separator: str = SEPARATOR) -> Column:
     """An array of ids as a posting list: ascending and joined into one string."""
-    return F.array_join(F.sort_array(ids), separator)
+    return F.concat_ws(separator, F.sort_array(ids))
 
 
 def shard_digits_for(
     rows: DataFrame, by: Sequence[str] = (DAY,), posts: Column | None = None
 ) -> int:
-    """The ``shard_digits`` that keep every posting list bounded; 0 if whole lists will fit.
+    """The ``shard_digits`` that the longest possible posting list of these rows calls for.
 
     ``posts`` is an aggregate that bounds the length of the lists of a ``by`` group, by default
-    its number of rows. It is not computed when the files are too small to hold that many ids.
+    its number of rows. It is not computed when the files are too small to fill a shard.
     """
-    if estimated_bytes(rows) <= POSTS_PER_WHOLE_LIST * _LEAST_BYTES_PER_ID:
+    if estimated_bytes(rows) <= POSTS_PER_SHARD * _LEAST_BYTES_PER_ID:
         return 0
     sizes = rows.groupBy(*by).agg((F.count("*") if posts is None else posts).alias("posts"))
     largest = sizes.agg(F.max("posts")).first()[0] or 0
-    if largest <= POSTS_PER_WHOLE_LIST:
-        return 0
-    digits = 1
+    digits = 0
     while largest > POSTS_PER_SHARD * 16**digits:
         digits += 1
     return digits
 
 
+def index_shards(
+    occurrences: DataFrame,
+    keys: Sequence[str],
+    id_column: str = "id",
+    weight_column: str = "rtcnt",
+    shard_digits: int = 1,
+    flags: Sequence[str] = (),
+) -> DataFrame:
+    """Like :func:`inverted_index`, always with a row per ``shard``: the ids' leading characters."""
+    post = F.col(id_column).cast("string")
+    sharded = occurrences.withColumn("shard", F.substring(format_field(post), 1, shard_digits))
+    shards = _aggregate(
+        sharded,
+        [*keys, "shard"],
+        F.collect_set(post).alias("_ids"),
+        F.sum(weight_column).alias("rtcnt"),
+        *[F.bit_or(flag).alias(flag) for flag in flags],
+    )
+    cnt, listed = F.size("_ids").cast("long"), serialize_postings(F.col("_ids"))
+    return shards.select(*keys, "shard", cnt.alias("cnt"), listed.alias("id"), "rtcnt", *flags)
+
+
 def inverted_index(
     occurrences: DataFrame,
     keys: Sequence[str],
     id_column: str = "id",
     weight_column: str = "rtcnt",
-    shard_digits: int = 0,
+    shard_digits: int = 1,
     flags: Sequence[str] = (),
 ) -> DataFrame:
     """Group occurrences into entries: the keys, cnt, id and rtcnt. Null is a key like any other.
 
     Args:
         id_column: Ids are compared as text. A null id adds its weight but is not listed.
-        shard_digits: With 0, each key has one row. Otherwise it has one per ``shard``, which is
-            that many leading characters of the ids.
+        shard_digits: See above, and :func:`shard_digits_for`.
         flags: Columns of bits that are combined with OR and added to each entry.
     """
-    post = F.col(id_column).cast("string")
-    combined = [F.bit_or(flag).alias(flag) for flag in flags]
-    shard = F.substring(post, 1, shard_digits or 1).alias("shard")
-    grouped = occurrences.groupBy(*keys, shard).agg(
-        F.collect_set(post).alias("_ids"), F.sum(weight_column).alias("rtcnt"), *combined
-    )
-    shards = grouped.select(
-        *keys,
-        "shard",
-        F.size("_ids").cast("long").alias("cnt"),
-        F.when(F.col("shard").isNotNull(), serialize_postings(F.col("_ids"))).alias("id"),
-        "rtcnt",
-        *flags,
-    )
-    if shard_digits:
-        return shards
-    return shards.groupBy(*keys).agg(
+    shards = index_shards(occurrences, keys, id_column, weight_column, shard_digits, flags)
+    if shard_digits != 1:
+        return shards.drop("shard")
+    return _aggregate(
+        shards,
+        keys,
         F.sum("cnt").alias("cnt"),
-        serialize_postings(F.collect_list("id")).alias("id"),
+        serialize_postings(F.collect_list(F.when(F.col("cnt") > 0, F.col("id")))).alias("id"),
         F.sum("rtcnt").alias("rtcnt"),
-        *combined,
+        *[F.bit_or(flag).alias(flag) for flag in flags],
     )
 
 
@@ -98,7 +109,7 @@ def explode_postings(index: DataFrame) -> DataFrame:
 
 
 def unite_entries(
-    entries: DataFrame, keys: Sequence[str], shard_digits: int = 0, flags: Sequence[str] = ()
+    entries: DataFrame, keys: Sequence[str], shard_digits: int = 1, flags: Sequence[str] = ()
 ) -> DataFrame:
     """Merge the index entries that agree in ``keys``: unite their lists and add their weights."""
     listed = F.posexplode(F.split("id", SEPARATOR)).alias("position", "post")
@@ -106,3 +117,13 @@ def unite_entries(
         "weight", F.when(F.col("position") == 0, F.col("rtcnt"))
     )
     return inverted_index(occurrences, keys, "post", "weight", shard_digits, flags)
+
+
+def _aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for aggregates that collect values, in about a quarter less time.
+
+    Spark computes these by sorting, and text keys that repeat are slow to sort. A radix sort on
+    their hash leaves it nothing to do. The keys themselves still decide what a group is.
+    """
+    presorted = rows.withColumn("_hash", F.hash(*keys)).sortWithinPartitions("_hash")
+    return presorted.groupBy("_hash", *keys).agg(*aggregates).drop("_hash")

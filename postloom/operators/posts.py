@@ -7,6 +7,7 @@ row. What remains can be counted with a plain ``count``, so no post id travels w
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postloom.execution import spread_by
 from postloom.functions import tokens
 from postloom.functions.cleaners import normalize
 from postloom.schemas import POST_KEY
@@ -14,12 +15,13 @@ from postloom.schemas import POST_KEY
 
 def distinct_posts(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per post: ``yymmdd``, ``id`` and the named raw columns."""
-    return raw.select(*POST_KEY, *columns).distinct()
+    return counted_posts(raw, *columns).drop("copies")
 
 
 def counted_posts(raw: DataFrame, *columns: str) -> DataFrame:
     """Like :func:`distinct_posts`, with the post's number of rows in ``copies``."""
-    return raw.groupBy(*POST_KEY, *columns).agg(F.count("*").alias("copies"))
+    rows = spread_by(raw, POST_KEY) if "mess" in columns else raw
+    return rows.groupBy(*POST_KEY, *columns).agg(F.count("*").alias("copies"))
 
 
 def post_texts(raw: DataFrame, *columns: str) -> DataFrame:

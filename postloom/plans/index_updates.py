@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from postloom.execution import union_all
 from postloom.functions.dates import week_of, weekday
-from postloom.operators.indexes import sharded_word_index
 from postloom.operators.lexicon import tag_parts_of_speech
-from postloom.operators.postings import shard_digits_for, unite_entries
-from postloom.operators.text import sentence_table
+from postloom.operators.postings import inverted_index, shard_digits_for, unite_entries
+from postloom.operators.text import explode_words, sentence_table
 from postloom.schemas import DAY, INT, POSTINGS, STRING, record
 from postloom.settings import checked_days
 from postloom.sources.journal import Journal
@@ -41,7 +40,8 @@ def merge_into_word_index(
         return None
 
     dated = batch.where(F.col(DAY).isNotNull())
-    entries = sharded_word_index(sentence_table(dated), shard_digits_for(dated) or 1)
+    words = explode_words(sentence_table(dated))
+    entries = inverted_index(words, _WORD_KEY, shard_digits=shard_digits_for(dated))
     known = index.read(days).select(*_WORD_KEY, F.lit("updated").alias("action")).distinct()
     arrivals = materialize(entries.join(known, _WORD_KEY, "left").fillna("inserted", ["action"]))
 

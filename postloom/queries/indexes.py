@@ -60,8 +60,7 @@ def origin_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily index of authors, as an index on a plain column."""
     raw = load(spark, data_dir, "raw_posts")
-    entries = postings.inverted_index(raw, [DAY, "name"], shard_digits=shard_digits_for(raw))
-    return entries.drop("shard")
+    return postings.inverted_index(raw, [DAY, "name"], shard_digits=shard_digits_for(raw))
 
 
 def serialize_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postloom.operators.ingest import DEFAULT_LANGUAGE
 from postloom.operators.tracking import TrackedTerms
-from postloom.queries.staging import job_on_raw_posts, load_spread, scratch_settings
+from postloom.queries.staging import job_on_raw_posts, scratch_settings
 from postloom.schemas import RAW
 from postloom.settings import ServiceSettings
 from postloom.sources.dataset import load
@@ -95,15 +95,15 @@ def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deleted_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status with each notice that withdraws it, and how long it lived."""
-    lines = Replay(load_spread(spark, data_dir, "stream_lines"), scratch_path(spark, "replay"))
+    lines = Replay(load(spark, data_dir, "stream_lines"), scratch_path(spark, "replay"))
     path = scratch_path(spark, "deletions")
     lines.play(partial(deletions.deleted_posts_stream, path=path))
     return spark.read.schema(deletions.DELETIONS).parquet(path)
 
 
 def _statuses(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(load_spread(spark, data_dir, "statuses"), scratch_path(spark, "replay"))
+    return Replay(load(spark, data_dir, "statuses"), scratch_path(spark, "replay"))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> LineReplay:
-    return LineReplay(load_spread(spark, data_dir, "stream_lines"), scratch_path(spark, "replay"))
+    return LineReplay(load(spark, data_dir, "stream_lines"), scratch_path(spark, "replay"))

@@ -114,9 +114,9 @@ class PartitionedTable:
         return F.coalesce(self.partition_by[0], F.lit(NULL_PARTITION))
 
     def _writer(self, rows: DataFrame, cluster: bool) -> DataFrameWriter:
-        absent = {name: F.lit(None) for name in self.optional if name not in rows.columns}
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows = rows.withColumns(absent).select(typed)
+        if lacking := set(self.schema.names) - set(rows.columns) - set(self.optional):
+            raise ValueError(f"rows for {self.path} lack {', '.join(sorted(lacking))}")
+        rows = rows.to(self.schema)
         # Only adaptive execution splits a large partition over many tasks.
         if cluster and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", *self.partition_by)
@@ -130,8 +130,7 @@ class PartitionedTable:
         return next((folder / name for name in folder.names()), None)
 
     def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(nulls).limit(0)
+        return self.spark.range(1).select().to(self.schema).limit(0)
 
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         return reader.schema(self.schema).parquet(*paths)

@@ -89,4 +89,4 @@ def distinct_posts_stream(
             lambda: Journal(set_aside).append(batch.where(~in_time), label),
         )
 
-    return run.each_batch(first_deliveries.unionByName(rows.where(~in_time)), store)
+    return run.each_stateful_batch(first_deliveries.unionByName(rows.where(~in_time)), store)

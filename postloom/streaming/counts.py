@@ -71,7 +71,7 @@ def hashtag_windows_stream(
     def upsert(changed: DataFrame, label: str) -> None:
         Journal(table).upsert(changed, ["window_start", "tag"], [label])
 
-    return run.each_batch(windows, upsert, output_mode="update")
+    return run.each_stateful_batch(windows, upsert, output_mode="update")
 
 
 def hashtag_totals_stream(

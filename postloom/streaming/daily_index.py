@@ -52,4 +52,4 @@ def daily_index_stream(
     def append_entries(posts: DataFrame, label: str) -> None:
         Journal(index).append(term_index(posts, shard_digits_for(posts)), label)
 
-    return run.each_batch(closed_posts, append_entries)
+    return run.each_stateful_batch(closed_posts, append_entries)

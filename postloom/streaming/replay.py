@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postloom.execution import spread
 from postloom.sources.feed import read_statuses
 from postloom.streaming.runner import StreamRun
 
@@ -27,7 +28,7 @@ class Replay:
     def landings(self, stops: int = 1) -> Iterator[None]:
         """Cut the rows at ``stops`` points in time, and land one more stretch at each turn."""
         for stretch in self._stretches(stops):
-            self._land(stretch)
+            self._land(spread(stretch))
             yield
 
     def play(self, start: Callable[[DataFrame, StreamRun], StreamingQuery], stops: int = 1) -> None:

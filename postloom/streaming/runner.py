@@ -33,21 +33,30 @@ class StreamRun:
     def each_batch(
         self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``handle`` with every batch that has rows."""
-        adaptive = rows.sparkSession.conf.get(_ADAPTIVE)
+        """Call ``handle`` with every batch of a stream that has no state."""
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
             # Batch numbers start over on a new checkpoint, which also gets a new query id.
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(batch, f"{query_id}-{batch_id}")
+
+        return self._writer(rows).outputMode(output_mode).foreachBatch(run_batch).start()
+
+    def each_stateful_batch(
+        self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
+    ) -> StreamingQuery:
+        """Call ``handle`` with every batch that has rows, which it may read as often as it likes."""
+        adaptive = rows.sparkSession.conf.get(_ADAPTIVE)
+
+        def compute_then_handle(batch: DataFrame, label: str) -> None:
             # State is saved only when a batch is computed in full, hence the count. After that
             # the work is ordinary, and can have the adaptive execution that state rules out.
             with cached(batch):
                 if batch.count():
-                    with session_setting(spark, _ADAPTIVE, adaptive):
-                        handle(batch, f"{query_id}-{batch_id}")
+                    with session_setting(batch.sparkSession, _ADAPTIVE, adaptive):
+                        handle(batch, label)
 
-        return self._writer(rows).outputMode(output_mode).foreachBatch(run_batch).start()
+        return self.each_batch(rows, compute_then_handle, output_mode)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint_path)

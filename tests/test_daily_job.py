@@ -68,11 +68,11 @@ def test_backfill_builds_exactly_what_a_failure_left_undone(spark, tmp_path):
 
 
 def test_a_day_too_large_for_whole_lists_is_published_in_shards(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(postings, "POSTS_PER_WHOLE_LIST", 10)
+    monkeypatch.setattr(postings, "POSTS_PER_SHARD", 10)
     job = job_in(spark, tmp_path, [post(i, "big", MONDAY) for i in range(200)], backup_path=None)
     job.run([MONDAY])
     lists = [listed for (listed,) in rows_of(job.warehouse.read(WORD_INDEX), "id")]
-    assert len(lists) == 16
+    assert len(lists) == len({digest(i)[:2] for i in range(200)})
     assert ",".join(lists) == ",".join(sorted(digest(i) for i in range(200)))
 
 

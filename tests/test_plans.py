@@ -31,12 +31,12 @@ def test_sentences_need_five_columns_and_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize(("shard_digits", "shuffles"), [(0, 2), (3, 1)])
+@pytest.mark.parametrize(("shard_digits", "shuffles"), [(0, 1), (1, 2), (3, 1)])
 def test_an_index_is_first_shuffled_by_shard(spark, data_dir, shard_digits, shuffles):
     plan = plan_of(pattern_index(sentence_table(load(spark, data_dir, "raw_posts")), shard_digits))
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert len(exchanges) == shuffles
-    assert exchanges[-1].count("#") == 3
+    assert "shard#" in exchanges[-1]
 
 
 def test_the_lexicon_is_broadcast_only_if_it_is_small(spark, data_dir, request):

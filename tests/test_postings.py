@@ -18,9 +18,10 @@ def index_of(occurrences, keys=("key",), **options):
     return inverted_index(occurrences, keys, "post", "weight", **options)
 
 
-def test_entries_list_each_id_once_and_sum_every_weight(occurrences):
+@pytest.mark.parametrize("digits", [0, 1])
+def test_entries_list_each_id_once_and_sum_every_weight(occurrences, digits):
     rows = occurrences.collect()
-    entries = index_of(occurrences).collect()
+    entries = index_of(occurrences, shard_digits=digits).collect()
     assert len(entries) == 3
     for key, cnt, listed, rtcnt in entries:
         ids = sorted({row.post for row in rows if row.key == key})
@@ -34,10 +35,12 @@ def test_doubling_the_input_doubles_only_the_weights(occurrences):
     assert rows_of(doubled) == rows_of(expected)
 
 
-def test_any_ids_are_listed_in_code_point_order(spark):
+@pytest.mark.parametrize("digits", [0, 1])
+def test_any_ids_are_listed_in_code_point_order(spark, digits):
     ids = ["b", "a b", "a", "é", "Z", "\U0001f600", "\uff21", " ", None]
     rows = frame(spark, [("k", value, 1) for value in ids], "key string, post string, weight int")
-    assert rows_of(index_of(rows)) == [("k", 8, ",".join(sorted(ids[:-1])), 9)]
+    expected = ("k", 8, ",".join(sorted(ids[:-1])), 9)
+    assert rows_of(index_of(rows, shard_digits=digits)) == [expected]
 
 
 @pytest.mark.parametrize("options", [{"shard_digits": 2}, {"keys": ["key", "side"]}])
@@ -47,9 +50,8 @@ def test_finer_entries_unite_into_the_whole_ones(occurrences, options):
     assert rows_of(unite_entries(finer, ["key"])) == rows_of(index_of(occurrences))
 
 
-@pytest.mark.parametrize(("n_posts", "digits"), [(32, 0), (33, 2), (513, 3)])
+@pytest.mark.parametrize(("n_posts", "digits"), [(2, 0), (3, 1), (32, 1), (33, 2), (513, 3)])
 def test_the_largest_day_decides_on_the_shards(spark, monkeypatch, n_posts, digits):
     monkeypatch.setattr(postings, "POSTS_PER_SHARD", 2)
-    monkeypatch.setattr(postings, "POSTS_PER_WHOLE_LIST", 32)
-    rows = [post(i) for i in range(n_posts)] + [post(i, day="20130103") for i in range(20)]
+    rows = [post(i) for i in range(n_posts)] + [post(i, day="20130103") for i in range(2)]
     assert shard_digits_for(posts(spark, rows)) == digits
