@@ -1,8 +1,9 @@
 """The patterns as a Markov chain: which third word follows which two."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.operators.ordering import rank_by_count
 from postloom.operators.posts import post_texts
 from postloom.operators.terms import posts_per_term
 from postloom.operators.text import split_words
@@ -12,17 +13,11 @@ _OPENING = r"(?:^|\.) ?([^ .]++ [^ .]++)"
 
 
 def next_word_table(raw: DataFrame) -> DataFrame:
-    """Every pattern with its posts, and the ``probability`` and ``rank`` of its last word.
-
-    Patterns are counted first, so the window of two words has one row per different third.
-    """
-    context = Window.partitionBy("first", "second")
+    """Every pattern with its posts, and the ``probability`` and ``rank`` of its last word."""
     patterns = split_words(posts_per_term(raw, "pattern"), "term")
-    return patterns.select(
-        "*",
-        (F.col("cnt") / F.sum("cnt").over(context)).alias("probability"),
-        F.row_number().over(context.orderBy(F.desc("cnt"), "last")).alias("rank"),
-    )
+    ranked = rank_by_count(patterns, ["first", "second"], count="cnt", label="last")
+    probability = (F.col("cnt") / F.col("total")).alias("probability")
+    return ranked.select(*patterns.columns, probability, "rank")
 
 
 def markov_sentences(raw: DataFrame, least_posts: int = 5, max_words: int = 20) -> DataFrame:

@@ -28,7 +28,7 @@ def collocations(raw: DataFrame, least_uses: int = 5) -> DataFrame:
     scored = pairs.where(F.col("uses") >= least_uses)
     for place in ("first", "second"):
         in_place = pairs.groupBy(place).agg(F.sum("uses").cast("double").alias(f"as_{place}"))
-        scored = scored.join(in_place, place)
+        scored = join_lookup(scored, in_place, place)
     lift = F.col("uses").cast("double") * total / (F.col("as_first") * F.col("as_second"))
     return scored.select("first", "second", "uses", lift.alias("lift"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postloom.functions.arrays import explode_with_total
 from postloom.functions.dates import day_number
 from postloom.functions.values import ascii_upper
+from postloom.operators.joins import join_lookup
 from postloom.operators.ordering import top_per_group
 from postloom.operators.posts import (
     distinct_posts,
@@ -63,7 +64,8 @@ def hashtag_keywords(raw: DataFrame, n: int = 10, least_posts: int = 3) -> DataF
 
     observed = _wide(cnt) * all_posts
     by_chance = _wide(F.col("tag_posts")) * F.col("word_posts")
-    candidates = counts.join(per_word, "word").join(per_tag, "tag").where(observed > by_chance)
+    with_totals = join_lookup(join_lookup(counts.dropna(), per_tag, "tag"), per_word, "word")
+    candidates = with_totals.where(observed > by_chance)
     # Twenty-four decimals tell apart any two fractions of up to a trillion posts.
     share_of_word = cnt.cast("decimal(37,24)") / F.col("word_posts").cast("decimal(13,0)")
     ranked = top_per_group(candidates, ["tag"], [share_of_word.desc(), cnt.desc(), word], n)

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.execution import union_all
+from postloom.execution import spread, union_all
 from postloom.functions import tokens
 from postloom.functions.arrays import join_slice
 from postloom.operators.joins import join_lookup
@@ -33,6 +33,7 @@ def frequent_phrases(
     texts = materialize(post_texts(raw).groupBy("text").agg(F.count("*").alias("posts")))
     n_posts = texts.agg(F.sum("posts")).first()[0] or 0
     threshold = max(least_posts, math.ceil(n_posts * least_share))
+    texts = spread(texts)
 
     pattern = F.explode(F.array_distinct(tokens.patterns(F.col("text")))).alias("stem")
     patterns = texts.select(pattern, "posts").groupBy("stem").agg(F.sum("posts").alias("cnt"))

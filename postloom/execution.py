@@ -43,6 +43,15 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _repartition_if_small(rows, _BYTES_PER_MERGED_PARTITION, *keys)
 
 
+def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring rows with equal ``keys`` together, but split a large group over many tasks."""
+    if (small := spread_by(rows, keys)) is not rows:
+        return small
+    # Only adaptive execution can do the splitting. Without it the rows are better left apart.
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", *keys) if adaptive else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached while the block runs."""

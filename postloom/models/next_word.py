@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.analysis.grammar import word_pairs
+from postloom.execution import spread
 from postloom.models.splits import split_off_newest_day
+from postloom.operators.joins import join_lookup
 from postloom.operators.posts import post_texts
 from postloom.operators.terms import posts_per_term
 from postloom.operators.text import explode_patterns, explode_words, split_words
@@ -29,29 +31,31 @@ class NextWordModel:
 
     @classmethod
     def learn(cls, raw: DataFrame, pair_weight: float = 12.0) -> Self:
-        texts = materialize(post_texts(raw).select("text"))
-        chance = F.col("uses") / F.sum("uses").over(Window.partitionBy("second"))
-        pairs = word_pairs(texts).toDF("second", "last", "uses")
-        pairs = pairs.select("second", "last", (pair_weight * chance).alias("prior"))
+        texts = spread(materialize(post_texts(raw).select("text")))
+        pairs = materialize(word_pairs(texts).toDF("second", "last", "uses"))
+        worth = pair_weight / F.sum("uses")
+        after_one = pairs.groupBy("second").agg(
+            worth.alias("worth"),
+            _choice(F.max("uses") * worth, F.max(F.struct("uses", "last"))["last"]).alias("by_one"),
+        )
+
         triples = split_words(explode_patterns(texts, "text").groupBy("pattern").count(), "pattern")
-        scored = triples.join(pairs, ["second", "last"]).groupBy("first", "second")
-        words = explode_words(texts, "text").groupBy("word").count()
-        return cls(
-            after_two=scored.agg(_best(F.col("count") + F.col("prior")).alias("after_two")),
-            after_one=pairs.groupBy("second").agg(_best(F.col("prior")).alias("after_one")),
-            commonest_word=words.orderBy(F.desc("count"), "word").limit(1).select("word"),
+        triples = join_lookup(join_lookup(triples, pairs, ["second", "last"]), after_one, "second")
+        score = F.col("count") + F.col("uses") * F.col("worth")
+        after_two = triples.groupBy("first", "second").agg(
+            F.max(_choice(score, F.col("last"))).alias("by_two")
         )
 
+        words = explode_words(texts, "text").groupBy("word").count()
+        commonest = words.orderBy(F.desc("count"), "word").limit(1).select("word")
+        return cls(materialize(after_two), after_one, commonest)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` word to rows that have ``first`` and ``second``."""
-        choice = F.greatest("after_two", "after_one")["last"]
-        return (
-            rows.join(self.after_two, ["first", "second"], "left")
-            .join(self.after_one, "second", "left")
-            .select(
-                *rows.columns, F.coalesce(choice, self.commonest_word.scalar()).alias("predicted")
-            )
-        )
+        known = join_lookup(rows, self.after_two, ["first", "second"], "left")
+        known = join_lookup(known, self.after_one, "second", "left")
+        word = F.coalesce(F.greatest("by_two", "by_one")["word"], self.commonest_word.scalar())
+        return known.select(*rows.columns, word.alias("predicted"))
 
 
 def predict_next_word(raw: DataFrame) -> DataFrame:
@@ -63,5 +67,5 @@ def predict_next_word(raw: DataFrame) -> DataFrame:
     return predictions.select(*PATTERN_WORDS, "cnt", "predicted", correct)
 
 
-def _best(score: Column) -> Column:
-    return F.max(F.struct(score.alias("score"), "last"))
+def _choice(score: Column, word: Column) -> Column:
+    return F.struct(score.alias("score"), word.alias("word"))

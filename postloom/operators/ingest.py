@@ -1,6 +1,7 @@
 """From decoded statuses to raw rows. Every step works on batches and on streams."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,17 +43,13 @@ def filter_has_text(statuses: DataFrame) -> DataFrame:
 
 def flatten_status(statuses: DataFrame) -> DataFrame:
     """Add the raw fields that are copied from a status, as text; absent values are empty."""
-    return statuses.withColumns(
-        {name: format_field(F.col(source)) for name, source in _COPIED_FIELDS.items()}
-    )
+    return statuses.withColumns(_copied_fields())
 
 
 def with_event_time(statuses: DataFrame) -> DataFrame:
     """Add ``ts``, ``yymmdd`` and the six-digit ``time``; all null if the date is unreadable."""
-    instant = F.col("ts")
-    return statuses.withColumn("ts", parse_created_at(F.col("created_at"))).withColumns(
-        {DAY: day_of(instant), "time": clock_text(clock_of(instant))}
-    )
+    timed = statuses.withColumn("ts", parse_created_at(F.col("created_at")))
+    return timed.withColumns(_day_and_time())
 
 
 def with_hashtag_string(statuses: DataFrame) -> DataFrame:
@@ -65,19 +62,13 @@ def with_hashtag_string(statuses: DataFrame) -> DataFrame:
 
 def sanitize_fields(rows: DataFrame) -> DataFrame:
     """Turn line feeds in every raw field, and tabs in the time zone, into spaces."""
-    return rows.withColumns(
-        {
-            name: to_spaces(F.col(name), "\n\t" if name == "usertz" else "\n")
-            for name in CONTENT_FIELDS
-            if name in rows.columns
-        }
-    )
+    present = [name for name in CONTENT_FIELDS if name in rows.columns]
+    return rows.withColumns({name: _sanitized(name) for name in present})
 
 
 def with_content_id(rows: DataFrame) -> DataFrame:
     """Add ``id``: the MD5 of the nine text fields joined by tabs. The day is not part of it."""
-    content = F.concat_ws("\t", *[format_field(F.col(name)) for name in CONTENT_FIELDS])
-    return rows.withColumn("id", F.md5(content))
+    return rows.withColumn("id", _content_id())
 
 
 def with_raw_fields(statuses: DataFrame) -> DataFrame:
@@ -99,10 +90,7 @@ def to_raw(
     Redeliveries stay, and so do undated rows, whose ``yymmdd`` is null.
     """
     rows = with_raw_fields(filter_has_text(filter_language(statuses, language)))
-    typed = [
-        parse_field(F.col(name), RAW_FIELDS[name].dataType).alias(name) for name in CONTENT_FIELDS
-    ]
-    return rows.select("id", *typed, "ts", DAY, *keep)
+    return rows.select("id", *map(_typed, CONTENT_FIELDS), "ts", DAY, *keep)
 
 
 def to_dated_raw(
@@ -110,3 +98,31 @@ def to_dated_raw(
 ) -> DataFrame:
     """Like :func:`to_raw`, without the rows that belong to no day."""
     return to_raw(statuses, language, keep).where(F.col("ts").isNotNull())
+
+
+# These expressions never change and take some two thousand calls into the JVM to build.
+
+
+@cache
+def _copied_fields() -> dict[str, Column]:
+    return {name: format_field(F.col(source)) for name, source in _COPIED_FIELDS.items()}
+
+
+@cache
+def _day_and_time() -> dict[str, Column]:
+    return {DAY: day_of(F.col("ts")), "time": clock_text(clock_of(F.col("ts")))}
+
+
+@cache
+def _sanitized(name: str) -> Column:
+    return to_spaces(F.col(name), "\n\t" if name == "usertz" else "\n")
+
+
+@cache
+def _content_id() -> Column:
+    return F.md5(F.concat_ws("\t", *[format_field(F.col(name)) for name in CONTENT_FIELDS]))
+
+
+@cache
+def _typed(name: str) -> Column:
+    return parse_field(F.col(name), RAW_FIELDS[name].dataType).alias(name)

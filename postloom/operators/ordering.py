@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postloom.execution import estimated_bytes
+from postloom.operators.joins import join_lookup
+from postloom.sources.scratch import materialize
+
+_LEAST_BYTES_PER_ROW = 4
+_CELL_PREFIX = 4
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int
@@ -18,6 +25,45 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
+def rank_by_count(
+    rows: DataFrame, group: Sequence[str], count: str, label: str, rows_per_task: int = 10_000_000
+) -> DataFrame:
+    """Add to every row its group's ``total`` count and its ``rank``, by count and then label.
+
+    A group of more than ``rows_per_task`` rows is cut into cells of one count and label prefix.
+    The cells are ranked apart from each other, and each is then shifted by the rows before it.
+    """
+    whole = Window.partitionBy(*group)
+    in_one_task = {
+        "total": F.sum(count).over(whole),
+        "rank": F.row_number().over(whole.orderBy(F.desc(count), label)),
+    }
+    if estimated_bytes(rows) <= rows_per_task * _LEAST_BYTES_PER_ROW:
+        return rows.withColumns(in_one_task)
+
+    rows = materialize(rows)
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
+    crowded = materialize(sizes.where(F.col("_rows") > rows_per_task))
+    ordinary = join_lookup(rows, crowded, group, "left_anti").withColumns(in_one_task)
+    if crowded.isEmpty():
+        return ordinary
+
+    cell = [*group, count, "_prefix"]
+    members = join_lookup(rows, crowded, group, "left_semi").withColumn(
+        "_prefix", F.substring(label, 1, _CELL_PREFIX)
+    )
+    earlier = whole.orderBy(F.desc(count), "_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    cells = members.groupBy(cell).agg(F.count("*").alias("_rows"))
+    cells = cells.select(
+        *cell,
+        F.sum(F.col(count) * F.col("_rows")).over(whole).alias("total"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+    )
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy(cell).orderBy(label))
+    ranked = members.join(cells, cell).withColumn("rank", rank.cast("int"))
+    return ordinary.unionByName(ranked.drop("_prefix", "_before"))
+
+
 def with_greatest_before(
     rows: DataFrame, group: Sequence[str], position: str, values: dict[str, str], span: int
 ) -> DataFrame:

@@ -64,15 +64,7 @@ def index_shards(
     """Like :func:`inverted_index`, always with a row per ``shard``: the ids' leading characters."""
     post = F.col(id_column).cast("string")
     sharded = occurrences.withColumn("shard", F.substring(format_field(post), 1, shard_digits))
-    shards = _aggregate(
-        sharded,
-        [*keys, "shard"],
-        F.collect_set(post).alias("_ids"),
-        F.sum(weight_column).alias("rtcnt"),
-        *[F.bit_or(flag).alias(flag) for flag in flags],
-    )
-    cnt, listed = F.size("_ids").cast("long"), serialize_postings(F.col("_ids"))
-    return shards.select(*keys, "shard", cnt.alias("cnt"), listed.alias("id"), "rtcnt", *flags)
+    return _entries(sharded, [*keys, "shard"], F.collect_set(post), weight_column, flags)
 
 
 def inverted_index(
@@ -98,8 +90,7 @@ def inverted_index(
         keys,
         F.sum("cnt").alias("cnt"),
         serialize_postings(F.collect_list(F.when(F.col("cnt") > 0, F.col("id")))).alias("id"),
-        F.sum("rtcnt").alias("rtcnt"),
-        *[F.bit_or(flag).alias(flag) for flag in flags],
+        *_totals("rtcnt", flags),
     )
 
 
@@ -112,11 +103,29 @@ def unite_entries(
     entries: DataFrame, keys: Sequence[str], shard_digits: int = 1, flags: Sequence[str] = ()
 ) -> DataFrame:
     """Merge the index entries that agree in ``keys``: unite their lists and add their weights."""
-    listed = F.posexplode(F.split("id", SEPARATOR)).alias("position", "post")
-    occurrences = entries.select(*keys, *flags, "rtcnt", listed).withColumn(
-        "weight", F.when(F.col("position") == 0, F.col("rtcnt"))
-    )
-    return inverted_index(occurrences, keys, "post", "weight", shard_digits, flags)
+    if shard_digits:
+        listed = F.posexplode(F.split("id", SEPARATOR)).alias("position", "post")
+        occurrences = entries.select(*keys, *flags, "rtcnt", listed).withColumn(
+            "weight", F.when(F.col("position") == 0, F.col("rtcnt"))
+        )
+        return inverted_index(occurrences, keys, "post", "weight", shard_digits, flags)
+
+    lists = F.concat_ws(SEPARATOR, F.collect_list("id"))
+    ids = F.array_distinct(F.split(lists, SEPARATOR))
+    return _entries(entries, keys, ids, "rtcnt", flags)
+
+
+def _entries(
+    rows: DataFrame, keys: Sequence[str], ids: Column, weight_column: str, flags: Sequence[str]
+) -> DataFrame:
+    """One entry per key, given the aggregate that gathers its distinct ``ids``."""
+    grouped = _aggregate(rows, keys, ids.alias("_ids"), *_totals(weight_column, flags))
+    cnt, listed = F.size("_ids").cast("long"), serialize_postings(F.col("_ids"))
+    return grouped.select(*keys, cnt.alias("cnt"), listed.alias("id"), "rtcnt", *flags)
+
+
+def _totals(weight_column: str, flags: Sequence[str]) -> list[Column]:
+    return [F.sum(weight_column).alias("rtcnt"), *[F.bit_or(flag).alias(flag) for flag in flags]]
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

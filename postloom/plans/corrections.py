@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.execution import union_all
 from postloom.operators.joins import join_lookup
-from postloom.operators.postings import serialize_postings
 from postloom.operators.posts import distinct_posts
 from postloom.operators.terms import term_occurrences
 from postloom.plans.daily import DailyJob
 from postloom.schemas import DAY
 from postloom.sources.journal import Journal
 from postloom.sources.scratch import materialize
+from postloom.sources.tables import NULL_PARTITION
 from postloom.sources.warehouse import TABLE_NAMES
 
 _ENTRY_KEY = ["kind", DAY, "term"]
@@ -61,40 +60,24 @@ def apply_delete_notices(job: DailyJob, notices: DataFrame) -> DataFrame:
     """
     journal = Journal(job.raw)
     journal.recover()
-    deleted = materialize(notices.select(F.col("deleted_id").alias("status_id")).dropna().distinct())
+    named = notices.select(F.col("deleted_id").alias("status_id"))
+    deleted = materialize(named.dropna().distinct())
     withdrawn = materialize(join_lookup(job.raw.read(), deleted, "status_id", "left_semi"))
-    days = job.raw.partitions_of(withdrawn)
-    affected = term_occurrences(withdrawn.dropna(subset=[DAY])).select(_ENTRY_KEY).distinct()
-    before = _entries_now(job, affected, days).select(*_ENTRY_KEY, F.col("cnt").alias("cnt_before"))
-    before = materialize(before)
+    partitions = job.raw.partitions_of(withdrawn, with_null=True)
+    days = [day for day in partitions if day != NULL_PARTITION]
+
+    terms = term_occurrences(withdrawn).select(_ENTRY_KEY).distinct()
+    affected = job.warehouse.term_index(days).join(terms, _ENTRY_KEY)
+    before = materialize(affected.groupBy(_ENTRY_KEY).agg(F.sum("cnt").alias("cnt_before")))
 
     def without_withdrawn(rows: DataFrame) -> DataFrame:
         return join_lookup(rows, deleted, "status_id", "left_anti")
 
     remaining = without_withdrawn(job.raw.read(days))
-    job.publish(
-        remaining,
-        {name: table.stored(days) for name, table in job.warehouse.tables.items()},
-    )
+    published = {name: table.stored(days) for name, table in job.warehouse.tables.items()}
+    job.publish(remaining, published)
     if job.backup_path is not None:
         backup = job.raw.at(job.backup_path)
         backup.replace(remaining, backup.stored(days), cluster=False)
-    journal.rewrite(job.raw.partitions_of(withdrawn, with_null=True), without_withdrawn)
-
-    after = _entries_now(job, before.select(_ENTRY_KEY), days)
-    return before.join(after, _ENTRY_KEY)
-
-
-def _entries_now(job: DailyJob, keys: DataFrame, days: list[str]) -> DataFrame:
-    """One row per key with what the stored indexes hold for it, shards put together."""
-    stored = job.warehouse.term_index(days).join(keys, _ENTRY_KEY, "left_semi")
-    cnt = F.coalesce(F.sum("cnt"), F.lit(0))
-    return (
-        union_all([keys, stored])
-        .groupBy(_ENTRY_KEY)
-        .agg(
-            cnt.alias("cnt"),
-            F.when(cnt > 0, serialize_postings(F.collect_list("id"))).alias("id"),
-            F.sum("rtcnt").alias("rtcnt"),
-        )
-    )
+    journal.rewrite(partitions, without_withdrawn)
+    return before.join(job.warehouse.term_index(days), _ENTRY_KEY, "left").fillna(0, ["cnt"])

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,8 @@ class DailyJob:
         too large for whole posting lists gets several rows per term.
         """
         days = {name: list(wanted.get(name, ())) for name in TABLE_NAMES}
+        if not any(days.values()):
+            return
         digits = shard_digits_for(raw)
         # Only a fragment of a damaged text line can lack an id.
         raw = raw.where(F.col("id").isNotNull())
@@ -107,8 +110,8 @@ class DailyJob:
         def store_hashtags() -> None:
             store(HASHTAG_INDEX, hashtag_index(raw, digits))
 
-        for name in TABLE_NAMES:
-            self.warehouse.mark_stale(name, days[name])
+        mark_stale = [partial(self.warehouse.mark_stale, name, days[name]) for name in days]
+        run_together(self.raw.spark, *mark_stale)
         run_together(self.raw.spark, store_texts, store_hashtags)
 
 

@@ -35,8 +35,6 @@ from postloom.sources.warehouse import (
     Warehouse,
 )
 
-_COLLECTOR_TASKS = 4
-
 
 def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up and publish every day, then the first once more, and read the named tables."""
@@ -125,9 +123,8 @@ def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts in many small files, as collection does, then compact and measure them."""
     raw = raw_table(spark, scratch_path(spark, "raw"))
-    posts = load(spark, data_dir, "raw_posts")
-    if posts.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism:
-        posts = posts.repartition(_COLLECTOR_TASKS)
+    n_writers = max(spark.sparkContext.defaultParallelism, 2)
+    posts = load(spark, data_dir, "raw_posts").repartition(n_writers)
     dataclasses.replace(raw, rows_per_file=ROWS_PER_RAW_FILE // 4).append(posts, cluster=False)
     compaction.compact_days(raw)
     return compaction.storage_report(raw)

@@ -6,20 +6,27 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> Location:
+    """The file or folder at a path or URI, as ``spark.read`` would understand it."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return Location(path.rstrip("/"), hadoop_path, files)
+
+
 class Location:
-    """A file or folder, addressed by a path or URI as in ``spark.read``."""
+    """A file or folder, which need not exist. Get one from :func:`locate`."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, path: str, hadoop_path: JavaObject, files: JavaObject):
+        self.path = path
+        self._hadoop_path = hadoop_path
+        self._files = files
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(f"{self.path}/{name}", self._hadoop_path.suffix(f"/{name}"), self._files)
 
     @property
     def uri(self) -> str:
@@ -65,7 +72,8 @@ class NewFolder(Location):
 
     def __init__(self, parent: Location, purpose: str):
         self.name = f"{purpose}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        folder = parent / self.name
+        super().__init__(folder.path, folder._hadoop_path, folder._files)
         if not self._files.mkdirs(self._hadoop_path):
             raise OSError(f"could not create {self.path}")
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.sources.locations import Location, NewFolder
+from postloom.sources.locations import NewFolder, locate
 
 _application_folders: dict[str, str] = {}
 
@@ -14,7 +14,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = NewFolder(Location(spark, _shared_folder(spark)), "postloom")
+        folder = NewFolder(locate(spark, _shared_folder(spark)), "postloom")
         folder.remove_at_exit()
         _application_folders[application] = folder.path
     return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postloom.execution import cluster_by
 from postloom.schemas import DAY, STORED_RAW
-from postloom.sources.locations import Location
+from postloom.sources.locations import Location, locate
 
 ROWS_PER_RAW_FILE = 10_000
 KEY_BUCKETS = 8
@@ -37,12 +39,12 @@ class PartitionedTable:
     sort_by: Sequence[str] = ()
     optional: Sequence[str] = ()
 
-    @property
+    @cached_property
     def location(self) -> Location:
-        return Location(self.spark, self.path)
+        return locate(self.spark, self.path)
 
     def folder(self, partition: str) -> Location:
-        return Location(self.spark, f"{self.path}/{self.partition_by[0]}={partition}")
+        return self.location / f"{self.partition_by[0]}={partition}"
 
     def partitions(self) -> list[str]:
         """The stored partitions in ascending order, without that of the null value."""
@@ -61,8 +63,10 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. No other partition's folder is even listed."""
-        folders = [self.location] if partitions is None else map(self.folder, set(partitions))
-        paths = [folder.path for folder in folders if folder.exists()]
+        if partitions is None:
+            paths = [self.path] if any(self.location.names()) else []
+        else:
+            paths = [self.folder(name).path for name in self.stored(sorted(set(partitions)))]
         if not paths:
             return self._no_rows()
         rows = self._load(self.spark.read.option("basePath", self.path), paths)
@@ -91,6 +95,8 @@ class PartitionedTable:
         Named ``partitions`` are the only ones written, and are emptied if they get no rows.
         Without names, the partitions that occur in the rows are overwritten.
         """
+        if partitions is not None and not partitions:
+            return
         old_files = {partition: self._any_file(partition) for partition in partitions or ()}
         if partitions is not None:
             rows = rows.where(self._partition().isin(list(partitions)))
@@ -117,9 +123,8 @@ class PartitionedTable:
         if lacking := set(self.schema.names) - set(rows.columns) - set(self.optional):
             raise ValueError(f"rows for {self.path} lack {', '.join(sorted(lacking))}")
         rows = rows.to(self.schema)
-        # Only adaptive execution splits a large partition over many tasks.
-        if cluster and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            rows = rows.hint("rebalance", *self.partition_by)
+        if cluster:
+            rows = cluster_by(rows, self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = self._encode(rows).write.partitionBy(*self.partition_by)

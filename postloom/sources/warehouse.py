@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postloom import schemas
 from postloom.execution import literal_rows, union_all
 from postloom.schemas import DAY, PATTERN_WORDS
-from postloom.sources.locations import Location
+from postloom.sources.locations import Location, locate
 from postloom.sources.tables import PartitionedTable
 
 SENTENCES = "sentences"
@@ -126,7 +126,7 @@ class Warehouse:
         if self.database is None:
             return
         table, full_name = self.tables[name], self._full_name(name)
-        home = Location(self.spark, self.path).uri
+        home = locate(self.spark, self.path).uri
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(home)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {full_name} ({table.schema.toDDL()}) USING parquet "

@@ -8,7 +8,7 @@ from postloom.execution import session_setting
 from postloom.functions.dates import SECONDS_PER_HOUR
 from postloom.operators.ingest import DEFAULT_LANGUAGE, to_raw
 from postloom.schemas import LONG, STRING, TIMESTAMP, record
-from postloom.sources.locations import Location
+from postloom.sources.locations import locate
 from postloom.streaming.lateness import timely_rows
 from postloom.streaming.runner import StreamRun
 
@@ -49,7 +49,7 @@ def author_sessions_stream(
 def read_sessions(spark: SparkSession, run: StreamRun, path: str) -> DataFrame:
     """All sessions so far: the stored ones, and those still open in the stream's state."""
     stored = spark.read.schema(SESSIONS).parquet(path)
-    if not any(Location(spark, f"{run.checkpoint_path}/commits").names()):
+    if not any(locate(spark, f"{run.checkpoint_path}/commits").names()):
         return stored
     state = spark.read.format("statestore").load(run.checkpoint_path)
     # The state names each running aggregate after its function.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postloom.execution import session_setting
 from postloom.operators.joins import join_lookup
-from postloom.operators.ordering import with_greatest_before
+from postloom.operators.ordering import rank_by_count, with_greatest_before
 from postloom.operators.tracking import TrackedTerms, filter_track
 from tests.builders import frame, rows_of
 
@@ -53,6 +53,13 @@ def test_greatest_before_equals_one_long_window(spark, group):
     assert rows_of(result, *expected.columns) == rows_of(expected)
 
 
+def test_crowded_groups_are_ranked_like_ordinary_ones(spark):
+    rows = [("hot" if i % 2 else f"k{i % 30}", str(i**3), i % 7 // 3 + 1) for i in range(600)]
+    rows = frame(spark, rows, "key string, label string, n long")
+    in_cells = rank_by_count(rows, ["key"], "n", "label", rows_per_task=50)
+    assert rows_of(in_cells) == rows_of(rank_by_count(rows, ["key"], "n", "label"))
+
+
 @pytest.mark.parametrize("max_inline", [100, 2])
 def test_tracked_terms_match_as_literal_substrings(spark, max_inline):
     terms = ["Big", "big", "big data", "big day", ".", "%", "c++", " a ", "É", "😀", "", None]

@@ -35,6 +35,12 @@ def test_a_table_that_was_never_written_is_empty(table):
     assert unwritten.read().count() == 0
 
 
+def test_a_text_table_that_got_no_rows_is_empty(spark, tmp_path):
+    table = raw_tsv_table(spark, str(tmp_path))
+    table.append(posts(spark, []))
+    assert table.read().collect() == []
+
+
 def test_append_keeps_old_files_and_bounds_new_ones(spark, table):
     old_files = data_files(table.path)
     table.append(posts(spark, [post(i, day=MONDAY) for i in range(7)] + [post(8, day=None)]))

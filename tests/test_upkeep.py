@@ -114,7 +114,7 @@ def test_withdrawn_rows_leave_every_copy_and_only_their_days_change(spark, tmp_p
     untouched = files_of_day(tmp_path, SUNDAY)
     notices = frame(spark, [(2,), (2,), (4,), (5,), (99,), (None,)], "deleted_id long")
 
-    assert rows_of(apply_delete_notices(job, notices).where("cnt_before > 0")) == [
+    assert rows_of(apply_delete_notices(job, notices)) == [
         ("word", MONDAY, "big", 2, 1, digest(3), None),
         ("word", MONDAY, "regret", 1, 0, None, None),
     ]
