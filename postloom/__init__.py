@@ -1,3 +1 @@
 """Collect, clean, index and analyse streams of short social-media posts with Spark."""
-
-__version__ = "0.1.0"

@@ -31,5 +31,5 @@ def author_rank(raw: DataFrame) -> DataFrame:
 
 
 def author_communities(raw: DataFrame) -> DataFrame:
-    """Each linked account's community; see :func:`~postloom.graphs.communities.find_communities`."""
+    """Each linked account's ``community``, its size, and the share of links that stay in it."""
     return find_communities(mention_links(raw)).withColumnRenamed("node", "account")

@@ -73,7 +73,7 @@ class HashtagModel:
 
 
 def suggest_hashtags(raw: DataFrame, n: int = 3) -> DataFrame:
-    """Learn from three quarters of the posts and suggest tags for the rest, marking each ``hit``."""
+    """Learn from three quarters of the posts, suggest tags for the rest and mark each ``hit``."""
     training, held_out = split_off_quarter(raw)
     suggestions = HashtagModel.learn(training).suggest(post_texts(held_out, "hash"), n)
     hit = F.coalesce(F.array_contains(distinct_tags(), F.col("tag")), F.lit(False))

@@ -76,8 +76,8 @@ class RepostModel:
         features = post_features()
         terms = [weight * features[name] for name, weight in self.weights.items()]
         log_odds = sum(terms, F.lit(self.intercept))
-        bounded = F.least(F.greatest(log_odds, F.lit(-_GREATEST_LOG_ODDS)), F.lit(_GREATEST_LOG_ODDS))
-        return 1 / (1 + F.exp(-bounded))
+        limit = F.lit(_GREATEST_LOG_ODDS)
+        return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, -limit), limit)))
 
 
 def predict_reposts(raw: DataFrame) -> DataFrame:

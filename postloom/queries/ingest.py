@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.operators import ingest, tracking
+from postloom.operators.ingest import DEFAULT_LANGUAGE
 from postloom.plans import audit, loading, spool
 from postloom.queries.staging import load_spread, stored_raw_posts, stored_spool
 from postloom.schemas import DAY, RAW, RAW_POSTS
@@ -61,7 +62,8 @@ def sanitize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's instant, day and time of day."""
-    return ingest.with_event_time(load(spark, data_dir, "statuses")).select("seq", "ts", DAY, "time")
+    statuses = load(spark, data_dir, "statuses")
+    return ingest.with_event_time(statuses).select("seq", "ts", DAY, "time")
 
 
 def with_hashtag_string(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +76,13 @@ def with_content_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.with_raw_fields(load_spread(spark, data_dir, "statuses")).select("seq", "id")
 
 
-def to_raw(spark: SparkSession, data_dir: str, language: str = ingest.DEFAULT_LANGUAGE) -> DataFrame:
+def to_raw(spark: SparkSession, data_dir: str, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """The raw rows of the statuses in a language, without storing them."""
     return ingest.to_raw(load_spread(spark, data_dir, "statuses"), language)
 
 
 def statuses_to_raw(
-    spark: SparkSession, data_dir: str, language: str = ingest.DEFAULT_LANGUAGE
+    spark: SparkSession, data_dir: str, language: str = DEFAULT_LANGUAGE
 ) -> DataFrame:
     """Load the statuses in a language into a new raw table."""
     table = raw_table(spark, scratch_path(spark, "raw"))

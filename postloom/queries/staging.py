@@ -26,7 +26,9 @@ def stored_by_day(rows: DataFrame, purpose: str, *sort_by: str) -> DataFrame:
     return table.read()
 
 
-def stored_raw_posts(spark: SparkSession, data_dir: str, path: str | None = None) -> PartitionedTable:
+def stored_raw_posts(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> PartitionedTable:
     """A raw table that holds ``raw_posts``."""
     table = raw_table(spark, path or scratch_path(spark, "raw"))
     table.append(load(spark, data_dir, "raw_posts"))

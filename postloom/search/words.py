@@ -75,17 +75,12 @@ def search_ranked(
 
 def _frequencies(raw: DataFrame, words: DataFrame) -> DataFrame:
     """Per post and searched word, and per post and ``_ANY_WORD``: its ``length`` and ``uses``."""
+    marked = F.when(F.size("words") > 0, F.array_append("words", _ANY_WORD))
     occurrences = (
         post_texts(raw)
         .select(*POST_KEY, tokens.words(F.col("text")).alias("words"))
-        .select(
-            *POST_KEY,
-            F.size("words").alias("length"),
-            F.explode(F.when(F.size("words") > 0, F.array_append("words", _ANY_WORD))).alias(
-                "word"
-            ),
-        )
+        .select(*POST_KEY, F.size("words").alias("length"), F.explode(marked).alias("word"))
     )
-    needed = words.select("word").union(literal_rows(raw.sparkSession, [[_ANY_WORD]], "word string"))
-    searched = join_lookup(occurrences, needed, "word", "left_semi")
+    any_word = literal_rows(raw.sparkSession, [[_ANY_WORD]], "word string")
+    searched = join_lookup(occurrences, words.select("word").union(any_word), "word", "left_semi")
     return searched.groupBy(*POST_KEY, "length", "word").agg(F.count("*").alias("uses"))

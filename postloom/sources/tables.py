@@ -64,10 +64,13 @@ class PartitionedTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. No other partition's folder is even listed."""
         if partitions is None:
-            paths = [self.path] if any(self.location.names()) else []
+            folders = (self.location / name for name in self.location.names())
+            paths = [self.path]
         else:
-            paths = [self.folder(name).path for name in self.stored(sorted(set(partitions)))]
-        if not paths:
+            folders = [self.folder(name) for name in self.stored(sorted(set(partitions)))]
+            paths = [folder.path for folder in folders]
+        # Without a single file, Spark cannot tell which columns are the partitions.
+        if not any(any(folder.names()) for folder in folders):
             return self._no_rows()
         rows = self._load(self.spark.read.option("basePath", self.path), paths)
         return rows.select(self.schema.names)
@@ -135,7 +138,8 @@ class PartitionedTable:
         return next((folder / name for name in folder.names()), None)
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(1).select().to(self.schema).limit(0)
+        nothing = F.lit(None).cast(self.schema).alias("row")
+        return self.spark.range(1).select(nothing).select("row.*").limit(0)
 
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         return reader.schema(self.schema).parquet(*paths)

@@ -1,5 +1,6 @@
 """The four published tables: the sentences and the word, pattern and hashtag indexes."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,13 @@ WORD_INDEX = "word_index"
 PATTERN_INDEX = "pattern_index"
 HASHTAG_INDEX = "hashtag_index"
 
-# Each table's schema and the columns that hold its term.
+# Sentence files are bounded by rows because copies compress to almost nothing, and one task reads
+# a small file however much work it holds. Index files are sorted by their term.
 _LAYOUTS = {
-    SENTENCES: (schemas.SENTENCES, ["mess"]),
-    WORD_INDEX: (schemas.WORD_INDEX, ["word"]),
-    PATTERN_INDEX: (schemas.PATTERN_INDEX, PATTERN_WORDS),
-    HASHTAG_INDEX: (schemas.HASHTAG_INDEX, ["word"]),
+    SENTENCES: {"schema": schemas.SENTENCES, "rows_per_file": 250_000},
+    WORD_INDEX: {"schema": schemas.WORD_INDEX, "sort_by": ["word"]},
+    PATTERN_INDEX: {"schema": schemas.PATTERN_INDEX, "sort_by": PATTERN_WORDS},
+    HASHTAG_INDEX: {"schema": schemas.HASHTAG_INDEX, "sort_by": ["word"]},
 }
 TABLE_NAMES = list(_LAYOUTS)
 INDEX_OF_KIND = {"word": WORD_INDEX, "pattern": PATTERN_INDEX, "hashtag": HASHTAG_INDEX}
@@ -49,11 +51,9 @@ class Warehouse:
         self.path = path
         self.database = database
         self.tables = {
-            name: table_type(
-                spark, f"{path}/{name}", schema, sort_by=() if name == SENTENCES else term
-            )
-            for name, (schema, term) in _LAYOUTS.items()
+            name: table_type(spark, f"{path}/{name}", **layout) for name, layout in _LAYOUTS.items()
         }
+        self._named: set[str] = set()
 
     def is_published(self, name: str, day: str) -> bool:
         return self._marker(name, day).read_text() == _COMPLETE
@@ -125,17 +125,29 @@ class Warehouse:
     def _register(self, name: str, days: Sequence[str]) -> None:
         if self.database is None:
             return
+        full_name = self._full_name(name)
+        if name not in self._named:
+            self._name_table(name)
+            self._named.add(name)
+        if days:
+            partitions = " ".join(f"PARTITION ({DAY} = {_literal(day)})" for day in days)
+            self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(full_name)
+
+    def _name_table(self, name: str) -> None:
         table, full_name = self.tables[name], self._full_name(name)
+        if self.spark.catalog.tableExists(full_name):
+            (described,) = self.spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").collect()[0]
+            location = json.loads(described).get("location")
+            if location is None or locate(self.spark, location).uri != table.location.uri:
+                raise ValueError(f"{full_name} already names {location}, not {table.path}")
+            return
         home = locate(self.spark, self.path).uri
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(home)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {full_name} ({table.schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({DAY}) LOCATION {_literal(table.location.uri)}"
         )
-        if days:
-            partitions = " ".join(f"PARTITION ({DAY} = {_literal(day)})" for day in days)
-            self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {partitions}")
-        self.spark.catalog.refreshTable(full_name)
 
     def _full_name(self, name: str) -> str:
         return f"`{self.database}`.{name}"
@@ -145,9 +157,10 @@ class Warehouse:
 
 
 def _as_terms(name: str, rows: DataFrame) -> DataFrame:
-    _, term_columns = _LAYOUTS[name]
-    count = F.lit(None).cast("long") if name == SENTENCES else F.col("cnt")
-    term = F.concat_ws(" ", *term_columns)
+    if name == SENTENCES:
+        term, count = F.col("mess"), F.lit(None).cast("long")
+    else:
+        term, count = F.concat_ws(" ", *_LAYOUTS[name]["sort_by"]), F.col("cnt")
     return rows.select(DAY, term.alias("term"), count.alias("cnt"), "id", "rtcnt")
 
 

@@ -5,7 +5,6 @@ would hide every file that loading, compaction or deletion puts into the same ta
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postloom.execution import run_together
@@ -62,7 +61,8 @@ def collect_and_index(spark: SparkSession, settings: ServiceSettings) -> Streami
         spark, settings.feed_path, streaming=True, bytes_per_batch=settings.bytes_per_batch
     )
     rows = to_raw(statuses, settings.language, keep=["status_id"])
-    return StreamRun(settings.checkpoint_path, settings.interval).each_batch(rows, store_and_publish)
+    run = StreamRun(settings.checkpoint_path, settings.interval)
+    return run.each_batch(rows, store_and_publish)
 
 
 def distinct_posts_stream(

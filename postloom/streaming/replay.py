@@ -1,21 +1,30 @@
 """Playing a captured feed through a streaming job."""
 
-import itertools
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postloom.execution import spread
+from postloom.execution import estimated_bytes, spread
 from postloom.sources.feed import read_statuses
 from postloom.streaming.runner import StreamRun
 
+_BYTES_PER_CORE = 128 << 20
+_MOST_STRETCHES = 1_000
+
 
 class Replay:
-    """Lands rows with a ``received_at`` as Parquet files, stretch by stretch in arrival order."""
+    """Lands rows with a ``received_at`` as Parquet files, stretch by stretch in arrival order.
+
+    A stretch becomes one batch, after which the job stops. There are at least ``least_stretches``,
+    and more if that keeps a batch at a size that the cluster reads in a wave or two of tasks.
+    """
 
-    def __init__(self, captured: DataFrame, folder: str):
+    def __init__(self, captured: DataFrame, folder: str, least_stretches: int = 2):
+        cores = captured.sparkSession.sparkContext.defaultParallelism
+        by_size = estimated_bytes(captured) // (cores * _BYTES_PER_CORE)
+        self.n_stretches = min(max(least_stretches, by_size, 2), _MOST_STRETCHES)
         self.captured = captured
         self.landing_path = f"{folder}/landing"
         self.run = StreamRun(f"{folder}/checkpoint")
@@ -25,26 +34,26 @@ class Replay:
         reader = self.captured.sparkSession.readStream
         return reader.schema(self.captured.schema).parquet(self.landing_path)
 
-    def landings(self, stops: int = 1) -> Iterator[None]:
-        """Cut the rows at ``stops`` points in time, and land one more stretch at each turn."""
-        for stretch in self._stretches(stops):
+    def landings(self) -> Iterator[None]:
+        """Land one more stretch at each turn."""
+        for stretch in self._stretches():
             self._land(spread(stretch))
             yield
 
-    def play(self, start: Callable[[DataFrame, StreamRun], StreamingQuery], stops: int = 1) -> None:
+    def play(self, start: Callable[[DataFrame, StreamRun], StreamingQuery]) -> None:
         """Land each stretch and ``start`` the job on it, which resumes from the stop before."""
-        for _ in self.landings(stops):
+        for _ in self.landings():
             start(self.stream(), self.run).awaitTermination()
 
-    def _stretches(self, stops: int) -> list[DataFrame]:
-        arrival = F.unix_micros("received_at")
-        shares = [(stop + 1) / (stops + 1) for stop in range(stops)]
-        cuts = shares and self.captured.agg(F.percentile_approx(arrival, shares)).first()[0]
-        bounds = [-(2**63), *sorted(set(cuts or [])), 2**63 - 1]
-        return [
-            self.captured.where((arrival > after) & (arrival <= until))
-            for after, until in itertools.pairwise(bounds)
-        ]
+    def _stretches(self) -> Iterator[DataFrame]:
+        shares = [number / self.n_stretches for number in range(1, self.n_stretches)]
+        cuts = self.captured.agg(F.percentile_approx(F.unix_micros("received_at"), shares))
+        arrival, not_landed = F.col("received_at"), F.lit(True)
+        for micros in sorted(set(cuts.first()[0] or ())):
+            cut = F.timestamp_micros(F.lit(micros))
+            yield self.captured.where(not_landed & (arrival <= cut))
+            not_landed = arrival > cut
+        yield self.captured.where(not_landed)
 
     def _land(self, stretch: DataFrame) -> None:
         stretch.write.mode("append").parquet(self.landing_path)

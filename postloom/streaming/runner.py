@@ -45,7 +45,7 @@ class StreamRun:
     def each_stateful_batch(
         self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``handle`` with every batch that has rows, which it may read as often as it likes."""
+        """Call ``handle`` with every batch that has rows, which it may read several times."""
         adaptive = rows.sparkSession.conf.get(_ADAPTIVE)
 
         def compute_then_handle(batch: DataFrame, label: str) -> None:

@@ -158,6 +158,23 @@ ROWS = {
 }
 
 
+# One row per table, with nothing but the columns that are never null.
+BARE_ROWS = {
+    "raw_posts": [post("bare")],
+    "statuses": [(1, at())],
+    "stream_lines": [(1, 1, at(), "")],
+    "spool_lines": [(1, 1, "20130102", "")],
+    "lexicon": [("word", "noun")],
+    "track_terms": [(None,)],
+    "searches": [(1,)],
+}
+
+
+def write_bare_data_set(target: Path) -> None:
+    for name, schema in TABLE_SCHEMAS.items():
+        pq.write_table(arrow_table(BARE_ROWS[name], schema), target / f"{name}.parquet")
+
+
 def write_data_set(target: Path, base: Path) -> None:
     """Write the tables of ``base`` to ``target``, each with its awkward rows added."""
     for name, schema in TABLE_SCHEMAS.items():

@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
-    """Same column names, types and rows, in any row order. Doubles may differ in the last digits."""
+    """Same column names, types and rows, in any order. Doubles may differ in the last digits."""
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _rows(actual), _rows(expected)

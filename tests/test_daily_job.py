@@ -47,6 +47,14 @@ def test_a_malformed_day_is_refused_before_anything_is_written(spark, tmp_path):
     assert not (tmp_path / "tables").exists()
 
 
+def test_a_name_that_belongs_to_another_location_is_refused(spark, tmp_path):
+    database = settings_in(tmp_path)["database"]
+    for _ in range(2):
+        Warehouse(spark, f"{tmp_path}/it's here", database).mark_published(WORD_INDEX, [MONDAY])
+    with pytest.raises(ValueError, match="already names"):
+        Warehouse(spark, f"{tmp_path}/elsewhere", database).mark_published(WORD_INDEX, [MONDAY])
+
+
 def test_backfill_builds_exactly_what_a_failure_left_undone(spark, tmp_path):
     job = job_in(spark, tmp_path, ROWS, backup_path=None)
     job.run([TUESDAY])
@@ -85,6 +93,7 @@ def test_text_days_are_backed_up_byte_for_byte(spark, tmp_path):
 
     warehouse = run_daily(spark, settings, [MONDAY])
     assert rows_of(warehouse.read(WORD_INDEX), "word", "adj") == [("big", True), ("data", False)]
+    assert warehouse.read(HASHTAG_INDEX).collect() == []
     assert [file.read_bytes() for file in data_files(settings.backup_path)] == [content]
 
 

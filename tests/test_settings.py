@@ -50,7 +50,9 @@ def test_an_unreadable_file_is_refused(tmp_path):
         Settings.from_file(tmp_path / "absent.toml")
 
 
-@pytest.mark.parametrize("day", ["2013-01-02", "130102", "20130230", "2013W011", "", None, 20130102])
+@pytest.mark.parametrize(
+    "day", ["2013-01-02", "130102", "20130230", "2013W011", "", None, 20130102]
+)
 def test_malformed_days_are_refused(day):
     with pytest.raises(SettingsError, match="yyyyMMdd"):
         checked_days([day])

@@ -10,7 +10,7 @@ from tests.builders import post, posts, rows_of
 
 
 def generated_posts(spark, n_posts, **columns):
-    """Posts whose columns are SQL expressions of their number ``n``, and one of nothing but nulls."""
+    """Posts whose columns are SQL expressions of their number ``n``, and one full of nulls."""
     expressions = {"id": "md5(string(n))", "yymmdd": "'20130102'"} | columns
     numbers = spark.range(n_posts, numPartitions=4).toDF("n")
     rows = numbers.select([F.expr(sql).alias(name) for name, sql in expressions.items()])

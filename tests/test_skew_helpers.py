@@ -47,7 +47,8 @@ def test_greatest_before_equals_one_long_window(spark, group):
         for i in range(300)
     ]
     rows = frame(spark, rows, "key int, position long, value int")
-    whole = Window.partitionBy(*group).orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*group).orderBy("position")
+    whole = in_order.rangeBetween(Window.unboundedPreceding, -1)
     result = with_greatest_before(rows, group, "position", {"best": "value"}, span=7)
     expected = rows.withColumn("best", F.max("value").over(whole))
     assert rows_of(result, *expected.columns) == rows_of(expected)

@@ -1,10 +1,13 @@
 """Every query that SQL can state returns exactly what DuckDB makes of that statement."""
 
+from functools import partial
+
 import pytest
 
-from postloom.queries import all_queries
+from postloom.queries import all_queries, streams
 from postloom.queries.statements import stated_queries, statement
-from tests.awkward import write_data_set
+from postloom.streaming.replay import Replay
+from tests.awkward import write_bare_data_set, write_data_set
 from tests.comparison import assert_same_table, run_sql
 
 # The queries that take another way when a lookup table is too large to broadcast.
@@ -22,6 +25,14 @@ WITH_LOOKUPS = [
     "search_words",
 ]
 
+WITH_WATERMARKS = [
+    "author_sessions_stream",
+    "daily_index_stream",
+    "deleted_posts_stream",
+    "distinct_posts_stream",
+    "hashtag_windows_stream",
+]
+
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory, data_root) -> str:
@@ -37,6 +48,23 @@ def test_query_matches_its_statement(spark, data_dir, name):
     assert_same_table(all_queries()[name](spark, data_dir), expected)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_query_matches_without_broadcasts(spark, data_dir, no_broadcasts, name):
     assert_same_table(all_queries()[name](spark, data_dir), run_sql(statement(name), data_dir))
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", WITH_WATERMARKS)
+def test_stream_matches_however_it_is_cut(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(streams, "Replay", partial(Replay, least_stretches=5))
+    assert_same_table(all_queries()[name](spark, data_dir), run_sql(statement(name), data_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["word_index", "run_daily_tsv", "weekly_indexes", "collect_and_index", "search_ranked"]
+)
+def test_query_copes_with_having_nothing_to_index(spark, tmp_path, name):
+    write_bare_data_set(tmp_path)
+    expected = run_sql(statement(name), str(tmp_path))
+    assert_same_table(all_queries()[name](spark, str(tmp_path)), expected)

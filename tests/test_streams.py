@@ -38,7 +38,7 @@ class Feeder:
     def __init__(self, spark, folder, start, schema=schemas.DELIVERIES):
         self.spark, self.start, self.schema = spark, start, schema
         self.landing = folder / "landing"
-        self.landing.mkdir()
+        self.landing.mkdir(parents=True)
         self.run = StreamRun(str(folder / "checkpoint"))
 
     def feed(self, *rows):
@@ -68,9 +68,9 @@ def test_a_replayed_batch_is_stored_once_in_bounded_files(spark, tmp_path):
 
 def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(spark, tmp_path):
     raw = raw_table(spark, str(tmp_path / "raw"))
+    start = partial(collector.ingest_stream, raw=raw)
     for name in "ab":
-        (tmp_path / name).mkdir()
-        Feeder(spark, tmp_path / name, partial(collector.ingest_stream, raw=raw)).feed(delivery(name))
+        Feeder(spark, tmp_path / name, start).feed(delivery(name))
     assert rows_of(raw.read(), "mess") == [("a",), ("b",)]
 
 
@@ -137,7 +137,8 @@ def test_redeliveries_are_known_for_a_day_and_then_forgotten(spark, tmp_path):
     raw, set_aside = (raw_table(spark, str(tmp_path / name)) for name in ("raw", "set_aside"))
     start = partial(collector.distinct_posts_stream, raw=raw, set_aside=set_aside)
     feeder = Feeder(spark, tmp_path, start)
-    feeder.feed(delivery("a"), delivery("b", at(days=1)), delivery("early", at(days=9), -8 * 86_400))
+    dated_ahead = delivery("early", at(days=9), late=-8 * 86_400)
+    feeder.feed(delivery("a"), delivery("b", at(days=1)), dated_ahead)
     feeder.feed(delivery("a", late=86_400))
     feeder.feed(delivery("c", late=86_400), delivery("a", late=86_401), delivery("d", at(days=3)))
     assert rows_of(raw.read(), "mess") == [("a",), ("b",), ("c",), ("d",)]

@@ -118,7 +118,8 @@ def test_withdrawn_rows_leave_every_copy_and_only_their_days_change(spark, tmp_p
         ("word", MONDAY, "big", 2, 1, digest(3), None),
         ("word", MONDAY, "regret", 1, 0, None, None),
     ]
-    for remaining in job.raw.read(), job.raw.at(job.backup_path).read(), job.warehouse.read(SENTENCES):
+    backup = job.raw.at(job.backup_path)
+    for remaining in job.raw.read(), backup.read(), job.warehouse.read(SENTENCES):
         assert rows_of(remaining, "mess") == [("big",), ("stays",)]
     assert not job.warehouse.is_published(SENTENCES, TUESDAY)
     assert files_of_day(tmp_path, SUNDAY) == untouched
