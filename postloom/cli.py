@@ -17,6 +17,7 @@ from postloom.session import get_session
 from postloom.settings import ServiceSettings, Settings, SettingsError, checked_days
 from postloom.sources.feed import read_statuses
 from postloom.sources.tsv import raw_tsv_table
+from postloom.sources.warehouse import TABLE_NAMES
 from postloom.streaming.collector import collect_and_index
 
 Arguments = argparse.Namespace
@@ -43,10 +44,11 @@ def _collect(args: Arguments) -> None:
 
 
 def _load(args: Arguments) -> DataFrame:
-    """Load a folder of JSON lines into the raw table."""
-    raw = _job(args).raw
-    rows = to_raw(read_statuses(raw.spark, args.folder), args.language, keep=["status_id"])
-    return (loading.merge_raw if args.merge else loading.append_raw)(raw, rows)
+    """Load a folder of JSON lines into the raw table, for the next backfill to publish."""
+    job = _job(args)
+    rows = to_raw(read_statuses(job.raw.spark, args.folder), args.language, keep=["status_id"])
+    job.mark_stale(dict.fromkeys(TABLE_NAMES, job.raw.partitions_of(rows)))
+    return (loading.merge_raw if args.merge else loading.append_raw)(job.raw, rows)
 
 
 def _daily(args: Arguments) -> None:

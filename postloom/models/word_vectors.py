@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postloom.execution import spread
 from postloom.models.neighbours import nearest_neighbours
 from postloom.operators.joins import join_lookup
 from postloom.operators.text import explode_words
@@ -29,7 +30,7 @@ def word_vectors(
     A sentence counts once however often it is repeated, so that slogans do not dominate.
     """
     spark = sentences.sparkSession
-    sentences = materialize(sentences.select("mess").distinct())
+    sentences = spread(materialize(sentences.select("mess").distinct()))
     uses = explode_words(sentences).groupBy("word").count()
     vocabulary = materialize(uses.where(F.col("count") >= least_uses))
     commonest = vocabulary.orderBy(F.desc("count"), "word").limit(n_contexts).toArrow()["word"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postloom.functions import tokens
 from postloom.operators.lexicon import tag_parts_of_speech
-from postloom.operators.postings import index_shards, inverted_index
+from postloom.operators.postings import inverted_index, sharded_index
 from postloom.operators.terms import term_occurrences
 from postloom.operators.text import explode_hashtags, explode_patterns, explode_words, split_words
 from postloom.schemas import DAY, HASHTAG_INDEX, PATTERN_INDEX, POST_KEY, TERM_INDEX, WORD_INDEX
@@ -19,7 +19,7 @@ def word_index(sentences: DataFrame, lexicon: DataFrame, shard_digits: int = 1)
 
 def sharded_word_index(sentences: DataFrame, shard_digits: int = 1) -> DataFrame:
     """Each day's words by ``shard``, the value of the leading hex digits of the post ids."""
-    entries = index_shards(explode_words(sentences), ["word", DAY], shard_digits=shard_digits)
+    entries = sharded_index(explode_words(sentences), ["word", DAY], shard_digits)
     shard = F.conv("shard", 16, 10).cast("int").alias("shard")
     return entries.select(DAY, "word", shard, "cnt", "id", "rtcnt")
 

@@ -10,8 +10,9 @@ about ``POSTS_PER_SHARD`` ids for one key:
 
 * 0 digits, for days of up to a million posts: each list is built in one step.
 * 1 digit, up to 16 million: different tasks sort the shards, which are then put end to end.
-* 2 digits or more: a whole list might not fit in a row, so each shard stays a row of its own.
-  The counts and sums of a key's rows add up exactly, and their lists follow one another.
+* 2 digits or more: a whole list might not fit in a row. Keys with more than a shard's worth of
+  posts get a row per shard, and all others still have one. The counts and sums of a key's rows
+  add up exactly, and their lists follow one another.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 
 from postloom.execution import estimated_bytes
 from postloom.functions.values import format_field
+from postloom.operators.joins import join_lookup
 from postloom.schemas import DAY
+from postloom.sources.scratch import materialize
 
 SEPARATOR = ","
 POSTS_PER_SHARD = 1_000_000
@@ -35,36 +38,9 @@ def serialize_postings(ids: Column, separator: str = SEPARATOR) -> Column:
     return F.concat_ws(separator, F.sort_array(ids))
 
 
-def shard_digits_for(
-    rows: DataFrame, by: Sequence[str] = (DAY,), posts: Column | None = None
-) -> int:
-    """The ``shard_digits`` that the longest possible posting list of these rows calls for.
-
-    ``posts`` is an aggregate that bounds the length of the lists of a ``by`` group, by default
-    its number of rows. It is not computed when the files are too small to fill a shard.
-    """
-    if estimated_bytes(rows) <= POSTS_PER_SHARD * _LEAST_BYTES_PER_ID:
-        return 0
-    sizes = rows.groupBy(*by).agg((F.count("*") if posts is None else posts).alias("posts"))
-    largest = sizes.agg(F.max("posts")).first()[0] or 0
-    digits = 0
-    while largest > POSTS_PER_SHARD * 16**digits:
-        digits += 1
-    return digits
-
-
-def index_shards(
-    occurrences: DataFrame,
-    keys: Sequence[str],
-    id_column: str = "id",
-    weight_column: str = "rtcnt",
-    shard_digits: int = 1,
-    flags: Sequence[str] = (),
-) -> DataFrame:
-    """Like :func:`inverted_index`, always with a row per ``shard``: the ids' leading characters."""
-    post = F.col(id_column).cast("string")
-    sharded = occurrences.withColumn("shard", F.substring(format_field(post), 1, shard_digits))
-    return _entries(sharded, [*keys, "shard"], F.collect_set(post), weight_column, flags)
+def shard_digits_for(raw: DataFrame) -> int:
+    """The ``shard_digits`` for daily indexes of these rows, from the size of the largest day."""
+    return _digits_for_largest(raw, F.col(DAY), F.count("*"))
 
 
 def inverted_index(
@@ -82,16 +58,22 @@ def inverted_index(
         shard_digits: See above, and :func:`shard_digits_for`.
         flags: Columns of bits that are combined with OR and added to each entry.
     """
-    shards = index_shards(occurrences, keys, id_column, weight_column, shard_digits, flags)
-    if shard_digits != 1:
-        return shards.drop("shard")
-    return _aggregate(
-        shards,
-        keys,
-        F.sum("cnt").alias("cnt"),
-        serialize_postings(F.collect_list(F.when(F.col("cnt") > 0, F.col("id")))).alias("id"),
-        *_totals("rtcnt", flags),
-    )
+    post = F.col(id_column).cast("string")
+    totals = _totals(weight_column, flags)
+    if shard_digits == 0:
+        return _entries(occurrences, keys, F.collect_set(post), totals)
+    if shard_digits > 1:
+        sized = _with_digits_per_key(occurrences, keys, post)
+        return _shards(sized, keys, post, F.col("_digits"), totals).drop("shard")
+
+    stretches = F.collect_list(F.when(F.col("cnt") > 0, F.col("id")))
+    whole = {"cnt": F.sum("cnt"), "id": serialize_postings(stretches)} | _totals("rtcnt", flags)
+    return _aggregate(_shards(occurrences, keys, post, 1, totals), keys, whole)
+
+
+def sharded_index(occurrences: DataFrame, keys: Sequence[str], shard_digits: int = 1) -> DataFrame:
+    """Entries by the keys and the ``shard``, which is so many leading characters of ``id``."""
+    return _shards(occurrences, keys, F.col("id"), shard_digits, _totals("rtcnt"))
 
 
 def explode_postings(index: DataFrame) -> DataFrame:
@@ -99,40 +81,80 @@ def explode_postings(index: DataFrame) -> DataFrame:
     return index.drop("cnt", "rtcnt").withColumn("id", F.explode(F.split("id", SEPARATOR)))
 
 
-def unite_entries(
-    entries: DataFrame, keys: Sequence[str], shard_digits: int = 1, flags: Sequence[str] = ()
-) -> DataFrame:
+def unite_entries(entries: DataFrame, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
     """Merge the index entries that agree in ``keys``: unite their lists and add their weights."""
-    if shard_digits:
-        listed = F.posexplode(F.split("id", SEPARATOR)).alias("position", "post")
-        occurrences = entries.select(*keys, *flags, "rtcnt", listed).withColumn(
-            "weight", F.when(F.col("position") == 0, F.col("rtcnt"))
-        )
-        return inverted_index(occurrences, keys, "post", "weight", shard_digits, flags)
+    # Keys that share a bucket only make the bound safer, and the keys need not be shuffled.
+    bucket = F.pmod(F.hash(*keys), F.lit(4_096))
+    shard_digits = _digits_for_largest(entries, bucket, F.sum("cnt"))
+    if shard_digits == 0:
+        lists = F.concat_ws(SEPARATOR, F.collect_list("id"))
+        ids = F.array_distinct(F.split(lists, SEPARATOR))
+        return _entries(entries, keys, ids, _totals("rtcnt", flags))
+
+    listed = F.posexplode(F.split("id", SEPARATOR)).alias("position", "post")
+    occurrences = entries.select(*keys, *flags, "rtcnt", listed).withColumn(
+        "weight", F.when(F.col("position") == 0, F.col("rtcnt"))
+    )
+    return inverted_index(occurrences, keys, "post", "weight", shard_digits, flags)
+
+
+def _digits_for_largest(rows: DataFrame, group: Column, size: Column) -> int:
+    if estimated_bytes(rows) <= POSTS_PER_SHARD * _LEAST_BYTES_PER_ID:
+        return 0
+    sizes = rows.groupBy(group).agg(size.alias("size"))
+    return sizes.agg(_digits_for(F.max("size"))).first()[0]
+
 
-    lists = F.concat_ws(SEPARATOR, F.collect_list("id"))
-    ids = F.array_distinct(F.split(lists, SEPARATOR))
-    return _entries(entries, keys, ids, "rtcnt", flags)
+def _digits_for(n_posts: Column) -> Column:
+    """As many hex digits as it takes to number the shards of so many posts."""
+    last_shard = F.floor((n_posts - 1) / POSTS_PER_SHARD)
+    return F.when(last_shard > 0, F.length(F.hex(last_shard))).otherwise(0)
+
+
+def _with_digits_per_key(occurrences: DataFrame, keys: Sequence[str], post: Column) -> DataFrame:
+    """Every occurrence, with the ``_digits`` that its key's list needs.
+
+    Lengths are estimated from a sample of posts, about a thousand to a shard. That is close for
+    the long lists that matter, and an error would only make some rows longer or shorter.
+    """
+    one_in = max(POSTS_PER_SHARD // 1_000, 1)
+    keyed = occurrences.withColumn("_key", F.xxhash64(*keys))
+    sample = keyed.where(F.pmod(F.xxhash64(post), F.lit(one_in)) == 0)
+    digits = _digits_for(F.count_distinct(post) * one_in).alias("_digits")
+    long_lists = materialize(sample.groupBy("_key").agg(digits).where(F.col("_digits") > 0))
+    return join_lookup(keyed, long_lists, "_key", "left").fillna(0, ["_digits"])
+
+
+def _shards(
+    rows: DataFrame,
+    keys: Sequence[str],
+    post: Column,
+    digits: Column | int,
+    totals: dict[str, Column],
+) -> DataFrame:
+    sharded = rows.withColumn("shard", F.substring(format_field(post), 1, digits))
+    return _entries(sharded, [*keys, "shard"], F.collect_set(post), totals)
 
 
 def _entries(
-    rows: DataFrame, keys: Sequence[str], ids: Column, weight_column: str, flags: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], ids: Column, totals: dict[str, Column]
 ) -> DataFrame:
     """One entry per key, given the aggregate that gathers its distinct ``ids``."""
-    grouped = _aggregate(rows, keys, ids.alias("_ids"), *_totals(weight_column, flags))
     cnt, listed = F.size("_ids").cast("long"), serialize_postings(F.col("_ids"))
-    return grouped.select(*keys, cnt.alias("cnt"), listed.alias("id"), "rtcnt", *flags)
+    grouped = _aggregate(rows, keys, {"_ids": ids} | totals)
+    return grouped.select(*keys, cnt.alias("cnt"), listed.alias("id"), *totals)
 
 
-def _totals(weight_column: str, flags: Sequence[str]) -> list[Column]:
-    return [F.sum(weight_column).alias("rtcnt"), *[F.bit_or(flag).alias(flag) for flag in flags]]
+def _totals(weight_column: str, flags: Sequence[str] = ()) -> dict[str, Column]:
+    return {"rtcnt": F.sum(weight_column)} | {flag: F.bit_or(flag) for flag in flags}
 
 
-def _aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def _aggregate(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
     """``groupBy(keys).agg(...)`` for aggregates that collect values, in about a quarter less time.
 
     Spark computes these by sorting, and text keys that repeat are slow to sort. A radix sort on
     their hash leaves it nothing to do. The keys themselves still decide what a group is.
     """
     presorted = rows.withColumn("_hash", F.hash(*keys)).sortWithinPartitions("_hash")
-    return presorted.groupBy("_hash", *keys).agg(*aggregates).drop("_hash")
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return presorted.groupBy("_hash", *keys).agg(*named).drop("_hash")

@@ -68,6 +68,11 @@ class DailyJob:
             for name in TABLE_NAMES
         }
 
+    def mark_stale(self, days: DaysByTable) -> None:
+        """Note that published days no longer match their rows, so that a backfill builds them."""
+        marks = [partial(self.warehouse.mark_stale, name, days[name]) for name in days]
+        run_together(self.raw.spark, *marks)
+
     def build(self, wanted: DaysByTable) -> None:
         """Like :meth:`run`, with its own days for each table."""
         days = checked_days(day for table_days in wanted.values() for day in table_days)
@@ -83,7 +88,7 @@ class DailyJob:
         """Publish the wanted days from the given raw rows, which need not be the stored ones.
 
         Texts are cleaned once: the word and pattern indexes read the published sentences. A day
-        too large for whole posting lists gets several rows per term.
+        too large for whole posting lists gets several rows for each very common term.
         """
         days = {name: list(wanted.get(name, ())) for name in TABLE_NAMES}
         if not any(days.values()):
@@ -110,8 +115,7 @@ class DailyJob:
         def store_hashtags() -> None:
             store(HASHTAG_INDEX, hashtag_index(raw, digits))
 
-        mark_stale = [partial(self.warehouse.mark_stale, name, days[name]) for name in days]
-        run_together(self.raw.spark, *mark_stale)
+        self.mark_stale(days)
         run_together(self.raw.spark, store_texts, store_hashtags)
 
 

@@ -46,9 +46,7 @@ def merge_into_word_index(
     arrivals = materialize(entries.join(known, _WORD_KEY, "left").fillna("inserted", ["action"]))
 
     def merged(stored: DataFrame) -> DataFrame:
-        both = union_all([stored, arrivals])
-        digits = shard_digits_for(both, _WORD_KEY, F.sum("cnt"))
-        return tag_parts_of_speech(unite_entries(both, _WORD_KEY, digits), lexicon)
+        return tag_parts_of_speech(unite_entries(union_all([stored, arrivals]), _WORD_KEY), lexicon)
 
     journal.rewrite(days, merged, [label])
     warehouse.mark_published(WORD_INDEX, days)
@@ -62,11 +60,9 @@ def weekly_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def weekly_entries(daily: DataFrame) -> DataFrame:
     """Unite daily entries of a kind and term by week. An id seen on two days is listed once."""
-    keys = ["term", "kind", "week"]
     day_bit = F.call_function("shiftleft", F.lit(1), weekday(F.col(DAY)))
     entries = daily.withColumns({"week": week_of(F.col(DAY)), "days": day_bit})
-    digits = shard_digits_for(entries, keys, F.sum("cnt"))
-    united = unite_entries(entries, keys, digits, flags=["days"])
+    united = unite_entries(entries, ["term", "kind", "week"], flags=["days"])
     return united.withColumn("n_days", F.bit_count("days")).select(WEEKLY_INDEX.names)
 
 

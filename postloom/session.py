@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Posting lists are hex digits, which the default codec cannot shrink.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Split a skewed join even if that costs the following aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A day of posts does not fit on the heap, where streaming state is kept by default.

@@ -47,7 +47,7 @@ def author_sessions_stream(
 
 
 def read_sessions(spark: SparkSession, run: StreamRun, path: str) -> DataFrame:
-    """All sessions so far: the stored ones, and those still open in the stream's state."""
+    """All sessions of a stopped stream: the stored ones, and those still open in its state."""
     stored = spark.read.schema(SESSIONS).parquet(path)
     if not any(locate(spark, f"{run.checkpoint_path}/commits").names()):
         return stored

@@ -30,7 +30,7 @@ def test_a_day_from_the_feed_to_a_search(spark, tmp_path, run, capsys):
     run("load", tmp_path / "replayed", "--merge")
     run("compact")
     assert "compacted: 20130102" in capsys.readouterr().out
-    run("daily", "20130102")
+    run("backfill")
 
     run("search", "words", "BIG -data", "--output", tmp_path / "hits")
     assert rows_of(spark.read.parquet(str(tmp_path / "hits")), "name") == [("bob",)]

@@ -31,14 +31,19 @@ def test_sentences_need_five_columns_and_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize(("shard_digits", "shuffles"), [(0, 1), (1, 2), (3, 1)])
+@pytest.mark.parametrize(("shard_digits", "shuffles"), [(1, 2), (3, 1)])
 def test_an_index_is_first_shuffled_by_shard(spark, data_dir, shard_digits, shuffles):
     plan = plan_of(pattern_index(sentence_table(load(spark, data_dir, "raw_posts")), shard_digits))
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == shuffles
     assert "shard#" in exchanges[-1]
 
 
+def test_an_index_of_small_days_needs_one_shuffle(spark, data_dir):
+    plan = plan_of(pattern_index(sentence_table(load(spark, data_dir, "raw_posts")), 0))
+    assert plan.count("Exchange") == 1
+
+
 def test_the_lexicon_is_broadcast_only_if_it_is_small(spark, data_dir, request):
     sentences = sentence_table(load(spark, data_dir, "raw_posts"))
     lexicon = load(spark, data_dir, "lexicon")

@@ -43,11 +43,26 @@ def test_any_ids_are_listed_in_code_point_order(spark, digits):
     assert rows_of(index_of(rows, shard_digits=digits)) == [expected]
 
 
-@pytest.mark.parametrize("options", [{"shard_digits": 2}, {"keys": ["key", "side"]}])
-def test_finer_entries_unite_into_the_whole_ones(occurrences, options):
-    finer = index_of(occurrences, **options)
-    assert finer.count() > 3
-    assert rows_of(unite_entries(finer, ["key"])) == rows_of(index_of(occurrences))
+@pytest.mark.parametrize("posts_per_shard", [1_000_000, 20])
+def test_finer_entries_unite_into_the_whole_ones(occurrences, monkeypatch, posts_per_shard):
+    monkeypatch.setattr(postings, "POSTS_PER_SHARD", posts_per_shard)
+    finer = index_of(occurrences, ["key", "side"])
+    assert rows_of(unite_entries(finer, ["side"])) == rows_of(index_of(occurrences, ["side"]))
+
+    overlapping = unite_entries(finer.union(finer.where("side = 0")), ["key"])
+    assert rows_of(overlapping.drop("rtcnt")) == rows_of(index_of(occurrences).drop("rtcnt"))
+
+
+def test_only_long_lists_are_split_into_rows(spark, monkeypatch):
+    monkeypatch.setattr(postings, "POSTS_PER_SHARD", 4_000)
+    key = "CASE WHEN id < 80000 THEN 'hot' WHEN id < 90000 THEN NULL ELSE string(id % 5) END AS key"
+    occurrences = spark.range(100_000).selectExpr(key, "md5(string(id)) AS post", "1 AS weight")
+    split = index_of(occurrences, shard_digits=2)
+    n_rows = dict(split.groupBy("key").count().collect())
+    assert n_rows == {"hot": 256, None: 16} | dict.fromkeys("01234", 1)
+
+    monkeypatch.undo()
+    assert rows_of(unite_entries(split, ["key"])) == rows_of(index_of(occurrences))
 
 
 @pytest.mark.parametrize(("n_posts", "digits"), [(2, 0), (3, 1), (32, 1), (33, 2), (513, 3)])
