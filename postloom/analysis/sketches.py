@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postloom.functions.arrays import items_after
 from postloom.functions.dates import MICROS_PER_SECOND, day_number, floor_div
-from postloom.operators.posts import post_tags
+from postloom.operators.posts import biggest_tags
 from postloom.operators.terms import term_occurrences
 from postloom.operators.text import explode_hashtags, split_words
 from postloom.schemas import BINARY, DAY, STRING, record
@@ -75,7 +75,8 @@ def arrival_delays(raw: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> Da
     """Per day, percentiles of the seconds from ``ts`` to ``received_at``, and their maximum."""
     delay = floor_div(F.unix_micros("received_at") - F.unix_micros("ts"), MICROS_PER_SECOND)
     shares = [percent / 100 for percent in percents]
-    days = raw.select(DAY, delay.alias("delay")).groupBy(DAY).agg(
+    delays = raw.select(DAY, delay.alias("delay"))
+    days = delays.groupBy(DAY).agg(
         F.count("*").alias("n_rows"),
         F.percentile_approx("delay", shares, accuracy=10_000).alias("percentiles"),
         F.max("delay").alias("max_delay"),
@@ -86,11 +87,9 @@ def arrival_delays(raw: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> Da
 
 def audience_overlap(raw: DataFrame, n_tags: int = 50) -> DataFrame:
     """For each two of the ``n_tags`` biggest tags, the authors of either and of both."""
-    sizes = post_tags(raw).groupBy("tag").count()
-    biggest = [row.tag for row in sizes.orderBy(F.desc("count"), "tag").limit(n_tags).collect()]
     audiences = (
         explode_hashtags(raw)
-        .where(F.col("word").isin(biggest))
+        .where(F.col("word").isin(list(biggest_tags(raw, n_tags))))
         .groupBy(F.col("word").alias("tag"), _merge_group())
         # The sketch would pass over an empty name, which is a name like any other.
         .agg(F.theta_sketch_agg(F.concat(F.lit("@"), "name"), _SKETCH_BITS).alias("authors"))

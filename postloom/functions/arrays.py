@@ -1,9 +1,18 @@
-"""Array expressions that several reports share."""
+"""Array expressions and generators that several jobs share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column | str) -> Column:
+    """The value itself, as a whole column of a ``select`` or ``withColumn``.
+
+    Spark pushes a filter below the projection that it tests, and so computes a costly column a
+    second time. It does not push a filter through a generator, even one that yields one row.
+    """
+    return F.explode(F.array(value))
+
+
 def explode_with_total(items: Column | str) -> Column:
     """One row per item and one more with null, also if there is no array.
 

@@ -1,30 +1,34 @@
 """Suggesting hashtags for a post from its words."""
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.models.splits import split_off_quarter
 from postloom.operators.joins import join_lookup
-from postloom.operators.ordering import top_per_group
-from postloom.operators.posts import distinct_tags, distinct_words, post_tags, post_texts
+from postloom.operators.posts import biggest_tags, distinct_tags, distinct_words, post_texts
 from postloom.schemas import POST_KEY
 from postloom.sources.scratch import materialize
 
-# A word speaks for a tag if they meet this many standard deviations more often than by chance.
-_LEAST_SURPRISE = 2.0
-_SMOOTHING = 1.0
+# Added to how often a word and a tag met and to how often they would by chance, so that a word
+# seen once or twice says little.
+_SMOOTHING = 0.5
+
+# The words of a post partly repeat each other's news, so each counts for less than it would alone.
+_DISCOUNT = 0.5
 
 
 @dataclass(frozen=True)
 class HashtagModel:
-    """A sparse naive Bayes model over the most used tags.
+    """A naive Bayes model over the most used tags.
 
     Attributes:
-        shares: Each candidate tag's share of the candidates' uses, from the greatest down.
-        evidence: Per ``word`` and ``tag``, the log of how much likelier the word makes the tag.
+        shares: Each candidate tag's share of the candidates' uses.
+        evidence: Per ``word``, an array of ``weights`` in the order of ``shares``: the log of how
+            much likelier the word makes each tag.
     """
 
     shares: dict[str, float]
@@ -32,10 +36,8 @@ class HashtagModel:
 
     @classmethod
     def learn(cls, raw: DataFrame, n_candidates: int = 50) -> Self:
-        sizes = post_tags(raw).groupBy("tag").count().orderBy(F.desc("count"), "tag")
-        posts = dict(sizes.limit(n_candidates).collect())
+        posts = biggest_tags(raw, n_candidates)
         shares = {tag: count / sum(posts.values()) for tag, count in posts.items()}
-
         meetings = (
             post_texts(raw.where(F.col("hash").isNotNull()), "hash")
             .select("text", F.explode(distinct_tags()).alias("tag"))
@@ -43,33 +45,37 @@ class HashtagModel:
             .select("tag", F.explode(distinct_words()).alias("word"))
             .groupBy("word", "tag")
             .count()
+            .groupBy("word")
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("tag", "count"))).alias("met"),
+                F.sum("count").alias("uses"),
+            )
         )
-        seen, expected = F.col("count"), F.col("expected")
-        by_chance = F.sum(seen).over(Window.partitionBy("word")) * _share_of_tag(shares)
-        weight = F.log((seen + _SMOOTHING) / (expected + _SMOOTHING))
-        evidence = (
-            meetings.withColumn("expected", by_chance)
-            .where(seen - expected >= _LEAST_SURPRISE * F.sqrt(expected))
-            .select("word", "tag", weight.alias("weight"))
-        )
-        return cls(shares, materialize(evidence))
+        tags = F.lit(list(shares)).cast("array<string>")
+        weights = F.zip_with(tags, F.lit(list(shares.values())).cast("array<double>"), _weight)
+        return cls(shares, materialize(meetings.select("word", weights.alias("weights"))))
 
     def suggest(self, texts: DataFrame, n: int = 3) -> DataFrame:
         """For each row with a word in its cleaned ``text``, ``n`` rows of rank, tag and score.
 
-        The other columns identify the post and are returned too.
+        The other columns identify the post and are returned too. All of a post's scores are
+        summed side by side and ranked within its row, so the candidates multiply no rows.
         """
         post = [name for name in texts.columns if name != "text"]
-        words = texts.select(*post, F.posexplode(distinct_words()).alias("position", "word"))
-        votes = join_lookup(words, self.evidence, "word").select(*post, "tag", "weight")
-        # Evidence only adds, so a tag without any can win only by being among the most used.
-        most_used = F.lit(list(self.shares)[:n]).cast("array<string>")
-        defaults = words.where(F.col("position") == 0).select(
-            *post, F.explode(most_used).alias("tag"), F.lit(0.0).alias("weight")
+        words = texts.select(*post, F.explode(distinct_words()).alias("word"))
+        sums = [F.expr(f"coalesce(sum(weights[{i}]), 0)") for i in range(len(self.shares))]
+        weighted = join_lookup(words, self.evidence, "word", "left")
+        totals = weighted.groupBy(post).agg(F.array(*sums).cast("array<double>").alias("sums"))
+        tags = F.lit(list(self.shares)).cast("array<string>")
+        priors = F.lit([math.log(share) for share in self.shares.values()]).cast("array<double>")
+        scored = F.transform(
+            "sums",
+            lambda total, i: F.struct((priors[i] + total).alias("score"), tags[i].alias("tag")),
+        )
+        best = F.posexplode(F.slice(F.sort_array(scored, asc=False), 1, n)).alias("place", "choice")
+        return totals.select(*post, best).select(
+            *post, (F.col("place") + 1).alias("rank"), "choice.tag", "choice.score"
         )
-        score = F.round(F.log(_share_of_tag(self.shares)) + F.sum("weight"), 9)
-        scores = votes.unionByName(defaults).groupBy(*post, "tag").agg(score.alias("score"))
-        return top_per_group(scores, post, [F.desc("score"), "tag"], n)
 
 
 def suggest_hashtags(raw: DataFrame, n: int = 3) -> DataFrame:
@@ -80,7 +86,6 @@ def suggest_hashtags(raw: DataFrame, n: int = 3) -> DataFrame:
     return suggestions.select(*POST_KEY, "rank", "tag", "score", hit.alias("hit"))
 
 
-def _share_of_tag(shares: dict[str, float]) -> Column:
-    tags = F.lit(list(shares)).cast("array<string>")
-    values = F.lit(list(shares.values())).cast("array<double>")
-    return F.map_from_arrays(tags, values)[F.col("tag")]
+def _weight(tag: Column, share: Column) -> Column:
+    seen, by_chance = F.coalesce(F.col("met")[tag], F.lit(0)), F.col("uses") * share
+    return (_DISCOUNT * F.log((seen + _SMOOTHING) / (by_chance + _SMOOTHING))).cast("float")

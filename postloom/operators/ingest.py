@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postloom.functions.arrays import computed_once
 from postloom.functions.dates import clock_of, clock_text, day_of, parse_created_at
 from postloom.functions.values import format_field, parse_field, to_spaces
 from postloom.schemas import DAY, RAW_FIELDS
@@ -48,7 +49,7 @@ def flatten_status(statuses: DataFrame) -> DataFrame:
 
 def with_event_time(statuses: DataFrame) -> DataFrame:
     """Add ``ts``, ``yymmdd`` and the six-digit ``time``; all null if the date is unreadable."""
-    timed = statuses.withColumn("ts", parse_created_at(F.col("created_at")))
+    timed = statuses.withColumn("ts", computed_once(parse_created_at(F.col("created_at"))))
     return timed.withColumns(_day_and_time())
 
 

@@ -51,6 +51,12 @@ def post_tags(raw: DataFrame, *columns: str) -> DataFrame:
     return tagged_posts(raw, *columns).select(*POST_KEY, *columns, tag)
 
 
+def biggest_tags(raw: DataFrame, n: int) -> dict[str, int]:
+    """The ``n`` tags with the most posts and their numbers, ties in code-point order."""
+    sizes = post_tags(raw).groupBy("tag").count()
+    return dict(sizes.orderBy(F.desc("count"), "tag").limit(n).collect())
+
+
 def post_words(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per post and ``word`` that it uses, with the named raw columns."""
     return post_texts(raw, *columns).withColumn("word", F.explode(distinct_words())).drop("text")

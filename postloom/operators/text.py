@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions import tokens
+from postloom.functions.arrays import computed_once
 from postloom.functions.cleaners import clean
 from postloom.schemas import PATTERN_WORDS, SENTENCES
 
@@ -23,13 +24,8 @@ def lowercase_text(rows: DataFrame, columns: Sequence[str] = ("mess", "hash")) -
 
 
 def drop_null_text(rows: DataFrame, column: str = "mess") -> DataFrame:
-    """Drop the rows whose text is null.
-
-    A plain filter would be pushed below the cleaning that made the column and repeat it. A
-    generator stops the push.
-    """
-    computed_once = rows.withColumn(column, F.explode(F.array(column)))
-    return computed_once.where(F.col(column).isNotNull())
+    """Drop the rows whose text is null, without repeating the cleaning that made the column."""
+    return rows.withColumn(column, computed_once(column)).where(F.col(column).isNotNull())
 
 
 def explode_sentences(rows: DataFrame, column: str = "mess") -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.functions.arrays import computed_once
 from postloom.operators.joins import join_lookup
 
 MAX_INLINE_TERMS = 400
@@ -25,23 +26,18 @@ class TrackedTerms:
 
     def match(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``terms``: the array of the distinct terms that the text column contains."""
-        lowered = rows.withColumn("_text", F.lower(column))
+        lowered = rows.withColumn("_text", computed_once(F.lower(column)))
         matched = self._match_by_join(lowered) if self._inline is None else self._scan(lowered)
         return matched.select(*rows.columns, "terms")
 
     def explode_matches(self, rows: DataFrame, column: str) -> DataFrame:
         """One row per row and ``term`` that its text column contains."""
-        # The outer form keeps Spark from deriving an emptiness filter that would search again.
-        each = self.match(rows, column).withColumn("term", F.explode_outer("terms"))
-        return each.where(F.col("term").isNotNull()).drop("terms")
+        return self.match(rows, column).withColumn("term", F.explode("terms")).drop("terms")
 
     def _scan(self, rows: DataFrame) -> DataFrame:
         terms = F.lit(self._inline).cast("array<string>")
-        # The generator keeps the lowering from being repeated inside the loop over the terms.
-        lowered_once = rows.withColumn("_text", F.explode(F.array("_text")))
-        return lowered_once.withColumn(
-            "terms", F.filter(terms, lambda term: F.col("_text").contains(term))
-        )
+        found = F.filter(terms, lambda term: F.col("_text").contains(term))
+        return rows.withColumn("terms", computed_once(found))
 
     def _match_by_join(self, rows: DataFrame) -> DataFrame:
         """Join each place in a text to the terms that start alike, then compare in full."""
@@ -74,8 +70,5 @@ def filter_track(statuses: DataFrame, terms: TrackedTerms, column: str = "text")
 
     Without any terms the filter is off, and every row is kept.
     """
-    # Filters are not pushed through a generator, so the terms are searched only once.
-    counted = terms.match(statuses, column).select(
-        *statuses.columns, F.explode(F.array(F.size("terms"))).alias("n_terms")
-    )
+    counted = terms.match(statuses, column).withColumn("n_terms", F.size("terms")).drop("terms")
     return counted if terms.is_empty else counted.where(F.col("n_terms") > 0)

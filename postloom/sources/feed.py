@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postloom.functions.arrays import computed_once
 from postloom.schemas import BOOLEAN, FEED_MESSAGE, STATUS, STRING, record
 
 _ENVELOPE = record(message=FEED_MESSAGE, closed=BOOLEAN, malformed=STRING)
@@ -20,12 +21,10 @@ def with_message(lines: DataFrame) -> DataFrame:
     line = F.regexp_replace("line", _NUMERIC_COUNTER, '$1"$2"')
     # The decoder ignores whatever follows the first value. Inside an envelope it has to go on.
     wrapped = F.concat(F.lit('{"message":'), line, F.lit(',"closed":true}'))
-    # Filters are not pushed through a generator, so each line is decoded only once.
-    envelope = F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
-    complete = F.col("closed") & F.col("malformed").isNull()
-    return lines.select("*", envelope).select(
-        *lines.columns, F.when(complete, F.col("message")).alias("message")
-    )
+    envelope = computed_once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
+    complete = F.col("envelope.closed") & F.col("envelope.malformed").isNull()
+    message = F.when(complete, F.col("envelope.message"))
+    return lines.withColumn("envelope", envelope).withColumn("message", message).drop("envelope")
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
