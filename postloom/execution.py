@@ -1,7 +1,6 @@
 """Small helpers for sizing, caching and combining Spark work."""
 
 import json
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,8 +14,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 T = TypeVar("T")
 
-_BYTES_PER_SPLIT = 128 << 20
-_BYTES_PER_MERGED_PARTITION = 1 << 20
+_BYTES_PER_ROW_GROUP = 128 << 20
+_SMALL_SHUFFLE_BYTES = 8 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 
@@ -26,21 +25,27 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is too small to be read in that many splits.
+    """Give every core a share of an input whose few files would keep only some of them busy.
 
-    Text cleaning is bound by the processor, so it pays to shuffle a few megabytes first. Inputs
-    large enough to fill the cluster by themselves are returned as they are.
+    Text cleaning is bound by the processor, so there it pays to shuffle first. Inputs that fill
+    the cluster by themselves are returned as they are.
     """
-    return _repartition_if_small(rows, _BYTES_PER_SPLIT)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = _useful_tasks(cores, size)
+    if size >= cores * _BYTES_PER_ROW_GROUP or tasks <= max(len(rows._jdf.inputFiles()), 1):
+        return rows
+    return rows.repartition(tasks)
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`spread`, for rows that are about to be grouped by ``keys``.
+    """Like :func:`spread`, for a few megabytes of rows that are about to be grouped by ``keys``.
 
-    Adaptive execution merges the partitions of a small shuffle however heavy the work behind it
-    is. For such inputs only, this shuffle takes the place of the grouping's own.
+    Adaptive execution merges the partitions of so small a shuffle however heavy the work behind
+    it is. This shuffle is not merged, and takes the place of the grouping's own.
     """
-    return _repartition_if_small(rows, _BYTES_PER_MERGED_PARTITION, *keys)
+    size = estimated_bytes(rows)
+    tasks = _useful_tasks(rows.sparkSession.sparkContext.defaultParallelism, size)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < _SMALL_SHUFFLE_BYTES else rows
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,8 +99,5 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     )
 
 
-def _repartition_if_small(rows: DataFrame, bytes_per_core: int, *keys: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    tasks = min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK))
-    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * bytes_per_core else rows
+def _useful_tasks(cores: int, size: int) -> int:
+    return min(cores, size // _LEAST_BYTES_PER_TASK + 1)

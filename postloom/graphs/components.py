@@ -46,5 +46,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _then(first: DataFrame, second: DataFrame) -> DataFrame:
     later = second.select(F.col("node").alias("name"), F.col("name").alias("later_name"))
+    # A giant component makes one name hot, which adaptive execution splits.
     renamed = first.join(later, "name", "left")
     return renamed.select("node", F.coalesce("later_name", "name").alias("name"))

@@ -8,6 +8,7 @@ from postloom.functions.values import is_blank
 from postloom.operators.ingest import DEFAULT_LANGUAGE
 from postloom.schemas import DAY, STREAM_LINES, STRING, record
 from postloom.sources.feed import with_message
+from postloom.sources.journal import Journal
 from postloom.sources.scratch import materialize
 from postloom.sources.tables import PartitionedTable
 
@@ -48,7 +49,7 @@ def audit_feed(
         classify_lines(lines, language).withColumn("line", F.when(broken, F.col("line")))
     )
     dated = fates.where(broken).withColumn(DAY, day_of(F.col("received_at")))
-    quarantine.append_missing(dated, "line_id")
+    Journal(quarantine).append_missing(dated, "line_id")
     return fates.groupBy("conn_id").agg(
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),

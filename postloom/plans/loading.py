@@ -17,10 +17,11 @@ def append_raw(table: PartitionedTable, rows: DataFrame) -> DataFrame:
     Returns a row per day of the table: yymmdd, rows_before, rows_added, rows_after, posts_after
     and rtcnt. It is computed only if it is read.
     """
-    Journal(table).recover()
+    journal = Journal(table)
+    journal.recover()
     # A scan keeps the list of files that it was opened with.
     before = table.read()
-    table.append(rows)
+    journal.append(rows)
     figures = [
         before.groupBy(DAY).agg(F.count("*").alias("rows_before")),
         rows.groupBy(DAY).agg(F.count("*").alias("rows_added")),
@@ -43,7 +44,8 @@ def merge_raw(table: PartitionedTable, rows: DataFrame) -> DataFrame:
     Returns a row per incoming post: yymmdd, id, deliveries, action (``inserted`` or ``present``)
     and rows_after.
     """
-    Journal(table).recover()
+    journal = Journal(table)
+    journal.recover()
     days = table.partitions_of(rows)
     content = F.struct(*[name for name in rows.columns if name not in POST_KEY])
     incoming = (
@@ -55,7 +57,7 @@ def merge_raw(table: PartitionedTable, rows: DataFrame) -> DataFrame:
     posts = materialize(incoming.join(known, POST_KEY, "left").fillna("inserted", ["action"]))
 
     lacking = posts.where(F.col("action") == "inserted").select(*POST_KEY, "content.*")
-    table.append(lacking)
+    journal.append(lacking)
     stored = table.read(days).groupBy(POST_KEY).agg(F.count("*").alias("rows_after"))
     return posts.drop("content").join(stored, POST_KEY)
 
@@ -72,7 +74,7 @@ def append_by_language(table: PartitionedTable, statuses: DataFrame) -> DataFram
     Returns a row per language and day of the table: n_rows, n_posts, n_authors and rtcnt.
     """
     labelled = statuses.withColumn("lang", F.col("user.lang"))
-    table.append(to_raw(labelled, language=None, keep=["lang"]))
+    Journal(table).append(to_raw(labelled, language=None, keep=["lang"]))
     per_post = (
         table.read()
         .groupBy("lang", *POST_KEY, "name")

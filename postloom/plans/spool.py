@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postloom.execution import run_together
 from postloom.operators.spool import damaged_lines, judge_lines, recover_rows
 from postloom.schemas import BOOLEAN, LONG, RAW_POSTS, SPOOL_LINES, STRING, record
+from postloom.sources.journal import Journal
 from postloom.sources.tables import ROWS_PER_RAW_FILE, PartitionedTable
 
 
@@ -21,7 +22,7 @@ def migrated_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def validate_spool(lines: DataFrame, quarantine: PartitionedTable) -> DataFrame:
     """Quarantine the damaged lines, and return ``n_fields`` and the ``verdict`` of every line."""
-    quarantine.append_missing(damaged_lines(lines), "line_id")
+    Journal(quarantine).append_missing(damaged_lines(lines), "line_id")
     return judge_lines(lines).drop("line")
 
 
@@ -33,6 +34,6 @@ def migrate_spool(lines: DataFrame, raw: PartitionedTable, quarantine: Partition
     """
     run_together(
         lines.sparkSession,
-        lambda: raw.append_missing(recover_rows(lines), "line_id"),
+        lambda: Journal(raw).append_missing(recover_rows(lines), "line_id"),
         lambda: validate_spool(lines, quarantine),
     )

@@ -4,6 +4,9 @@ Overwriting a partition from another table can simply be repeated. Appending can
 can rewriting a partition from its own rows. Such a change is first written in full to a staging
 folder, then noted as pending, and only then applied. Whoever changes the table next finishes a
 pending change first. A table has one writer at a time.
+
+A run removes only its own staging folder. That of a stopped run stays behind, and can be deleted
+by hand whenever no writer is running and ``pending.json`` is empty.
 """
 
 import dataclasses
@@ -50,11 +53,20 @@ class Journal:
         self.recover()
         return self._receipt(label).exists()
 
-    def append(self, rows: DataFrame, label: str) -> list[str]:
-        """Add the rows, unless that was done before. Returns their partitions in both cases."""
-        if not self.has(label):
-            self._commit(rows, None, [label], cluster=True)
-        return json.loads(self._receipt(label).read_text())
+    def append(self, rows: DataFrame, label: str | None = None) -> list[str]:
+        """Add the rows, unless the label is known. Returns their partitions in both cases."""
+        self.recover()
+        if label is not None and self.has(label):
+            return json.loads(self._receipt(label).read_text())
+        return self._commit(rows, None, [] if label is None else [label], cluster=True).partitions
+
+    def append_missing(self, rows: DataFrame, key: str) -> None:
+        """Add the rows whose unique ``key`` is not yet stored, so that a rerun doubles nothing."""
+        self.recover()
+        if any(self.table.location.names()):
+            stored = self.table.read(self.table.partitions_of(rows, with_null=True))
+            rows = rows.join(stored.select(key), key, "left_anti")
+        self.append(rows)
 
     def rewrite(
         self,
@@ -89,10 +101,14 @@ class Journal:
 
     def _commit(
         self, rows: DataFrame, replaced: Sequence[str] | None, labels: Sequence[str], cluster: bool
-    ) -> None:
+    ) -> _Change:
         staging = NewFolder(self._folder, "staged")
         staged = self._staged(staging.name)
-        staged.append(rows, cluster)
+        try:
+            staged.append(rows, cluster)
+        except Exception:
+            staging.remove()
+            raise
         change = _Change(
             staging=staging.name,
             partitions=list(replaced or staged.partitions()),
@@ -102,6 +118,7 @@ class Journal:
         self._pending.write_text(json.dumps(dataclasses.asdict(change)))
         self._apply(change)
         staging.remove()
+        return change
 
     def _apply(self, change: _Change) -> None:
         staged = self._staged(change.staging)

@@ -44,6 +44,8 @@ class PartitionedTable:
         return locate(self.spark, self.path)
 
     def folder(self, partition: str) -> Location:
+        if "/" in partition:
+            raise ValueError(f"not a partition of {self.path}: {partition!r}")
         return self.location / f"{self.partition_by[0]}={partition}"
 
     def partitions(self) -> list[str]:
@@ -76,20 +78,13 @@ class PartitionedTable:
         return rows.select(self.schema.names)
 
     def append(self, rows: DataFrame, cluster: bool = True) -> None:
-        """Add the rows in new files, creating partitions as needed.
+        """Add the rows in new files, creating partitions as needed. See also ``Journal``.
 
         With ``cluster``, rows are first brought together by partition, so that each task does
         not leave a small file in every one. Turn it off for rows that already lie together.
         """
         self._save(self._writer(rows, cluster).mode("append"), self.path)
 
-    def append_missing(self, rows: DataFrame, key: str) -> None:
-        """Add the rows whose unique ``key`` is not yet stored, so that a rerun doubles nothing."""
-        if self.location.exists():
-            stored = self.read(self.partitions_of(rows, with_null=True))
-            rows = rows.join(stored.select(key), key, "left_anti")
-        self.append(rows)
-
     def replace(
         self, rows: DataFrame, partitions: Sequence[str] | None = None, cluster: bool = True
     ) -> None:
@@ -98,11 +93,11 @@ class PartitionedTable:
         Named ``partitions`` are the only ones written, and are emptied if they get no rows.
         Without names, the partitions that occur in the rows are overwritten.
         """
-        if partitions is not None and not partitions:
-            return
-        old_files = {partition: self._any_file(partition) for partition in partitions or ()}
         if partitions is not None:
+            if not partitions:
+                return
             rows = rows.where(self._partition().isin(list(partitions)))
+        old_files = {partition: self._any_file(partition) for partition in partitions or ()}
         writer = self._writer(rows, cluster and len(old_files) != 1)
         self._save(writer.mode("overwrite").option("partitionOverwriteMode", "dynamic"), self.path)
         # A dynamic overwrite passes over the partitions for which there were no rows.

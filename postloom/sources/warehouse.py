@@ -53,11 +53,13 @@ class Warehouse:
         self.tables = {
             name: table_type(spark, f"{path}/{name}", **layout) for name, layout in _LAYOUTS.items()
         }
-        self._named: set[str] = set()
 
     def is_published(self, name: str, day: str) -> bool:
         return self._marker(name, day).read_text() == _COMPLETE
 
+    def published_days(self, name: str) -> list[str]:
+        return [day for day in self.tables[name].partitions() if self.is_published(name, day)]
+
     def mark_stale(self, name: str, days: Sequence[str]) -> None:
         """Note that these days have to be built again. Their rows stay readable until then."""
         for day in days:
@@ -79,8 +81,8 @@ class Warehouse:
 
     def sync_catalog(self) -> None:
         """Name all published days in a catalog that is new or has lost them."""
-        for name, table in self.tables.items():
-            if days := [day for day in table.partitions() if self.is_published(name, day)]:
+        for name in TABLE_NAMES:
+            if days := self.published_days(name):
                 self._register(name, days)
 
     def read(self, name: str) -> DataFrame:
@@ -126,29 +128,31 @@ class Warehouse:
         if self.database is None:
             return
         full_name = self._full_name(name)
-        if name not in self._named:
-            self._name_table(name)
-            self._named.add(name)
+        if self.spark.catalog.tableExists(full_name):
+            self._check_location(name)
+        else:
+            self._create(name)
+            days = sorted({*days, *self.published_days(name)})
         if days:
             partitions = " ".join(f"PARTITION ({DAY} = {_literal(day)})" for day in days)
             self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(full_name)
 
-    def _name_table(self, name: str) -> None:
-        table, full_name = self.tables[name], self._full_name(name)
-        if self.spark.catalog.tableExists(full_name):
-            (described,) = self.spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").collect()[0]
-            location = json.loads(described).get("location")
-            if location is None or locate(self.spark, location).uri != table.location.uri:
-                raise ValueError(f"{full_name} already names {location}, not {table.path}")
-            return
-        home = locate(self.spark, self.path).uri
+    def _create(self, name: str) -> None:
+        table, home = self.tables[name], locate(self.spark, self.path).uri
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(home)}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {full_name} ({table.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({DAY}) LOCATION {_literal(table.location.uri)}"
+            f"CREATE TABLE IF NOT EXISTS {self._full_name(name)} ({table.schema.toDDL()}) "
+            f"USING parquet PARTITIONED BY ({DAY}) LOCATION {_literal(table.location.uri)}"
         )
 
+    def _check_location(self, name: str) -> None:
+        table, full_name = self.tables[name], self._full_name(name)
+        description = self.spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").collect()[0][0]
+        location = json.loads(description).get("location")
+        if location is None or locate(self.spark, location).uri != table.location.uri:
+            raise ValueError(f"{full_name} already names {location}, not {table.path}")
+
     def _full_name(self, name: str) -> str:
         return f"`{self.database}`.{name}"
 

@@ -27,7 +27,7 @@ class Replay:
         self.n_stretches = min(max(least_stretches, by_size, 2), _MOST_STRETCHES)
         self.captured = captured
         self.landing_path = f"{folder}/landing"
-        self.run = StreamRun(f"{folder}/checkpoint")
+        self.run = StreamRun(f"{folder}/checkpoint", state_partitions=cores)
 
     def stream(self) -> DataFrame:
         """The landed rows as a stream."""

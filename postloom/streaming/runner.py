@@ -12,6 +12,7 @@ from postloom.execution import cached, session_setting
 BatchHandler = Callable[[DataFrame, str], object]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -21,14 +22,17 @@ class StreamRun:
     Attributes:
         checkpoint_path: A shared folder for progress and state. Starting on it again resumes.
         interval: The time between batches. ``None`` takes all that has arrived and then stops.
+        state_partitions: How many parts the state has, by default as many as a shuffle. The first
+            start on a checkpoint fixes this for good.
     """
 
     checkpoint_path: str
     interval: str | None = None
+    state_partitions: int | None = None
 
-    def to_files(self, rows: DataFrame, path: str, *partition_by: str) -> StreamingQuery:
+    def to_files(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append the rows, exactly once, to a Parquet table that only this stream writes."""
-        return self._writer(rows).format("parquet").partitionBy(*partition_by).start(path)
+        return self._start(rows, rows.writeStream.format("parquet").option("path", path))
 
     def each_batch(
         self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
@@ -40,7 +44,7 @@ class StreamRun:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, f"{query_id}-{batch_id}")
 
-        return self._writer(rows).outputMode(output_mode).foreachBatch(run_batch).start()
+        return self._start(rows, rows.writeStream.outputMode(output_mode).foreachBatch(run_batch))
 
     def each_stateful_batch(
         self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
@@ -58,8 +62,10 @@ class StreamRun:
 
         return self.each_batch(rows, compute_then_handle, output_mode)
 
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", self.checkpoint_path)
-        if self.interval is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=self.interval)
+    def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+        spark = rows.sparkSession
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        partitions = self.state_partitions or spark.conf.get(_PARTITIONS)
+        # A stream keeps the settings that the session has when it starts.
+        with session_setting(spark, _PARTITIONS, str(partitions)):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_path)

@@ -41,7 +41,6 @@ def author_sessions_stream(
             F.sum("rtcnt").alias("rtcnt"),
         )
     )
-    # A stream keeps the settings that the session has when it starts.
     with session_setting(statuses.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
         return run.to_files(sessions.select(SESSIONS.names), path)
 

@@ -73,6 +73,9 @@ def test_backfill_builds_exactly_what_a_failure_left_undone(spark, tmp_path):
     new_catalog = Warehouse(spark, job.warehouse.path, f"{job.warehouse.database}_again")
     new_catalog.sync_catalog()
     assert spark.table(f"{new_catalog.database}.sentences").count() == 2
+    named_in_passing = Warehouse(spark, job.warehouse.path, f"{job.warehouse.database}_third")
+    named_in_passing.mark_published("sentences", [MONDAY])
+    assert named_in_passing.read("sentences").count() == 2
 
 
 def test_a_day_too_large_for_whole_lists_is_published_in_shards(spark, tmp_path, monkeypatch):
