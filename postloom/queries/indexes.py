@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postloom.execution import spread
 from postloom.operators import indexes, lexicon, postings, terms
 from postloom.operators.postings import shard_digits_for
 from postloom.operators.text import sentence_table
@@ -13,17 +14,17 @@ from postloom.sources.dataset import load
 
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily index of words, with their parts of speech."""
-    raw = load_spread(spark, data_dir, "raw_posts")
+    raw = load(spark, data_dir, "raw_posts")
     entries = indexes.word_index(
-        sentence_table(raw), load(spark, data_dir, "lexicon"), shard_digits_for(raw)
+        sentence_table(spread(raw)), load(spark, data_dir, "lexicon"), shard_digits_for(raw)
     )
     return stored_by_day(entries, "word_index", "word")
 
 
 def pattern_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily index of three-word patterns."""
-    raw = load_spread(spark, data_dir, "raw_posts")
-    entries = indexes.pattern_index(sentence_table(raw), shard_digits_for(raw))
+    raw = load(spark, data_dir, "raw_posts")
+    entries = indexes.pattern_index(sentence_table(spread(raw)), shard_digits_for(raw))
     return stored_by_day(entries, "pattern_index", *PATTERN_WORDS)
 
 
@@ -35,14 +36,15 @@ def hashtag_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_index_without_dots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pattern index over whole posts: cleaning deletes the dots too."""
-    raw = load_spread(spark, data_dir, "raw_posts")
-    return indexes.pattern_index(sentence_table(raw, keep_dots=False), shard_digits_for(raw))
+    raw = load(spark, data_dir, "raw_posts")
+    whole_posts = sentence_table(spread(raw), keep_dots=False)
+    return indexes.pattern_index(whole_posts, shard_digits_for(raw))
 
 
 def word_index_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word index in sixteen shards, or in more if a day is too large for that."""
-    raw = load_spread(spark, data_dir, "raw_posts")
-    return indexes.sharded_word_index(sentence_table(raw), shard_digits_for(raw) or 1)
+    raw = load(spark, data_dir, "raw_posts")
+    return indexes.sharded_word_index(sentence_table(spread(raw)), shard_digits_for(raw) or 1)
 
 
 def mention_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.execution import cached
+from postloom.execution import cached, spread
 from postloom.operators import indexes
 from postloom.operators.ingest import to_dated_raw
 from postloom.operators.postings import shard_digits_for
@@ -132,10 +132,10 @@ def compact_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts' word index, upsert the statuses into it, and tell what each entry met."""
-    raw, lexicon = load_spread(spark, data_dir, "raw_posts"), load(spark, data_dir, "lexicon")
+    raw, lexicon = load(spark, data_dir, "raw_posts"), load(spark, data_dir, "lexicon")
     warehouse = Warehouse(spark, scratch_path(spark, "tables"))
     index = warehouse.tables[WORD_INDEX]
-    index.replace(indexes.word_index(sentence_table(raw), lexicon, shard_digits_for(raw)))
+    index.replace(indexes.word_index(sentence_table(spread(raw)), lexicon, shard_digits_for(raw)))
 
     batch = to_dated_raw(load_spread(spark, data_dir, "statuses"))
     changes = index_updates.merge_into_word_index(warehouse, batch, lexicon, label="statuses")
@@ -144,8 +144,9 @@ def merge_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three daily indexes and roll them up into weeks."""
-    raw = load_spread(spark, data_dir, "raw_posts")
-    stored = stored_by_day(indexes.term_index(raw, shard_digits_for(raw)), "term_index")
+    raw = load(spark, data_dir, "raw_posts")
+    entries = indexes.term_index(spread(raw), shard_digits_for(raw))
+    stored = stored_by_day(entries, "term_index", "term")
     weekly = index_updates.weekly_table(spark, scratch_path(spark, "weekly"))
     weekly.replace(index_updates.weekly_entries(stored), cluster=False)
     return weekly.read()

@@ -20,6 +20,14 @@ KEY_BUCKETS = 8
 # Spark's name for the partition of the null value, which holds the undated rows.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A reader may load a whole row group at once, and by default Parquet looks at the size of a group
+# only every 10,000 rows. With posting lists among them that could be gigabytes.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 32 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
+
 
 @dataclasses.dataclass(frozen=True)
 class PartitionedTable:
@@ -27,7 +35,8 @@ class PartitionedTable:
 
     Attributes:
         rows_per_file: The most rows that a new file may hold; 0 for no limit.
-        sort_by: Order of the rows in a file, so that lookups can skip pages.
+        sort_by: For tables that serve lookups, the order of the rows in a file. Such a table
+            also gets small row groups.
         optional: Columns that are stored as null when the written rows lack them.
     """
 
@@ -143,7 +152,7 @@ class PartitionedTable:
         return rows
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
-        writer.parquet(path)
+        writer.options(**_SMALL_ROW_GROUPS if self.sort_by else {}).parquet(path)
 
 
 def bucket_of(key: str) -> Column:

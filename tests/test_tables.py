@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from postloom.execution import session_setting
 from postloom.sources.journal import Journal
 from postloom.sources.locations import Location
 from postloom.sources.scratch import scratch_path
-from postloom.sources.tables import raw_table
+from postloom.sources.tables import PartitionedTable, raw_table
 from postloom.sources.tsv import raw_tsv_table
 from tests.builders import data_files, digest, post, posts, rows_of
 from tests.faults import Stop, lose_day_while_replacing, stop_at_call
@@ -63,6 +64,17 @@ def test_reading_a_day_opens_only_its_folder(table):
     assert f"yymmdd={MONDAY}" in file
 
 
+def test_long_posting_lists_do_not_pile_up_in_one_row_group(spark, tmp_path):
+    listed = "IF(id < 2000, '', repeat(md5(string(id)), 30000)) AS listed"
+    entries = spark.range(2_100, numPartitions=1).selectExpr(f"'{MONDAY}' AS yymmdd", "id", listed)
+    table = PartitionedTable(spark, str(tmp_path), entries.schema, sort_by=["id"])
+    with session_setting(spark, "spark.sql.parquet.compression.codec", "uncompressed"):
+        table.replace(entries, [MONDAY])
+    (footer,) = map(pq.read_metadata, data_files(table.path))
+    sizes = [footer.row_group(i).total_byte_size for i in range(footer.num_row_groups)]
+    assert max(sizes) < 50 << 20 < sum(sizes)
+
+
 def test_old_text_files_are_read_field_by_field(spark, tmp_path):
     # Made-up lines with the kinds of damage that old files have.
     lines = ['a\t\t\t 1\t-2\t000509\t\t\t100+\t"hi" left\tright', "b\tnull", " \t", "c\rd"]
