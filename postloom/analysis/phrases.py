@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postloom.execution import spread, union_all
 from postloom.functions import tokens
-from postloom.functions.arrays import join_slice
+from postloom.functions.arrays import explode_named, join_slice, word_at
 from postloom.operators.joins import join_lookup
 from postloom.operators.posts import post_texts
 from postloom.schemas import PATTERN_WORDS
@@ -45,8 +45,8 @@ def frequent_phrases(
         occurrences = _occurrences(texts, stems, shortest, longest)
         phrases = materialize(_frequent(occurrences, threshold))
         found.append(phrases.where(F.col("closed") & (F.col("n_words") < longest)))
-        stems = phrases.where(F.col("n_words") == longest).select(F.col("phrase").alias("stem"))
-        stems = stems.where("varied_start")
+        may_grow = (F.col("n_words") == longest) & F.col("varied_start")
+        stems = phrases.where(may_grow).select(F.col("phrase").alias("stem"))
         if stems.isEmpty():
             return union_all(found).select("phrase", "n_words", "cnt")
         shortest = longest
@@ -69,7 +69,7 @@ def _occurrences(texts: DataFrame, stems: DataFrame, shortest: int, longest: int
         "text_id",
         "posts",
         join_slice("words", start, shortest).alias("stem"),
-        F.coalesce(F.get("words", start - 1), F.lit("")).alias("before"),
+        word_at("words", start - 1).alias("before"),
         F.slice("words", start + 1, longest + 1).alias("ahead"),
     )
     lengths = F.sequence(F.lit(shortest), F.least(F.lit(longest), F.size("ahead")))
@@ -77,7 +77,7 @@ def _occurrences(texts: DataFrame, stems: DataFrame, shortest: int, longest: int
         join_lookup(places, stems, "stem", "left_semi")
         .withColumn("n_words", F.explode(lengths))
         .withColumn("phrase", join_slice("ahead", F.lit(0), n_words))
-        .withColumn("after", F.coalesce(F.get("ahead", n_words), F.lit("")))
+        .withColumn("after", word_at("ahead", n_words))
     )
 
 
@@ -90,8 +90,7 @@ def _frequent(occurrences: DataFrame, threshold: int) -> DataFrame:
     """
     side, neighbour = F.col("side"), F.col("neighbour")
     sides = {"alone": F.lit(""), "before": F.col("before"), "after": F.col("after")}
-    cells = [cell for name, word in sides.items() for cell in (F.lit(name), word)]
-    by_side = F.stack(F.lit(len(sides)), *cells).alias("side", "neighbour")
+    by_side = explode_named(sides).alias("side", "neighbour")
     counts = (
         occurrences.select("phrase", "n_words", "text_id", "posts", by_side)
         .distinct()
@@ -100,11 +99,10 @@ def _frequent(occurrences: DataFrame, threshold: int) -> DataFrame:
     )
     best_extension = F.max(F.when(neighbour != "", F.col("posts")).otherwise(0))
     preceding = side == "before"
+    varied_start = (F.count_if(preceding) > 1) | F.bool_or(preceding & (neighbour == ""))
     phrases = counts.groupBy("phrase", "n_words").agg(
         F.max("posts").alias("cnt"),
         (best_extension < F.max("posts")).alias("closed"),
-        ((F.count_if(preceding) > 1) | F.bool_or(preceding & (neighbour == ""))).alias(
-            "varied_start"
-        ),
+        varied_start.alias("varied_start"),
     )
     return phrases.where(F.col("cnt") >= threshold)

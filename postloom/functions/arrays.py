@@ -1,5 +1,7 @@
 """Array expressions and generators that several jobs share."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def explode_with_total(items: Column | str) -> Column:
     return F.explode(F.coalesce(F.concat(items, total), total))
 
 
+def explode_named(values: Mapping[str, Column]) -> Column:
+    """One row per entry, of two columns: its name and its value."""
+    cells = [cell for name, value in values.items() for cell in (F.lit(name), value)]
+    return F.stack(F.lit(len(values)), *cells)
+
+
 def items_after(items: str, position: Column) -> Column:
     """The part of an array that follows a position counted from 0."""
     return F.slice(items, position + 2, F.size(items))
@@ -31,3 +39,8 @@ def items_after(items: str, position: Column) -> Column:
 def join_slice(words: str, start: Column, length: Column | int) -> Column:
     """Up to ``length`` words from a position counted from 0, joined by spaces."""
     return F.concat_ws(" ", F.slice(words, start + 1, length))
+
+
+def word_at(words: str, position: Column) -> Column:
+    """The word at a position counted from 0; empty beyond either end."""
+    return F.coalesce(F.get(words, position), F.lit(""))

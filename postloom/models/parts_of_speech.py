@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions import tokens
+from postloom.functions.arrays import explode_named, word_at
 from postloom.functions.cleaners import normalize
 from postloom.operators.joins import join_lookup
 from postloom.operators.lexicon import tag_parts_of_speech, word_classes
@@ -25,24 +26,16 @@ def word_clues(raw: DataFrame) -> DataFrame:
     """
     position = F.col("position")
     sentences = raw.select(F.explode(tokens.sentences(normalize(F.col("mess")))).alias("sentence"))
-    neighbours = F.stack(
-        F.lit(2),
-        *(F.lit("before"), F.coalesce(F.get("words", position - 1), F.lit(""))),
-        *(F.lit("after"), F.coalesce(F.get("words", position + 1), F.lit(""))),
-    )
+    neighbours = {"before": word_at("words", position - 1), "after": word_at("words", position + 1)}
     contexts = materialize(
         sentences.select(F.split("sentence", " ").alias("words"))
         .select("words", F.posexplode("words").alias("position", "word"))
-        .select("word", neighbours.alias("family", "value"))
+        .select("word", explode_named(neighbours).alias("family", "value"))
         .distinct()
     )
-    cells = [
-        cell
-        for length in _ENDING_LENGTHS
-        for cell in (F.lit(f"ending {length}"), F.substring("word", -length, length))
-    ]
-    ending = F.stack(F.lit(len(_ENDING_LENGTHS)), *cells).alias("family", "value")
-    return contexts.unionByName(contexts.select("word").distinct().select("word", ending))
+    endings = {f"ending {n}": F.substring("word", -n, n) for n in _ENDING_LENGTHS}
+    words = contexts.select("word").distinct()
+    return contexts.union(words.select("word", explode_named(endings)))
 
 
 def guess_classes(clues: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -10,16 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions import tokens
+from postloom.functions.arrays import explode_named
 from postloom.functions.cleaners import normalize
 from postloom.operators.posts import counted_posts, distinct_posts
 from postloom.schemas import DAY, POST_KEY
 
-# How each kind of term is cut from which column.
-_TOKENIZERS = {
-    "word": (tokens.words, "mess"),
-    "pattern": (tokens.patterns, "mess"),
-    "hashtag": (tokens.hashtags, "hash"),
-}
+_TOKENIZERS = {"word": tokens.words, "pattern": tokens.patterns, "hashtag": tokens.hashtags}
+_SOURCES = {"word": "mess", "pattern": "mess", "hashtag": "hash"}
 KINDS = tuple(_TOKENIZERS)
 
 
@@ -65,16 +62,12 @@ def term_counts(
 
 
 def _sources(kinds: Sequence[str]) -> list[str]:
-    return sorted({_TOKENIZERS[kind][1] for kind in kinds})
+    return sorted({_SOURCES[kind] for kind in kinds})
 
 
 def _term_lists(rows: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Replace ``mess`` and ``hash`` with one row per ``kind``, holding the array of ``terms``."""
     if "mess" in rows.columns:
         rows = rows.withColumn("mess", normalize(F.col("mess")))
-    cells = []
-    for kind in kinds:
-        tokenize, source = _TOKENIZERS[kind]
-        cells += [F.lit(kind), tokenize(F.col(source))]
-    lists = F.stack(F.lit(len(kinds)), *cells).alias("kind", "terms")
-    return rows.select("*", lists).drop(*_sources(kinds))
+    lists = {kind: _TOKENIZERS[kind](F.col(_SOURCES[kind])) for kind in kinds}
+    return rows.select("*", explode_named(lists).alias("kind", "terms")).drop(*_sources(kinds))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from postloom.execution import session_setting
+from tests.awkward import write_data_set
 
 # The inputs are tiny, so nearly all the time goes into starting jobs.
 LOW_OVERHEAD = {
@@ -43,6 +44,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory, data_root: Path) -> str:
+    """The smallest sample data set with awkward rows added to every table."""
+    folder = tmp_path_factory.mktemp("data")
+    write_data_set(folder, data_root / "sf0.001")
+    return str(folder)
+
+
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast."""

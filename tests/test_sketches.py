@@ -1,12 +1,17 @@
-"""Estimates against exact figures, on inputs large enough that the summaries must approximate."""
+"""Estimates against exact figures, also on inputs so large that the summaries must approximate."""
 
 import itertools
+from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from postloom.analysis import sketches
+from postloom.queries import reports
+from postloom.queries.statements import statement
 from tests.builders import post, posts, rows_of
+from tests.comparison import run_sql
 
 
 def generated_posts(spark, n_posts, **columns):
@@ -68,3 +73,25 @@ def test_audience_overlap_of_the_biggest_tags(spark):
         a, b = set(authors[tag_a]), set(authors[tag_b])
         assert [n_either, n_both] == pytest.approx([len(a | b), len(a & b)], abs=0.05 * len(a | b))
         assert 0 <= n_both <= n_either
+
+
+def test_term_estimates_on_sample_data(spark, awkward_data):
+    terms, pattern_uses = defaultdict(set), Counter()
+    for row in run_sql(statement("term_counts"), awkward_data).to_pylist():
+        terms[row["kind"], date.fromisoformat(row["yymmdd"]).toordinal()].add(row["term"])
+        pattern_uses[row["term"]] += row["uses"] if row["kind"] == "pattern" else 0
+
+    estimates = reports.approx_distinct_terms(spark, awkward_data).collect()
+    assert len(estimates) == len(terms)
+    for kind, day, n_day, n_week in estimates:
+        week = [terms[kind, date.fromisoformat(day).toordinal() - age] for age in range(7)]
+        exact = [len(week[0]), len(set.union(*week))]
+        assert [n_day, n_week] == pytest.approx(exact, rel=0.05, abs=2)
+
+    total = pattern_uses.total()
+    rows = reports.approx_frequent_patterns(spark, awkward_data).collect()
+    found = {" ".join(row[:3]): row for row in rows}
+    assert found.keys() >= {term for term, uses in pattern_uses.items() if uses >= total / 1_000}
+    for term, row in found.items():
+        assert row.total == total
+        assert abs(row.uses - pattern_uses[term]) <= total / 2_000 <= pattern_uses[term]

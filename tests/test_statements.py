@@ -7,7 +7,7 @@ import pytest
 from postloom.queries import all_queries, streams
 from postloom.queries.statements import stated_queries, statement
 from postloom.streaming.replay import Replay
-from tests.awkward import write_bare_data_set, write_data_set
+from tests.awkward import write_bare_data_set
 from tests.comparison import assert_same_table, run_sql
 
 # The queries that take another way when a lookup table is too large to broadcast.
@@ -34,31 +34,29 @@ WITH_WATERMARKS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def data_dir(tmp_path_factory, data_root) -> str:
-    folder = tmp_path_factory.mktemp("data")
-    write_data_set(folder, data_root / "sf0.001")
-    return str(folder)
+def matching_rows(spark, data_dir: str, name: str) -> int:
+    """Check a query against its statement, and return the number of their rows."""
+    expected = run_sql(statement(name), data_dir)
+    assert_same_table(all_queries()[name](spark, data_dir), expected)
+    return expected.num_rows
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
-    expected = run_sql(statement(name), data_dir)
-    assert expected.num_rows > 0
-    assert_same_table(all_queries()[name](spark, data_dir), expected)
+def test_query_matches_its_statement(spark, awkward_data, name):
+    assert matching_rows(spark, awkward_data, name) > 0
 
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_query_matches_without_broadcasts(spark, data_dir, no_broadcasts, name):
-    assert_same_table(all_queries()[name](spark, data_dir), run_sql(statement(name), data_dir))
+def test_query_matches_without_broadcasts(spark, awkward_data, no_broadcasts, name):
+    assert matching_rows(spark, awkward_data, name) > 0
 
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", WITH_WATERMARKS)
-def test_stream_matches_however_it_is_cut(spark, data_dir, monkeypatch, name):
+def test_stream_matches_however_it_is_cut(spark, awkward_data, monkeypatch, name):
     monkeypatch.setattr(streams, "Replay", partial(Replay, least_stretches=5))
-    assert_same_table(all_queries()[name](spark, data_dir), run_sql(statement(name), data_dir))
+    assert matching_rows(spark, awkward_data, name) > 0
 
 
 @pytest.mark.parametrize(
@@ -66,5 +64,4 @@ def test_stream_matches_however_it_is_cut(spark, data_dir, monkeypatch, name):
 )
 def test_query_copes_with_having_nothing_to_index(spark, tmp_path, name):
     write_bare_data_set(tmp_path)
-    expected = run_sql(statement(name), str(tmp_path))
-    assert_same_table(all_queries()[name](spark, str(tmp_path)), expected)
+    assert matching_rows(spark, str(tmp_path), name) == 0
