@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.execution import spread_by
 from postloom.functions.arrays import computed_once
 from postloom.operators.joins import join_lookup
 
 MAX_INLINE_TERMS = 400
-_ANCHOR_LENGTH = 4
+_ANCHOR_BYTES = 6
 
 
 class TrackedTerms:
@@ -40,28 +41,36 @@ class TrackedTerms:
         return rows.withColumn("terms", computed_once(found))
 
     def _match_by_join(self, rows: DataFrame) -> DataFrame:
-        """Join each place in a text to the terms that start alike, then compare in full."""
-        anchored = self.table.withColumn("_anchor", F.substring("term", 1, _ANCHOR_LENGTH))
+        """Join each place in a text to the terms that start alike, then compare in full.
+
+        Places are counted in bytes, which can be reached without a walk from the text's start.
+        In UTF-8, a match of bytes is a match of characters.
+        """
+        term = F.col("term").cast("binary")
+        anchored = self.table.withColumn("_anchor", F.substring(term, 1, _ANCHOR_BYTES))
         longest, anchor_lengths = anchored.agg(
-            F.max(F.length("term")), F.collect_set(F.length("_anchor"))
+            F.max(F.length(term)), F.collect_set(F.length("_anchor"))
         ).first()
 
-        rows = rows.withColumn("_digest", F.sha2("_text", 256))
-        texts = rows.where(F.col("_text") != "").select("_digest", "_text").distinct()
+        digest = F.unhex(F.sha2("_text", 256)).alias("_digest")
+        texts = rows.where(F.col("_text") != "").select(F.col("_text").cast("binary"))
         places = (
-            texts.withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("_text"))))
+            spread_by(texts, ["_text"])
+            .distinct()
+            .select("_text", digest)
+            .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("_text"))))
             .select("_digest", F.substring("_text", F.col("_start"), longest).alias("_ahead"))
             .withColumn("_length", F.explode(F.lit(anchor_lengths)))
             .withColumn("_anchor", F.substring("_ahead", 1, F.col("_length")))
         )
         found = (
             join_lookup(places, anchored, "_anchor")
-            .where(F.col("_ahead").startswith(F.col("term")))
+            .where(F.startswith("_ahead", term))
             .groupBy("_digest")
             .agg(F.sort_array(F.collect_set("term")).alias("terms"))
         )
         no_terms = F.array().cast("array<string>")
-        matched = join_lookup(rows, found, "_digest", "left")
+        matched = join_lookup(rows.select("*", digest), found, "_digest", "left")
         return matched.withColumn("terms", F.coalesce("terms", no_terms))
 
 
