@@ -54,23 +54,24 @@ def _settle(
 
 
 def _move(edges: DataFrame, members: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    neighbours = members.select(F.col("node").alias("target"), "name")
-    ties = join_lookup(edges.where(F.col("source") != F.col("target")), neighbours, "target")
+    """One sweep: each node that takes part chooses among its own and its neighbours' names."""
+    takes_part = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(100)) < _PERCENT_MOVING
+    outward = edges.where(takes_part & (F.col("source") != F.col("target")))
+    ties = join_lookup(outward, members.select(F.col("node").alias("target"), "name"), "target")
     options = (
         union_all([ties.select(F.col("source").alias("node"), "name", "weight"), members])
         .groupBy("node", "name")
         .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"))
-        .join(members.withColumnRenamed("name", "current"), "node")
     )
     volumes = members.groupBy("name").agg(F.sum("degree").alias("volume"))
+    options = join_lookup(options, volumes, "name")
+    options = join_lookup(options, members.withColumnRenamed("name", "current"), "node")
 
     degree, stays = F.col("degree"), F.col("name") == F.col("current")
     volume_of_others = F.col("volume") - F.when(stays, degree).otherwise(0)
     gain = F.col("weight") - degree * (volume_of_others / total_weight)
-    may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < _PERCENT_MOVING
     best = F.max(F.struct(gain, stays, F.xxhash64("name"), "name"))["name"]
-    allowed = join_lookup(options.where(may_move | stays), volumes, "name")
-    return allowed.groupBy("node", "degree").agg(best.alias("name"))
+    return options.groupBy("node", "degree").agg(best.alias("name"))
 
 
 def _summed(edges: DataFrame) -> DataFrame:

@@ -97,6 +97,8 @@ class ServiceSettings(Settings):
         language: The account language to collect.
         interval: How often to look for new files. ``None`` takes what is there and stops.
         bytes_per_batch: The size of the batches in which a backlog is worked off.
+        defer_late_rows: Let a finished day that gets more rows wait for the next rollover or
+            restart. Set it when rebuilding a day takes longer than the interval.
     """
 
     feed_path: str
@@ -105,6 +107,7 @@ class ServiceSettings(Settings):
     rows_per_file: int = dataclasses.field()
     interval: str | None = "1 minute"
     bytes_per_batch: int | None = None
+    defer_late_rows: bool = False
 
 
 def checked_days(days: Iterable[str]) -> list[str]:

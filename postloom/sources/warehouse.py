@@ -63,9 +63,8 @@ class Warehouse:
     def mark_stale(self, name: str, days: Sequence[str]) -> None:
         """Note that these days have to be built again. Their rows stay readable until then."""
         for day in days:
-            marker = self._marker(name, day)
-            if marker.exists():
-                marker.write_text("stale")
+            if self.is_published(name, day):
+                self._marker(name, day).write_text("stale")
 
     def publish(self, name: str, rows: DataFrame, days: Sequence[str]) -> None:
         """Make the rows the whole content of these days of a table."""

@@ -17,6 +17,7 @@ from postloom.settings import ServiceSettings
 from postloom.sources.feed import read_statuses
 from postloom.sources.journal import Journal
 from postloom.sources.tables import PartitionedTable
+from postloom.sources.warehouse import TABLE_NAMES
 from postloom.streaming.lateness import received_within, timely_rows
 from postloom.streaming.runner import StreamRun
 
@@ -43,19 +44,24 @@ def collect_and_index(spark: SparkSession, settings: ServiceSettings) -> Streami
     """The whole service: collect the feed, and run the daily job whenever the day rolls over.
 
     A day is finished once a row of a later day has come. A finished day that still gets rows is
-    published again. What is due follows from the stored tables, so a restart forgets nothing.
+    published again, at once or, with ``defer_late_rows``, at the next rollover. What is due
+    follows from the stored tables, so a restart forgets nothing.
     """
     job = DailyJob.from_settings(spark, settings)
     job.warehouse.sync_catalog()
     journal = Journal(job.raw)
-    seen_published: set[str] = set()
+    known_finished: set[str] = set()
 
     def store_and_publish(rows: DataFrame, label: str) -> None:
         touched = journal.append(rows, label)
         finished = set(finished_days(job.raw))
-        unpublished = job.missing(finished - seen_published).values()
-        job.run(finished.intersection(touched).union(*unpublished))
-        seen_published.update(finished)
+        late = sorted(finished.intersection(touched))
+        job.mark_stale(dict.fromkeys(TABLE_NAMES, late))
+        if finished - known_finished:
+            job.build(job.missing(finished))
+            known_finished.update(finished)
+        elif not settings.defer_late_rows:
+            job.run(late)
 
     statuses = read_statuses(
         spark, settings.feed_path, streaming=True, bytes_per_batch=settings.bytes_per_batch

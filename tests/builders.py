@@ -78,7 +78,10 @@ def land_json(folder: Path, messages: Iterable[dict | str]) -> None:
     """Add one file of JSON lines to a folder."""
     folder.mkdir(exist_ok=True)
     lines = [line if isinstance(line, str) else json.dumps(line) for line in messages]
-    (folder / f"{uuid.uuid4().hex}.json").write_text("\n".join(lines), encoding="utf-8")
+    # A running stream must not see the file before it is whole.
+    hidden = folder / f"_{uuid.uuid4().hex}.json"
+    hidden.write_text("\n".join(lines), encoding="utf-8")
+    hidden.rename(folder / hidden.name.lstrip("_"))
 
 
 def settings_in(folder: Path, **changes: object) -> dict:

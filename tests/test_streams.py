@@ -74,16 +74,19 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(spark, tmp_p
     assert rows_of(raw.read(), "mess") == [("a",), ("b",)]
 
 
-def test_the_service_publishes_a_day_when_it_rolls_over(spark, tmp_path):
-    feed = tmp_path / "feed"
-    settings = ServiceSettings(
-        **settings_in(tmp_path),
-        feed_path=str(feed),
-        checkpoint_path=str(tmp_path / "checkpoint"),
+def service_in(folder, **changes):
+    return ServiceSettings(
+        **settings_in(folder, **changes),
+        feed_path=str(folder / "feed"),
+        checkpoint_path=str(folder / "checkpoint"),
         language="en",
         rows_per_file=10,
         interval="100 milliseconds",
     )
+
+
+def test_the_service_publishes_a_day_when_it_rolls_over(spark, tmp_path):
+    feed, settings = tmp_path / "feed", service_in(tmp_path)
     sentences = f"{settings.database}.sentences"
 
     land_json(feed, [status("first day"), "<h1>made-up error page</h1>"])
@@ -107,6 +110,24 @@ def test_the_service_publishes_a_day_when_it_rolls_over(spark, tmp_path):
         assert rows_of(stored, "mess") == [("first day",), ("late",)]
 
 
+def test_deferred_late_rows_are_published_at_the_next_rollover(spark, tmp_path):
+    feed, settings = tmp_path / "feed", service_in(tmp_path, defer_late_rows=True, backup_path=None)
+    batches = [[status("late")], [status("third", at(days=2))]]
+    published = []
+
+    land_json(feed, [status("first"), status("second", at(days=1))])
+    service = collector.collect_and_index(spark, settings)
+    try:
+        service.processAllAvailable()
+        for batch in batches:
+            land_json(feed, batch)
+            service.processAllAvailable()
+            published.append(rows_of(spark.table(f"{settings.database}.sentences"), "mess"))
+    finally:
+        service.stop()
+    assert published == [[("first",)], [("first",), ("late",), ("second",)]]
+
+
 def test_late_rows_rebuild_only_their_day_even_if_replayed(spark, tmp_path):
     job = job_in(spark, tmp_path, [post(1, "big"), post(2, "big", "20130103")], backup_path=None)
     job.run(job.raw.partitions())
