@@ -109,8 +109,11 @@ class DailyJob:
             store(PATTERN_INDEX, pattern_index(stored_sentences.read(days[PATTERN_INDEX]), digits))
 
         def store_texts() -> None:
-            store(SENTENCES, sentence_table(raw, self.keep_dots))
-            run_together(self.raw.spark, store_words, store_patterns)
+            # Raw files hold one day each, so sentences get to their folders without a shuffle.
+            sentences = sentence_table(raw, self.keep_dots)
+            stored_sentences.replace(sentences, days[SENTENCES], cluster=False)
+            announce = partial(self.warehouse.mark_published, SENTENCES, days[SENTENCES])
+            run_together(self.raw.spark, store_patterns, store_words, announce)
 
         def store_hashtags() -> None:
             store(HASHTAG_INDEX, hashtag_index(raw, digits))

@@ -68,9 +68,8 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame, days: Sequence[str]) -> None:
         """Make the rows the whole content of these days of a table."""
-        if days:
-            self.tables[name].replace(rows, days)
-            self.mark_published(name, days)
+        self.tables[name].replace(rows, days)
+        self.mark_published(name, days)
 
     def mark_published(self, name: str, days: Sequence[str]) -> None:
         """Make completely stored days queryable and note them as done."""
@@ -81,8 +80,7 @@ class Warehouse:
     def sync_catalog(self) -> None:
         """Name all published days in a catalog that is new or has lost them."""
         for name in TABLE_NAMES:
-            if days := self.published_days(name):
-                self._register(name, days)
+            self._register(name, self.published_days(name))
 
     def read(self, name: str) -> DataFrame:
         """A whole table, through the catalog if it is named there."""
@@ -124,7 +122,7 @@ class Warehouse:
         )
 
     def _register(self, name: str, days: Sequence[str]) -> None:
-        if self.database is None:
+        if self.database is None or not days:
             return
         full_name = self._full_name(name)
         if self.spark.catalog.tableExists(full_name):
@@ -132,9 +130,8 @@ class Warehouse:
         else:
             self._create(name)
             days = sorted({*days, *self.published_days(name)})
-        if days:
-            partitions = " ".join(f"PARTITION ({DAY} = {_literal(day)})" for day in days)
-            self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {partitions}")
+        partitions = " ".join(f"PARTITION ({DAY} = {_literal(day)})" for day in days)
+        self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(full_name)
 
     def _create(self, name: str) -> None:

@@ -40,6 +40,27 @@ def test_a_day_from_the_feed_to_a_search(spark, tmp_path, run, capsys):
         run("export", tmp_path / "raw")
 
 
+def test_upkeep_commands(spark, tmp_path, run, capsys):
+    regretted = status("regret", id=1)
+    feed = [status("kept"), regretted, status("", at(days=1)), {"delete": {"status": {"id": 1}}}]
+    land_json(tmp_path / "feed", feed)
+    run("load", tmp_path / "feed")
+    run("daily", "20130102")
+    run("withdraw", tmp_path / "feed")
+    run("archive")
+    run("restore", "20130102")
+    assert "archived: 20130102\nrestored: 20130102" in capsys.readouterr().out
+
+    run("weekly")
+    weekly = spark.read.parquet(str(tmp_path / "tables" / "weekly_index"))
+    assert rows_of(weekly, "term", "cnt") == [("kept", 1)]
+    run("authors", "--output", tmp_path / "profiles")
+    profiles = spark.read.parquet(str(tmp_path / "profiles"))
+    assert rows_of(profiles, "name", "n_posts") == [("ann", 1)]
+    run("purge", "--output", tmp_path / "purged")
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "purged")), "rows_after")) == {(0,)}
+
+
 def test_a_malformed_day_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("daily", "2013-01-02")
