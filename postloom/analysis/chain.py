@@ -32,6 +32,7 @@ def markov_sentences(raw: DataFrame, least_posts: int = 5, max_words: int = 20)
         "opening", F.col("opening").alias("sentence"), F.lit(1.0).alias("probability")
     )
     walks = materialize(walks)
+    # Walks tend to run into the same few words. Adaptive execution splits such a partition.
     for _ in range(max_words - 2):
         at_end = walks.withColumn("context", F.substring_index("sentence", " ", -2))
         walks = at_end.join(steps, "context", "left").select(

@@ -3,9 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postloom.execution import merge_group
 from postloom.functions.arrays import items_after
 from postloom.functions.dates import MICROS_PER_SECOND, day_number, floor_div
 from postloom.operators.posts import biggest_tags
@@ -17,9 +18,6 @@ from postloom.sources.tables import PartitionedTable
 # 2^14 cells give a standard error of 0.8%, so 5% is six standard errors away.
 _SKETCH_BITS = 14
 
-# Large summaries are merged in this many groups first, and not all in one task.
-_MERGE_GROUPS = 256
-
 
 def term_sketch_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Where :func:`term_sketches` are kept, partitioned by day."""
@@ -56,7 +54,7 @@ def frequent_patterns(
     cut, margin = (sure_share + least_share) / 2, (sure_share - least_share) / 2
     # A frequent-items sketch that tracks k items is off by less than 3/k of the total.
     tracked = F.lit(math.ceil(4 / margin))
-    groups = term_occurrences(raw, ["pattern"]).groupBy(_merge_group())
+    groups = term_occurrences(raw, ["pattern"]).groupBy(merge_group())
     partial = groups.agg(
         F.call_function("approx_top_k_accumulate", "term", tracked).alias("sketch"),
         F.count("*").alias("total"),
@@ -90,7 +88,7 @@ def audience_overlap(raw: DataFrame, n_tags: int = 50) -> DataFrame:
     audiences = (
         explode_hashtags(raw)
         .where(F.col("word").isin(list(biggest_tags(raw, n_tags))))
-        .groupBy(F.col("word").alias("tag"), _merge_group())
+        .groupBy(F.col("word").alias("tag"), merge_group())
         # The sketch would pass over an empty name, which is a name like any other.
         .agg(F.theta_sketch_agg(F.concat(F.lit("@"), "name"), _SKETCH_BITS).alias("authors"))
         .groupBy("tag")
@@ -109,7 +107,3 @@ def audience_overlap(raw: DataFrame, n_tags: int = 50) -> DataFrame:
         either.alias("n_either"),
         F.least(both, either).alias("n_both"),
     )
-
-
-def _merge_group() -> Column:
-    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

@@ -8,7 +8,7 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -17,6 +17,7 @@ T = TypeVar("T")
 _BYTES_PER_ROW_GROUP = 128 << 20
 _SMALL_SHUFFLE_BYTES = 8 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
+_MERGE_GROUPS = 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -57,6 +58,11 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *keys) if adaptive else rows
 
 
+def merge_group() -> Column:
+    """A key to merge the tasks' sketches by first, so that no one task has to merge them all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached while the block runs."""

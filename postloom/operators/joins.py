@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.execution import estimated_bytes
+from postloom.execution import estimated_bytes, merge_group
 
 HOT_KEYS = 200
 SALTS = 256
@@ -43,5 +43,6 @@ def join_lookup(
 def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
     digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     commonest = F.call_function("approx_top_k", digest, F.lit(HOT_KEYS))
-    found = rows.agg(commonest).first()[0]
-    return digest.isin([key["item"] for key in found if key["count"] > 1])
+    candidates = rows.groupBy(merge_group()).agg(commonest.alias("keys")).select(F.inline("keys"))
+    totals = candidates.groupBy("item").agg(F.sum("count").alias("n")).where(F.col("n") > 1)
+    return digest.isin([key.item for key in totals.orderBy(F.desc("n")).limit(HOT_KEYS).collect()])

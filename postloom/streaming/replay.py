@@ -47,8 +47,9 @@ class Replay:
 
     def _stretches(self) -> Iterator[DataFrame]:
         shares = [number / self.n_stretches for number in range(1, self.n_stretches)]
-        cuts = self.captured.agg(F.percentile_approx(F.unix_micros("received_at"), shares))
         arrival, not_landed = F.col("received_at"), F.lit(True)
+        accuracy = 20 * self.n_stretches
+        cuts = self.captured.agg(F.percentile_approx(F.unix_micros(arrival), shares, accuracy))
         for micros in sorted(set(cuts.first()[0] or ())):
             cut = F.timestamp_micros(F.lit(micros))
             yield self.captured.where(not_landed & (arrival <= cut))
