@@ -46,7 +46,8 @@ def hashtag_spellings(raw: DataFrame) -> DataFrame:
 def hashtag_keywords(raw: DataFrame, n: int = 10, least_posts: int = 3) -> DataFrame:
     """For each tag, the ``n`` words most typical of its posts.
 
-    ``lift`` is how many times more often tag and word share a post than they would by chance.
+    ``lift`` is how many times more often tag and word share a post than they would by chance. One
+    pass counts it all: a null tag or word stands for all tags or words.
     """
     tag, word, cnt = F.col("tag"), F.col("word"), F.col("cnt")
     counts = materialize(

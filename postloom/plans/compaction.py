@@ -10,6 +10,7 @@ from postloom.schemas import DAY
 from postloom.settings import checked_days
 from postloom.sources.journal import Journal
 from postloom.sources.tables import PartitionedTable
+from postloom.sources.tsv import LineTable
 
 FILES_PER_TASK = 20
 
@@ -21,8 +22,8 @@ def compact_days(table: PartitionedTable, days: Iterable[str] | None = None) ->
     most one file per share is left partly filled. The rewrite goes through the journal: a stop
     loses no row, and the next run completes it.
     """
-    if not table.rows_per_file:
-        raise ValueError("the table must say how many rows a file may hold")
+    if isinstance(table, LineTable) or not table.rows_per_file:
+        raise ValueError("only a Parquet table with a limit of rows per file can be compacted")
     journal = Journal(table)
     journal.recover()
     stored = table.partitions() if days is None else table.stored(checked_days(days))

@@ -26,8 +26,9 @@ def flooding_authors(raw: DataFrame, one_in: int = 10) -> DataFrame:
 
 
 def purge_flooding_authors(job: DailyJob, one_in: int = 10) -> DataFrame:
-    """Publish each flooded day anew without its flooding authors. The raw table keeps them.
+    """Publish each flooded day anew without its flooding authors.
 
+    The raw table keeps their rows, so running the daily job for the day brings them back.
     Returns a row per table and day: table_name, yymmdd, n_authors, rows_before, rows_after and
     rtcnt_after.
     """
@@ -58,6 +59,8 @@ def apply_delete_notices(job: DailyJob, notices: DataFrame) -> DataFrame:
     finds the same rows again. Returns a row per index entry of a removed row: kind, yymmdd, term,
     cnt_before, and the present cnt, id and rtcnt. An entry that is gone has a cnt of 0.
     """
+    if "status_id" not in job.raw.schema.names:
+        raise ValueError(f"{job.raw.path} does not keep the ids that delete notices name")
     journal = Journal(job.raw)
     journal.recover()
     named = notices.select(F.col("deleted_id").alias("status_id"))

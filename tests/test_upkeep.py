@@ -60,6 +60,14 @@ def test_a_stopped_compaction_is_completed_by_the_next(fragmented):
     assert len(files_of_day(fragmented.path, MONDAY)) == 5
 
 
+def test_text_tables_are_not_rewritten_in_place(spark, tmp_path):
+    job = job_in(spark, tmp_path, [post(1, "text", MONDAY)], file_format="tsv", database=None)
+    with pytest.raises(ValueError, match="Parquet"):
+        compaction.compact_days(job.raw)
+    with pytest.raises(ValueError, match="does not keep the ids"):
+        apply_delete_notices(job, frame(spark, [(1,)], "deleted_id long"))
+
+
 def test_compacting_a_data_set_keeps_its_figures(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     report = compact_raw(spark, data_dir)
