@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postloom.execution import union_all
 from postloom.graphs.edges import both_ways, rename_ends
-from postloom.operators.joins import join_lookup
+from postloom.operators.joins import can_broadcast, join_lookup
 from postloom.sources.scratch import materialize
 
 # All nodes move at once. If none sat a sweep out, two neighbours could swap places for ever.
@@ -63,6 +63,9 @@ def _move(edges: DataFrame, members: DataFrame, total_weight: float, seed: int)
         .groupBy("node", "name")
         .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"))
     )
+    if not can_broadcast(members):
+        # Each salted join below reads its rows an extra time.
+        options = materialize(options)
     volumes = members.groupBy("name").agg(F.sum("degree").alias("volume"))
     options = join_lookup(options, volumes, "name")
     options = join_lookup(options, members.withColumnRenamed("name", "current"), "node")

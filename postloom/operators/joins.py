@@ -33,8 +33,10 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
 
     is_hot = _hot_key_test(rows, keys)
-    # The salt depends on the row alone, so a task that is run again deals its rows out alike.
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(SALTS))).otherwise(0)
+    # The partition's number takes copies of one row through the salts in turn. Neither it nor the
+    # row's content depends on row order, so a task that is run again deals its rows out alike.
+    identity = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    salt = F.when(is_hot, F.pmod(identity, F.lit(SALTS))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     replicated = lookup.withColumn("_salt", F.explode(salts))
     return rows.withColumn("_salt", salt).join(replicated, [*keys, "_salt"], how).drop("_salt")

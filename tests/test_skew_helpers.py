@@ -27,9 +27,13 @@ def test_salted_join_equals_the_plain_join(sides, no_broadcasts, how):
     assert rows_of(join_lookup(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
 
 
-def test_salted_join_spreads_the_hot_key(spark, sides, no_broadcasts):
+@pytest.mark.parametrize("copies", [False, True])
+def test_salted_join_spreads_the_hot_key(spark, sides, no_broadcasts, copies):
+    rows, lookup = sides
+    if copies:
+        rows = spark.range(3_000, numPartitions=100).selectExpr("'hot' AS key")
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        joined = join_lookup(*sides, "key").select(F.spark_partition_id().alias("task"))
+        joined = join_lookup(rows, lookup, "key").select(F.spark_partition_id().alias("task"))
         sizes = [size for _, size in joined.groupBy("task").count().collect()]
     assert max(sizes) < sum(sizes) / 4
 

@@ -76,12 +76,11 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(spark, tmp_p
 
 def service_in(folder, **changes):
     return ServiceSettings(
-        **settings_in(folder, **changes),
+        **settings_in(folder, interval="100 milliseconds") | changes,
         feed_path=str(folder / "feed"),
         checkpoint_path=str(folder / "checkpoint"),
         language="en",
         rows_per_file=10,
-        interval="100 milliseconds",
     )
 
 
@@ -128,6 +127,18 @@ def test_deferred_late_rows_are_published_at_the_next_rollover(spark, tmp_path):
     assert published == [[("first",)], [("first",), ("late",), ("second",)]]
 
 
+def test_the_service_can_keep_every_table_as_text(spark, tmp_path):
+    settings = service_in(tmp_path, file_format="tsv", database=None, interval=None)
+    land_json(tmp_path / "feed", [status("Big\tdata", retweet_count=2), status("", at(days=1))])
+    collector.collect_and_index(spark, settings).awaitTermination()
+
+    (raw_line,) = [file.read_text() for file in data_files(settings.backup_path)]
+    post_id, rest = raw_line.split("\t", 1)
+    assert rest == "ann\t\t\t\t120000\t\t\t2\tBig data\n"
+    sentences = data_files(f"{settings.tables_path}/sentences")
+    assert [file.read_text() for file in sentences] == [f"{post_id}\tbig data\t\t2\n"]
+
+
 def test_late_rows_rebuild_only_their_day_even_if_replayed(spark, tmp_path):
     job = job_in(spark, tmp_path, [post(1, "big"), post(2, "big", "20130103")], backup_path=None)
     job.run(job.raw.partitions())
