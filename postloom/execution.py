@@ -25,6 +25,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input whose few files would keep only some of them busy.
 

@@ -9,43 +9,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.graphs.edges import both_ways, rename_ends
-from postloom.sources.scratch import materialize
+from postloom.operators.joins import join_lookup
+from postloom.sources.scratch import ScratchTables, materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each ``node`` with its ``component``, given edges between ``source`` and ``target``.
 
-    The label is one of the component's nodes. A node without edges is its own component.
+    The label is the component's least node. A node without edges is its own component.
     """
-    edges = materialize(both_ways(edges.select("source", "target")))
-    renamings: list[DataFrame] = []
-    while not edges.isEmpty():
-        seed = F.lit(len(renamings))
-        ends = [
-            F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        ]
-        renaming = materialize(
-            edges.groupBy(F.col("source").alias("node")).agg(
-                F.min(F.least(*ends))["node"].alias("name")
-            )
-        )
-        renamings.append(renaming)
-        contracted = rename_ends(edges, renaming).where(F.col("source") != F.col("target"))
-        edges = materialize(contracted.distinct())
-
-    labels = nodes.select("node", F.col("node").alias("name"))
-    if renamings:
+    labelled = nodes.select("node").join(linked_components(edges), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def linked_components(edges: DataFrame) -> DataFrame:
+    """Like :func:`connected_components`, for just the nodes that have an edge, as a stored table."""
+    with ScratchTables() as scratch:
+        edges = scratch.store(both_ways(edges.select("source", "target")))
+        renamings: list[DataFrame] = []
+        while not renamings or not edges.isEmpty():
+            renamings.append(scratch.store(_least_neighbours(edges, seed=len(renamings))))
+            contracted = rename_ends(edges, renamings[-1]).where(F.col("source") != F.col("target"))
+            edges = scratch.replace(edges, contracted.distinct())
+
         # Composed from the last, smallest renaming backwards, so all nodes are joined only once.
-        final = renamings.pop()
-        while renamings:
-            final = _then(renamings.pop(), final)
-        labels = _then(labels, final)
-    return labels.withColumnRenamed("name", "component")
+        first, *later = renamings
+        if later:
+            rest = later.pop()
+            while later:
+                rest = scratch.replace(rest, _then(later.pop(), rest))
+            least = rest.groupBy(F.col("name").alias("node")).agg(F.min(rest["node"]).alias("name"))
+            first = _then(first, scratch.store(_then(rest, scratch.store(least))))
+        return materialize(first.withColumnRenamed("name", "component"))
+
+
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    # The first pass goes by the nodes themselves, so the least node of a component survives it,
+    # and a cluster in which all are linked to the least is done at once.
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end if seed else F.lit(0)), F.col(end).alias("node"))
+        for end in ("source", "target")
+    ]
+    least = F.min(F.least(*ends))["node"]
+    return edges.groupBy(F.col("source").alias("node")).agg(least.alias("name"))
 
 
 def _then(first: DataFrame, second: DataFrame) -> DataFrame:
     later = second.select(F.col("node").alias("name"), F.col("name").alias("later_name"))
-    # A giant component makes one name hot, which adaptive execution splits.
-    renamed = first.join(later, "name", "left")
+    renamed = join_lookup(first, later, "name", "left")
     return renamed.select("node", F.coalesce("later_name", "name").alias("name"))

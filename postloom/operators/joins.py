@@ -5,10 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.execution import estimated_bytes, merge_group
+from postloom.execution import (
+    cached,
+    estimated_bytes,
+    literal_rows,
+    merge_group,
+    shuffle_partitions,
+)
 
-HOT_KEYS = 200
-SALTS = 256
+# A key is hot from half of a task's even share of the rows, and is cut into much smaller pieces.
+_HOT_KEYS_PER_TASK = 2
+_PIECES_PER_TASK = 64
+_FEWEST_HOT_ROWS = 16
+_LARGEST_SKETCH = 1_000_000
 
 
 def can_broadcast(rows: DataFrame) -> bool:
@@ -18,13 +27,19 @@ def can_broadcast(rows: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without sending all rows of a hot key to one task.
 
-    A lookup that is small enough is broadcast. Otherwise one extra pass finds the hot keys, whose
-    rows are dealt out over ``SALTS`` tasks, and only their lookup rows are replicated. The size of
-    a computed lookup is known only once it is stored, so ``materialize`` it first.
+    A lookup that is small enough is broadcast. Otherwise each key that would fill half a task is
+    dealt out over as many tasks as its rows need, and only its lookup rows are replicated. Finding
+    those keys takes one extra pass over the rows, unless the lookup counts them in a column that
+    ``rows_per_key`` names. The size of a computed lookup is known only once it is stored, so
+    ``materialize`` it first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
@@ -32,19 +47,47 @@ def join_lookup(
     if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    is_hot = _hot_key_test(rows, keys)
+    digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    if rows_per_key:
+        counts = lookup.select(digest.alias("item"), F.col(rows_per_key).alias("count"))
+        salts = _salts(counts, counts.agg(F.sum("count")).first()[0])
+    else:
+        salts = _estimated_salts(rows, digest)
+    if not salts:
+        return rows.join(lookup, keys, how)
+
+    hot = F.broadcast(literal_rows(rows.sparkSession, salts.items(), "_digest long, _salts int"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_digest", digest).join(hot, "_digest", "left")
+        return marked.withColumn("_salt", salt).drop("_digest", "_salts")
+
     # The partition's number takes copies of one row through the salts in turn. Neither it nor the
     # row's content depends on row order, so a task that is run again deals its rows out alike.
-    identity = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
-    salt = F.when(is_hot, F.pmod(identity, F.lit(SALTS))).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-    replicated = lookup.withColumn("_salt", F.explode(salts))
-    return rows.withColumn("_salt", salt).join(replicated, [*keys, "_salt"], how).drop("_salt")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and name.isidentifier()]
+    identity = F.hash(*hashable).cast("long") + F.spark_partition_id()
+    n_salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(identity, n_salts).cast("int"))
+    replicated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
-    digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    commonest = F.call_function("approx_top_k", digest, F.lit(HOT_KEYS))
-    candidates = rows.groupBy(merge_group()).agg(commonest.alias("keys")).select(F.inline("keys"))
-    totals = candidates.groupBy("item").agg(F.sum("count").alias("n")).where(F.col("n") > 1)
-    return digest.isin([key.item for key in totals.orderBy(F.desc("n")).limit(HOT_KEYS).collect()])
+def _estimated_salts(rows: DataFrame, digest: Column) -> dict[int, int]:
+    tasks = shuffle_partitions(rows.sparkSession)
+    tracked = min(max(16 * _HOT_KEYS_PER_TASK * tasks, 10_000), _LARGEST_SKETCH)
+    kept = min(4 * _HOT_KEYS_PER_TASK * tasks, tracked)
+    commonest = F.call_function("approx_top_k", digest, F.lit(kept), F.lit(tracked))
+    sketches = rows.groupBy(merge_group()).agg(commonest.alias("keys"), F.count("*").alias("rows"))
+    with cached(sketches):
+        counts = sketches.select(F.inline("keys"))
+        counts = counts.groupBy("item").agg(F.sum("count").alias("count"))
+        return _salts(counts, sketches.agg(F.sum("rows")).first()[0])
+
+
+def _salts(counts: DataFrame, total: int | None) -> dict[int, int]:
+    """The number of salts for the digest of each hot key: at most two keys per shuffle task."""
+    if not total:
+        return {}
+    share = total / shuffle_partitions(counts.sparkSession)
+    hot = counts.where(F.col("count") > max(share / _HOT_KEYS_PER_TASK, _FEWEST_HOT_ROWS))
+    return {item: min(n, int(n * _PIECES_PER_TASK / share)) for item, n in hot.collect()}

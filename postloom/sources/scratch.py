@@ -2,34 +2,77 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postloom.sources.locations import NewFolder, locate
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, NewFolder] = {}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = NewFolder(locate(spark, _shared_folder(spark)), "postloom")
-        folder.remove_at_exit()
-        _application_folders[application] = folder.path
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark).path}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, into a scratch table, and return a scan of that table.
 
     This cuts the lineage in a way that outlives any executor, lets several consumers share one
-    computation, and gives later joins the true size of the rows in place of an estimate.
+    computation, and gives later joins the true size of the rows in place of an estimate. The table
+    lasts until the application ends; see :class:`ScratchTables` for those that need not.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    return _stored(rows, scratch_path(rows.sparkSession, "step"))
+
+
+class ScratchTables:
+    """Materialized steps of one job, which are removed when released or when its block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, NewFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`."""
+        folder = NewFolder(_application_folder(rows.sparkSession), "step")
+        try:
+            table = _stored(rows, f"{folder.path}/rows")
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next version of a table, then release the one that it was computed from."""
+        successor = self.store(rows)
+        self.release(table)
+        return successor
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned. They cannot be read afterwards."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> NewFolder:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = NewFolder(locate(spark, _shared_folder(spark)), "postloom")
+        folder.remove_at_exit()
+        _application_folders[application] = folder
+    return _application_folders[application]
 
 
 def _shared_folder(spark: SparkSession) -> str:
