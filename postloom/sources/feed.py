@@ -1,12 +1,19 @@
 """The feed as it lands: one JSON text per line."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from postloom.functions.arrays import computed_once
 from postloom.schemas import BOOLEAN, FEED_MESSAGE, STATUS, STRING, record
 
-_ENVELOPE = record(message=FEED_MESSAGE, closed=BOOLEAN, malformed=STRING)
+# The decoder ignores whatever follows the first value. So a line is decoded as the first of exactly
+# two items of a list. The list and the second item go by a name that no line can know and imitate.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_ITEM = record(FEED_MESSAGE, **{_SEAL: BOOLEAN})
+_ENVELOPE = record(**{_SEAL: ArrayType(_ITEM)}, malformed=STRING)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,11 +26,11 @@ def with_message(lines: DataFrame) -> DataFrame:
     """Add ``message``: the decoded ``line``, or null if that is not one complete JSON object."""
     # The decoder would respell 1.50 as 1.5 and so change the content id; quoted, it cannot.
     line = F.regexp_replace("line", _NUMERIC_COUNTER, '$1"$2"')
-    # The decoder ignores whatever follows the first value. Inside an envelope it has to go on.
-    wrapped = F.concat(F.lit('{"message":'), line, F.lit(',"closed":true}'))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":true}}]}}'))
     envelope = computed_once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-    complete = F.col("envelope.closed") & F.col("envelope.malformed").isNull()
-    message = F.when(complete, F.col("envelope.message"))
+    items = F.col("envelope")[_SEAL]
+    sealed = (F.size(items) == 2) & F.get(items, 1)[_SEAL]
+    message = F.when(sealed & F.col("envelope.malformed").isNull(), F.get(items, 0))
     return lines.withColumn("envelope", envelope).withColumn("message", message).drop("envelope")
 
 
@@ -45,11 +52,12 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 def read_statuses(
     spark: SparkSession, path: str, streaming: bool = False, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Decode the JSON-lines files in a folder, as they are now or as a stream of new ones.
+    """Decode the JSON-lines files under a folder, as they are now or as a stream of new ones.
 
     ``bytes_per_batch`` makes a stream work off a backlog in batches of about that size.
     """
     reader = spark.readStream if streaming else spark.read
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return decode_lines(reader.text(path).select(F.col("value").alias("line")))
+    lines = reader.text(path, recursiveFileLookup=True)
+    return decode_lines(lines.select(F.col("value").alias("line")))
