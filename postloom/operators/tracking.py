@@ -1,77 +1,55 @@
 """Finding tracked terms in texts: as literal substrings, both sides in Unicode lower case."""
 
-from pyspark.sql import DataFrame
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.execution import spread_by
 from postloom.functions.arrays import computed_once
-from postloom.operators.joins import join_lookup
 
-MAX_INLINE_TERMS = 400
-_ANCHOR_BYTES = 6
+MAX_TERM_BYTES = 16 << 20
 
 
 class TrackedTerms:
     """The distinct non-empty terms of a table with a ``term`` column.
 
-    Up to ``max_inline`` terms become constants of the plan, so matching needs no shuffle and
-    works on streams. Longer lists stay in their table and are matched by a join, in batches.
+    They become one Aho-Corasick automaton, which finds them all in a single pass over a text. So
+    the time does not grow with their number, nothing is shuffled, and streams work like batches.
+    Every task holds the automaton, and a list of more than ``max_bytes`` is refused.
     """
 
-    def __init__(self, track_terms: DataFrame, max_inline: int = MAX_INLINE_TERMS):
+    def __init__(self, track_terms: DataFrame, max_bytes: int = MAX_TERM_BYTES):
         usable = track_terms.where(F.col("term") != "")
         self.table = usable.select(F.lower("term").alias("term")).distinct()
-        head = [row.term for row in self.table.limit(max_inline + 1).collect()]
-        self.is_empty = not head
-        self._inline = sorted(head) if len(head) <= max_inline else None
+        size = self.table.agg(F.sum(F.octet_length("term"))).first()[0] or 0
+        if size > max_bytes:
+            raise ValueError(f"the tracked terms take {size} bytes; max_bytes is {max_bytes}")
+        self.is_empty = not size
+        self._automaton = ahocorasick.Automaton()
+        for (term,) in self.table.collect():
+            self._automaton.add_word(term, term)
+        self._automaton.make_automaton()
 
     def match(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``terms``: the array of the distinct terms that the text column contains."""
-        lowered = rows.withColumn("_text", computed_once(F.lower(column)))
-        matched = self._match_by_join(lowered) if self._inline is None else self._scan(lowered)
-        return matched.select(*rows.columns, "terms")
+        return rows.withColumn("terms", computed_once(self._found_in(F.lower(column))))
 
     def explode_matches(self, rows: DataFrame, column: str) -> DataFrame:
         """One row per row and ``term`` that its text column contains."""
         return self.match(rows, column).withColumn("term", F.explode("terms")).drop("terms")
 
-    def _scan(self, rows: DataFrame) -> DataFrame:
-        terms = F.lit(self._inline).cast("array<string>")
-        found = F.filter(terms, lambda term: F.col("_text").contains(term))
-        return rows.withColumn("terms", computed_once(found))
+    def _found_in(self, text: Column) -> Column:
+        if self.is_empty:
+            return F.array().cast("array<string>")
+        automaton = self._automaton
 
-    def _match_by_join(self, rows: DataFrame) -> DataFrame:
-        """Join each place in a text to the terms that start alike, then compare in full.
+        @F.arrow_udf("array<string>")
+        def found(texts: pa.Array) -> pa.Array:
+            matches = (automaton.iter(text or "") for text in texts.to_pylist())
+            terms = [sorted({term for _, term in places}) for places in matches]
+            return pa.array(terms, pa.list_(pa.string()))
 
-        Places are counted in bytes, which can be reached without a walk from the text's start.
-        In UTF-8, a match of bytes is a match of characters.
-        """
-        term = F.col("term").cast("binary")
-        anchored = self.table.withColumn("_anchor", F.substring(term, 1, _ANCHOR_BYTES))
-        longest, anchor_lengths = anchored.agg(
-            F.max(F.length(term)), F.collect_set(F.length("_anchor"))
-        ).first()
-
-        digest = F.unhex(F.sha2("_text", 256)).alias("_digest")
-        texts = rows.where(F.col("_text") != "").select(F.col("_text").cast("binary"))
-        places = (
-            spread_by(texts, ["_text"])
-            .distinct()
-            .select("_text", digest)
-            .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("_text"))))
-            .select("_digest", F.substring("_text", F.col("_start"), longest).alias("_ahead"))
-            .withColumn("_length", F.explode(F.lit(anchor_lengths)))
-            .withColumn("_anchor", F.substring("_ahead", 1, F.col("_length")))
-        )
-        found = (
-            join_lookup(places, anchored, "_anchor")
-            .where(F.startswith("_ahead", term))
-            .groupBy("_digest")
-            .agg(F.sort_array(F.collect_set("term")).alias("terms"))
-        )
-        no_terms = F.array().cast("array<string>")
-        matched = join_lookup(rows.select("*", digest), found, "_digest", "left")
-        return matched.withColumn("terms", F.coalesce("terms", no_terms))
+        return found(text)
 
 
 def filter_track(statuses: DataFrame, terms: TrackedTerms, column: str = "text") -> DataFrame:
