@@ -1,94 +1,89 @@
-"""Nearest neighbours of unit vectors, without comparing every vector with every other.
+"""Nearest neighbours of unit vectors, by random hyperplanes (Charikar, 2002).
 
-Some of the vectors serve as pivots. Every vector lives in the cell of its nearest pivot and looks
-for neighbours in the cells of its few nearest. A crowded cell is cut into blocks that are all
-searched, so no task grows and no member is passed over. Few vectors make one cell, and the
-answer is then exact.
+A hash table sorts the vectors into buckets by their side of some planes, and only vectors of one
+bucket are compared. The planes grow with the logarithm of the vectors, which keeps buckets small,
+and there are as many tables as it then takes to keep the recall. A crowded bucket is cut into
+blocks that are all searched, so no task grows and no member is passed over.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postloom.operators.joins import join_lookup
 from postloom.operators.ordering import top_per_group
 from postloom.sources.scratch import materialize
 
-BLOCK_SIZE = 2_048
-PROBES = 8
-MAX_PIVOTS = 16_384
+BUCKET_SIZE = 1_024
+
+_BUCKETS_PER_BLOCK = 2
 
 
 def nearest_neighbours(
-    vectors: DataFrame, n: int, block_size: int = BLOCK_SIZE, probes: int = PROBES
+    vectors: DataFrame,
+    n: int,
+    bucket_size: int = BUCKET_SIZE,
+    recall: float = 0.95,
+    at_similarity: float = 0.7,
 ) -> DataFrame:
-    """For each ``word`` with a unit ``vector``: rank, neighbour and cosine ``similarity``."""
-    placed = _with_cells(materialize(vectors), block_size, probes)
-    homes = placed.select("word", "vector", F.col("cells")[0].alias("cell"))
-    visits = placed.select("word", "vector", F.explode("cells").alias("cell"))
-    sizes = [
-        rows.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias(name))
-        for name, rows in (("visitor_blocks", visits), ("member_blocks", homes))
-    ]
-    # There are at most MAX_PIVOTS cells.
-    blocks = F.broadcast(sizes[0].join(sizes[1], "cell"))
-
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # Both sides come from one table, so their columns need aliases to be told apart.
-        return rows.join(blocks, "cell").select(
-            F.col("cell").alias("cell"),
-            F.pmod(F.xxhash64("word"), F.col(f"{own}_blocks")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other),
-            F.col("word").alias("word"),
-            F.col("vector").alias("vector"),
-        )
+    """For each ``word`` of a stored table with a unit ``vector``: rank, neighbour and similarity.
 
-    def best_in_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        left, right = (
-            np.stack(side["vector"].to_numpy()).astype(np.float64) for side in (visitors, members)
-        )
-        similarity = left @ right.T
-        # One more than asked for, because a word may find itself.
-        kept = min(n + 1, len(right))
-        columns = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept].ravel()
-        rows = np.repeat(np.arange(len(left)), kept)
+    Whatever the number of vectors, a pair whose cosine is ``at_similarity`` or more is compared
+    with a chance of at least ``recall``.
+    """
+    n_planes = math.ceil(math.log2(1 + vectors.count() / bucket_size)) or 1
+    same_bucket = (1 - math.acos(at_similarity) / math.pi) ** n_planes
+    n_tables = math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))
+    placed = vectors.withColumn("bucket", F.explode(_buckets(n_tables, n_planes)))
+
+    n_blocks = F.ceil(F.count("*") / (_BUCKETS_PER_BLOCK * bucket_size)).alias("n_blocks")
+    crowded = materialize(placed.groupBy("bucket").agg(n_blocks).where(F.col("n_blocks") > 1))
+    blocks = F.coalesce("n_blocks", F.lit(1))
+    tiles = join_lookup(placed, crowded, "bucket", "left").select(
+        *placed.columns,
+        F.pmod(F.xxhash64("word"), blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    )
+
+    def best_in_tile(tile: pa.Table) -> pa.Table:
+        points = np.stack(tile["vector"].to_numpy()).astype(np.float64)
+        similarity = points @ points.T
+        # One more than asked for, because a word finds itself.
+        kept = min(n + 1, len(points))
+        columns = np.argpartition(similarity, -kept, axis=1)[:, -kept:].ravel()
+        rows = np.repeat(np.arange(len(points)), kept)
         return pa.table(
             {
-                "word": visitors["word"].take(rows),
-                "neighbour": members["word"].take(columns),
+                "word": tile["word"].take(rows),
+                "neighbour": tile["word"].take(columns),
                 "similarity": similarity[rows, columns].clip(-1, 1).round(6),
             }
         )
 
-    tile = ["cell", "visitor", "member"]
+    pair_of_blocks = {"block": F.least("block", "other"), "other": F.greatest("block", "other")}
     found = (
-        in_tiles(visits, "visitor", "member")
-        .groupBy(tile)
-        .cogroup(in_tiles(homes, "member", "visitor").groupBy(tile))
+        tiles.withColumns(pair_of_blocks)
+        .groupBy("bucket", *pair_of_blocks)
         .applyInArrow(best_in_tile, "word string, neighbour string, similarity double")
         .where(F.col("word") != F.col("neighbour"))
+        .groupBy("word", "neighbour")
+        .agg(F.max("similarity").alias("similarity"))
     )
     ranked = top_per_group(found, ["word"], [F.desc("similarity"), "neighbour"], n)
     return ranked.select("word", "rank", "neighbour", "similarity")
 
 
-def _with_cells(vectors: DataFrame, block_size: int, probes: int) -> DataFrame:
-    """Add ``cells``: the numbers of the nearest pivots, the nearest first."""
-    n_pivots = min(math.ceil(vectors.count() / block_size), MAX_PIVOTS)
-    if n_pivots <= probes:
-        return vectors.withColumn("cells", F.array(F.lit(0)))
-    chosen = vectors.orderBy(F.xxhash64("word")).limit(n_pivots).collect()
-    pivots = np.array([row.vector for row in chosen], dtype=np.float32)
-
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(batch: pa.Array) -> pa.Array:
-        points = np.stack(batch.to_numpy(zero_copy_only=False))
-        nearest = [
-            np.argsort(-(part @ pivots.T), axis=1, kind="stable")[:, :probes].astype(np.int32)
-            for part in np.array_split(points, math.ceil(len(points) / 256))
-        ]
-        return pa.array(list(np.concatenate(nearest)), pa.list_(pa.int32()))
-
-    return materialize(vectors.withColumn("cells", nearest_pivots("vector")))
+def _buckets(n_tables: int, n_planes: int) -> Column:
+    """The bucket of a ``vector`` in each table. Every task draws the same planes."""
+
+    @F.arrow_udf("array<long>")
+    def buckets(vectors: pa.Array) -> pa.Array:
+        points = np.stack(vectors.to_numpy(zero_copy_only=False))
+        tables = np.random.default_rng(0).normal(size=(n_tables, points.shape[1], n_planes))
+        codes = [(points @ planes > 0) @ (1 << np.arange(n_planes)) for planes in tables]
+        return pa.array(list(np.column_stack(codes) * n_tables + np.arange(n_tables)))
+
+    return buckets("vector")

@@ -1,9 +1,9 @@
 """Topics of the posts.
 
 A post is too short to mix topics, so the model gives it just one: a mixture of multinomials
-(Nigam and others, 2000), fitted by expectation maximisation. In every pass the tasks weigh their
-own posts against the topics and Spark adds up the expected word counts. Only the table of words
-by topics, whose size is fixed, goes back and forth.
+(Nigam and others, 2000), fitted by expectation maximisation. Every word takes part, hashed to one of
+a fixed number of features. In every pass the tasks weigh their own posts against the topics and
+Spark adds up the expected counts. The words themselves stay in tables throughout.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,130 +16,141 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.execution import cached
-from postloom.functions.arrays import explode_with_total
+from postloom.operators.ordering import top_per_group
 from postloom.operators.posts import distinct_words, post_texts
 from postloom.schemas import DAY
-from postloom.sources.scratch import materialize
+from postloom.sources.scratch import ScratchTables, materialize
+
+N_FEATURES = 1 << 16
 
 _SMOOTHING = 0.05
+_TELLING_POSTS = 3
+_TELLING_SHARE = 0.05
 
-# Maps a batch of word numbers per post to each post's probability of each topic.
-_Weigher = Callable[[pa.ListArray], np.ndarray]
+# Maps the features of a batch of posts to each post's probability of each topic, and to the batch's
+# log likelihood.
+_Weigher = Callable[[pa.ListArray], tuple[np.ndarray, float]]
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``counts`` has a row per word of the vocabulary and a column per topic, largest first."""
+    """``counts`` has a row per topic and a column per feature, and ``weights`` one per feature."""
 
-    vocabulary: list[str]
+    weights: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def learn(
-        cls, posts: DataFrame, vocabulary: list[str], n_topics: int, passes: int, seed: int = 0
+        cls, posts: DataFrame, n_topics: int, n_features: int, tolerance: float, seed: int = 0
     ) -> Self:
-        """Fit the topics to posts that have an array of distinct ``words``."""
-        noise = np.random.default_rng(seed).gamma(5.0, size=(len(vocabulary), n_topics))
-        model = cls(vocabulary, noise)
-        if not vocabulary:
-            return model
-        with cached(posts.select(model._numbers("words").alias("numbers"))) as numbered:
-            for _ in range(passes):
-                model = cls(vocabulary, model._expected_counts(numbered))
-        largest_first = np.argsort(-model.counts.sum(axis=0).round(6), kind="stable")
-        return cls(vocabulary, model.counts[:, largest_first])
-
-    def leading_words(self, n: int) -> list[list[str]]:
-        """Each topic's ``n`` likeliest words."""
-        ranked = np.argsort(-self.counts.round(6), axis=0, kind="stable")[:n]
-        return [[self.vocabulary[number] for number in topic] for topic in ranked.T]
-
-    def topic_of(self, words: str) -> Column:
-        """The likeliest topic, from 1, of an array of words; null if the model knows none."""
+        """Fit the topics to posts that have an array of ``features``.
+
+        The fit ends when a pass adds less than ``tolerance`` to the log likelihood per word, and
+        less than the pass before. The first passes gain little, as the topics start out alike.
+        """
+        weights, total = _feature_weights(posts, n_features)
+        model = cls(weights, np.random.default_rng(seed).gamma(5.0, size=(n_topics, n_features)))
+        likelihoods: list[float] = []
+        while total:
+            counts, likelihood = model._expected_counts(posts.select("features"))
+            model = cls(weights, counts)
+            likelihoods.append(likelihood / total)
+            gains = np.diff(likelihoods[1:])
+            if len(gains) > 1 and gains[-1] <= min(tolerance, max(gains[-2], 0)):
+                break
+        largest_first = np.argsort(-model.counts.sum(axis=1).round(6), kind="stable")
+        return cls(weights, model.counts[largest_first])
+
+    def topic_of(self, features: str) -> Column:
+        """The likeliest topic, from 1, of an array of features."""
         weigh = self._weigher()
 
         @F.arrow_udf("int")
-        def likeliest(numbers: pa.Array) -> pa.Array:
-            unknown = numbers.value_lengths().to_numpy() == 0
-            return pa.array(weigh(numbers).argmax(axis=1) + 1, pa.int32(), mask=unknown)
-
-        return likeliest(self._numbers(words))
-
-    def _numbers(self, words: str) -> Column:
-        vocabulary = self.vocabulary
+        def likeliest(lists: pa.Array) -> pa.Array:
+            return pa.array(weigh(lists)[0].argmax(axis=1) + 1, pa.int32())
 
-        @F.arrow_udf("array<int>")
-        def known_numbers(lists: pa.Array) -> pa.Array:
-            found = pc.index_in(lists.flatten(), pa.array(vocabulary, pa.string()))
-            owners = pc.list_parent_indices(lists).filter(found.is_valid()).to_numpy()
-            offsets = np.searchsorted(owners, np.arange(len(lists) + 1)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, found.drop_null())
-
-        return known_numbers(words)
+        return likeliest(features)
 
     def _weigher(self) -> _Weigher:
-        smoothed = self.counts + _SMOOTHING
-        sizes = smoothed.sum(axis=0) + _SMOOTHING
-        log_chances, log_sizes = np.log(smoothed / sizes), np.log(sizes)
+        sizes = self.counts.sum(axis=1) + _SMOOTHING * (1 + self.weights.sum())
+        log_chances = np.log((self.counts + _SMOOTHING) / sizes[:, None])
+        evidence, log_priors = (log_chances * self.weights).astype("f4"), np.log(sizes / sizes.sum())
 
-        def weigh(numbers: pa.ListArray) -> np.ndarray:
-            words, owners = numbers.flatten().to_numpy(), pc.list_parent_indices(numbers).to_numpy()
-            sums = [np.bincount(owners, topic[words], len(numbers)) for topic in log_chances.T]
-            scores = np.column_stack(sums) + log_sizes
-            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-            return odds / odds.sum(axis=1, keepdims=True)
+        def weigh(lists: pa.ListArray) -> tuple[np.ndarray, float]:
+            features, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+            sums = [np.bincount(owners, topic[features], len(lists)) for topic in evidence]
+            scores = np.column_stack(sums) + log_priors
+            totals = np.logaddexp.reduce(scores, axis=1, keepdims=True)
+            return np.exp(scores - totals), totals.sum()
 
         return weigh
 
-    def _expected_counts(self, numbered: DataFrame) -> np.ndarray:
-        weigh, (n_words, n_topics) = self._weigher(), self.counts.shape
+    def _expected_counts(self, posts: DataFrame) -> tuple[np.ndarray, float]:
+        """The counts that the posts give under this model, and their log likelihood."""
+        weigh, (n_topics, n_features) = self._weigher(), self.counts.shape
         topics = [f"topic_{number}" for number in range(n_topics)]
 
         def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros((n_topics, n_words))
+            # The likelihood is summed along with the counts, as one more feature.
+            sums = np.zeros((n_topics, n_features + 1))
             for batch in batches:
-                numbers = batch["numbers"]
-                words = numbers.flatten().to_numpy()
-                owners = pc.list_parent_indices(numbers).to_numpy()
-                counts += [np.bincount(words, share[owners], n_words) for share in weigh(numbers).T]
-            yield pa.record_batch([np.arange(n_words), *counts], names=["word", *topics])
-
-        schema = ", ".join(["word long", *[f"{topic} double" for topic in topics]])
-        totals = numbered.mapInArrow(count_in_task, schema).groupBy("word").sum(*topics)
-        return np.column_stack(totals.toArrow().sort_by("word").columns[1:])
-
-
-def topical_words(
-    posts: DataFrame, least_posts: int = 3, greatest_share: float = 0.05, size: int = 50_000
-) -> list[str]:
-    """The commonest ``size`` words that are neither rare nor in so many posts as to say nothing."""
-    counts = posts.select(explode_with_total("words").alias("word")).groupBy("word").count()
-    ranked = counts.orderBy(F.desc("count"), "word").limit(size + 1).collect()
-    if not ranked:
-        return []
-    (_, n_posts), *words = ranked
-    telling = [word for word, n in words if least_posts <= n <= greatest_share * n_posts]
-    # Among a handful of posts every word is either rare or common.
-    return telling or [word for word, _ in words]
+                lists = batch["features"]
+                features, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists)
+                shares, likelihood = weigh(lists)
+                sums += [np.bincount(features, share[owners], n_features + 1) for share in shares.T]
+                sums[0, -1] += likelihood
+            used = np.flatnonzero(sums.any(axis=0))
+            yield pa.record_batch([used, *sums[:, used]], names=["feature", *topics])
+
+        schema = ", ".join(["feature long", *[f"{topic} double" for topic in topics]])
+        totals = posts.mapInArrow(count_in_task, schema).groupBy("feature").sum(*topics).toArrow()
+        sums = np.zeros((n_topics, n_features + 1))
+        sums[:, totals["feature"].to_numpy()] = [column.to_numpy() for column in totals.columns[1:]]
+        return sums[:, :-1] * self.weights, sums[0, -1]
 
 
 def post_topics(
-    raw: DataFrame, n_topics: int = 20, n_words: int = 10, passes: int = 12
+    raw: DataFrame,
+    n_topics: int = 20,
+    n_words: int = 10,
+    tolerance: float = 0.003,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Per topic and day: its ``top_words``, its posts, and their share of those with a topic."""
-    posts = materialize(post_texts(raw).select(DAY, distinct_words().alias("words")))
-    posts = posts.where(F.size("words") > 0)
-    model = TopicModel.learn(posts, topical_words(posts), n_topics, passes)
-
-    labels = F.lit([" ".join(words) for words in model.leading_words(n_words)])
-    # Counting the topic and not the rows keeps the filter from being pushed down to the model.
-    days = posts.select(DAY, model.topic_of("words").alias("topic")).groupBy("topic", DAY)
-    counted = days.agg(F.count("topic").alias("n_posts")).where(F.col("n_posts") > 0)
-    return counted.select(
-        "topic",
-        F.element_at(labels, F.col("topic")).alias("top_words"),
-        DAY,
-        "n_posts",
-        (F.col("n_posts") / F.sum("n_posts").over(Window.partitionBy(DAY))).alias("share"),
-    )
+    """Per topic and day: its ``top_words``, its posts, and their share of the posts with a word."""
+    features = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(n_features)))
+    with ScratchTables() as scratch:
+        texts = post_texts(raw).select(DAY, distinct_words().alias("words"))
+        posts = scratch.store(texts.withColumn("features", features)).where(F.size("features") > 0)
+        model = TopicModel.learn(posts, n_topics, n_features, tolerance)
+        posts = materialize(posts.select(DAY, "words", model.topic_of("features").alias("topic")))
+
+    counted = posts.groupBy("topic", DAY).agg(F.count("*").alias("n_posts"))
+    share = (F.col("n_posts") / F.sum("n_posts").over(Window.partitionBy(DAY))).alias("share")
+    labelled = counted.join(_leading_words(posts, n_words), "topic")
+    return labelled.select("topic", "top_words", DAY, "n_posts", share)
+
+
+def _feature_weights(posts: DataFrame, n_features: int) -> tuple[np.ndarray, float]:
+    """How much each feature says, up to 1, and the sum of that over all posts.
+
+    Weights fade smoothly for words that are too rare to link posts, or too common to part them.
+    """
+    counted = posts.select(F.explode("features").alias("feature")).groupBy("feature").count()
+    features, counts = counted.toArrow().columns
+    uses = np.bincount(features.to_numpy(), counts.to_numpy(), n_features)
+    common = max(_TELLING_SHARE * posts.count(), _TELLING_POSTS)
+    weights = uses**4 / (uses**4 + _TELLING_POSTS**4) / (1 + (uses / common) ** 4)
+    return weights, float(weights @ uses)
+
+
+def _leading_words(posts: DataFrame, n: int) -> DataFrame:
+    """Per topic, the words that set it apart: their posts in it, times the log of their lift."""
+    sizes = posts.groupBy("topic").agg(F.count("*").alias("size"))
+    uses = posts.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    # A word has one row per topic here, and there is one size per topic.
+    in_topic = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    lift = in_topic * posts.count() / F.col("size")
+    scored = uses.join(F.broadcast(sizes), "topic").withColumn("score", F.col("count") * F.log(lift))
+    ranked = top_per_group(scored, ["topic"], [F.desc("score"), F.desc("count"), "word"], n)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return ranked.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))

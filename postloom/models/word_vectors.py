@@ -1,21 +1,27 @@
 """Word vectors from the company that words keep.
 
-A word is described by its positive pointwise mutual information with the commonest words, and
-that description is projected onto its leading singular directions (Levy and Goldberg, 2014). The
-directions come from the commonest words' own descriptions, a matrix of fixed size. Everything
-that grows with the posts or the vocabulary stays in tables.
+A word is described by its positive pointwise mutual information with every word that stands near
+it (Levy and Goldberg, 2014). Hashing each of those to a signed cell of a fixed row keeps inner
+products in expectation (Weinberger and others, 2009), and the rows are then projected onto their
+leading singular directions. These come from the sum of all rows' outer products, which Spark adds
+up. Everything that grows with the posts or the vocabulary stays in tables.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.execution import spread
 from postloom.models.neighbours import nearest_neighbours
 from postloom.operators.joins import join_lookup
 from postloom.operators.text import explode_words
-from postloom.sources.scratch import materialize
+from postloom.sources.scratch import ScratchTables, materialize
+
+_ROWS_AT_ONCE = 2_048
 
 
 def word_vectors(
@@ -23,38 +29,28 @@ def word_vectors(
     dimensions: int = 32,
     window: int = 5,
     least_uses: int = 5,
-    n_contexts: int = 1_500,
+    n_cells: int = 1_024,
 ) -> DataFrame:
-    """A unit ``vector`` for each ``word`` that has at least so many uses and some company.
+    """A stored unit ``vector`` for each ``word`` that has at least so many uses and any company.
 
     A sentence counts once however often it is repeated, so that slogans do not dominate.
     """
-    spark = sentences.sparkSession
-    sentences = spread(materialize(sentences.select("mess").distinct()))
-    uses = explode_words(sentences).groupBy("word").count()
-    vocabulary = materialize(uses.where(F.col("count") >= least_uses))
-    commonest = vocabulary.orderBy(F.desc("count"), "word").limit(n_contexts).toArrow()["word"]
-    contexts = spark.createDataFrame(
-        pa.table({"word": commonest, "context": np.arange(len(commonest), dtype=np.int32)})
-    )
+    with ScratchTables() as scratch:
+        sentences = spread(scratch.store(sentences.select("mess").distinct()))
+        uses = explode_words(sentences).groupBy("word").count()
+        described = scratch.store(uses.where(F.col("count") >= least_uses).select("word"))
+        weights = join_lookup(_association(sentences, window, scratch), described, "word", "left_semi")
+        rows = scratch.store(_hashed(weights, n_cells))
+        unpack = _unpacker(n_cells)
+        basis = _leading_directions(rows, unpack, n_cells, dimensions)
 
-    weights = materialize(_association(sentences, vocabulary, contexts, window))
-    core = weights.join(contexts.withColumnRenamed("context", "row"), "word")
-    basis = _leading_directions(core.drop("word").toArrow(), len(commonest), dimensions)
-
-    @F.arrow_udf("array<float>")
-    def project(context_lists: pa.Array, weight_lists: pa.Array) -> pa.Array:
-        lengths = context_lists.value_lengths().to_numpy()
-        parts = basis[context_lists.flatten().to_numpy()]
-        parts *= weight_lists.flatten().to_numpy()[:, None]
-        sums = np.add.reduceat(parts, np.cumsum(lengths) - lengths)
-        sums /= np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-12)
-        return pa.array(list(sums), pa.list_(pa.float32()))
-
-    described = weights.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("context", "weight"))).alias("company")
-    )
-    return described.select("word", project("company.context", "company.weight").alias("vector"))
+        @F.arrow_udf("array<float>")
+        def project(company: pa.Array) -> pa.Array:
+            vectors = np.concatenate([part @ basis for part in unpack(company)])
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-12)
+            return pa.array(list(vectors), pa.list_(pa.float32()))
+
+        return materialize(rows.select("word", project("company").alias("vector")))
 
 
 def similar_words(sentences: DataFrame, n: int = 5) -> DataFrame:
@@ -62,10 +58,8 @@ def similar_words(sentences: DataFrame, n: int = 5) -> DataFrame:
     return nearest_neighbours(word_vectors(sentences), n)
 
 
-def _association(
-    sentences: DataFrame, vocabulary: DataFrame, contexts: DataFrame, window: int
-) -> DataFrame:
-    """The positive ``weight`` of each ``word`` and numbered ``context`` within a window of it."""
+def _association(sentences: DataFrame, window: int, scratch: ScratchTables) -> DataFrame:
+    """The ``weight`` of each ``word`` and each word ``near`` it."""
     position = F.col("position")
     offsets = F.lit([offset for offset in range(-window, window + 1) if offset])
     occurrences = sentences.select(F.split("mess", " ").alias("words")).select(
@@ -74,22 +68,56 @@ def _association(
     nearby = occurrences.withColumn("offset", F.explode(offsets)).select(
         "word", F.get("words", position + F.col("offset")).alias("near")
     )
-    # There are at most n_contexts contexts, and so many rows in any one word's window below.
-    pairs = nearby.join(F.broadcast(contexts.withColumnRenamed("word", "near")), "near")
-    pairs = pairs.groupBy("word", "context").count()
-    pairs = materialize(join_lookup(pairs, vocabulary.select("word"), "word", "left_semi"))
-
-    per_context = pairs.groupBy("context").agg(F.sum("count").alias("of_context"))
-    everything = pairs.agg(F.sum("count")).scalar()
-    of_word = F.sum("count").over(Window.partitionBy("word"))
-    weight = F.log((F.col("count") / of_word) / (F.col("of_context") / everything))
-    weighted = pairs.join(F.broadcast(per_context), "context").withColumn("weight", weight)
-    return weighted.where(F.col("weight") > 0).select("word", "context", "weight")
-
-
-def _leading_directions(cells: pa.Table, size: int, dimensions: int) -> np.ndarray:
-    """The leading right singular vectors, as columns, of a square matrix given by its cells."""
-    matrix = np.zeros((size, size), dtype=np.float32)
-    matrix[cells["row"].to_numpy(), cells["context"].to_numpy()] = cells["weight"].to_numpy()
-    _, directions = np.linalg.eigh(matrix.T @ matrix)
+    pairs = scratch.store(nearby.dropna().groupBy("word", "near").count())
+    # Pairs are symmetric, so one table of totals serves both sides.
+    totals = pairs.groupBy("word").agg(F.sum("count").alias("total"), F.count("*").alias("pairs"))
+    totals = scratch.store(totals)
+    everything = totals.agg(F.sum("total")).first()[0]
+    for side in ("word", "near"):
+        of_side = totals.toDF(side, f"of_{side}", "pairs")
+        pairs = join_lookup(pairs, of_side, side, rows_per_key="pairs").drop("pairs")
+
+    information = F.log((F.col("count") / F.col("of_word")) / (F.col("of_near") / everything))
+    # Meeting a rare word is always a surprise, and mostly a coincidence.
+    trust = F.col("of_near") / (F.col("of_near") + 40 * window)
+    return pairs.select("word", "near", (F.greatest(information, F.lit(0)) * trust).alias("weight"))
+
+
+def _hashed(weights: DataFrame, n_cells: int) -> DataFrame:
+    """Each word's ``company`` as at most ``n_cells`` pairs of a cell and its value."""
+    digest = F.xxhash64("near")
+    cells = weights.groupBy("word", F.pmod(digest, F.lit(n_cells)).alias("cell"))
+    values = cells.agg(F.sum(F.signum(digest) * F.col("weight")).alias("value"))
+    return values.groupBy("word").agg(F.collect_list(F.struct("cell", "value")).alias("company"))
+
+
+def _unpacker(n_cells: int) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    def unpack(company: pa.Array) -> Iterator[np.ndarray]:
+        for start in range(0, len(company), _ROWS_AT_ONCE):
+            part = company[start : start + _ROWS_AT_ONCE]
+            cells, values = part.flatten().flatten()
+            rows = np.zeros((len(part), n_cells))
+            rows[pc.list_parent_indices(part), cells] = values
+            yield rows
+
+    return unpack
+
+
+def _leading_directions(
+    rows: DataFrame,
+    unpack: Callable[[pa.Array], Iterator[np.ndarray]],
+    n_cells: int,
+    dimensions: int,
+) -> np.ndarray:
+    """The leading right singular vectors, as columns, of the matrix of all words' rows."""
+
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = (part.T @ part for batch in batches for part in unpack(batch["company"]))
+        lower_half = np.tril(sum(products, np.zeros((n_cells, n_cells)))).ravel()
+        places = np.flatnonzero(lower_half)
+        yield pa.record_batch({"place": places, "value": lower_half[places]})
+
+    sums = rows.mapInArrow(sum_in_task, "place long, value double").groupBy("place").sum("value")
+    places, values = (column.to_numpy() for column in sums.toArrow().columns)
+    _, directions = np.linalg.eigh(np.bincount(places, values, n_cells**2).reshape(n_cells, -1))
     return np.ascontiguousarray(directions[:, ::-1][:, :dimensions])

@@ -132,13 +132,25 @@ def test_held_out_words_teach_nothing(spark):
 
 def test_topics_recover_the_themes_and_their_days(themed_posts):
     shares = Counter()
-    for row in post_topics(themed_posts, n_topics=6, passes=8).collect():
+    for row in post_topics(themed_posts, n_topics=6).collect():
         (theme,) = {word[0] for word in row.top_words.split()}
         shares[row.yymmdd, theme] += row.share
     expected = {("20130102", theme): 1 / 2 for theme in "ab"}
     assert shares == pytest.approx(expected | {(NEWEST, theme): 1 / 3 for theme in "abc"})
 
 
+def test_every_post_with_a_word_has_a_topic(raw):
+    with_a_word = sentence_table(raw).select("yymmdd", "id").distinct().groupBy("yymmdd").count()
+    assert rows_of(post_topics(raw).groupBy("yymmdd").sum("n_posts")) == rows_of(with_a_word)
+
+
+def test_words_that_keep_only_rare_company_have_neighbours_too(spark):
+    pairs = [f"{word} r{n}{word[0]}" for word in ("ab", "ac", "xy", "xz") for n in range(5)]
+    result = similar_words(sentence_table(posts(spark, [post(1, ". ".join(pairs))])), n=1)
+    nearest = dict(rows_of(result, "word", "neighbour"))
+    assert nearest == {"ab": "ac", "ac": "ab", "xy": "xz", "xz": "xy"}
+
+
 def test_similar_words_share_their_theme(themed_posts):
     rows = similar_words(sentence_table(themed_posts)).where("word != 'the'").collect()
     assert len(rows) == 3 * 80 * 5
@@ -151,15 +163,18 @@ def test_posts_without_words_have_no_topics_or_neighbours(spark):
     assert similar_words(sentence_table(raw)).collect() == []
 
 
-@pytest.mark.parametrize(("probes", "least_recall"), [(100, 1.0), (4, 0.9)])
-def test_neighbours_against_brute_force(spark, probes, least_recall):
-    points = np.random.default_rng(6).normal(size=(400, 4)).astype(np.float32)
+@pytest.mark.parametrize(
+    ("dimensions", "centre", "asked_recall", "least_recall"), [(8, 1, 0.9999, 1.0), (16, 0, 0.95, 0.9)]
+)
+def test_neighbours_against_brute_force(spark, dimensions, centre, asked_recall, least_recall):
+    points = np.random.default_rng(6).normal(centre, size=(2_000, dimensions)).astype(np.float32)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    closest = np.argsort(-points.astype(float) @ points.T.astype(float), axis=1)[:, 1:4]
-    expected = {(str(word), str(other)) for word, others in enumerate(closest) for other in others}
+    cosines = (points.astype(float) @ points.T.astype(float)).round(6) - 2 * np.eye(len(points))
+    closest = np.argsort(-cosines, axis=1, kind="stable")[:, :3]
+    expected = {(f"{word:04}", f"{near:04}") for word, row in enumerate(closest) for near in row}
 
-    rows = [(str(word), point.tolist()) for word, point in enumerate(points)]
+    rows = [(f"{word:04}", point.tolist()) for word, point in enumerate(points)]
     vectors = frame(spark, rows, "word string, vector array<float>")
-    found = rows_of(nearest_neighbours(vectors, 3, 40, probes), "word", "neighbour")
+    found = rows_of(nearest_neighbours(vectors, 3, 100, asked_recall), "word", "neighbour")
     assert len(found) == len(expected)
     assert len(expected.intersection(found)) >= least_recall * len(expected)
