@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.operators.joins import can_broadcast, join_lookup
 from postloom.operators.ordering import rank_by_count
 from postloom.operators.posts import post_texts
 from postloom.operators.terms import posts_per_term
 from postloom.operators.text import split_words
-from postloom.sources.scratch import materialize
+from postloom.sources.scratch import ScratchTables, materialize
 
 _OPENING = r"(?:^|\.) ?([^ .]++ [^ .]++)"
 
@@ -25,21 +26,26 @@ def markov_sentences(raw: DataFrame, least_posts: int = 5, max_words: int = 20)
 
     All walks advance together, one join per word. ``probability`` is that of the whole walk.
     """
-    steps = materialize(_likeliest_followers(posts_per_term(raw, "pattern")))
     openings = F.array_distinct(F.regexp_extract_all("text", F.lit(_OPENING)))
     common = post_texts(raw).select(F.explode(openings).alias("opening")).groupBy("opening").count()
     walks = common.where(F.col("count") >= least_posts).select(
         "opening", F.col("opening").alias("sentence"), F.lit(1.0).alias("probability")
     )
-    walks = materialize(walks)
-    # Walks tend to run into the same few words. Adaptive execution splits such a partition.
-    for _ in range(max_words - 2):
-        at_end = walks.withColumn("context", F.substring_index("sentence", " ", -2))
-        walks = at_end.join(steps, "context", "left").select(
-            "opening",
-            F.concat_ws(" ", "sentence", "follower").alias("sentence"),
-            (F.col("probability") * F.coalesce("chance", F.lit(1.0))).alias("probability"),
-        )
+    with ScratchTables() as scratch:
+        steps = scratch.store(_likeliest_followers(posts_per_term(raw, "pattern")))
+        walks = stored = scratch.store(walks)
+        for _ in range(max_words - 2):
+            # Walks tend to run into the same few words.
+            at_end = walks.withColumn("context", F.substring_index("sentence", " ", -2))
+            walks = join_lookup(at_end, steps, "context", "left").select(
+                "opening",
+                F.concat_ws(" ", "sentence", "follower").alias("sentence"),
+                (F.col("probability") * F.coalesce("chance", F.lit(1.0))).alias("probability"),
+            )
+            if not can_broadcast(steps):
+                # The next salted join reads its rows twice.
+                walks = stored = scratch.replace(stored, walks)
+        walks = materialize(walks)
     n_words = F.size(F.split("sentence", " ")).alias("n_words")
     finished = walks.select("opening", "sentence", n_words, "probability")
     return split_words(finished, "opening", ["first", "second"])

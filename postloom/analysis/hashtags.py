@@ -16,8 +16,8 @@ from postloom.operators.posts import (
     post_texts,
     tagged_posts,
 )
-from postloom.schemas import DAY
-from postloom.sources.scratch import materialize
+from postloom.schemas import DAY, POST_KEY
+from postloom.sources.scratch import ScratchTables, materialize
 
 
 def hashtag_spellings(raw: DataFrame) -> DataFrame:
@@ -46,26 +46,28 @@ def hashtag_spellings(raw: DataFrame) -> DataFrame:
 def hashtag_keywords(raw: DataFrame, n: int = 10, least_posts: int = 3) -> DataFrame:
     """For each tag, the ``n`` words most typical of its posts.
 
-    ``lift`` is how many times more often tag and word share a post than they would by chance. One
-    pass counts it all: a null tag or word stands for all tags or words.
+    ``lift`` is how many times more often tag and word share a post than they would by chance. Tags
+    and words with fewer than ``least_posts`` are taken out before those of a post are paired.
     """
-    tag, word, cnt = F.col("tag"), F.col("word"), F.col("cnt")
-    counts = materialize(
-        post_texts(raw, "hash")
-        .select(distinct_words().alias("words"), distinct_tags().alias("tags"))
-        .select("words", explode_with_total("tags").alias("tag"))
-        .select("tag", explode_with_total("words").alias("word"))
-        .groupBy("tag", "word")
-        .agg(F.count("*").alias("cnt"))
-        .where(cnt >= least_posts)
-    )
-    all_posts = counts.where(tag.isNull() & word.isNull()).select(cnt).scalar()
-    per_tag = counts.where(word.isNull()).select("tag", cnt.alias("tag_posts"))
-    per_word = counts.where(tag.isNull()).select("word", cnt.alias("word_posts"))
-
-    observed = _wide(cnt) * all_posts
+    word, cnt = F.col("word"), F.col("cnt")
+    with ScratchTables() as scratch:
+        lists = [distinct_words().alias("words"), distinct_tags().alias("tags")]
+        posts = scratch.store(post_texts(raw, "hash").select(*POST_KEY, *lists))
+        all_posts = posts.count()
+
+        def common(item: str) -> DataFrame:
+            """One row per tagged post and its tag or word, with that item's number of posts."""
+            each, total = F.explode(f"{item}s").alias(item), f"{item}_posts"
+            totals = posts.select(each).groupBy(item).agg(F.count("*").alias(total))
+            uses = posts.where(F.size("tags") > 0).select(*POST_KEY, each)
+            return join_lookup(uses, scratch.store(totals.where(F.col(total) >= least_posts)), item)
+
+        pairs = common("tag").join(common("word"), POST_KEY)
+        counts = pairs.groupBy("tag", "word", "tag_posts", "word_posts").agg(F.count("*").alias("cnt"))
+        with_totals = materialize(counts.where(cnt >= least_posts))
+
+    observed = _wide(cnt) * F.lit(all_posts).cast("long")
     by_chance = _wide(F.col("tag_posts")) * F.col("word_posts")
-    with_totals = join_lookup(join_lookup(counts.dropna(), per_tag, "tag"), per_word, "word")
     candidates = with_totals.where(observed > by_chance)
     # Twenty-four decimals tell apart any two fractions of up to a trillion posts.
     share_of_word = cnt.cast("decimal(37,24)") / F.col("word_posts").cast("decimal(13,0)")

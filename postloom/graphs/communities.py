@@ -4,77 +4,108 @@ Nodes move to the neighbouring community in which they gain the most modularity.
 community becomes one node, and the same is done on that smaller graph. At the end the single
 nodes may move once more, which frees those that joined the wrong group early. Unlike plain label
 propagation, this does not let an account that everybody mentions pull the whole graph together.
+
+Sweeps and levels go on for as long as they raise the modularity by a tolerance.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.execution import union_all
 from postloom.graphs.edges import both_ways, rename_ends
 from postloom.operators.joins import can_broadcast, join_lookup
-from postloom.sources.scratch import materialize
+from postloom.sources.scratch import ScratchTables, materialize
 
-# All nodes move at once. If none sat a sweep out, two neighbours could swap places for ever.
-_PERCENT_MOVING = 60
 
-
-def find_communities(links: DataFrame, levels: int = 4, sweeps: int = 4) -> DataFrame:
+def find_communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per node of weighted links, whose direction is ignored: its community and how well it fits.
 
     ``community`` is the name of its best-connected member and ``community_size`` their number.
     ``inside_share`` is the part of the node's link weight that stays in the community.
     """
-    edges = materialize(_summed(both_ways(links)))
-    total_weight = float(edges.agg(F.sum("weight")).first()[0] or 1)
-    members = _partition(edges, total_weight, levels, sweeps)
-    return _describe(edges, _settle(edges, members, total_weight, sweeps))
-
-
-def _partition(edges: DataFrame, total_weight: float, levels: int, sweeps: int) -> DataFrame:
-    """Each ``node`` with its ``degree`` and the ``name`` of its community."""
-    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    alone = materialize(degrees.withColumn("name", F.col("node")))
-    members = _settle(edges, alone, total_weight, sweeps, first_seed=levels * sweeps)
-    if levels == 1:
-        return members
-
-    coarse_edges = materialize(_summed(rename_ends(edges, members)))
-    coarse = _partition(coarse_edges, total_weight, levels - 1, sweeps)
-    merged = coarse.select(F.col("node").alias("name"), F.col("name").alias("merged_name"))
-    members = join_lookup(members, merged, "name").withColumn("name", F.col("merged_name"))
-    return materialize(members.drop("merged_name"))
-
-
-def _settle(
-    edges: DataFrame, members: DataFrame, total_weight: float, sweeps: int, first_seed: int = 0
-) -> DataFrame:
-    for seed in range(first_seed, first_seed + sweeps):
-        members = materialize(_move(edges, members, total_weight, seed))
-    return members
-
-
-def _move(edges: DataFrame, members: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    """One sweep: each node that takes part chooses among its own and its neighbours' names."""
-    takes_part = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(100)) < _PERCENT_MOVING
-    outward = edges.where(takes_part & (F.col("source") != F.col("target")))
-    ties = join_lookup(outward, members.select(F.col("node").alias("target"), "name"), "target")
-    options = (
-        union_all([ties.select(F.col("source").alias("node"), "name", "weight"), members])
-        .groupBy("node", "name")
-        .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"))
-    )
-    if not can_broadcast(members):
-        # Each salted join below reads its rows an extra time.
-        options = materialize(options)
-    volumes = members.groupBy("name").agg(F.sum("degree").alias("volume"))
-    options = join_lookup(options, volumes, "name")
-    options = join_lookup(options, members.withColumnRenamed("name", "current"), "node")
-
-    degree, stays = F.col("degree"), F.col("name") == F.col("current")
-    volume_of_others = F.col("volume") - F.when(stays, degree).otherwise(0)
-    gain = F.col("weight") - degree * (volume_of_others / total_weight)
-    best = F.max(F.struct(gain, stays, F.xxhash64("name"), "name"))["name"]
-    return options.groupBy("node", "degree").agg(best.alias("name"))
+    with ScratchTables() as scratch:
+        edges = scratch.store(_summed(both_ways(links)))
+        search = _Search(float(edges.agg(F.sum("weight")).first()[0] or 1), tolerance, scratch)
+        members, _ = search.settle(edges, *search.partition(edges))
+        return materialize(_describe(edges, members))
+
+
+class _Search:
+    """Works on stored tables of each ``node`` with its ``degree`` and its community's ``name``."""
+
+    def __init__(self, total_weight: float, tolerance: float, scratch: ScratchTables):
+        self.total_weight, self.tolerance, self.scratch = total_weight, tolerance, scratch
+        self._seeds = count()
+
+    def partition(self, edges: DataFrame) -> tuple[DataFrame, float]:
+        """Communities, built up from single nodes, and their modularity."""
+        degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+        alone = self.scratch.store(degrees.withColumn("name", F.col("node")))
+        at_first = self._modularity(edges)
+        members, modularity = self.settle(edges, alone, at_first)
+        if modularity - at_first <= self.tolerance:
+            return members, modularity
+
+        coarse_edges = self.scratch.store(_summed(rename_ends(edges, members)))
+        coarse, modularity = self.partition(coarse_edges)
+        merged = coarse.select(F.col("node").alias("name"), F.col("name").alias("merged_name"))
+        renamed = join_lookup(members, merged, "name").withColumn("name", F.col("merged_name"))
+        members = self.scratch.replace(members, renamed.drop("merged_name"))
+        self.scratch.release(coarse_edges, coarse)
+        return members, modularity
+
+    def settle(
+        self, edges: DataFrame, members: DataFrame, modularity: float
+    ) -> tuple[DataFrame, float]:
+        """Sweep until that no longer pays. A sweep that does harm is not kept."""
+        while True:
+            # Many nodes move at once. Taking turns in halves keeps neighbours from chasing each other.
+            goes_first = F.xxhash64(F.lit(next(self._seeds)), "source") < 0
+            halfway = self._move(edges, members, goes_first)
+            swept = self._move(edges, halfway, ~goes_first)
+            gain = self._modularity(rename_ends(edges, swept)) - modularity
+            self.scratch.release(halfway, members if gain > 0 else swept)
+            if gain > 0:
+                members, modularity = swept, modularity + gain
+            if gain <= self.tolerance:
+                return members, modularity
+
+    def _move(self, edges: DataFrame, members: DataFrame, takes_part: Column) -> DataFrame:
+        """Let each node that takes part choose among its own and its neighbours' names."""
+        outward = edges.where(takes_part & (F.col("source") != F.col("target")))
+        ties = join_lookup(outward, members.select(F.col("node").alias("target"), "name"), "target")
+        options = (
+            union_all([ties.select(F.col("source").alias("node"), "name", "weight"), members])
+            .groupBy("node", "name")
+            .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"))
+        )
+        volumes = members.groupBy("name").agg(
+            F.sum("degree").alias("volume"), F.bool_and(F.col("node") == F.col("name")).alias("lone")
+        )
+        degree, stays = F.col("degree"), F.col("name") == F.col("current")
+        volume_of_others = F.col("volume") - F.when(stays, degree).otherwise(0)
+        gain = F.col("weight") - degree * (volume_of_others / self.total_weight)
+        best = F.max(F.struct(gain, stays, F.xxhash64("name"), "name"))["name"]
+        # Two nodes that are still alone would only swap places, so just one may join the other.
+        at_home = F.col("node") == F.col("current")
+        barred = F.col("lone") & at_home & (F.xxhash64("name") > F.xxhash64("node"))
+        with ScratchTables() as steps:
+            if not can_broadcast(members):
+                # Each salted join below reads its rows an extra time.
+                options = steps.store(options)
+            options = join_lookup(options, volumes, "name")
+            options = join_lookup(options, members.withColumnRenamed("name", "current"), "node")
+            chosen = options.where(~barred).groupBy("node", "degree").agg(best.alias("name"))
+            return self.scratch.store(chosen)
+
+    def _modularity(self, named_edges: DataFrame) -> float:
+        """That of the communities by which both ends of the edges are named."""
+        share = F.col("weight") / self.total_weight
+        inside = F.when(F.col("source") == F.col("target"), share).otherwise(0)
+        parts = named_edges.groupBy("source").agg((F.sum(inside) - F.sum(share) ** 2).alias("part"))
+        return round(parts.agg(F.sum("part")).first()[0] or 0.0, 9)
 
 
 def _summed(edges: DataFrame) -> DataFrame:

@@ -30,11 +30,9 @@ def hashtag_groups(raw: DataFrame, least_posts: int = 2, one_in: int = 20) -> Da
     strong = _pairs(tag_sets, tags, least_posts).where(F.col("cnt") * one_in >= either)
     edges = strong.select(F.col("tag_a").alias("source"), F.col("tag_b").alias("target"))
     members = materialize(connected_components(tags.select(F.col("tag").alias("node")), edges))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_tag"), F.count("*").alias("group_size")
-    )
-    described = join_lookup(members, groups, "component")
-    return described.select(F.col("node").alias("tag"), "group_tag", "group_size")
+    sizes = materialize(members.groupBy("component").agg(F.count("*").alias("group_size")))
+    described = join_lookup(members, sizes, "component", rows_per_key="group_size")
+    return described.select("node", "component", "group_size").toDF("tag", "group_tag", "group_size")
 
 
 def _tag_usage(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +40,7 @@ def _tag_usage(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     sets = tagged_posts(raw).groupBy(F.sort_array(distinct_tags()).alias("tags"))
     tag_sets = materialize(sets.agg(F.count("*").alias("posts")))
     tags = tag_sets.select(F.explode("tags").alias("tag"), "posts")
-    return tag_sets, tags.groupBy("tag").agg(F.sum("posts").alias("cnt"))
+    return tag_sets, materialize(tags.groupBy("tag").agg(F.sum("posts").alias("cnt")))
 
 
 def _pairs(tag_sets: DataFrame, tags: DataFrame, least_posts: int) -> DataFrame:
@@ -56,7 +54,7 @@ def _pairs(tag_sets: DataFrame, tags: DataFrame, least_posts: int) -> DataFrame:
         F.md5(F.array_join("tags", " ")).alias("set_id"), "posts", F.explode("tags").alias("tag")
     )
     common = tags.where(F.col("cnt") >= least_posts)
-    pairs = (
+    pairs = materialize(
         join_lookup(members, common, "tag", "left_semi")
         .groupBy("set_id", "posts")
         .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
@@ -69,6 +67,6 @@ def _pairs(tag_sets: DataFrame, tags: DataFrame, least_posts: int) -> DataFrame:
         .where(F.col("cnt") >= least_posts)
     )
     for side in "ab":
-        pairs = pairs.join(common.toDF(f"tag_{side}", f"cnt_{side}"), f"tag_{side}")
+        pairs = join_lookup(pairs, common.toDF(f"tag_{side}", f"cnt_{side}"), f"tag_{side}")
     overlap = F.col("cnt") / (F.col("cnt_a") + F.col("cnt_b") - F.col("cnt"))
     return pairs.select("tag_a", "tag_b", "cnt", "cnt_a", "cnt_b", overlap.alias("overlap"))

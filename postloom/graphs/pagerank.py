@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postloom.execution import cached, union_all
 from postloom.operators.joins import join_lookup
-from postloom.sources.scratch import materialize
+from postloom.sources.scratch import ScratchTables, materialize
 
 LINKS_PER_TASK = 1_000_000
 STEPS_PER_JOB = 6
@@ -30,9 +30,16 @@ def pagerank(
     no score by more than the share ``tolerance``. The links of a node that has more than
     ``links_per_task`` are cut into parts for different tasks.
     """
-    links = materialize(links)
-    parts = F.ceil(F.col("n_out") / links_per_task)
-    nodes = materialize(_degrees(links).withColumns({"parts": parts, "score": F.lit(1.0)}))
+    start = {"parts": F.ceil(F.col("n_out") / links_per_task), "score": F.lit(1.0)}
+    with ScratchTables() as scratch:
+        links = scratch.store(links)
+        nodes = scratch.store(_degrees(links).withColumns(start))
+        return materialize(_iterate(links, nodes, damping, tolerance, scratch))
+
+
+def _iterate(
+    links: DataFrame, nodes: DataFrame, damping: float, tolerance: float, scratch: ScratchTables
+) -> DataFrame:
     n_nodes, most_parts = nodes.agg(F.count("*"), F.max("parts")).first()
     if not n_nodes:
         return nodes.select("node", "score", "n_in", "n_out")
@@ -47,7 +54,7 @@ def pagerank(
         for _ in range(math.ceil(step_limit / STEPS_PER_JOB)):
             # Scores are kept in units of what every node gets regardless of links.
             unit = (total - damping * sent) / n_nodes
-            nodes = materialize(_advance(nodes, unit, shares, keys, damping))
+            nodes = scratch.replace(nodes, _advance(nodes, unit, shares, keys, damping))
             change = F.max(F.abs(F.col("previous") / score - 1))
             total, sent, greatest_change = nodes.agg(*sums, change).first()
             if greatest_change <= tolerance:

@@ -7,10 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postloom.execution import session_setting
+from postloom.graphs.hashtags import hashtag_pairs
 from postloom.operators.joins import join_lookup
 from postloom.operators.ordering import rank_by_count, with_greatest_before
 from postloom.operators.tracking import TrackedTerms, filter_track
-from tests.builders import frame, rows_of
+from tests.builders import frame, post, posts, rows_of
 
 
 @pytest.fixture
@@ -38,6 +39,15 @@ def test_salted_join_spreads_the_hot_key(spark, sides, no_broadcasts, copies):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_the_partners_of_a_dominant_tag_are_spread_over_tasks(spark, no_broadcasts):
+    raw = posts(spark, [post(number, hash=f"zzz t{number // 2}") for number in range(1_600)])
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        tasks = hashtag_pairs(raw).select(F.spark_partition_id().alias("task"))
+        sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 800
+    assert max(sizes) < 200
+
+
 def test_joins_that_keep_lookup_rows_are_refused(sides):
     with pytest.raises(ValueError, match="replicated"):
         join_lookup(*sides, "key", "full")
@@ -65,11 +75,10 @@ def test_crowded_groups_are_ranked_like_ordinary_ones(spark):
     assert rows_of(in_cells) == rows_of(rank_by_count(rows, ["key"], "n", "label"))
 
 
-@pytest.mark.parametrize("max_inline", [100, 2])
-def test_tracked_terms_match_as_literal_substrings(spark, max_inline):
+def test_tracked_terms_match_as_literal_substrings(spark):
     terms = ["Big", "big", "big data", "big day", ".", "%", "c++", " a ", "É", "😀", "", None]
     texts = [None, "", "BIG DATA.", "BIG DATA.", "ambiguous", "is a café", "c++ 😀", "big da", "e"]
-    tracked = TrackedTerms(frame(spark, [(term,) for term in terms], "term string"), max_inline)
+    tracked = TrackedTerms(frame(spark, [(term,) for term in terms], "term string"))
     kept = filter_track(frame(spark, enumerate(texts), "seq int, text string"), tracked)
 
     usable = {term.lower() for term in terms if term}
