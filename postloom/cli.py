@@ -1,6 +1,7 @@
 """The command line: ``python -m postloom COMMAND ...``."""
 
 import argparse
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,16 +10,17 @@ from postloom.execution import literal_rows
 from postloom.operators.ingest import DEFAULT_LANGUAGE, to_raw
 from postloom.plans import archive, compaction, corrections, daily, index_updates, loading
 from postloom.plans.authors import AuthorTable
+from postloom.plans.reconciliation import reconcile_indexes
 from postloom.queries import all_queries
-from postloom.schemas import SEARCHES
+from postloom.schemas import DAY, SEARCHES
 from postloom.search.published import PublishedSearch
 from postloom.search.saved import SEARCH_KINDS
 from postloom.session import get_session
 from postloom.settings import ServiceSettings, Settings, SettingsError, checked_days
 from postloom.sources.feed import read_statuses
 from postloom.sources.tsv import raw_tsv_table
-from postloom.sources.warehouse import TABLE_NAMES
-from postloom.streaming.collector import collect_and_index
+from postloom.streaming.collector import collect
+from postloom.streaming.service import Analysis, collect_and_index
 
 Arguments = argparse.Namespace
 Command = Callable[[Arguments], DataFrame | None]
@@ -40,14 +42,43 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _collect(args: Arguments) -> None:
     """Collect the feed and publish each day when it is over."""
     settings = ServiceSettings.from_file(args.settings)
-    collect_and_index(get_session(), settings).awaitTermination()
+    start = collect if args.no_analysis else collect_and_index
+    start(get_session(), settings).awaitTermination()
+
+
+def _analyse(args: Arguments) -> None:
+    """Keep the finished days published, for a collector that runs elsewhere."""
+    settings = ServiceSettings.from_file(args.settings)
+    analysis = Analysis(_job(args), settings.defer_late_rows)
+    analysis.catch_up()
+    while args.every:
+        time.sleep(args.every)
+        analysis.catch_up()
+
+
+def _backlog(args: Arguments) -> DataFrame:
+    """Tell which raw days are open, missing, stale or current."""
+    return daily.backlog(_job(args)).orderBy(DAY, ascending=False)
+
+
+def _register(args: Arguments) -> None:
+    """Name all stored day folders of the four tables in the catalog, where they lie."""
+    warehouse = _job(args).warehouse
+    if warehouse.database is None:
+        raise SettingsError("database is switched off")
+    warehouse.register_stored_days()
+
+
+def _reconcile(args: Arguments) -> DataFrame:
+    """List the index entries that differ from those of an older installation."""
+    old = daily.DailyJob.from_settings(get_session(), Settings.from_file(args.old_settings))
+    return reconcile_indexes(old.warehouse, _job(args).warehouse)
 
 
 def _load(args: Arguments) -> DataFrame:
     """Load a folder of JSON lines into the raw table, for the next backfill to publish."""
     job = _job(args)
     rows = to_raw(read_statuses(job.raw.spark, args.folder), args.language, keep=["status_id"])
-    job.mark_stale(dict.fromkeys(TABLE_NAMES, job.raw.partitions_of(rows)))
     return (loading.merge_raw if args.merge else loading.append_raw)(job.raw, rows)
 
 
@@ -104,7 +135,8 @@ def _purge(args: Arguments) -> DataFrame:
 def _weekly(args: Arguments) -> None:
     """Roll the weeks of some days up into the table weekly_index."""
     job = _job(args)
-    weekly = index_updates.weekly_table(job.raw.spark, f"{job.warehouse.path}/weekly_index")
+    path = f"{job.warehouse.path}/weekly_index"
+    weekly = index_updates.weekly_table(job.raw.spark, path, job.warehouse.layout)
     index_updates.roll_up_weeks(job.warehouse, weekly, _days(args, job))
 
 
@@ -149,6 +181,9 @@ def _days(args: Arguments, job: daily.DailyJob) -> list[str]:
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "settings": {"help": "a TOML file of settings"},
+        "old_settings": {"help": "the settings of the tables to compare with"},
+        "--no-analysis": {"action": "store_true", "help": "leave that to the analyse command"},
+        "--every": {"type": float, "help": "seconds between passes (default: one pass)"},
         "folder": {},
         "days": {"nargs": "+", "help": "as yyyyMMdd"},
         "--days": {"nargs": "+", "default": [], "help": "as yyyyMMdd (default: all finished)"},
@@ -163,7 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     }
     result = ["--output", "--show"]
     commands: dict[Command, list[str]] = {
-        _collect: ["settings"],
+        _collect: ["settings", "--no-analysis"],
+        _analyse: ["settings", "--every"],
+        _backlog: ["settings", *result],
+        _register: ["settings"],
+        _reconcile: ["settings", "old_settings", *result],
         _load: ["settings", "folder", "--language", "--merge", *result],
         _daily: ["settings", "days"],
         _backfill: ["settings", "--days", *result],

@@ -1,56 +1,59 @@
-"""The daily indexes. See :mod:`postloom.operators.postings` for entries and ``shard_digits``."""
+"""The daily indexes. See :mod:`postloom.operators.postings` for ``work_digits`` and layouts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions import tokens
 from postloom.operators.lexicon import tag_parts_of_speech
-from postloom.operators.postings import inverted_index, sharded_index
+from postloom.operators.postings import WHOLE, IndexLayout, inverted_index
 from postloom.operators.terms import term_occurrences
 from postloom.operators.text import explode_hashtags, explode_patterns, explode_words, split_words
 from postloom.schemas import DAY, HASHTAG_INDEX, PATTERN_INDEX, POST_KEY, TERM_INDEX, WORD_INDEX
 
 
-def word_index(sentences: DataFrame, lexicon: DataFrame, shard_digits: int = 1) -> DataFrame:
+def word_index(
+    sentences: DataFrame, lexicon: DataFrame, work_digits: int = 1, layout: IndexLayout = WHOLE
+) -> DataFrame:
     """Each day's words with their parts of speech. There is no stop list or minimum count."""
-    entries = inverted_index(explode_words(sentences), ["word", DAY], shard_digits=shard_digits)
-    return tag_parts_of_speech(entries, lexicon).select(WORD_INDEX.names)
+    entries = layout.entries(explode_words(sentences), ["word", DAY], work_digits)
+    return tag_parts_of_speech(entries, lexicon).select(layout.schema(WORD_INDEX).names)
 
 
-def sharded_word_index(sentences: DataFrame, shard_digits: int = 1) -> DataFrame:
+def sharded_word_index(
+    sentences: DataFrame, shard_digits: int = 1, work_digits: int = 1
+) -> DataFrame:
     """Each day's words by ``shard``, the value of the leading hex digits of the post ids."""
-    entries = sharded_index(explode_words(sentences), ["word", DAY], shard_digits)
-    shard = F.conv("shard", 16, 10).cast("int").alias("shard")
-    return entries.select(DAY, "word", shard, "cnt", "id", "rtcnt")
+    layout = IndexLayout("sharded", shard_digits)
+    return layout.entries(explode_words(sentences), [DAY, "word"], work_digits)
 
 
-def pattern_index(sentences: DataFrame, shard_digits: int = 1) -> DataFrame:
+def pattern_index(
+    sentences: DataFrame, work_digits: int = 1, layout: IndexLayout = WHOLE
+) -> DataFrame:
     """Each day's three-word patterns. They overlap, but never span two sentences."""
-    occurrences = explode_patterns(sentences)
-    entries = inverted_index(occurrences, ["pattern", DAY], shard_digits=shard_digits)
-    return split_words(entries, "pattern").select(PATTERN_INDEX.names)
+    entries = layout.entries(explode_patterns(sentences), ["pattern", DAY], work_digits)
+    return split_words(entries, "pattern").select(layout.schema(PATTERN_INDEX).names)
 
 
-def hashtag_index(raw: DataFrame, shard_digits: int = 1) -> DataFrame:
+def hashtag_index(raw: DataFrame, work_digits: int = 1, layout: IndexLayout = WHOLE) -> DataFrame:
     """Each day's hashtags. Case matters, and posts whose text cleans to nothing count too."""
-    entries = inverted_index(explode_hashtags(raw), ["word", DAY], shard_digits=shard_digits)
-    return entries.select(HASHTAG_INDEX.names)
+    entries = layout.entries(explode_hashtags(raw), ["word", DAY], work_digits)
+    return entries.select(layout.schema(HASHTAG_INDEX).names)
 
 
-def term_index(raw: DataFrame, shard_digits: int = 1) -> DataFrame:
+def term_index(raw: DataFrame, work_digits: int = 1) -> DataFrame:
     """The word, pattern and hashtag indexes as one table of kinds and terms."""
-    keys = ["term", "kind", DAY]
-    entries = inverted_index(term_occurrences(raw), keys, shard_digits=shard_digits)
+    entries = inverted_index(term_occurrences(raw), ["term", "kind", DAY], work_digits=work_digits)
     return entries.select(TERM_INDEX.names)
 
 
-def mention_index(raw: DataFrame, shard_digits: int = 1) -> DataFrame:
+def mention_index(raw: DataFrame, work_digits: int = 1, layout: IndexLayout = WHOLE) -> DataFrame:
     """Each day's mentioned accounts, in lower case, found in the uncleaned texts."""
     mentioned = F.explode(tokens.mentions(F.col("mess"))).alias("account")
     mentions = raw.select(*POST_KEY, "rtcnt", mentioned).withColumn("account", F.lower("account"))
-    return inverted_index(mentions, [DAY, "account"], shard_digits=shard_digits)
+    return layout.entries(mentions, [DAY, "account"], work_digits)
 
 
-def origin_index(raw: DataFrame, shard_digits: int = 1) -> DataFrame:
+def origin_index(raw: DataFrame, work_digits: int = 1, layout: IndexLayout = WHOLE) -> DataFrame:
     """Each day's posts by country and time zone."""
-    return inverted_index(raw, [DAY, "place", "usertz"], shard_digits=shard_digits)
+    return layout.entries(raw, [DAY, "place", "usertz"], work_digits)

@@ -5,32 +5,86 @@ holds each id once, but the weight is summed over every occurrence: a post with
 uses a word three times adds 1 to ``cnt`` and 9 to ``rtcnt``.
 
 A common word can be in half of a day's posts. Ids are digests, so their leading hex digits cut
-any list into even shards, and enough ``shard_digits`` are taken that no task gathers more than
-about ``POSTS_PER_SHARD`` ids for one key:
-
-* 0 digits, for days of up to a million posts: each list is built in one step.
-* 1 digit, up to 16 million: different tasks sort the shards, which are then put end to end.
-* 2 digits or more: a whole list might not fit in a row. Keys with more than a shard's worth of
-  posts get a row per shard, and all others still have one. The counts and sums of a key's rows
-  add up exactly, and their lists follow one another.
+any list into even pieces, which different tasks gather and sort. ``work_digits`` says how many
+digits are used for that. It changes the plan and never the rows, whose shape only the caller's
+:class:`IndexLayout` decides.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from postloom.execution import estimated_bytes
 from postloom.functions.values import format_field
-from postloom.operators.joins import join_lookup
-from postloom.schemas import DAY
-from postloom.sources.scratch import materialize
+from postloom.schemas import DAY, INT
 
 SEPARATOR = ","
 POSTS_PER_SHARD = 1_000_000
+LAYOUT_NAMES = ("whole", "sharded", "counts")
+MAX_SHARD_DIGITS = 7
+
+# Just under Spark's limit for one value. That is about 60 million digests.
+MAX_LIST_BYTES = 2_000_000_000
 
 # A 128-bit digest cannot be stored in less, however the file is compressed.
 _LEAST_BYTES_PER_ID = 16
+_TOO_LONG = "a posting list does not fit in one row; choose the 'sharded' or the 'counts' layout: "
+
+
+@dataclass(frozen=True)
+class IndexLayout:
+    """The shape of an index.
+
+    * ``whole``: one row per key.
+    * ``sharded``: one row per key and ``shard``, the value of the ids' first ``shard_digits`` hex
+      digits. A key's counts and sums add up exactly, and its lists follow one another.
+    * ``counts``: one row per key, with a null list.
+    """
+
+    name: str = "whole"
+    shard_digits: int = 1
+
+    def __post_init__(self) -> None:
+        if self.name not in LAYOUT_NAMES:
+            raise ValueError(f"index_layout must be one of {', '.join(LAYOUT_NAMES)}")
+        if self.shard_digits not in range(1, MAX_SHARD_DIGITS + 1):
+            raise ValueError(f"shard_digits must be from 1 to {MAX_SHARD_DIGITS}")
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that the layout adds to an index's key."""
+        return ["shard"] if self.name == "sharded" else []
+
+    @property
+    def has_lists(self) -> bool:
+        return self.name != "counts"
+
+    def require_lists(self, purpose: str) -> None:
+        if not self.has_lists:
+            raise ValueError(f"{purpose} needs posting lists, which the 'counts' layout lacks")
+
+    def schema(self, whole: StructType) -> StructType:
+        """The schema of an index in this layout, given that with whole lists."""
+        place, added = whole.names.index("cnt"), [StructField(key, INT) for key in self.keys]
+        return StructType([*whole.fields[:place], *added, *whole.fields[place:]])
+
+    def entries(self, occurrences: DataFrame, keys: Sequence[str], work_digits: int) -> DataFrame:
+        """Index occurrences that have the keys, an ``id`` and the weight ``rtcnt``."""
+        if self.name == "counts":
+            figures = [F.count_distinct("id").alias("cnt"), F.sum("rtcnt").alias("rtcnt")]
+            counted = occurrences.groupBy(*keys).agg(*figures)
+            return counted.select(*keys, "cnt", F.lit(None).cast("string").alias("id"), "rtcnt")
+        if self.name == "sharded":
+            value = F.conv(F.substring("id", 1, self.shard_digits), 16, 10)
+            occurrences = occurrences.withColumn("shard", F.ifnull(value.try_cast("int"), F.lit(0)))
+            work_digits = work_digits if work_digits > self.shard_digits else 0
+        return inverted_index(occurrences, [*keys, *self.keys], work_digits=work_digits)
+
+
+WHOLE = IndexLayout()
 
 
 def serialize_postings(ids: Column, separator: str = SEPARATOR) -> Column:
@@ -38,8 +92,8 @@ def serialize_postings(ids: Column, separator: str = SEPARATOR) -> Column:
     return F.concat_ws(separator, F.sort_array(ids))
 
 
-def shard_digits_for(raw: DataFrame) -> int:
-    """The ``shard_digits`` for daily indexes of these rows, from the size of the largest day."""
+def work_digits_for(raw: DataFrame) -> int:
+    """The ``work_digits`` that cut the largest day of these rows to ``POSTS_PER_SHARD``."""
     return _digits_for_largest(raw, F.col(DAY), F.count("*"))
 
 
@@ -48,32 +102,32 @@ def inverted_index(
     keys: Sequence[str],
     id_column: str = "id",
     weight_column: str = "rtcnt",
-    shard_digits: int = 1,
+    work_digits: int = 1,
     flags: Sequence[str] = (),
 ) -> DataFrame:
-    """Group occurrences into entries: the keys, cnt, id and rtcnt. Null is a key like any other.
+    """One entry per key: the keys, cnt, id and rtcnt. Null is a key like any other.
+
+    A list that would pass ``MAX_LIST_BYTES`` fails the job before its pieces are gathered.
 
     Args:
         id_column: Ids are compared as text. A null id adds its weight but is not listed.
-        shard_digits: See above, and :func:`shard_digits_for`.
+        work_digits: See above, and :func:`work_digits_for`. With 0, lists are built in one step.
         flags: Columns of bits that are combined with OR and added to each entry.
     """
     post = F.col(id_column).cast("string")
     totals = _totals(weight_column, flags)
-    if shard_digits == 0:
+    if work_digits == 0:
         return _entries(occurrences, keys, F.collect_set(post), totals)
-    if shard_digits > 1:
-        sized = _with_digits_per_key(occurrences, keys, post)
-        return _shards(sized, keys, post, F.col("_digits"), totals).drop("shard")
-
-    stretches = F.collect_list(F.when(F.col("cnt") > 0, F.col("id")))
-    whole = {"cnt": F.sum("cnt"), "id": serialize_postings(stretches)} | _totals("rtcnt", flags)
-    return _aggregate(_shards(occurrences, keys, post, 1, totals), keys, whole)
-
 
-def sharded_index(occurrences: DataFrame, keys: Sequence[str], shard_digits: int = 1) -> DataFrame:
-    """Entries by the keys and the ``shard``, which is so many leading characters of ``id``."""
-    return _shards(occurrences, keys, F.col("id"), shard_digits, _totals("rtcnt"))
+    cut = occurrences.withColumn("_piece", F.substring(format_field(post), 1, work_digits))
+    pieces = _entries(cut, [*keys, "_piece"], F.collect_set(post), totals)
+    pieces = pieces.withColumn("_hash", F.hash(*keys)).withColumn(
+        "_bytes", F.sum(F.octet_length("id") + 1).over(Window.partitionBy("_hash", *keys))
+    )
+    refusal = F.raise_error(F.concat(F.lit(_TOO_LONG), F.struct(*keys).cast("string")))
+    piece = F.when(F.col("_bytes") > MAX_LIST_BYTES, refusal).when(F.col("cnt") > 0, F.col("id"))
+    whole = {"cnt": F.sum("cnt"), "id": serialize_postings(F.collect_list(piece))}
+    return _grouped(pieces, keys, whole | _totals("rtcnt", flags))
 
 
 def explode_postings(index: DataFrame) -> DataFrame:
@@ -85,8 +139,8 @@ def unite_entries(entries: DataFrame, keys: Sequence[str], flags: Sequence[str]
     """Merge the index entries that agree in ``keys``: unite their lists and add their weights."""
     # Keys that share a bucket only make the bound safer, and the keys need not be shuffled.
     bucket = F.pmod(F.hash(*keys), F.lit(4_096))
-    shard_digits = _digits_for_largest(entries, bucket, F.sum("cnt"))
-    if shard_digits == 0:
+    work_digits = _digits_for_largest(entries, bucket, F.sum("cnt"))
+    if work_digits == 0:
         lists = F.concat_ws(SEPARATOR, F.collect_list("id"))
         ids = F.array_distinct(F.split(lists, SEPARATOR))
         return _entries(entries, keys, ids, _totals("rtcnt", flags))
@@ -95,53 +149,29 @@ def unite_entries(entries: DataFrame, keys: Sequence[str], flags: Sequence[str]
     occurrences = entries.select(*keys, *flags, "rtcnt", listed).withColumn(
         "weight", F.when(F.col("position") == 0, F.col("rtcnt"))
     )
-    return inverted_index(occurrences, keys, "post", "weight", shard_digits, flags)
+    return inverted_index(occurrences, keys, "post", "weight", work_digits, flags)
 
 
 def _digits_for_largest(rows: DataFrame, group: Column, size: Column) -> int:
+    """As many hex digits as it takes to number the pieces of the largest group."""
     if estimated_bytes(rows) <= POSTS_PER_SHARD * _LEAST_BYTES_PER_ID:
         return 0
-    sizes = rows.groupBy(group).agg(size.alias("size"))
-    return sizes.agg(_digits_for(F.max("size"))).first()[0]
-
-
-def _digits_for(n_posts: Column) -> Column:
-    """As many hex digits as it takes to number the shards of so many posts."""
-    last_shard = F.floor((n_posts - 1) / POSTS_PER_SHARD)
-    return F.when(last_shard > 0, F.length(F.hex(last_shard))).otherwise(0)
-
-
-def _with_digits_per_key(occurrences: DataFrame, keys: Sequence[str], post: Column) -> DataFrame:
-    """Every occurrence, with the ``_digits`` that its key's list needs.
-
-    Lengths are estimated from a sample of posts, about a thousand to a shard. That is close for
-    the long lists that matter, and an error would only make some rows longer or shorter.
-    """
-    one_in = max(POSTS_PER_SHARD // 1_000, 1)
-    keyed = occurrences.withColumn("_key", F.xxhash64(*keys))
-    sample = keyed.where(F.pmod(F.xxhash64(post), F.lit(one_in)) == 0)
-    digits = _digits_for(F.count_distinct(post) * one_in).alias("_digits")
-    long_lists = materialize(sample.groupBy("_key").agg(digits).where(F.col("_digits") > 0))
-    return join_lookup(keyed, long_lists, "_key", "left").fillna(0, ["_digits"])
-
-
-def _shards(
-    rows: DataFrame,
-    keys: Sequence[str],
-    post: Column,
-    digits: Column | int,
-    totals: dict[str, Column],
-) -> DataFrame:
-    sharded = rows.withColumn("shard", F.substring(format_field(post), 1, digits))
-    return _entries(sharded, [*keys, "shard"], F.collect_set(post), totals)
+    largest = rows.groupBy(group).agg(size.alias("size")).agg(F.max("size")).first()[0] or 1
+    last_piece = (largest - 1) // POSTS_PER_SHARD
+    return len(f"{last_piece:x}") if last_piece else 0
 
 
 def _entries(
     rows: DataFrame, keys: Sequence[str], ids: Column, totals: dict[str, Column]
 ) -> DataFrame:
-    """One entry per key, given the aggregate that gathers its distinct ``ids``."""
+    """One entry per key, given the aggregate that gathers its distinct ``ids``.
+
+    Spark gathers values by sorting, and text keys that repeat are slow to sort. A radix sort on
+    their hash leaves it nothing to do, which saves about a quarter of the time.
+    """
+    presorted = rows.withColumn("_hash", F.hash(*keys)).sortWithinPartitions("_hash")
     cnt, listed = F.size("_ids").cast("long"), serialize_postings(F.col("_ids"))
-    grouped = _aggregate(rows, keys, {"_ids": ids} | totals)
+    grouped = _grouped(presorted, keys, {"_ids": ids} | totals)
     return grouped.select(*keys, cnt.alias("cnt"), listed.alias("id"), *totals)
 
 
@@ -149,12 +179,6 @@ def _totals(weight_column: str, flags: Sequence[str] = ()) -> dict[str, Column]:
     return {"rtcnt": F.sum(weight_column)} | {flag: F.bit_or(flag) for flag in flags}
 
 
-def _aggregate(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
-    """``groupBy(keys).agg(...)`` for aggregates that collect values, in about a quarter less time.
-
-    Spark computes these by sorting, and text keys that repeat are slow to sort. A radix sort on
-    their hash leaves it nothing to do. The keys themselves still decide what a group is.
-    """
-    presorted = rows.withColumn("_hash", F.hash(*keys)).sortWithinPartitions("_hash")
+def _grouped(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return presorted.groupBy("_hash", *keys).agg(*named).drop("_hash")
+    return rows.groupBy("_hash", *keys).agg(*named).drop("_hash")

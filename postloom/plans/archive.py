@@ -16,7 +16,7 @@ def archive_days(
     raw: PartitionedTable, archive_path: str, days: Iterable[str] | None = None
 ) -> list[str]:
     """Copy days, by default the finished ones, replacing earlier copies. Returns those copied."""
-    return _copy_days(raw, raw.at(archive_path), finished_days(raw) if days is None else days)
+    return _copy_days(raw, archive_path, finished_days(raw) if days is None else days)
 
 
 def restore_days(
@@ -25,17 +25,22 @@ def restore_days(
     """Replace raw days, by default all archived ones, with their copies. Returns those restored."""
     archive = raw.at(archive_path)
     Journal(raw).recover()
-    return _copy_days(archive, raw, archive.partitions() if days is None else days)
+    return _copy_days(archive, raw.path, archive.partitions() if days is None else days)
 
 
-def _copy_days(
-    source: PartitionedTable, target: PartitionedTable, days: Iterable[str]
-) -> list[str]:
+def copy_of(source: PartitionedTable, path: str) -> PartitionedTable:
+    """The table at another path that takes the rows of ``source.verbatim()``."""
+    target = source.at(path)
     if source.location.overlaps(target.location):
         raise ValueError(f"{source.path} and {target.path} must be separate locations")
+    return target.verbatim()
+
+
+def _copy_days(source: PartitionedTable, path: str, days: Iterable[str]) -> list[str]:
+    target = copy_of(source, path)
     # A day that the source has lost must not wipe out the only copy that is left.
     present = source.stored(checked_days(days))
     if present:
         Journal(source).require_settled(present)
-        target.verbatim().replace(source.verbatim().read(present), present, cluster=False)
+        target.replace(source.verbatim().read(present), present, cluster=False)
     return present

@@ -1,4 +1,7 @@
-"""Taking posts back out of published days. Days that lose nothing are not touched."""
+"""Taking posts back out of published days, for good. Days that lose nothing are not touched.
+
+Each correction is noted in the job's exclusions, which every later build of a day honours.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +9,13 @@ from pyspark.sql import functions as F
 from postloom.operators.joins import join_lookup
 from postloom.operators.posts import distinct_posts
 from postloom.operators.terms import term_occurrences
+from postloom.operators.text import sentence_table
 from postloom.plans.daily import DailyJob
-from postloom.schemas import DAY
+from postloom.schemas import DAY, POST_KEY
 from postloom.sources.journal import Journal
 from postloom.sources.scratch import materialize
 from postloom.sources.tables import NULL_PARTITION
-from postloom.sources.warehouse import TABLE_NAMES
+from postloom.sources.warehouse import SENTENCES, TABLE_NAMES
 
 _ENTRY_KEY = ["kind", DAY, "term"]
 
@@ -28,7 +32,7 @@ def flooding_authors(raw: DataFrame, one_in: int = 10) -> DataFrame:
 def purge_flooding_authors(job: DailyJob, one_in: int = 10) -> DataFrame:
     """Publish each flooded day anew without its flooding authors.
 
-    The raw table keeps their rows, so running the daily job for the day brings them back.
+    The raw table keeps their rows, but they stay out of that day whenever it is built again.
     Returns a row per table and day: table_name, yymmdd, n_authors, rows_before, rows_after and
     rtcnt_after.
     """
@@ -39,8 +43,9 @@ def purge_flooding_authors(job: DailyJob, one_in: int = 10) -> DataFrame:
     totals = job.warehouse.partition_totals
     before = materialize(totals().select(*partition, F.col("n_rows").alias("rows_before")))
 
-    remaining = join_lookup(job.raw.read(days), flooders, [DAY, "name"], "left_anti")
-    job.publish(remaining, dict.fromkeys(TABLE_NAMES, days))
+    job.mark_stale(dict.fromkeys(TABLE_NAMES, days))
+    job.exclusions.purge(flooders)
+    job.run(days)
 
     after = totals().withColumnsRenamed({"n_rows": "rows_after", "rtcnt": "rtcnt_after"})
     n_authors = flooders.groupBy(DAY).agg(F.count("*").alias("n_authors"))
@@ -55,32 +60,49 @@ def purge_flooding_authors(job: DailyJob, one_in: int = 10) -> DataFrame:
 def apply_delete_notices(job: DailyJob, notices: DataFrame) -> DataFrame:
     """Remove the rows whose ``status_id`` is the ``deleted_id`` of a notice, wherever they lie.
 
-    The published days and the backup go first and the raw table last, so a run that is stopped
-    finds the same rows again. Returns a row per index entry of a removed row: kind, yymmdd, term,
-    cnt_before, and the present cnt, id and rtcnt. An entry that is gone has a cnt of 0.
+    A status that comes again afterwards is neither published nor backed up, and the next run takes
+    it out of the raw table. That table is changed last, so a run that is stopped finds the same
+    rows again. Returns a row per index entry of a removed row: kind, yymmdd, term, cnt_before, and
+    the present cnt, id and rtcnt. An entry that is gone has a cnt of 0.
     """
     if "status_id" not in job.raw.schema.names:
         raise ValueError(f"{job.raw.path} does not keep the ids that delete notices name")
     journal = Journal(job.raw)
     journal.recover()
-    named = notices.select(F.col("deleted_id").alias("status_id"))
-    deleted = materialize(named.dropna().distinct())
+    job.exclusions.withdraw(notices.select(F.col("deleted_id").alias("status_id")))
+    deleted = job.exclusions.statuses.read().select("status_id")
     withdrawn = materialize(join_lookup(job.raw.read(), deleted, "status_id", "left_semi"))
     partitions = job.raw.partitions_of(withdrawn, with_null=True)
     days = [day for day in partitions if day != NULL_PARTITION]
 
+    key = [*_ENTRY_KEY, *job.warehouse.layout.keys]
     terms = term_occurrences(withdrawn).select(_ENTRY_KEY).distinct()
     affected = job.warehouse.term_index(days).join(terms, _ENTRY_KEY)
-    before = materialize(affected.groupBy(_ENTRY_KEY).agg(F.sum("cnt").alias("cnt_before")))
-
-    def without_withdrawn(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, deleted, "status_id", "left_anti")
+    before = materialize(affected.select(*key, F.col("cnt").alias("cnt_before")))
 
-    remaining = without_withdrawn(job.raw.read(days))
+    raw = job.raw.read(days)
     published = {name: table.stored(days) for name, table in job.warehouse.tables.items()}
-    job.publish(remaining, published)
+    anywhere = sorted(set().union(*published.values()))
     if job.backup_path is not None:
         backup = job.raw.at(job.backup_path)
-        backup.replace(remaining, backup.stored(days), cluster=False)
-    journal.rewrite(partitions, without_withdrawn)
-    return before.join(job.warehouse.term_index(days), _ENTRY_KEY, "left").fillna(0, ["cnt"])
+        copied = sorted({*backup.stored(days), *anywhere})
+        backup.replace(job.exclusions.without_withdrawn(raw), copied, cluster=False)
+    sentences = _sentences_without(job, anywhere, withdrawn.select(POST_KEY))
+    job.publish(raw, published, job.present_origins(days), sentences)
+    journal.rewrite(partitions, job.exclusions.without_withdrawn)
+    origins = job.present_origins(days)
+    for name, its_days in published.items():
+        job.warehouse.mark_published(name, {day: origins[day] for day in its_days})
+    return before.join(job.warehouse.term_index(days), key, "left").fillna(0, ["cnt"])
+
+
+def _sentences_without(job: DailyJob, days: list[str], posts: DataFrame) -> DataFrame | None:
+    """The days' sentences, for which only the rows that remain of some ``posts`` are cleaned.
+
+    ``None`` if the stored sentences are not current.
+    """
+    if job.missing(days)[SENTENCES]:
+        return None
+    others = join_lookup(job.warehouse.tables[SENTENCES].read(days), posts, POST_KEY, "left_anti")
+    touched = join_lookup(job.raw.read(days), posts, POST_KEY, "left_semi")
+    return others.unionByName(sentence_table(job.publishable(touched, days), job.keep_dots))

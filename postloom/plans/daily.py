@@ -1,8 +1,13 @@
-"""The daily job: back up a raw day, derive the four tables from it and publish them."""
+"""The daily job: back up a raw day, derive the four tables from it and publish them.
 
-from collections.abc import Iterable, Mapping, Sequence
+A published day names the raw files that it was made from, and is current while the raw day has
+exactly those. Whoever adds rows therefore has nothing to announce, and rows that come during a
+build are noticed like any others.
+"""
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +15,25 @@ from pyspark.sql import functions as F
 
 from postloom.execution import literal_rows, run_together
 from postloom.operators.indexes import hashtag_index, pattern_index, word_index
-from postloom.operators.postings import shard_digits_for
+from postloom.operators.postings import work_digits_for
 from postloom.operators.text import sentence_table
-from postloom.plans.archive import archive_days
+from postloom.plans.archive import copy_of
+from postloom.plans.index_updates import merged_entries
 from postloom.schemas import DAY, LEXICON
 from postloom.settings import Settings, checked_days
+from postloom.sources.exclusions import Exclusions
 from postloom.sources.journal import Journal
+from postloom.sources.scratch import ScratchTables
 from postloom.sources.tables import PartitionedTable, raw_table
 from postloom.sources.tsv import raw_tsv_table
 from postloom.sources.warehouse import (
     HASHTAG_INDEX,
+    INDEX_OF_KIND,
     PATTERN_INDEX,
     SENTENCES,
     TABLE_NAMES,
     WORD_INDEX,
+    Origin,
     Warehouse,
 )
 
@@ -34,6 +44,12 @@ DAYS_PER_PASS = 31
 DaysByTable = Mapping[str, Sequence[str]]
 
 
+def open_raw_table(spark: SparkSession, settings: Settings) -> PartitionedTable:
+    """The raw table that the settings describe."""
+    open_table = raw_tsv_table if settings.file_format == "tsv" else raw_table
+    return open_table(spark, settings.raw_path, settings.rows_per_file)
+
+
 @dataclass(frozen=True)
 class DailyJob:
     """Builds days of the published tables. A day depends on no other day, and failures raise."""
@@ -46,27 +62,47 @@ class DailyJob:
 
     @classmethod
     def from_settings(cls, spark: SparkSession, settings: Settings) -> Self:
-        open_raw = raw_tsv_table if settings.file_format == "tsv" else raw_table
-        raw = open_raw(spark, settings.raw_path, settings.rows_per_file)
+        raw, layout = open_raw_table(spark, settings), settings.layout
         return cls(
             raw=raw,
-            warehouse=Warehouse(spark, settings.tables_path, settings.database, type(raw)),
+            warehouse=Warehouse(spark, settings.tables_path, settings.database, type(raw), layout),
             lexicon=spark.read.schema(LEXICON).parquet(settings.lexicon_path),
             backup_path=settings.backup_path,
             keep_dots=settings.keep_dots,
         )
 
+    @cached_property
+    def exclusions(self) -> Exclusions:
+        return Exclusions(self.raw.spark, self.warehouse.path)
+
     def run(self, days: Iterable[str]) -> None:
         """Back up and publish these days, replacing what they held, even with no rows."""
         self.build(dict.fromkeys(TABLE_NAMES, checked_days(days)))
 
     def missing(self, days: Iterable[str]) -> dict[str, list[str]]:
         """For each table, those of the days that are absent, half written or stale."""
-        days = checked_days(days)
-        return {
-            name: [day for day in days if not self.warehouse.is_published(name, day)]
-            for name in TABLE_NAMES
-        }
+        files = self.raw.files(checked_days(days))
+
+        def is_current(name: str, day: str) -> bool:
+            origin = self.warehouse.origin(name, day)
+            return origin is not None and origin.files == files[day]
+
+        return {name: [day for day in files if not is_current(name, day)] for name in TABLE_NAMES}
+
+    def update(self, days: Iterable[str]) -> dict[str, list[str]]:
+        """Bring days up to date and leave the current ones alone. Returns what was :meth:`missing`.
+
+        Where a day has only gained rows, just those are read, cleaned and merged in.
+        """
+        missing = self.missing(days)
+        behind = sorted(set.intersection(*map(set, missing.values())))
+        files = self.raw.files(behind)
+        gains = {day: new for day in behind if (new := self._gained_files(day, files[day]))}
+        for batch in _in_passes(gains):
+            origins = {day: Origin(files[day], self._recipe) for day in batch}
+            self._merge_in({day: gains[day] for day in batch}, origins)
+        self.build({name: sorted(set(missing[name]) - gains.keys()) for name in missing})
+        return missing
 
     def mark_stale(self, days: DaysByTable) -> None:
         """Note that published days no longer match their rows, so that a backfill builds them."""
@@ -75,51 +111,111 @@ class DailyJob:
 
     def build(self, wanted: DaysByTable) -> None:
         """Like :meth:`run`, with its own days for each table."""
-        days = checked_days(day for table_days in wanted.values() for day in table_days)
-        for start in range(0, len(days), DAYS_PER_PASS):
-            batch = days[start : start + DAYS_PER_PASS]
-            Journal(self.raw).require_settled(batch)
-            if self.backup_path is not None:
-                archive_days(self.raw, self.backup_path, batch)
-            due = {name: [day for day in batch if day in wanted[name]] for name in wanted}
-            self.publish(self.raw.read(batch), due)
-
-    def publish(self, raw: DataFrame, wanted: DaysByTable) -> None:
-        """Publish the wanted days from the given raw rows, which need not be the stored ones.
-
-        Texts are cleaned once: the word and pattern indexes read the published sentences. A day
-        too large for whole posting lists gets several rows for each very common term.
+        for days in _in_passes(day for table_days in wanted.values() for day in table_days):
+            Journal(self.raw).require_settled(days)
+            raw = self.raw.read(days)
+            files = self.raw.files(days, scan=raw)
+            copied = files if self.backup_path is None else self._back_up(days)
+            origins = {
+                day: Origin(files[day], self._recipe if copied[day] == files[day] else None)
+                for day in days
+            }
+            due = {name: [day for day in days if day in wanted[name]] for name in wanted}
+            self.publish(raw, due, origins)
+
+    def publish(
+        self,
+        raw: DataFrame,
+        wanted: DaysByTable,
+        origins: Mapping[str, Origin],
+        sentences: DataFrame | None = None,
+    ) -> None:
+        """Publish the wanted days from their raw rows, and from their ``sentences`` if known.
+
+        Texts are cleaned once: the word and pattern indexes read the published sentences.
         """
         days = {name: list(wanted.get(name, ())) for name in TABLE_NAMES}
         if not any(days.values()):
             return
-        digits = shard_digits_for(raw)
-        # Only a fragment of a damaged text line can lack an id.
-        raw = raw.where(F.col("id").isNotNull())
+        if relied_on := {*days[WORD_INDEX], *days[PATTERN_INDEX]} - {*days[SENTENCES]}:
+            days[SENTENCES] += self.missing(relied_on)[SENTENCES]
+        marks = {name: {day: origins[day] for day in days[name]} for name in days}
+        digits = work_digits_for(raw)
+        raw = self.publishable(raw, list(origins))
         stored_sentences = self.warehouse.tables[SENTENCES]
 
-        def store(name: str, rows: DataFrame) -> None:
-            self.warehouse.publish(name, rows, days[name])
+        def store_index(name: str) -> None:
+            source = raw if name == HASHTAG_INDEX else stored_sentences.read(days[name])
+            self.warehouse.publish(name, self._entries(name, source, digits), marks[name])
 
-        def store_words() -> None:
-            sentences = stored_sentences.read(days[WORD_INDEX])
-            store(WORD_INDEX, word_index(sentences, self.lexicon, digits))
+        def store_texts() -> None:
+            rows = sentence_table(raw, self.keep_dots) if sentences is None else sentences
+            stored_sentences.replace(rows, days[SENTENCES], cluster=False)
+            announce = partial(self.warehouse.mark_published, SENTENCES, marks[SENTENCES])
+            indexes = [partial(store_index, name) for name in (PATTERN_INDEX, WORD_INDEX)]
+            run_together(self.raw.spark, *indexes, announce)
 
-        def store_patterns() -> None:
-            store(PATTERN_INDEX, pattern_index(stored_sentences.read(days[PATTERN_INDEX]), digits))
+        self.mark_stale(days)
+        run_together(self.raw.spark, store_texts, partial(store_index, HASHTAG_INDEX))
 
-        def store_texts() -> None:
-            # Raw files hold one day each, so sentences get to their folders without a shuffle.
-            sentences = sentence_table(raw, self.keep_dots)
-            stored_sentences.replace(sentences, days[SENTENCES], cluster=False)
-            announce = partial(self.warehouse.mark_published, SENTENCES, days[SENTENCES])
-            run_together(self.raw.spark, store_patterns, store_words, announce)
+    def publishable(self, raw: DataFrame, days: Sequence[str]) -> DataFrame:
+        """Those raw rows of some days that belong in the published tables."""
+        # Only a fragment of a damaged text line can lack an id.
+        return self.exclusions.publishable(raw.where(F.col("id").isNotNull()), days)
 
-        def store_hashtags() -> None:
-            store(HASHTAG_INDEX, hashtag_index(raw, digits))
+    def present_origins(self, days: Sequence[str]) -> dict[str, Origin]:
+        """The origins that these days would have if they were built now."""
+        return {day: Origin(files, self._recipe) for day, files in self.raw.files(days).items()}
 
-        self.mark_stale(days)
-        run_together(self.raw.spark, store_texts, store_hashtags)
+    @property
+    def _recipe(self) -> str:
+        return f"{self.warehouse.layout}, dots: {self.keep_dots}, backup: {self.backup_path}"
+
+    def _entries(self, name: str, source: DataFrame, work_digits: int) -> DataFrame:
+        """One index, from raw rows if it is that of the hashtags, and else from sentences."""
+        if name == WORD_INDEX:
+            return word_index(source, self.lexicon, work_digits, self.warehouse.layout)
+        index = pattern_index if name == PATTERN_INDEX else hashtag_index
+        return index(source, work_digits, self.warehouse.layout)
+
+    def _back_up(self, days: Sequence[str]) -> dict[str, frozenset[str]]:
+        """Copy the days that the raw table has, and return the files that were copied."""
+        rows = self.raw.verbatim().read(days)
+        standing = self.exclusions.without_withdrawn(rows)
+        copy_of(self.raw, self.backup_path).replace(standing, self.raw.stored(days), cluster=False)
+        return self.raw.files(days, scan=rows)
+
+    def _gained_files(self, day: str, files: frozenset[str]) -> frozenset[str]:
+        """The day's new raw files if merging them in is all that it needs, and else none."""
+        origin, *others = {self.warehouse.origin(name, day) for name in TABLE_NAMES}
+        intact = origin and not others and origin.recipe == self._recipe and origin.files <= files
+        return files - origin.files if intact and self.warehouse.layout.has_lists else frozenset()
+
+    def _merge_in(self, gains: Mapping[str, Iterable[str]], origins: Mapping[str, Origin]) -> None:
+        """Add new raw files to published days. After a stop they are stale, and are built whole."""
+        days = list(gains)
+        Journal(self.raw).require_settled(days)
+        self.mark_stale(dict.fromkeys(TABLE_NAMES, days))
+        if self.backup_path is not None:
+            copied = self.exclusions.without_withdrawn(self.raw.verbatim().read_files(gains))
+            copy_of(self.raw, self.backup_path).append(copied, cluster=False)
+
+        gained = self.raw.read_files(gains)
+        digits, raw = work_digits_for(gained), self.publishable(gained, days)
+        with ScratchTables() as scratch:
+            sentences = scratch.store(sentence_table(raw, self.keep_dots))
+
+            def add_sentences() -> None:
+                self.warehouse.tables[SENTENCES].append(sentences)
+                self.warehouse.mark_published(SENTENCES, origins)
+
+            def add_entries(name: str) -> None:
+                new = self._entries(name, raw if name == HASHTAG_INDEX else sentences, digits)
+                rows = merged_entries(self.warehouse, name, days, scratch.store(new), self.lexicon)
+                self.warehouse.publish(name, rows, origins)
+
+            indexes = [partial(add_entries, name) for name in INDEX_OF_KIND.values()]
+            run_together(self.raw.spark, add_sentences, *indexes)
 
 
 def run_daily(spark: SparkSession, settings: Settings, days: Iterable[str]) -> Warehouse:
@@ -131,19 +227,45 @@ def run_daily(spark: SparkSession, settings: Settings, days: Iterable[str]) -> W
 
 
 def backfill(job: DailyJob, days: Iterable[str] | None = None) -> DataFrame:
-    """Build only the partitions that are not published, by default for all raw days.
+    """Build only the partitions that are not current, by default for all raw days.
 
-    Returns a row per table and day: table_name, yymmdd, action (``kept`` or ``built``), n_rows
-    and rtcnt.
+    Returns a row per table and each of those days: table_name, yymmdd, action (``kept`` or
+    ``built``), n_rows and rtcnt.
     """
-    missing = job.missing(job.raw.partitions() if days is None else days)
+    days = checked_days(job.raw.partitions() if days is None else days)
     job.warehouse.sync_catalog()
-    job.build(missing)
+    missing = job.update(days)
     built = literal_rows(
         job.raw.spark,
         [(name, day, "built") for name in missing for day in missing[name]],
         f"table_name string, {DAY} string, action string",
     )
     action = F.coalesce("action", F.lit("kept")).alias("action")
-    totals = job.warehouse.partition_totals().join(built, ["table_name", DAY], "left")
+    totals = job.warehouse.partition_totals(days).join(built, ["table_name", DAY], "left")
     return totals.select("table_name", DAY, action, "n_rows", "rtcnt")
+
+
+def backlog(job: DailyJob) -> DataFrame:
+    """Each raw day as it is now: yymmdd, its rows ``n_raw``, and its ``state``.
+
+    The latest day is ``open``. Another is ``missing`` if a table never had it, ``stale`` if it has
+    changed since it was published, and else ``current``.
+    """
+    days = job.raw.partitions()
+    behind = set().union(*job.missing(days).values())
+
+    def state(day: str) -> str:
+        if day == days[-1]:
+            return "open"
+        if not all(job.warehouse.was_published(name, day) for name in TABLE_NAMES):
+            return "missing"
+        return "stale" if day in behind else "current"
+
+    states = [(day, state(day)) for day in days]
+    sizes = job.raw.read(days).groupBy(DAY).agg(F.count("*").alias("n_raw"))
+    return sizes.join(literal_rows(job.raw.spark, states, f"{DAY} string, state string"), DAY)
+
+
+def _in_passes(days: Iterable[str]) -> Iterator[list[str]]:
+    days = checked_days(days)
+    return (days[start : start + DAYS_PER_PASS] for start in range(0, len(days), DAYS_PER_PASS))

@@ -1,6 +1,6 @@
 """Work on the stored indexes that does not go back to the posts."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +8,36 @@ from pyspark.sql import functions as F
 
 from postloom.execution import union_all
 from postloom.functions.dates import week_of, weekday
+from postloom.operators.joins import join_lookup
 from postloom.operators.lexicon import tag_parts_of_speech
-from postloom.operators.postings import inverted_index, shard_digits_for, unite_entries
+from postloom.operators.postings import WHOLE, IndexLayout, unite_entries, work_digits_for
 from postloom.operators.text import explode_words, sentence_table
 from postloom.schemas import DAY, INT, POSTINGS, STRING, record
 from postloom.settings import checked_days
 from postloom.sources.journal import Journal
 from postloom.sources.scratch import materialize
 from postloom.sources.tables import PartitionedTable
-from postloom.sources.warehouse import WORD_INDEX, Warehouse
+from postloom.sources.warehouse import WORD_INDEX, Origin, Warehouse
 
 WEEKLY_INDEX = record(record(kind=STRING, week=STRING, term=STRING, n_days=INT), POSTINGS)
 
-_WORD_KEY = ["word", DAY]
+
+def merged_entries(
+    warehouse: Warehouse, name: str, days: Sequence[str], arrivals: DataFrame, lexicon: DataFrame
+) -> DataFrame:
+    """Some days of a stored index with the entries of a stored table of ``arrivals`` merged in.
+
+    Only the lists of the arriving terms are taken apart. All other entries pass as they are.
+    """
+    index = warehouse.tables[name]
+    stored, key = index.read(days), [*index.sort_by, DAY, *warehouse.layout.keys]
+    met, others = (
+        join_lookup(stored, arrivals.select(key), key, how) for how in ("left_semi", "left_anti")
+    )
+    united = unite_entries(union_all([met, arrivals]), key)
+    if name == WORD_INDEX:
+        united = tag_parts_of_speech(united, lexicon)
+    return others.unionByName(united)
 
 
 def merge_into_word_index(
@@ -30,40 +47,47 @@ def merge_into_word_index(
 
     Returns the ``yymmdd`` and ``word`` of each changed entry with its ``action``, ``inserted``
     or ``updated``. If a batch with this ``label`` was merged before, does nothing and returns
-    ``None``.
+    ``None``. A day that was not current does not become so: the daily job still builds it.
     """
-    index = warehouse.tables[WORD_INDEX]
+    warehouse.layout.require_lists("merging")
+    index, key = warehouse.tables[WORD_INDEX], ["word", DAY]
     journal = Journal(index)
     days = index.partitions_of(batch)
     if journal.has(label):
-        warehouse.mark_published(WORD_INDEX, days)
+        warehouse.register(WORD_INDEX, days)
         return None
 
     dated = batch.where(F.col(DAY).isNotNull())
     words = explode_words(sentence_table(dated))
-    entries = inverted_index(words, _WORD_KEY, shard_digits=shard_digits_for(dated))
-    known = index.read(days).select(*_WORD_KEY, F.lit("updated").alias("action")).distinct()
-    arrivals = materialize(entries.join(known, _WORD_KEY, "left").fillna("inserted", ["action"]))
-
-    def merged(stored: DataFrame) -> DataFrame:
-        return tag_parts_of_speech(unite_entries(union_all([stored, arrivals]), _WORD_KEY), lexicon)
-
-    journal.rewrite(days, merged, [label])
-    warehouse.mark_published(WORD_INDEX, days)
+    entries = warehouse.layout.entries(words, key, work_digits_for(dated))
+    known = index.read(days).select(*key, F.lit("updated").alias("action")).distinct()
+    arrivals = materialize(entries.join(known, key, "left").fillna("inserted", ["action"]))
+
+    # A day keeps the raw files that it stands for, and a new one stands for none. It loses its
+    # recipe, so that the batch is not merged a second time if it also reaches the raw table.
+    stored = index.stored(days)
+    before = {day: warehouse.origin(WORD_INDEX, day) if day in stored else Origin() for day in days}
+    warehouse.mark_stale(WORD_INDEX, days)
+    merged = merged_entries(warehouse, WORD_INDEX, days, arrivals, lexicon)
+    journal.rewrite(days, lambda _: merged, [label], cluster=False)
+    origins = {day: Origin(origin.files) for day, origin in before.items() if origin}
+    warehouse.mark_published(WORD_INDEX, origins)
     return arrivals.select(DAY, "word", "action").distinct()
 
 
-def weekly_table(spark: SparkSession, path: str) -> PartitionedTable:
+def weekly_table(spark: SparkSession, path: str, layout: IndexLayout = WHOLE) -> PartitionedTable:
     """The weekly indexes of all three kinds, partitioned by the Monday of the ``week``."""
-    return PartitionedTable(spark, path, WEEKLY_INDEX, ("week",), sort_by=("term",))
+    return PartitionedTable(spark, path, layout.schema(WEEKLY_INDEX), ("week",), sort_by=("term",))
 
 
-def weekly_entries(daily: DataFrame) -> DataFrame:
+def weekly_entries(daily: DataFrame, layout: IndexLayout = WHOLE) -> DataFrame:
     """Unite daily entries of a kind and term by week. An id seen on two days is listed once."""
+    layout.require_lists("a weekly index")
     day_bit = F.call_function("shiftleft", F.lit(1), weekday(F.col(DAY)))
     entries = daily.withColumns({"week": week_of(F.col(DAY)), "days": day_bit})
-    united = unite_entries(entries, ["term", "kind", "week"], flags=["days"])
-    return united.withColumn("n_days", F.bit_count("days")).select(WEEKLY_INDEX.names)
+    united = unite_entries(entries, ["term", "kind", "week", *layout.keys], flags=["days"])
+    counted = united.withColumn("n_days", F.bit_count("days"))
+    return counted.select(layout.schema(WEEKLY_INDEX).names)
 
 
 def roll_up_weeks(
@@ -71,11 +95,12 @@ def roll_up_weeks(
 ) -> None:
     """Replace the weeks that hold the given days, by default all, from the stored daily indexes."""
     if days is None:
-        weekly.replace(weekly_entries(warehouse.term_index()))
+        weekly.replace(weekly_entries(warehouse.term_index(), warehouse.layout), cluster=False)
         return
     weeks = [_days_of_week(day) for day in checked_days(days)]
     daily = warehouse.term_index([day for week in weeks for day in week])
-    weekly.replace(weekly_entries(daily), sorted({week[0] for week in weeks}))
+    mondays = sorted({week[0] for week in weeks})
+    weekly.replace(weekly_entries(daily, warehouse.layout), mondays, cluster=False)
 
 
 def _days_of_week(day: str) -> list[str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postloom.execution import spread
 from postloom.operators import indexes, lexicon, postings, terms
-from postloom.operators.postings import shard_digits_for
+from postloom.operators.postings import work_digits_for
 from postloom.operators.text import sentence_table
 from postloom.queries.staging import load_spread, stored_by_day
 from postloom.schemas import DAY, PATTERN_WORDS
@@ -16,7 +16,7 @@ def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily index of words, with their parts of speech."""
     raw = load(spark, data_dir, "raw_posts")
     entries = indexes.word_index(
-        sentence_table(spread(raw)), load(spark, data_dir, "lexicon"), shard_digits_for(raw)
+        sentence_table(spread(raw)), load(spark, data_dir, "lexicon"), work_digits_for(raw)
     )
     return stored_by_day(entries, "word_index", "word")
 
@@ -24,45 +24,45 @@ def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily index of three-word patterns."""
     raw = load(spark, data_dir, "raw_posts")
-    entries = indexes.pattern_index(sentence_table(spread(raw)), shard_digits_for(raw))
+    entries = indexes.pattern_index(sentence_table(spread(raw)), work_digits_for(raw))
     return stored_by_day(entries, "pattern_index", *PATTERN_WORDS)
 
 
 def hashtag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily index of hashtags."""
     raw = load(spark, data_dir, "raw_posts")
-    return stored_by_day(indexes.hashtag_index(raw, shard_digits_for(raw)), "hashtag_index", "word")
+    return stored_by_day(indexes.hashtag_index(raw, work_digits_for(raw)), "hashtag_index", "word")
 
 
 def pattern_index_without_dots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pattern index over whole posts: cleaning deletes the dots too."""
     raw = load(spark, data_dir, "raw_posts")
     whole_posts = sentence_table(spread(raw), keep_dots=False)
-    return indexes.pattern_index(whole_posts, shard_digits_for(raw))
+    return indexes.pattern_index(whole_posts, work_digits_for(raw))
 
 
 def word_index_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word index in sixteen shards, or in more if a day is too large for that."""
+    """The word index in sixteen shards, by the first hex digit of the post ids."""
     raw = load(spark, data_dir, "raw_posts")
-    return indexes.sharded_word_index(sentence_table(spread(raw)), shard_digits_for(raw) or 1)
+    return indexes.sharded_word_index(sentence_table(spread(raw)), work_digits=work_digits_for(raw))
 
 
 def mention_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily index of mentioned accounts."""
     raw = load(spark, data_dir, "raw_posts")
-    return indexes.mention_index(raw, shard_digits_for(raw))
+    return indexes.mention_index(raw, work_digits_for(raw))
 
 
 def origin_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily index of countries and time zones."""
     raw = load(spark, data_dir, "raw_posts")
-    return indexes.origin_index(raw, shard_digits_for(raw))
+    return indexes.origin_index(raw, work_digits_for(raw))
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily index of authors, as an index on a plain column."""
     raw = load(spark, data_dir, "raw_posts")
-    return postings.inverted_index(raw, [DAY, "name"], shard_digits=shard_digits_for(raw))
+    return postings.inverted_index(raw, [DAY, "name"], work_digits=work_digits_for(raw))
 
 
 def serialize_postings(spark: SparkSession, data_dir: str) -> DataFrame:

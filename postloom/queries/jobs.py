@@ -5,22 +5,31 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.execution import cached, spread
+from postloom.execution import cached, run_together, spread
 from postloom.operators import indexes
 from postloom.operators.ingest import to_dated_raw
-from postloom.operators.postings import shard_digits_for
+from postloom.operators.postings import work_digits_for
 from postloom.operators.text import sentence_table
-from postloom.plans import archive, compaction, corrections, daily, index_updates
+from postloom.plans import (
+    archive,
+    compaction,
+    corrections,
+    daily,
+    index_updates,
+    reconciliation,
+    spool,
+)
 from postloom.plans.authors import AuthorTable
 from postloom.queries.staging import (
     job_on_raw_posts,
     load_spread,
+    new_database_name,
     scratch_settings,
     stored_by_day,
     stored_raw_posts,
     stored_spool,
 )
-from postloom.schemas import DAY, RAW_POSTS
+from postloom.schemas import DAY, PARTS_OF_SPEECH, RAW_POSTS
 from postloom.settings import Settings
 from postloom.sources.dataset import load
 from postloom.sources.feed import decode_lines
@@ -46,11 +55,30 @@ def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job from tab-separated files to tab-separated files, and read their lines."""
-    settings = Settings.from_mapping(
-        scratch_settings(spark, data_dir, file_format="tsv", database=None, backup_path=None)
-    )
-    days = stored_spool(spark, data_dir, settings.raw_path).partitions()
-    return daily.run_daily(spark, settings, days).lines()
+    return _published_as_text(spark, data_dir).lines()
+
+
+def register_text_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the daily job's tab-separated folders as typed tables, and read them by those names."""
+    path = _published_as_text(spark, data_dir).path
+    named = Warehouse(spark, path, new_database_name(), TsvTable)
+    named.register_stored_days()
+    return named.entries(details=["hash", *PARTS_OF_SPEECH])
+
+
+def reconcile_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the old files as they are and as migrated, and list the entries that differ."""
+
+    def index_migrated_rows() -> Warehouse:
+        raw = spool.migrated_table(spark, scratch_path(spark, "raw"))
+        quarantine = spool.quarantine_table(spark, scratch_path(spark, "quarantine"))
+        spool.migrate_spool(load(spark, data_dir, "spool_lines"), raw, quarantine)
+        warehouse = Warehouse(spark, scratch_path(spark, "tables"))
+        daily.DailyJob(raw, warehouse, load(spark, data_dir, "lexicon")).run(raw.partitions())
+        return warehouse
+
+    old, new = run_together(spark, lambda: _published_as_text(spark, data_dir), index_migrated_rows)
+    return reconciliation.reconcile_indexes(old, new)
 
 
 def write_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +163,8 @@ def merge_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, lexicon = load(spark, data_dir, "raw_posts"), load(spark, data_dir, "lexicon")
     warehouse = Warehouse(spark, scratch_path(spark, "tables"))
     index = warehouse.tables[WORD_INDEX]
-    index.replace(indexes.word_index(sentence_table(spread(raw)), lexicon, shard_digits_for(raw)))
+    entries = indexes.word_index(sentence_table(spread(raw)), lexicon, work_digits_for(raw))
+    index.replace(entries, cluster=False)
 
     batch = to_dated_raw(load_spread(spark, data_dir, "statuses"))
     changes = index_updates.merge_into_word_index(warehouse, batch, lexicon, label="statuses")
@@ -145,7 +174,7 @@ def merge_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three daily indexes and roll them up into weeks."""
     raw = load(spark, data_dir, "raw_posts")
-    entries = indexes.term_index(spread(raw), shard_digits_for(raw))
+    entries = indexes.term_index(spread(raw), work_digits_for(raw))
     stored = stored_by_day(entries, "term_index", "term")
     weekly = index_updates.weekly_table(spark, scratch_path(spark, "weekly"))
     weekly.replace(index_updates.weekly_entries(stored), cluster=False)
@@ -161,3 +190,11 @@ def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     authors.merge_days(raw, days[: middle + 1])
     authors.merge_days(raw, days[middle:])
     return authors.profiles()
+
+
+def _published_as_text(spark: SparkSession, data_dir: str) -> Warehouse:
+    settings = Settings.from_mapping(
+        scratch_settings(spark, data_dir, file_format="tsv", database=None, backup_path=None)
+    )
+    days = stored_spool(spark, data_dir, settings.raw_path).partitions()
+    return daily.run_daily(spark, settings, days)

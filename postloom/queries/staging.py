@@ -22,7 +22,8 @@ def stored_by_day(rows: DataFrame, purpose: str, *sort_by: str) -> DataFrame:
     """Store rows as a table in which a rerun replaces only its own days, and read that back."""
     spark = rows.sparkSession
     table = PartitionedTable(spark, scratch_path(spark, purpose), rows.schema, sort_by=sort_by)
-    table.replace(rows)
+    # A sorted table is an index, whose lists have been shuffled once and need not be again.
+    table.replace(rows, cluster=not sort_by)
     return table.read()
 
 
@@ -42,6 +43,11 @@ def stored_spool(spark: SparkSession, data_dir: str, path: str | None = None) ->
     return table
 
 
+def new_database_name() -> str:
+    """A name that no earlier query of the session has used."""
+    return f"postloom_{uuid.uuid4().hex}"
+
+
 def scratch_settings(spark: SparkSession, data_dir: str, **changes: object) -> dict[str, object]:
     """Settings for a daily job in scratch space, with a backup and a database of its own."""
     folder = scratch_path(spark, "daily")
@@ -50,7 +56,7 @@ def scratch_settings(spark: SparkSession, data_dir: str, **changes: object) -> d
         "tables_path": f"{folder}/tables",
         "backup_path": f"{folder}/backup",
         "lexicon_path": table_path(data_dir, "lexicon"),
-        "database": f"postloom_{uuid.uuid4().hex}",
+        "database": new_database_name(),
     } | changes
 
 

@@ -1,20 +1,26 @@
 """The streaming jobs. Each replays a captured feed, stopping once midway and resuming."""
 
+import dataclasses
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postloom.operators.ingest import DEFAULT_LANGUAGE
+from postloom.operators.ingest import DEFAULT_LANGUAGE, to_dated_raw
 from postloom.operators.tracking import TrackedTerms
-from postloom.queries.staging import job_on_raw_posts, scratch_settings
-from postloom.schemas import RAW
+from postloom.plans.daily import DailyJob, backlog
+from postloom.queries.staging import job_on_raw_posts, load_spread, scratch_settings
+from postloom.schemas import DAY, RAW
 from postloom.settings import ServiceSettings
-from postloom.sources.dataset import load
-from postloom.sources.scratch import scratch_path
+from postloom.sources.dataset import load, table_path
+from postloom.sources.feed import decode_lines
+from postloom.sources.scratch import materialize, scratch_path
 from postloom.sources.tables import ROWS_PER_RAW_FILE, raw_table
-from postloom.sources.warehouse import Warehouse
-from postloom.streaming import collector, counts, daily_index, deletions, sessions
-from postloom.streaming.replay import LineReplay, Replay
+from postloom.sources.warehouse import TABLE_NAMES, Warehouse
+from postloom.streaming import collector, counts, daily_index, deletions, service, sessions
+from postloom.streaming.replay import LineReplay, Replay, Starter
+from postloom.streaming.runner import RunningJob
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,21 +33,38 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole service on the feed, and read the tables of the days that it finished."""
     feed = _feed(spark, data_dir)
-    settings = ServiceSettings(
-        **scratch_settings(spark, data_dir),
-        feed_path=feed.landing_path,
-        checkpoint_path=feed.run.checkpoint_path,
-        language=DEFAULT_LANGUAGE,
-        rows_per_file=ROWS_PER_RAW_FILE,
-        interval=None,
-    )
-    for _ in feed.landings():
-        collector.collect_and_index(spark, settings).awaitTermination()
+    settings = _service_settings(feed, data_dir)
+    feed.play(_starter(service.collect_and_index, settings))
     return Warehouse(spark, settings.tables_path, settings.database).entries()
 
 
+def collect_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect only the statuses with a tracked term, and read the raw table by its name."""
+    feed, terms = _feed(spark, data_dir), table_path(data_dir, "track_terms")
+    settings = _service_settings(feed, data_dir, raw_table_name="raw", track_terms_path=terms)
+    feed.play(_starter(collector.collect, settings))
+    return spark.table(f"{settings.database}.{settings.raw_table_name}").select(RAW.names)
+
+
+def detached_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect on while the analysis is held, report each day's backlog, and then catch up."""
+    lines = load(spark, data_dir, "stream_lines")
+    pause = _first_arrival_of_middle_day(load_spread(spark, data_dir, "stream_lines"))
+    feed = LineReplay(lines, scratch_path(spark, "replay"), pause_micros=pause)
+    settings = _service_settings(feed, data_dir)
+    job = DailyJob.from_settings(spark, settings)
+    for half, start in zip(feed.halves, (service.collect_and_index, collector.collect)):
+        feed.play_half(half, _starter(start, settings))
+    waiting = materialize(backlog(job))
+    service.Analysis(job).catch_up()
+
+    sizes = ["n_sentences", "n_words", "n_patterns", "n_hashtags"]
+    totals = job.warehouse.partition_totals().groupBy(DAY).pivot("table_name", TABLE_NAMES)
+    return waiting.join(totals.sum("n_rows").toDF(DAY, *sizes), DAY, "left").fillna(0, sizes)
+
+
 def refresh_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored posts, then stream in the statuses and rebuild the days they touch."""
+    """Publish the stored posts, then stream in the statuses and update the days they touch."""
     job = job_on_raw_posts(spark, data_dir)
     job.run(job.raw.partitions())
     _statuses(spark, data_dir).play(partial(collector.refresh_late_days, job=job))
@@ -73,9 +96,9 @@ def hashtag_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An all-time table of hashtags, upserted after each batch."""
-    table = counts.hashtag_totals_table(spark, scratch_path(spark, "totals"))
+    table = counts.HashtagTotals(spark, scratch_path(spark, "totals"))
     _statuses(spark, data_dir).play(partial(counts.hashtag_totals_stream, table=table))
-    return table.read().select(counts.HASHTAG_TOTALS.names)
+    return table.read()
 
 
 def tracked_terms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +130,28 @@ def _statuses(spark: SparkSession, data_dir: str) -> Replay:
 
 def _feed(spark: SparkSession, data_dir: str) -> LineReplay:
     return LineReplay(load(spark, data_dir, "stream_lines"), scratch_path(spark, "replay"))
+
+
+def _service_settings(feed: LineReplay, data_dir: str, **changes: object) -> ServiceSettings:
+    return ServiceSettings(
+        **scratch_settings(feed.captured.sparkSession, data_dir, **changes),
+        feed_path=feed.landing_path,
+        checkpoint_path=feed.run.checkpoint_path,
+        language=DEFAULT_LANGUAGE,
+        rows_per_file=ROWS_PER_RAW_FILE,
+    )
+
+
+def _starter(
+    start: Callable[[SparkSession, ServiceSettings], RunningJob], settings: ServiceSettings
+) -> Starter:
+    """Let a replay start a job that opens the feed itself."""
+    return lambda stream, run: start(
+        stream.sparkSession, dataclasses.replace(settings, interval=run.interval)
+    )
+
+
+def _first_arrival_of_middle_day(lines: DataFrame) -> int | None:
+    rows = to_dated_raw(decode_lines(lines), keep=["received_at"])
+    days = sorted(rows.groupBy(DAY).agg(F.min(F.unix_micros("received_at"))).collect())
+    return days[len(days) // 2][1] if days else None

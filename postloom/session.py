@@ -18,7 +18,8 @@ RECOMMENDED_SETTINGS = {
 
 def get_session(name: str = "postloom") -> SparkSession:
     """The session that ``spark-submit`` describes, with our settings where it makes none."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    # Fair scheduling lets the collector's batches run while the analysis fills the cluster.
+    spark = SparkSession.builder.appName(name).config("spark.scheduler.mode", "FAIR").getOrCreate()
     chosen = spark.conf.getAll
     for key, value in RECOMMENDED_SETTINGS.items():
         if key not in chosen:

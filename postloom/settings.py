@@ -4,17 +4,25 @@ import dataclasses
 import itertools
 import re
 import tomllib
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 from typing import Any, Self
 
+from postloom.operators.postings import IndexLayout
 from postloom.sources.tables import ROWS_PER_RAW_FILE
 
 FILE_FORMATS = ("parquet", "tsv")
 
 # These have no value when they are switched off; a settings file says ``false``.
-_CAN_BE_OFF = {"backup_path", "database", "interval", "bytes_per_batch"}
+_CAN_BE_OFF = {
+    "backup_path",
+    "database",
+    "interval",
+    "bytes_per_batch",
+    "raw_table_name",
+    "track_terms_path",
+}
 
 
 class SettingsError(ValueError):
@@ -34,6 +42,9 @@ class Settings:
         file_format: Of the raw and the published tables: ``parquet`` or ``tsv``.
         rows_per_file: The most rows in a raw file.
         keep_dots: Whether cleaning keeps dots, so that texts split into sentences.
+        index_layout: ``whole``, ``sharded`` or ``counts``; see :class:`IndexLayout`. Whole lists
+            hold up to about 60 million posts per term and day.
+        shard_digits: For the sharded layout, the hex digits of an id that make its shard.
     """
 
     raw_path: str
@@ -44,6 +55,8 @@ class Settings:
     file_format: str = "parquet"
     rows_per_file: int = ROWS_PER_RAW_FILE
     keep_dots: bool = True
+    index_layout: str = "whole"
+    shard_digits: int = 1
 
     def __post_init__(self) -> None:
         values = dataclasses.asdict(self)
@@ -57,10 +70,15 @@ class Settings:
             raise SettingsError(f"file_format must be one of {', '.join(FILE_FORMATS)}")
         if type(self.rows_per_file) is not int or self.rows_per_file < 1:
             raise SettingsError("rows_per_file must be a positive whole number")
-        if self.database is not None and not re.fullmatch(r"\w+", self.database, re.ASCII):
-            raise SettingsError("database may hold only letters, digits and underscores")
-        if self.database is not None and self.file_format != "parquet":
-            raise SettingsError("only Parquet tables can be named in a database")
+        _refuse_odd_name("database", self.database)
+        try:
+            IndexLayout(self.index_layout, self.shard_digits)
+        except ValueError as error:
+            raise SettingsError(str(error)) from error
+
+    @property
+    def layout(self) -> IndexLayout:
+        return IndexLayout(self.index_layout, self.shard_digits)
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Self:
@@ -98,7 +116,10 @@ class ServiceSettings(Settings):
         interval: How often to look for new files. ``None`` takes what is there and stops.
         bytes_per_batch: The size of the batches in which a backlog is worked off.
         defer_late_rows: Let a finished day that gets more rows wait for the next rollover or
-            restart. Set it when rebuilding a day takes longer than the interval.
+            restart. That saves rewriting its index files for every trickle.
+        raw_table_name: The raw table's name in the ``database``, or ``None``.
+        track_terms: Collect only statuses that hold one of these. Without any, all are collected.
+        track_terms_path: A Parquet table with a ``term`` column, for more of them.
     """
 
     feed_path: str
@@ -108,6 +129,17 @@ class ServiceSettings(Settings):
     interval: str | None = "1 minute"
     bytes_per_batch: int | None = None
     defer_late_rows: bool = False
+    raw_table_name: str | None = None
+    track_terms: Sequence[str] = ()
+    track_terms_path: str | None = None
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if isinstance(self.track_terms, str):
+            raise SettingsError("track_terms must be a list")
+        if self.raw_table_name is not None and self.database is None:
+            raise SettingsError("raw_table_name needs a database")
+        _refuse_odd_name("raw_table_name", self.raw_table_name)
 
 
 def checked_days(days: Iterable[str]) -> list[str]:
@@ -128,6 +160,11 @@ def _refuse_missing(names: Iterable[str]) -> None:
         raise SettingsError(f"missing settings: {', '.join(missing)}")
 
 
+def _refuse_odd_name(setting: str, name: str | None) -> None:
+    if name is not None and not re.fullmatch(r"\w+", name, re.ASCII):
+        raise SettingsError(f"{setting} may hold only letters, digits and underscores")
+
+
 def _refuse_nested(paths: Mapping[str, str]) -> None:
     for (name, path), (other_name, other) in itertools.permutations(paths.items(), 2):
         if f"{path.rstrip('/')}/".startswith(f"{other.rstrip('/')}/"):

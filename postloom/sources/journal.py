@@ -11,7 +11,9 @@ by hand whenever no writer is running and ``pending.json`` is empty.
 
 import dataclasses
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -20,12 +22,25 @@ from postloom.execution import cached
 from postloom.sources.locations import Location, NewFolder
 from postloom.sources.tables import PartitionedTable
 
+_MOVING_THREADS = 64
+_FILES_PER_SHARE = 16
+
+
+class BatchLabel(NamedTuple):
+    """Names one batch of a stream. Batches come in order, so only a stream's latest is remembered."""
+
+    stream: str
+    number: int = 0
+
+
+Label = str | BatchLabel
+
 
 @dataclasses.dataclass(frozen=True)
 class _Change:
     staging: str
     partitions: list[str]
-    labels: list[str]
+    labels: list[BatchLabel]
     overwrite: bool
 
 
@@ -36,11 +51,12 @@ class Journal:
         self.table = table
         self._folder = table.location / "_journal"
         self._pending = self._folder / "pending.json"
+        self._changes = self._folder / "changes.json"
 
     def recover(self) -> None:
         """Finish the change that a stopped run had begun, if there is one."""
         if change := self._pending_change():
-            self._apply(change)
+            self._apply(change, resumed=True)
 
     def require_settled(self, partitions: Sequence[str]) -> None:
         """For readers: raise if an unfinished rewrite may have left these partitions bare."""
@@ -48,16 +64,21 @@ class Journal:
         if change and change.overwrite and set(partitions) & set(change.partitions):
             raise RuntimeError(f"a rewrite of {self.table.path} is unfinished; run it again first")
 
-    def has(self, label: str) -> bool:
+    def has(self, label: Label) -> bool:
         """Whether a change with this label has taken effect."""
         self.recover()
-        return self._receipt(label).exists()
+        stream, number = _as_batch(label)
+        return _read_note(self._receipt(stream)).get("number", -1) >= number
+
+    def latest_changes(self) -> dict[str, str]:
+        """For readers: a mark per partition that differs after every change made through here."""
+        return _read_note(self._changes)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> list[str]:
+    def append(self, rows: DataFrame, label: Label | None = None) -> list[str]:
         """Add the rows, unless the label is known. Returns their partitions in both cases."""
         self.recover()
         if label is not None and self.has(label):
-            return json.loads(self._receipt(label).read_text())
+            return _read_note(self._receipt(_as_batch(label).stream))["partitions"]
         return self._commit(rows, None, [] if label is None else [label], cluster=True).partitions
 
     def append_missing(self, rows: DataFrame, key: str) -> None:
@@ -72,7 +93,7 @@ class Journal:
         self,
         partitions: Sequence[str],
         transform: Callable[[DataFrame], DataFrame],
-        labels: Sequence[str] = (),
+        labels: Sequence[Label] = (),
         cluster: bool = True,
     ) -> None:
         """Replace some partitions with a function of their present rows.
@@ -83,7 +104,7 @@ class Journal:
         if partitions and not (labels and all(map(self.has, labels))):
             self._commit(transform(self.table.read(partitions)), partitions, labels, cluster)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], labels: Sequence[str] = ()) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], labels: Sequence[Label] = ()) -> None:
         """Put the rows in place of the stored ones with the same key, and add the others."""
         self.rewrite(
             self.table.partitions_of(rows),
@@ -92,7 +113,7 @@ class Journal:
         )
 
     def accumulate(
-        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], labels: Sequence[str]
+        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], labels: Sequence[Label]
     ) -> None:
         """Add rows to a table of aggregates. ``fold`` aggregates rows, and also its own results."""
         with cached(fold(rows)) as folded:
@@ -100,7 +121,11 @@ class Journal:
             self.rewrite(touched, lambda stored: fold(stored.unionByName(folded)), labels)
 
     def _commit(
-        self, rows: DataFrame, replaced: Sequence[str] | None, labels: Sequence[str], cluster: bool
+        self,
+        rows: DataFrame,
+        replaced: Sequence[str] | None,
+        labels: Sequence[Label],
+        cluster: bool,
     ) -> _Change:
         staging = NewFolder(self._folder, "staged")
         staged = self._staged(staging.name)
@@ -112,7 +137,7 @@ class Journal:
         change = _Change(
             staging=staging.name,
             partitions=list(replaced or staged.partitions()),
-            labels=list(labels),
+            labels=[_as_batch(label) for label in labels],
             overwrite=any(self.table.folder(name).exists() for name in replaced or ()),
         )
         self._pending.write_text(json.dumps(dataclasses.asdict(change)))
@@ -120,37 +145,69 @@ class Journal:
         staging.remove()
         return change
 
-    def _apply(self, change: _Change) -> None:
+    def _apply(self, change: _Change, resumed: bool = False) -> None:
         staged = self._staged(change.staging)
         if not staged.location.exists():
             raise FileNotFoundError(f"the rows of a pending change are gone from {staged.path}")
         if change.overwrite:
             self.table.replace(staged.read(), change.partitions, cluster=False)
         else:
-            _move_into(staged.location, self.table.location)
-        for label in change.labels:
-            self._receipt(label).write_text(json.dumps(change.partitions))
+            with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+                list(pool.map(_move, _moves(staged.location, self.table.location, resumed)))
+        marks = self.latest_changes() | dict.fromkeys(change.partitions, change.staging)
+        self._changes.write_text(json.dumps(marks))
+        for stream, number in change.labels:
+            receipt = {"number": number, "partitions": change.partitions}
+            self._receipt(stream).write_text(json.dumps(receipt))
         self._pending.write_text("")
 
     def _pending_change(self) -> _Change | None:
-        try:
-            return _Change(**json.loads(self._pending.read_text() or ""))
-        except json.JSONDecodeError:
-            # No note, or one cut short: either way the table was not yet touched.
-            return None
+        # No note, or one cut short: either way the table was not yet touched.
+        note = _read_note(self._pending)
+        return _Change(**note) if note else None
 
     def _staged(self, name: str) -> PartitionedTable:
         return self.table.at(f"{self._folder.path}/{name}")
 
-    def _receipt(self, label: str) -> Location:
-        return self._folder / f"applied/{quote(label, safe='')}.json"
+    def _receipt(self, stream: str) -> Location:
+        return self._folder / f"applied/{quote(stream, safe='')}.json"
+
+
+class _Move(NamedTuple):
+    source: Location
+    target: Location
+    names: list[str]
+
+
+def _moves(source: Location, target: Location, resumed: bool) -> Iterator[_Move]:
+    """What is left to move, in shares for different threads. A new folder moves as a whole.
+
+    Spark's file names are unique, so the target's files are listed only after a stop, when a store
+    that renames by copying may have a file on both sides.
+    """
+    names = source.all_names()
+    may_meet = resumed or any("=" in name for name in names)
+    present = set(target.all_names() if may_meet else ())
+    for name in names:
+        if name in present and "=" in name:
+            yield from _moves(source / name, target / name, resumed)
+    new = [name for name in names if name not in present]
+    for start in range(0, len(new), _FILES_PER_SHARE):
+        yield _Move(source, target, new[start : start + _FILES_PER_SHARE])
+
+
+def _move(share: _Move) -> None:
+    for name in share.names:
+        (share.source / name).move_to(share.target / name)
+
+
+def _as_batch(label: Label) -> BatchLabel:
+    return BatchLabel(label) if isinstance(label, str) else label
 
 
-def _move_into(source: Location, target: Location) -> None:
-    """Move what is left in ``source``. Spark's file names are unique, so only folders meet."""
-    for name in list(source.names()):
-        origin, destination = source / name, target / name
-        if "=" in name and destination.exists():
-            _move_into(origin, destination)
-        elif not destination.exists():
-            origin.move_to(destination)
+def _read_note(file: Location) -> dict:
+    """The content of a JSON file; empty if there is none or it was cut short."""
+    try:
+        return json.loads(file.read_text() or "")
+    except json.JSONDecodeError:
+        return {}

@@ -7,8 +7,11 @@ from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 def locate(spark: SparkSession, path: str) -> Location:
     """The file or folder at a path or URI, as ``spark.read`` would understand it."""
@@ -17,6 +20,12 @@ def locate(spark: SparkSession, path: str) -> Location:
     return Location(path.rstrip("/"), hadoop_path, files)
 
 
+def split_paths(paths: JavaObject) -> list[list[str]]:
+    """The parts of each path in a Java array, which is fetched as one text and not item by item."""
+    text = getattr(SparkContext._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.split("/") for path in text.split("\0") if path]
+
+
 class Location:
     """A file or folder, which need not exist. Get one from :func:`locate`."""
 
@@ -48,9 +57,21 @@ class Location:
         entries = self._files.listStatusIterator(self._hadoop_path)
         while entries.hasNext():
             name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")):
+            if not name.startswith(_HIDDEN):
                 yield name
 
+    def all_names(self) -> list[str]:
+        """The same as :meth:`names`, in a few calls into the JVM however many there are."""
+        if not self.exists():
+            return []
+        tools = getattr(SparkContext._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = split_paths(tools.stat2Paths(self._files.listStatus(self._hadoop_path)))
+        return [name for *_, name in paths if not name.startswith(_HIDDEN)]
+
+    def make_folder(self) -> None:
+        if not self._files.mkdirs(self._hadoop_path):
+            raise OSError(f"could not create {self.path}")
+
     def read_text(self) -> str | None:
         """The content of a small file, or ``None`` if there is no such file."""
         if not self.exists():
@@ -74,8 +95,7 @@ class NewFolder(Location):
         self.name = f"{purpose}-{uuid.uuid4().hex}"
         folder = parent / self.name
         super().__init__(folder.path, folder._hadoop_path, folder._files)
-        if not self._files.mkdirs(self._hadoop_path):
-            raise OSError(f"could not create {self.path}")
+        self.make_folder()
 
     def remove(self) -> None:
         self._files.delete(self._hadoop_path, True)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
+from typing import ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from postloom.execution import cluster_by
 from postloom.schemas import DAY, STORED_RAW
-from postloom.sources.locations import Location, locate
+from postloom.sources.locations import Location, locate, split_paths
 
 ROWS_PER_RAW_FILE = 10_000
 KEY_BUCKETS = 8
@@ -48,6 +50,8 @@ class PartitionedTable:
     sort_by: Sequence[str] = ()
     optional: Sequence[str] = ()
 
+    sql_format: ClassVar[str] = "parquet"
+
     @cached_property
     def location(self) -> Location:
         return locate(self.spark, self.path)
@@ -57,11 +61,11 @@ class PartitionedTable:
             raise ValueError(f"not a partition of {self.path}: {partition!r}")
         return self.location / f"{self.partition_by[0]}={partition}"
 
-    def partitions(self) -> list[str]:
-        """The stored partitions in ascending order, without that of the null value."""
-        prefix = f"{self.partition_by[0]}="
-        values = {name[len(prefix) :] for name in self.location.names() if name.startswith(prefix)}
-        return sorted(values - {NULL_PARTITION})
+    def partitions(self, with_null: bool = False) -> list[str]:
+        """The stored partitions in ascending order, by default without that of the null value."""
+        prefix, names = f"{self.partition_by[0]}=", self.location.all_names()
+        values = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return sorted(values if with_null else values - {NULL_PARTITION})
 
     def stored(self, partitions: Iterable[str]) -> list[str]:
         """Those of the given partitions that the table has."""
@@ -83,8 +87,22 @@ class PartitionedTable:
         # Without a single file, Spark cannot tell which columns are the partitions.
         if not any(any(folder.names()) for folder in folders):
             return self._no_rows()
-        rows = self._load(self.spark.read.option("basePath", self.path), paths)
-        return rows.select(self.schema.names)
+        return self._scan(paths)
+
+    def files(
+        self, partitions: Sequence[str], scan: DataFrame | None = None
+    ) -> dict[str, frozenset[str]]:
+        """The names of each partition's files: now, or when a ``scan`` of them was opened."""
+        found: dict[str, set[str]] = {partition: set() for partition in partitions}
+        rows = self.read(partitions) if scan is None else scan
+        for *_, folder, name in split_paths(rows._jdf.inputFiles()):
+            found[folder.partition("=")[2]].add(unquote(name))
+        return {partition: frozenset(names) for partition, names in found.items()}
+
+    def read_files(self, files: Mapping[str, Iterable[str]]) -> DataFrame:
+        """The rows of one or more of the :meth:`files`."""
+        folders = {self.folder(partition).path: names for partition, names in files.items()}
+        return self._scan([f"{folder}/{name}" for folder in folders for name in folders[folder]])
 
     def append(self, rows: DataFrame, cluster: bool = True) -> None:
         """Add the rows in new files, creating partitions as needed. See also ``Journal``.
@@ -123,6 +141,10 @@ class PartitionedTable:
         """A table of the same layout at another path."""
         return dataclasses.replace(self, path=path)
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        rows = self._load(self.spark.read.option("basePath", self.path), paths)
+        return rows.select(self.schema.names)
+
     def _partition(self) -> Column:
         return F.coalesce(self.partition_by[0], F.lit(NULL_PARTITION))
 
@@ -155,9 +177,9 @@ class PartitionedTable:
         writer.options(**_SMALL_ROW_GROUPS if self.sort_by else {}).parquet(path)
 
 
-def bucket_of(key: str) -> Column:
+def bucket_of(key: str, n_buckets: int = KEY_BUCKETS) -> Column:
     """The ``bucket`` partition of a table that is keyed by something other than time."""
-    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("string").alias("bucket")
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("string").alias("bucket")
 
 
 def raw_table(

@@ -1,7 +1,7 @@
 """Tables as day folders of tab-separated text, without header, quoting or escaping.
 
-Spark's CSV source cannot be told to leave every quote, backslash and space alone, so the files
-are handled as plain lines.
+Spark's CSV writer cannot be told to leave every quote, backslash and space alone, and its reader
+takes more for a number than the old files meant, so the jobs handle the files as plain lines.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -46,6 +46,9 @@ class LineTable(PartitionedTable):
 class TsvTable(LineTable):
     """A partitioned table of typed fields in lines. A carriage return ends a line too."""
 
+    # Quoting cannot be switched off, so it is given the one character that no line can hold.
+    sql_format = r"csv OPTIONS (sep '\t', lineSep '\n', quote '\r', escape '\r')"
+
     def verbatim(self) -> LineTable:
         schema = record(**dict.fromkeys(self.partition_by, STRING), line=STRING)
         return LineTable(self.spark, self.path, schema, self.partition_by, self.rows_per_file)

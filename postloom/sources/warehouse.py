@@ -1,15 +1,18 @@
 """The four published tables: the sentences and the word, pattern and hashtag indexes."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom import schemas
 from postloom.execution import literal_rows, union_all
+from postloom.operators.postings import WHOLE, IndexLayout
 from postloom.schemas import DAY, PATTERN_WORDS
-from postloom.sources.locations import Location, locate
+from postloom.sources.catalog import NamedTable
+from postloom.sources.locations import Location
 from postloom.sources.tables import PartitionedTable
 
 SENTENCES = "sentences"
@@ -17,25 +20,36 @@ WORD_INDEX = "word_index"
 PATTERN_INDEX = "pattern_index"
 HASHTAG_INDEX = "hashtag_index"
 
-# Sentence files are bounded by rows because copies compress to almost nothing, and one task reads
-# a small file however much work it holds. Index files are sorted by their term.
-_LAYOUTS = {
-    SENTENCES: {"schema": schemas.SENTENCES, "rows_per_file": 250_000},
-    WORD_INDEX: {"schema": schemas.WORD_INDEX, "sort_by": ["word"]},
-    PATTERN_INDEX: {"schema": schemas.PATTERN_INDEX, "sort_by": PATTERN_WORDS},
-    HASHTAG_INDEX: {"schema": schemas.HASHTAG_INDEX, "sort_by": ["word"]},
+# Each index's schema with whole lists, and the columns of its term, by which its files are sorted.
+_INDEXES = {
+    WORD_INDEX: (schemas.WORD_INDEX, ["word"]),
+    PATTERN_INDEX: (schemas.PATTERN_INDEX, PATTERN_WORDS),
+    HASHTAG_INDEX: (schemas.HASHTAG_INDEX, ["word"]),
 }
-TABLE_NAMES = list(_LAYOUTS)
+TABLE_NAMES = [SENTENCES, *_INDEXES]
 INDEX_OF_KIND = {"word": WORD_INDEX, "pattern": PATTERN_INDEX, "hashtag": HASHTAG_INDEX}
 
-_COMPLETE = "complete"
+# Copies compress to almost nothing, and one task reads a small file however much work it holds.
+_SENTENCES_PER_FILE = 250_000
+
+
+@dataclass(frozen=True)
+class Origin:
+    """What a published day was made from.
+
+    ``files`` are the names of its raw files. ``recipe`` stands for the settings that it was made
+    with, and is ``None`` if the day is not simply the result of those files.
+    """
+
+    files: frozenset[str] = frozenset()
+    recipe: str | None = None
 
 
 class Warehouse:
     """One folder per table under ``path``; with a ``database``, also named in Spark's catalog.
 
-    A day of a table counts as published once a marker in its folder says so. The marker is
-    written last, also for a day without rows, and does not depend on the catalog's lifetime.
+    A day of a table counts as published once a marker in its folder states its origin. The marker
+    is written last, also for a day without rows, and does not depend on the catalog's lifetime.
     """
 
     def __init__(
@@ -44,57 +58,86 @@ class Warehouse:
         path: str,
         database: str | None = None,
         table_type: type[PartitionedTable] = PartitionedTable,
+        layout: IndexLayout = WHOLE,
     ):
-        if database is not None and table_type is not PartitionedTable:
-            raise ValueError("only Parquet tables can be named in the catalog")
         self.spark = spark
         self.path = path
         self.database = database
-        self.tables = {
-            name: table_type(spark, f"{path}/{name}", **layout) for name, layout in _LAYOUTS.items()
+        self.layout = layout
+        sentences = table_type(
+            spark, f"{path}/{SENTENCES}", schemas.SENTENCES, rows_per_file=_SENTENCES_PER_FILE
+        )
+        self.tables = {SENTENCES: sentences} | {
+            name: table_type(spark, f"{path}/{name}", layout.schema(schema), sort_by=term)
+            for name, (schema, term) in _INDEXES.items()
         }
 
+    def origin(self, name: str, day: str) -> Origin | None:
+        """What a day was made from; ``None`` if it is absent, half written or marked as stale."""
+        try:
+            noted = json.loads(self._marker(name, day).read_text() or "")
+        except json.JSONDecodeError:
+            return None
+        return Origin(frozenset(noted["files"]), noted["recipe"])
+
     def is_published(self, name: str, day: str) -> bool:
-        return self._marker(name, day).read_text() == _COMPLETE
+        return self.origin(name, day) is not None
+
+    def was_published(self, name: str, day: str) -> bool:
+        """Whether the day is published, or was before it was marked as stale."""
+        return self._marker(name, day).exists()
 
     def published_days(self, name: str) -> list[str]:
         return [day for day in self.tables[name].partitions() if self.is_published(name, day)]
 
-    def mark_stale(self, name: str, days: Sequence[str]) -> None:
+    def mark_stale(self, name: str, days: Iterable[str]) -> None:
         """Note that these days have to be built again. Their rows stay readable until then."""
         for day in days:
-            if self.is_published(name, day):
+            if self.was_published(name, day):
                 self._marker(name, day).write_text("stale")
 
-    def publish(self, name: str, rows: DataFrame, days: Sequence[str]) -> None:
-        """Make the rows the whole content of these days of a table."""
-        self.tables[name].replace(rows, days)
-        self.mark_published(name, days)
+    def publish(self, name: str, rows: DataFrame, origins: Mapping[str, Origin]) -> None:
+        """Make the rows the whole content of some days. They are written from where they are."""
+        self.tables[name].replace(rows, list(origins), cluster=False)
+        self.mark_published(name, origins)
 
-    def mark_published(self, name: str, days: Sequence[str]) -> None:
+    def mark_published(self, name: str, origins: Mapping[str, Origin]) -> None:
         """Make completely stored days queryable and note them as done."""
-        self._register(name, days)
-        for day in days:
-            self._marker(name, day).write_text(_COMPLETE)
+        self.register(name, list(origins))
+        for day, origin in origins.items():
+            noted = {"files": sorted(origin.files), "recipe": origin.recipe}
+            self._marker(name, day).write_text(json.dumps(noted))
+
+    def register(self, name: str, days: Sequence[str]) -> None:
+        """Make day folders, whoever wrote them, partitions of the named table. Nothing is copied."""
+        if days and (named := self._named(name)):
+            named.register(days, earlier=lambda: self.published_days(name))
 
     def sync_catalog(self) -> None:
         """Name all published days in a catalog that is new or has lost them."""
         for name in TABLE_NAMES:
-            self._register(name, self.published_days(name))
+            self.register(name, self.published_days(name))
+
+    def register_stored_days(self) -> None:
+        """Name all day folders, also those without a marker that another program has left."""
+        for name, table in self.tables.items():
+            self.register(name, table.partitions())
 
     def read(self, name: str) -> DataFrame:
         """A whole table, through the catalog if it is named there."""
-        table = self.tables[name]
-        if self.database is None or not self.spark.catalog.tableExists(self._full_name(name)):
-            return table.read()
-        return self.spark.table(self._full_name(name)).select(table.schema.names)
+        named = self._named(name)
+        return named.read() if named and named.exists() else self.tables[name].read()
 
-    def entries(self) -> DataFrame:
-        """All four tables in one shape: table_name, yymmdd, term, cnt, id, rtcnt."""
-        return union_all(
-            _as_terms(name, self.read(name)).select(F.lit(name).alias("table_name"), "*")
+    def entries(self, details: Sequence[str] = ()) -> DataFrame:
+        """All four tables in one shape: table_name, yymmdd, term, cnt, id, rtcnt.
+
+        ``details`` are further columns to follow the term. They are null where a table lacks them.
+        """
+        tables = union_all(
+            self._with_term(name, self.read(name)).withColumn("table_name", F.lit(name))
             for name in TABLE_NAMES
         )
+        return tables.select("table_name", *self._entry_columns(details))
 
     def lines(self) -> DataFrame:
         """For tab-separated tables, every stored line: table_name, yymmdd, line."""
@@ -105,65 +148,39 @@ class Warehouse:
 
     def term_index(self, days: Sequence[str] | None = None) -> DataFrame:
         """The three indexes in one shape: kind, yymmdd, term, cnt, id, rtcnt."""
-        return union_all(
-            _as_terms(name, self.tables[name].read(days)).select(F.lit(kind).alias("kind"), "*")
+        indexes = union_all(
+            self._with_term(name, self.tables[name].read(days)).withColumn("kind", F.lit(kind))
             for kind, name in INDEX_OF_KIND.items()
         )
+        return indexes.select("kind", *self._entry_columns())
 
-    def partition_totals(self) -> DataFrame:
+    def partition_totals(self, days: Sequence[str] | None = None) -> DataFrame:
         """Per stored day of each table, empty ones too: table_name, yymmdd, n_rows, rtcnt."""
-        stored = [(name, day) for name, table in self.tables.items() for day in table.partitions()]
+        stored = [
+            (name, day)
+            for name, table in self.tables.items()
+            for day in (table.partitions() if days is None else table.stored(days))
+        ]
         placeholders = literal_rows(self.spark, stored, f"table_name string, {DAY} string")
-        rows = self.entries().select("table_name", DAY, "rtcnt", F.lit(1).alias("row"))
+        rows = [
+            table.read(days).select(DAY, "rtcnt", F.lit(name).alias("table_name"))
+            for name, table in self.tables.items()
+        ]
         return (
-            rows.unionByName(placeholders, allowMissingColumns=True)
+            union_all([union_all(rows).withColumn("row", F.lit(1)), placeholders])
             .groupBy("table_name", DAY)
             .agg(F.count("row").alias("n_rows"), F.sum("rtcnt").alias("rtcnt"))
         )
 
-    def _register(self, name: str, days: Sequence[str]) -> None:
-        if self.database is None or not days:
-            return
-        full_name = self._full_name(name)
-        if self.spark.catalog.tableExists(full_name):
-            self._check_location(name)
-        else:
-            self._create(name)
-            days = sorted({*days, *self.published_days(name)})
-        partitions = " ".join(f"PARTITION ({DAY} = {_literal(day)})" for day in days)
-        self.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {partitions}")
-        self.spark.catalog.refreshTable(full_name)
-
-    def _create(self, name: str) -> None:
-        table, home = self.tables[name], locate(self.spark, self.path).uri
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(home)}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._full_name(name)} ({table.schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({DAY}) LOCATION {_literal(table.location.uri)}"
-        )
+    def _entry_columns(self, details: Sequence[str] = ()) -> list[str]:
+        return [DAY, "term", *details, *self.layout.keys, *schemas.POSTINGS.names]
 
-    def _check_location(self, name: str) -> None:
-        table, full_name = self.tables[name], self._full_name(name)
-        description = self.spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").collect()[0][0]
-        location = json.loads(description).get("location")
-        if location is None or locate(self.spark, location).uri != table.location.uri:
-            raise ValueError(f"{full_name} already names {location}, not {table.path}")
+    def _with_term(self, name: str, rows: DataFrame) -> DataFrame:
+        words = self.tables[name].sort_by
+        return rows.withColumn("term", F.concat_ws(" ", *words) if words else F.col("mess"))
 
-    def _full_name(self, name: str) -> str:
-        return f"`{self.database}`.{name}"
+    def _named(self, name: str) -> NamedTable | None:
+        return NamedTable(self.tables[name], self.database, name) if self.database else None
 
     def _marker(self, name: str, day: str) -> Location:
         return self.tables[name].folder(day) / "_PUBLISHED"
-
-
-def _as_terms(name: str, rows: DataFrame) -> DataFrame:
-    if name == SENTENCES:
-        term, count = F.col("mess"), F.lit(None).cast("long")
-    else:
-        term, count = F.concat_ws(" ", *_LAYOUTS[name]["sort_by"]), F.col("cnt")
-    return rows.select(DAY, term.alias("term"), count.alias("cnt"), "id", "rtcnt")
-
-
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

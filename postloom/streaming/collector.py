@@ -4,20 +4,22 @@ Batches are appended through the table's journal and not through Spark's file si
 would hide every file that loading, compaction or deletion puts into the same table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postloom.execution import run_together
+from postloom.execution import literal_rows, run_together
 from postloom.functions.dates import SECONDS_PER_DAY
-from postloom.operators.ingest import DEFAULT_LANGUAGE, to_dated_raw, to_raw
-from postloom.plans.archive import finished_days
-from postloom.plans.daily import DailyJob
-from postloom.schemas import POST_KEY
+from postloom.operators.ingest import DEFAULT_LANGUAGE, filter_language, to_dated_raw, to_raw
+from postloom.operators.tracking import TrackedTerms, filter_track
+from postloom.plans.daily import DailyJob, open_raw_table
+from postloom.schemas import POST_KEY, TRACK_TERMS
 from postloom.settings import ServiceSettings
+from postloom.sources.catalog import NamedTable
 from postloom.sources.feed import read_statuses
-from postloom.sources.journal import Journal
-from postloom.sources.tables import PartitionedTable
-from postloom.sources.warehouse import TABLE_NAMES
+from postloom.sources.journal import BatchLabel, Journal
+from postloom.sources.tables import NULL_PARTITION, PartitionedTable
 from postloom.streaming.lateness import received_within, timely_rows
 from postloom.streaming.runner import StreamRun
 
@@ -32,43 +34,40 @@ def ingest_stream(
 def refresh_late_days(
     statuses: DataFrame, run: StreamRun, job: DailyJob, language: str = DEFAULT_LANGUAGE
 ) -> StreamingQuery:
-    """Collect, and after each batch publish anew the days that it touched. No row is too late."""
+    """Collect, and merge each batch into the days that it touches. No row is too late."""
     journal = Journal(job.raw)
     return run.each_batch(
         to_raw(statuses, language, keep=["status_id"]),
-        lambda rows, label: job.run(journal.append(rows, label)),
+        lambda rows, label: job.update(journal.append(rows, label)),
     )
 
 
-def collect_and_index(spark: SparkSession, settings: ServiceSettings) -> StreamingQuery:
-    """The whole service: collect the feed, and run the daily job whenever the day rolls over.
+def collect(
+    spark: SparkSession, settings: ServiceSettings, after_batch: Callable[[], None] = lambda: None
+) -> StreamingQuery:
+    """Collect the feed by the settings, and do nothing else.
 
-    A day is finished once a row of a later day has come. A finished day that still gets rows is
-    published again, at once or, with ``defer_late_rows``, at the next rollover. What is due
-    follows from the stored tables, so a restart forgets nothing.
+    If the raw table has a name, each batch can be queried by it as soon as it is stored.
     """
-    job = DailyJob.from_settings(spark, settings)
-    job.warehouse.sync_catalog()
-    journal = Journal(job.raw)
-    known_finished: set[str] = set()
-
-    def store_and_publish(rows: DataFrame, label: str) -> None:
-        touched = journal.append(rows, label)
-        finished = set(finished_days(job.raw))
-        late = sorted(finished.intersection(touched))
-        job.mark_stale(dict.fromkeys(TABLE_NAMES, late))
-        if finished - known_finished:
-            job.build(job.missing(finished))
-            known_finished.update(finished)
-        elif not settings.defer_late_rows:
-            job.run(late)
+    raw = open_raw_table(spark, settings)
+    named = settings.raw_table_name and NamedTable(raw, settings.database, settings.raw_table_name)
+    if named:
+        named.register(raw.partitions(with_null=True))
+
+    def store(rows: DataFrame, label: BatchLabel) -> None:
+        days = Journal(raw).append(rows, label)
+        if named:
+            named.register([*days, *raw.stored([NULL_PARTITION])])
+        after_batch()
 
     statuses = read_statuses(
         spark, settings.feed_path, streaming=True, bytes_per_batch=settings.bytes_per_batch
     )
+    if settings.track_terms or settings.track_terms_path:
+        in_language = filter_language(statuses, settings.language)
+        statuses = filter_track(in_language, _tracked_terms(spark, settings))
     rows = to_raw(statuses, settings.language, keep=["status_id"])
-    run = StreamRun(settings.checkpoint_path, settings.interval)
-    return run.each_batch(rows, store_and_publish)
+    return StreamRun(settings.checkpoint_path, settings.interval).each_batch(rows, store)
 
 
 def distinct_posts_stream(
@@ -88,7 +87,7 @@ def distinct_posts_stream(
     in_time = received_within(horizon_seconds)
     first_deliveries = timely_rows(rows, horizon_seconds).dropDuplicates([*POST_KEY, "ts"])
 
-    def store(batch: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, label: BatchLabel) -> None:
         run_together(
             raw.spark,
             lambda: Journal(raw).append(batch.where(in_time), label),
@@ -96,3 +95,10 @@ def distinct_posts_stream(
         )
 
     return run.each_stateful_batch(first_deliveries.unionByName(rows.where(~in_time)), store)
+
+
+def _tracked_terms(spark: SparkSession, settings: ServiceSettings) -> TrackedTerms:
+    terms = literal_rows(spark, [[term] for term in settings.track_terms], TRACK_TERMS.toDDL())
+    if settings.track_terms_path:
+        terms = terms.union(spark.read.schema(TRACK_TERMS).parquet(settings.track_terms_path))
+    return TrackedTerms(terms)

@@ -11,8 +11,8 @@ from postloom.operators.ingest import DEFAULT_LANGUAGE, speaks, to_dated_raw, to
 from postloom.operators.posts import distinct_tags
 from postloom.operators.tracking import TrackedTerms
 from postloom.schemas import DAY, LONG, STRING, TIMESTAMP, record
-from postloom.sources.journal import Journal
-from postloom.sources.tables import PartitionedTable, bucket_of
+from postloom.sources.journal import BatchLabel, Journal
+from postloom.sources.tables import KEY_BUCKETS, PartitionedTable, bucket_of
 from postloom.streaming.lateness import timely_rows
 from postloom.streaming.runner import StreamRun
 
@@ -28,10 +28,43 @@ def hashtag_windows_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, record(HASHTAG_WINDOWS, yymmdd=STRING))
 
 
-def hashtag_totals_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """All-time figures by tag, partitioned into buckets of tags."""
-    schema = record(HASHTAG_TOTALS, bucket=STRING)
-    return PartitionedTable(spark, path, schema, ("bucket",), sort_by=("tag",))
+class HashtagTotals:
+    """All-time figures by tag, stored in ``n_buckets`` partitions and merged when they are read.
+
+    A batch only appends its own figures, so its cost does not grow with the table. Each bucket is
+    folded to one row per tag every ``fold_every`` batches, and the buckets take turns.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, n_buckets: int = KEY_BUCKETS, fold_every: int = 64
+    ):
+        schema = record(HASHTAG_TOTALS, bucket=STRING)
+        self.table = PartitionedTable(spark, path, schema, ("bucket",), sort_by=("tag",))
+        self.n_buckets, self.fold_every = n_buckets, fold_every
+
+    def add(self, figures: DataFrame, label: BatchLabel) -> None:
+        """Update the known tags and insert the new ones, once for each label."""
+        journal = Journal(self.table)
+        journal.append(self._fold(figures), label)
+        if label.number >= self.fold_every:
+            due = range(label.number % self.fold_every, self.n_buckets, self.fold_every)
+            journal.rewrite(self.table.stored(map(str, due)), self._fold)
+
+    def read(self) -> DataFrame:
+        """One row per tag."""
+        return self._fold(self.table.read()).select(HASHTAG_TOTALS.names)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        # Stored rows stay in their bucket, so the number of buckets may change between runs.
+        stored = "bucket" in rows.columns
+        totals = rows.groupBy("tag").agg(
+            F.sum("uses").alias("uses"),
+            F.sum("rtcnt").alias("rtcnt"),
+            F.min("first_ts").alias("first_ts"),
+            F.max(F.struct("last_ts", "last_id")).alias("latest"),
+            F.min("bucket").alias("bucket") if stored else bucket_of("tag", self.n_buckets),
+        )
+        return totals.select("*", "latest.*").drop("latest")
 
 
 def tracked_counts_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -68,14 +101,14 @@ def hashtag_windows_stream(
         .drop("window")
     )
 
-    def upsert(changed: DataFrame, label: str) -> None:
+    def upsert(changed: DataFrame, label: BatchLabel) -> None:
         Journal(table).upsert(changed, ["window_start", "tag"], [label])
 
     return run.each_stateful_batch(windows, upsert, output_mode="update")
 
 
 def hashtag_totals_stream(
-    statuses: DataFrame, run: StreamRun, table: PartitionedTable, language: str = DEFAULT_LANGUAGE
+    statuses: DataFrame, run: StreamRun, table: HashtagTotals, language: str = DEFAULT_LANGUAGE
 ) -> StreamingQuery:
     """Keep each tag's uses, reposts, first and last time and last post. The table is the state."""
     uses = to_dated_raw(statuses, language).select(
@@ -86,17 +119,7 @@ def hashtag_totals_stream(
         F.col("ts").alias("last_ts"),
         F.col("id").alias("last_id"),
     )
-
-    def fold(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("tag").agg(
-            F.sum("uses").alias("uses"),
-            F.sum("rtcnt").alias("rtcnt"),
-            F.min("first_ts").alias("first_ts"),
-            F.max(F.struct("last_ts", "last_id")).alias("latest"),
-        )
-        return totals.select("*", "latest.*", bucket_of("tag")).drop("latest")
-
-    return run.each_batch(uses, lambda rows, label: Journal(table).accumulate(rows, fold, [label]))
+    return run.each_batch(uses, table.add)
 
 
 def tracked_terms_stream(
@@ -120,7 +143,7 @@ def tracked_terms_stream(
         )
         return counts.withColumn(DAY, day_of(F.col("hour_start")))
 
-    def add_matches(batch: DataFrame, label: str) -> None:
+    def add_matches(batch: DataFrame, label: BatchLabel) -> None:
         matches = terms.explode_matches(batch, "text")
         Journal(table).accumulate(matches, fold, [label])
 

@@ -13,9 +13,9 @@ from postloom.functions.dates import (
 )
 from postloom.operators.indexes import term_index
 from postloom.operators.ingest import DEFAULT_LANGUAGE, to_raw
-from postloom.operators.postings import shard_digits_for
+from postloom.operators.postings import work_digits_for
 from postloom.schemas import DAY, TERM_INDEX
-from postloom.sources.journal import Journal
+from postloom.sources.journal import BatchLabel, Journal
 from postloom.sources.tables import PartitionedTable
 from postloom.streaming.runner import StreamRun
 
@@ -44,12 +44,12 @@ def daily_index_stream(
         to_raw(statuses, language, keep=["received_at"])
         .where((instant <= received) & (received < deadline))
         .withWatermark("ts", f"{grace_seconds} seconds")
-        .groupBy(F.window("ts", "1 day"), "id", "hash", "mess")
-        .agg(F.sum("rtcnt").alias("rtcnt"))
+        .groupBy(F.window("ts", "1 day"), "id")
+        .agg(F.sum("rtcnt").alias("rtcnt"), *[F.min(text).alias(text) for text in ("hash", "mess")])
         .withColumn(DAY, day_of(F.col("window.start")))
     )
 
-    def append_entries(posts: DataFrame, label: str) -> None:
-        Journal(index).append(term_index(posts, shard_digits_for(posts)), label)
+    def append_entries(posts: DataFrame, label: BatchLabel) -> None:
+        Journal(index).append(term_index(posts, work_digits_for(posts)), label)
 
     return run.each_stateful_batch(closed_posts, append_entries)

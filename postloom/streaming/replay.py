@@ -1,63 +1,96 @@
 """Playing a captured feed through a streaming job."""
 
-from collections.abc import Callable, Iterator
+import dataclasses
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from postloom.execution import estimated_bytes, spread
 from postloom.sources.feed import read_statuses
-from postloom.streaming.runner import StreamRun
+from postloom.sources.locations import locate
+from postloom.streaming.runner import RunningJob, StreamRun, wait_until_idle
 
 _BYTES_PER_CORE = 128 << 20
 _MOST_STRETCHES = 1_000
+_STRETCH = "stretch"
+
+Starter = Callable[[DataFrame, StreamRun], RunningJob]
 
 
 class Replay:
     """Lands rows with a ``received_at`` as Parquet files, stretch by stretch in arrival order.
 
-    A stretch becomes one batch, after which the job stops. There are at least ``least_stretches``,
-    and more if that keeps a batch at a size that the cluster reads in a wave or two of tasks.
+    The rows are written once, into a folder per stretch, and landing one is a rename. A stretch
+    becomes one batch. There are at least ``least_stretches``, and more if that keeps a batch at a
+    size that the cluster reads in a wave or two of tasks. The job is stopped and resumed once:
+    in the middle, or after the rows received up to ``pause_micros``.
     """
 
-    def __init__(self, captured: DataFrame, folder: str, least_stretches: int = 2):
-        cores = captured.sparkSession.sparkContext.defaultParallelism
-        by_size = estimated_bytes(captured) // (cores * _BYTES_PER_CORE)
-        self.n_stretches = min(max(least_stretches, by_size, 2), _MOST_STRETCHES)
+    def __init__(
+        self,
+        captured: DataFrame,
+        folder: str,
+        least_stretches: int = 2,
+        pause_micros: int | None = None,
+    ):
+        spark = captured.sparkSession
+        cores = spark.sparkContext.defaultParallelism
         self.captured = captured
         self.landing_path = f"{folder}/landing"
         self.run = StreamRun(f"{folder}/checkpoint", state_partitions=cores)
 
+        by_size = estimated_bytes(captured) // (cores * _BYTES_PER_CORE)
+        cuts = self._even_cuts(min(max(least_stretches, by_size, 2), _MOST_STRETCHES))
+        pause = cuts[len(cuts) // 2] if pause_micros is None else pause_micros
+        cuts = sorted({*cuts, pause})
+        resumed_at = bisect_left(cuts, pause) + 1
+        self.halves = range(resumed_at), range(resumed_at, len(cuts) + 1)
+
+        self._waiting = locate(spark, f"{folder}/waiting")
+        self._landing = locate(spark, self.landing_path)
+        numbered = captured.withColumn(_STRETCH, _place_among(F.unix_micros("received_at"), cuts))
+        # Without a shuffle, each task of a large input would leave a file in every stretch.
+        self._write(numbered.hint("rebalance", _STRETCH) if by_size > 2 else spread(numbered))
+        self._landing.make_folder()
+
     def stream(self) -> DataFrame:
         """The landed rows as a stream."""
-        reader = self.captured.sparkSession.readStream
-        return reader.schema(self.captured.schema).parquet(self.landing_path)
-
-    def landings(self) -> Iterator[None]:
-        """Land one more stretch at each turn."""
-        for stretch in self._stretches():
-            self._land(spread(stretch))
-            yield
-
-    def play(self, start: Callable[[DataFrame, StreamRun], StreamingQuery]) -> None:
-        """Land each stretch and ``start`` the job on it, which resumes from the stop before."""
-        for _ in self.landings():
+        reader = self.captured.sparkSession.readStream.schema(self.captured.schema)
+        return reader.parquet(self.landing_path, recursiveFileLookup=True)
+
+    def play(self, start: Starter) -> None:
+        """``start`` the job on the first half, and again on the second."""
+        for half in self.halves:
+            self.play_half(half, start)
+
+    def play_half(self, stretches: range, start: Starter) -> None:
+        """``start`` the job, feed it one of the ``halves``, and stop it."""
+        if len(stretches) == 1:
+            self._land(stretches[0])
             start(self.stream(), self.run).awaitTermination()
+            return
+        job = start(self.stream(), dataclasses.replace(self.run, interval="200 milliseconds"))
+        try:
+            for stretch in stretches:
+                self._land(stretch)
+                wait_until_idle(job)
+        finally:
+            job.stop()
 
-    def _stretches(self) -> Iterator[DataFrame]:
-        shares = [number / self.n_stretches for number in range(1, self.n_stretches)]
-        arrival, not_landed = F.col("received_at"), F.lit(True)
-        accuracy = 20 * self.n_stretches
-        cuts = self.captured.agg(F.percentile_approx(F.unix_micros(arrival), shares, accuracy))
-        for micros in sorted(set(cuts.first()[0] or ())):
-            cut = F.timestamp_micros(F.lit(micros))
-            yield self.captured.where(not_landed & (arrival <= cut))
-            not_landed = arrival > cut
-        yield self.captured.where(not_landed)
+    def _even_cuts(self, n_stretches: int) -> list[int]:
+        shares = [number / n_stretches for number in range(1, n_stretches)]
+        cuts = F.percentile_approx(F.unix_micros("received_at"), shares, 20 * n_stretches)
+        return self.captured.agg(cuts).first()[0] or [0]
 
-    def _land(self, stretch: DataFrame) -> None:
-        stretch.write.mode("append").parquet(self.landing_path)
+    def _write(self, numbered: DataFrame) -> None:
+        numbered.write.partitionBy(_STRETCH).parquet(self._waiting.path)
+
+    def _land(self, stretch: int) -> None:
+        folder = self._waiting / f"{_STRETCH}={stretch}"
+        if folder.exists():
+            folder.move_to(self._landing / str(stretch))
 
 
 class LineReplay(Replay):
@@ -67,5 +100,15 @@ class LineReplay(Replay):
         """The landed lines as a stream of decoded statuses."""
         return read_statuses(self.captured.sparkSession, self.landing_path, streaming=True)
 
-    def _land(self, stretch: DataFrame) -> None:
-        stretch.select("line").write.mode("append").text(self.landing_path)
+    def _write(self, numbered: DataFrame) -> None:
+        numbered.select("line", _STRETCH).write.partitionBy(_STRETCH).text(self._waiting.path)
+
+
+def _place_among(value: Column, cuts: Sequence[int], below: int = 0) -> Column:
+    """How many of the ascending cuts are less than the value, by bisection."""
+    if not cuts:
+        return F.lit(below)
+    middle = len(cuts) // 2
+    lower = _place_among(value, cuts[:middle], below)
+    upper = _place_among(value, cuts[middle + 1 :], below + middle + 1)
+    return F.when(value <= cuts[middle], lower).otherwise(upper)

@@ -2,19 +2,38 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postloom.execution import cached, session_setting
+from postloom.sources.journal import BatchLabel
 
 # Gets the rows of a batch and a label that is the same if the batch is replayed after a stop.
-BatchHandler = Callable[[DataFrame, str], object]
+BatchHandler = Callable[[DataFrame, BatchLabel], object]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+class RunningJob(Protocol):
+    """A streaming query, or a service that is handled like one."""
+
+    def processAllAvailable(self) -> None: ...
+
+    def awaitTermination(self) -> object: ...
+
+    def stop(self) -> None: ...
+
+
+def wait_until_idle(job: RunningJob) -> None:
+    """Wait until a job has handled every file that has landed by now."""
+    # The first wait can be ended by a look at the folder that began before the last file came.
+    job.processAllAvailable()
+    job.processAllAvailable()
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """How a stream runs.
@@ -42,7 +61,7 @@ class StreamRun:
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             # Batch numbers start over on a new checkpoint, which also gets a new query id.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}-{batch_id}")
+            handle(batch, BatchLabel(query_id, batch_id))
 
         return self._start(rows, rows.writeStream.outputMode(output_mode).foreachBatch(run_batch))
 
@@ -52,7 +71,7 @@ class StreamRun:
         """Call ``handle`` with every batch that has rows, which it may read several times."""
         adaptive = rows.sparkSession.conf.get(_ADAPTIVE)
 
-        def compute_then_handle(batch: DataFrame, label: str) -> None:
+        def compute_then_handle(batch: DataFrame, label: BatchLabel) -> None:
             # State is saved only when a batch is computed in full, hence the count. After that
             # the work is ordinary, and can have the adaptive execution that state rules out.
             with cached(batch):

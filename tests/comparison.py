@@ -1,4 +1,4 @@
-"""Comparing a query's result with its SQL statement, as run by DuckDB."""
+"""Comparing results with their SQL statements, as run by DuckDB, and tables with a fresh build."""
 
 import math
 from collections import Counter
@@ -8,15 +8,17 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postloom.sources.dataset import TABLE_SCHEMAS, table_path
+from postloom.plans.daily import DailyJob
+from postloom.sources.scratch import scratch_path
+from postloom.sources.warehouse import Warehouse
+from tests.builders import rows_of
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -32,6 +34,17 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
         assert all(map(_close, got, wanted)), f"got {got}, wanted {wanted}"
 
 
+def assert_as_if_built_anew(job: DailyJob, days: list[str]) -> None:
+    """The four tables and the backup hold just what a first run of the daily job would give."""
+    path, layout = scratch_path(job.raw.spark, "fresh"), job.warehouse.layout
+    fresh = Warehouse(job.raw.spark, path, None, type(job.raw), layout)
+    DailyJob(job.raw, fresh, job.lexicon).run(days)
+    for name in fresh.tables:
+        assert rows_of(job.warehouse.read(name)) == rows_of(fresh.read(name)), name
+    assert rows_of(job.raw.at(job.backup_path).read()) == rows_of(job.raw.read(days))
+    assert not any(job.missing(days).values())
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 

@@ -40,6 +40,21 @@ def test_a_day_from_the_feed_to_a_search(spark, tmp_path, run, capsys):
         run("export", tmp_path / "raw")
 
 
+def test_collection_and_analysis_as_separate_commands(spark, tmp_path, run):
+    land_json(tmp_path / "feed", [status("big data"), status("tomorrow", at(days=1))])
+    run("collect", "--no-analysis")
+    run("backlog", "--output", tmp_path / "before")
+    run("analyse")
+    run("register")
+    run("backlog", "--output", tmp_path / "after")
+    run("reconcile", tmp_path / "settings.toml", "--output", tmp_path / "differences")
+    before, after, differences = (
+        rows_of(spark.read.parquet(str(tmp_path / name)))[:1]
+        for name in ("before", "after", "differences")
+    )
+    assert before + after + differences == [("20130102", 1, "missing"), ("20130102", 1, "current")]
+
+
 def test_upkeep_commands(spark, tmp_path, run, capsys):
     regretted = status("regret", id=1)
     feed = [status("kept"), regretted, status("", at(days=1)), {"delete": {"status": {"id": 1}}}]

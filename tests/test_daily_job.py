@@ -1,13 +1,16 @@
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from postloom.operators import postings
+from postloom.plans import daily
 from postloom.plans.archive import archive_days, restore_days
 from postloom.plans.daily import backfill, run_daily
 from postloom.settings import Settings, SettingsError
-from postloom.sources.warehouse import HASHTAG_INDEX, TABLE_NAMES, WORD_INDEX, Warehouse
+from postloom.sources.warehouse import HASHTAG_INDEX, SENTENCES, TABLE_NAMES, WORD_INDEX, Warehouse
 from tests.builders import data_files, digest, job_in, post, posts, rows_of, settings_in, spool_line
+from tests.comparison import assert_as_if_built_anew
 from tests.faults import Stop, stop_at_call
 
 MONDAY, TUESDAY = "20130107", "20130108"
@@ -50,9 +53,9 @@ def test_a_malformed_day_is_refused_before_anything_is_written(spark, tmp_path):
 def test_a_name_that_belongs_to_another_location_is_refused(spark, tmp_path):
     database = settings_in(tmp_path)["database"]
     for _ in range(2):
-        Warehouse(spark, f"{tmp_path}/it's here", database).mark_published(WORD_INDEX, [MONDAY])
+        Warehouse(spark, f"{tmp_path}/it's here", database).register(WORD_INDEX, [MONDAY])
     with pytest.raises(ValueError, match="already names"):
-        Warehouse(spark, f"{tmp_path}/elsewhere", database).mark_published(WORD_INDEX, [MONDAY])
+        Warehouse(spark, f"{tmp_path}/elsewhere", database).register(WORD_INDEX, [MONDAY])
 
 
 def test_backfill_builds_exactly_what_a_failure_left_undone(spark, tmp_path):
@@ -74,17 +77,60 @@ def test_backfill_builds_exactly_what_a_failure_left_undone(spark, tmp_path):
     new_catalog.sync_catalog()
     assert spark.table(f"{new_catalog.database}.sentences").count() == 2
     named_in_passing = Warehouse(spark, job.warehouse.path, f"{job.warehouse.database}_third")
-    named_in_passing.mark_published("sentences", [MONDAY])
+    named_in_passing.register("sentences", [MONDAY])
     assert named_in_passing.read("sentences").count() == 2
 
 
-def test_a_day_too_large_for_whole_lists_is_published_in_shards(spark, tmp_path, monkeypatch):
+def test_a_large_day_still_has_one_row_per_word(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(postings, "POSTS_PER_SHARD", 10)
     job = job_in(spark, tmp_path, [post(i, "big", MONDAY) for i in range(200)], backup_path=None)
     job.run([MONDAY])
-    lists = [listed for (listed,) in rows_of(job.warehouse.read(WORD_INDEX), "id")]
-    assert len(lists) == len({digest(i)[:2] for i in range(200)})
-    assert ",".join(lists) == ",".join(sorted(digest(i) for i in range(200)))
+    listed = ",".join(sorted(digest(i) for i in range(200)))
+    assert rows_of(job.warehouse.read(WORD_INDEX), "cnt", "id") == [(200, listed)]
+
+
+@pytest.mark.parametrize(
+    ("settings", "n_cleaned"),
+    [({}, 2), ({"index_layout": "sharded", "file_format": "tsv"}, 2), ({"index_layout": "counts"}, 3)],
+)
+def test_late_rows_are_merged_in_without_cleaning_the_old(spark, tmp_path, settings, n_cleaned):
+    job = job_in(spark, tmp_path, ROWS, **settings)
+    job.run([MONDAY, TUESDAY])
+    job.raw.append(posts(spark, [ROWS[0], post(3, "Big data is new", MONDAY, hash="Tag New")]))
+    with mock.patch.object(daily, "sentence_table", wraps=daily.sentence_table) as cleaning:
+        assert job.update([MONDAY, TUESDAY]) == dict.fromkeys(TABLE_NAMES, [MONDAY])
+    assert sum(call.args[0].count() for call in cleaning.call_args_list) == n_cleaned
+    assert_as_if_built_anew(job, [MONDAY, TUESDAY])
+
+
+def test_a_merge_that_is_stopped_counts_nothing_twice(spark, tmp_path):
+    job = job_in(spark, tmp_path, ROWS)
+    job.run([MONDAY])
+    job.raw.append(posts(spark, [ROWS[0]]))
+    with stop_at_call(Warehouse, "mark_published", 2), pytest.raises(Stop):
+        job.update([MONDAY])
+    job.update([MONDAY])
+    assert_as_if_built_anew(job, [MONDAY])
+
+
+def test_named_text_tables_read_every_field_as_it_is_and_follow_a_rerun(spark, tmp_path):
+    tags = ['"quoted', "\\N", "null", " back\\slash ", "#é😀", "\x00nul"]
+    rows = [post(n, "007", MONDAY, hash=tag) for n, tag in enumerate(tags)]
+    job = job_in(spark, tmp_path, [*rows, ROWS[1]], file_format="tsv", backup_path=None)
+    job.run([MONDAY, TUESDAY])
+    sentences = f"{job.warehouse.database}.sentences"
+    mondays = f"SELECT mess, hash, rtcnt FROM {sentences} WHERE yymmdd = '{MONDAY}'"
+    assert rows_of(spark.sql(mondays)) == sorted(("007", tag.lower(), None) for tag in tags)
+    assert ("\\N",) in rows_of(job.warehouse.read(HASHTAG_INDEX), "word")
+
+    other_day = {f: t for f, t in data_files(job.warehouse.path).items() if TUESDAY in str(f)}
+    job.raw.replace(posts(spark, [post(9, "again", MONDAY, rtcnt=1)]), [MONDAY])
+    job.run([MONDAY])
+    job.warehouse.register_stored_days()
+    assert rows_of(spark.sql(mondays)) == [("again", None, 1)]
+    assert job.warehouse.read(SENTENCES).count() == 2
+    assert job.warehouse.read(HASHTAG_INDEX).collect() == []
+    assert other_day.items() <= data_files(job.warehouse.path).items()
 
 
 def test_text_days_are_backed_up_byte_for_byte(spark, tmp_path):

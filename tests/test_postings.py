@@ -1,8 +1,9 @@
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from postloom.operators import postings
-from postloom.operators.postings import inverted_index, shard_digits_for, unite_entries
+from postloom.operators.postings import IndexLayout, inverted_index, unite_entries, work_digits_for
 from tests.builders import digest, frame, post, posts, rows_of
 
 
@@ -18,10 +19,10 @@ def index_of(occurrences, keys=("key",), **options):
     return inverted_index(occurrences, keys, "post", "weight", **options)
 
 
-@pytest.mark.parametrize("digits", [0, 1])
+@pytest.mark.parametrize("digits", [0, 1, 3])
 def test_entries_list_each_id_once_and_sum_every_weight(occurrences, digits):
     rows = occurrences.collect()
-    entries = index_of(occurrences, shard_digits=digits).collect()
+    entries = index_of(occurrences, work_digits=digits).collect()
     assert len(entries) == 3
     for key, cnt, listed, rtcnt in entries:
         ids = sorted({row.post for row in rows if row.key == key})
@@ -35,15 +36,15 @@ def test_doubling_the_input_doubles_only_the_weights(occurrences):
     assert rows_of(doubled) == rows_of(expected)
 
 
-@pytest.mark.parametrize("digits", [0, 1])
+@pytest.mark.parametrize("digits", [0, 1, 3])
 def test_any_ids_are_listed_in_code_point_order(spark, digits):
     ids = ["b", "a b", "a", "é", "Z", "\U0001f600", "\uff21", " ", None]
     rows = frame(spark, [("k", value, 1) for value in ids], "key string, post string, weight int")
     expected = ("k", 8, ",".join(sorted(ids[:-1])), 9)
-    assert rows_of(index_of(rows, shard_digits=digits)) == [expected]
+    assert rows_of(index_of(rows, work_digits=digits)) == [expected]
 
 
-@pytest.mark.parametrize("posts_per_shard", [1_000_000, 20])
+@pytest.mark.parametrize("posts_per_shard", [1_000_000, 20, 1])
 def test_finer_entries_unite_into_the_whole_ones(occurrences, monkeypatch, posts_per_shard):
     monkeypatch.setattr(postings, "POSTS_PER_SHARD", posts_per_shard)
     finer = index_of(occurrences, ["key", "side"])
@@ -53,20 +54,30 @@ def test_finer_entries_unite_into_the_whole_ones(occurrences, monkeypatch, posts
     assert rows_of(overlapping.drop("rtcnt")) == rows_of(index_of(occurrences).drop("rtcnt"))
 
 
-def test_only_long_lists_are_split_into_rows(spark, monkeypatch):
-    monkeypatch.setattr(postings, "POSTS_PER_SHARD", 4_000)
-    key = "CASE WHEN id < 80000 THEN 'hot' WHEN id < 90000 THEN NULL ELSE string(id % 5) END AS key"
-    occurrences = spark.range(100_000).selectExpr(key, "md5(string(id)) AS post", "1 AS weight")
-    split = index_of(occurrences, shard_digits=2)
-    n_rows = dict(split.groupBy("key").count().collect())
-    assert n_rows == {"hot": 256, None: 16} | dict.fromkeys("01234", 1)
+@pytest.mark.parametrize("digits", [0, 1, 3])
+def test_only_the_layout_decides_the_shape(spark, digits):
+    ids = ["0a", "0a", "0b", "f1"]
+    rows = frame(spark, [("k", value, 2) for value in ids], "key string, id string, rtcnt int")
 
-    monkeypatch.undo()
-    assert rows_of(unite_entries(split, ["key"])) == rows_of(index_of(occurrences))
+    def entries(*layout):
+        return rows_of(IndexLayout(*layout).entries(rows, ["key"], digits))
+
+    assert entries("whole") == [("k", 3, "0a,0b,f1", 8)]
+    assert entries("counts") == [("k", 3, None, 8)]
+    assert entries("sharded") == [("k", 0, 2, "0a,0b", 6), ("k", 15, 1, "f1", 2)]
+    assert [row[1] for row in entries("sharded", 2)] == [10, 11, 241]
+
+
+def test_a_list_that_cannot_fit_in_a_row_is_refused(occurrences, monkeypatch):
+    monkeypatch.setattr(postings, "MAX_LIST_BYTES", 200 * 33)
+    assert len(index_of(occurrences).collect()) == 3
+    monkeypatch.setattr(postings, "MAX_LIST_BYTES", 200 * 33 - 1)
+    with pytest.raises(SparkRuntimeException, match="'sharded' or the 'counts' layout"):
+        index_of(occurrences).collect()
 
 
 @pytest.mark.parametrize(("n_posts", "digits"), [(2, 0), (3, 1), (32, 1), (33, 2), (513, 3)])
-def test_the_largest_day_decides_on_the_shards(spark, monkeypatch, n_posts, digits):
+def test_the_largest_day_decides_how_the_work_is_cut(spark, monkeypatch, n_posts, digits):
     monkeypatch.setattr(postings, "POSTS_PER_SHARD", 2)
     rows = [post(i) for i in range(n_posts)] + [post(i, day="20130103") for i in range(2)]
-    assert shard_digits_for(posts(spark, rows)) == digits
+    assert work_digits_for(posts(spark, rows)) == digits

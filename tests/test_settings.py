@@ -31,7 +31,8 @@ def test_all_missing_settings_are_named():
         ({"backup_path": "/data/raw/copy"}, "backup_path must not be or lie inside raw_path"),
         ({"rows_per_file": 0}, "positive"),
         ({"file_format": "xml"}, "file_format"),
-        ({"file_format": "tsv"}, "only Parquet"),
+        ({"index_layout": "split"}, "index_layout"),
+        ({"shard_digits": 0}, "shard_digits"),
         ({"database": "a`b"}, "database"),
     ],
 )

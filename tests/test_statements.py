@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from postloom.operators import postings
 from postloom.queries import all_queries, streams
 from postloom.queries.statements import stated_queries, statement
 from postloom.streaming.replay import Replay
@@ -13,7 +14,10 @@ from tests.comparison import assert_same_table, run_sql
 # The queries that take another way when a lookup table is too large to broadcast.
 WITH_LOOKUPS = [
     "frequent_phrases",
+    "hashtag_groups",
+    "hashtag_keywords",
     "hashtag_pairs",
+    "markov_sentences",
     "migrate_spool",
     "noun_descriptions",
     "pattern_shapes",
@@ -25,6 +29,13 @@ WITH_LOOKUPS = [
     "search_words",
 ]
 
+WITH_POSTING_LISTS = """
+    apply_delete_notices backfill_days collect_and_index daily_index_stream hashtag_index
+    inverted_index mention_index merge_word_index origin_index pattern_index
+    pattern_index_without_dots publish_day purge_flooding_authors refresh_late_days run_daily
+    run_daily_tsv weekly_indexes word_index word_index_sharded
+""".split()
+
 WITH_WATERMARKS = [
     "author_sessions_stream",
     "daily_index_stream",
@@ -52,6 +63,13 @@ def test_query_matches_without_broadcasts(spark, awkward_data, no_broadcasts, na
     assert matching_rows(spark, awkward_data, name) > 0
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("name", WITH_POSTING_LISTS)
+def test_query_matches_when_days_count_as_very_large(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(postings, "POSTS_PER_SHARD", 1)
+    assert matching_rows(spark, awkward_data, name) > 0
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", WITH_WATERMARKS)
 def test_stream_matches_however_it_is_cut(spark, awkward_data, monkeypatch, name):

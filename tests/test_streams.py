@@ -8,27 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postloom import schemas
-from postloom.settings import ServiceSettings
 from postloom.sources.locations import NewFolder
 from postloom.sources.tables import raw_table
-from postloom.sources.warehouse import WORD_INDEX, Warehouse
+from postloom.sources.warehouse import WORD_INDEX
 from postloom.streaming import collector, counts
 from postloom.streaming.daily_index import daily_index_stream, term_index_table
 from postloom.streaming.deletions import deleted_posts_stream
+from postloom.streaming.replay import Replay
 from postloom.streaming.runner import StreamRun
 from postloom.streaming.sessions import SESSIONS, author_sessions_stream, read_sessions
-from tests.builders import (
-    arrow_table,
-    at,
-    data_files,
-    delivery,
-    job_in,
-    land_json,
-    post,
-    rows_of,
-    settings_in,
-    status,
-)
+from tests.builders import arrow_table, at, data_files, delivery, job_in, post, rows_of
 from tests.faults import stop_at_call
 
 
@@ -74,69 +63,21 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(spark, tmp_p
     assert rows_of(raw.read(), "mess") == [("a",), ("b",)]
 
 
-def service_in(folder, **changes):
-    return ServiceSettings(
-        **settings_in(folder, interval="100 milliseconds") | changes,
-        feed_path=str(folder / "feed"),
-        checkpoint_path=str(folder / "checkpoint"),
-        language="en",
-        rows_per_file=10,
-    )
-
-
-def test_the_service_publishes_a_day_when_it_rolls_over(spark, tmp_path):
-    feed, settings = tmp_path / "feed", service_in(tmp_path)
-    sentences = f"{settings.database}.sentences"
-
-    land_json(feed, [status("first day"), "<h1>made-up error page</h1>"])
-    service = collector.collect_and_index(spark, settings)
-    service.processAllAvailable()
-    assert not spark.catalog.tableExists(sentences)
-
-    with stop_at_call(Warehouse, "publish"), pytest.raises(StreamingQueryException):
-        land_json(feed, [status("second day", at(days=1))])
-        service.processAllAvailable()
-
-    service = collector.collect_and_index(spark, settings)
-    try:
-        service.processAllAvailable()
-        assert rows_of(spark.table(sentences), "mess") == [("first day",)]
-        land_json(feed, [status("late")])
-        service.processAllAvailable()
-    finally:
-        service.stop()
-    for stored in spark.table(sentences), raw_table(spark, settings.backup_path).read():
-        assert rows_of(stored, "mess") == [("first day",), ("late",)]
-
-
-def test_deferred_late_rows_are_published_at_the_next_rollover(spark, tmp_path):
-    feed, settings = tmp_path / "feed", service_in(tmp_path, defer_late_rows=True, backup_path=None)
-    batches = [[status("late")], [status("third", at(days=2))]]
-    published = []
-
-    land_json(feed, [status("first"), status("second", at(days=1))])
-    service = collector.collect_and_index(spark, settings)
-    try:
-        service.processAllAvailable()
-        for batch in batches:
-            land_json(feed, batch)
-            service.processAllAvailable()
-            published.append(rows_of(spark.table(f"{settings.database}.sentences"), "mess"))
-    finally:
-        service.stop()
-    assert published == [[("first",)], [("first",), ("late",), ("second",)]]
-
-
-def test_the_service_can_keep_every_table_as_text(spark, tmp_path):
-    settings = service_in(tmp_path, file_format="tsv", database=None, interval=None)
-    land_json(tmp_path / "feed", [status("Big\tdata", retweet_count=2), status("", at(days=1))])
-    collector.collect_and_index(spark, settings).awaitTermination()
-
-    (raw_line,) = [file.read_text() for file in data_files(settings.backup_path)]
-    post_id, rest = raw_line.split("\t", 1)
-    assert rest == "ann\t\t\t\t120000\t\t\t2\tBig data\n"
-    sentences = data_files(f"{settings.tables_path}/sentences")
-    assert [file.read_text() for file in sentences] == [f"{post_id}\tbig data\t\t2\n"]
+def test_a_replay_reads_its_input_up_front_and_restarts_once(spark, tmp_path):
+    rows = [(number, 1, at(seconds=number * 7 % 40), "") for number in range(40)]
+    captured = tmp_path / "captured.parquet"
+    pq.write_table(arrow_table(rows, schemas.STREAM_LINES), captured)
+    replay = Replay(spark.read.parquet(str(captured)), str(tmp_path / "replay"), least_stretches=5)
+    captured.write_bytes(b"damaged on purpose, so that another scan would fail")
+    starts, batches = [], []
+
+    def start(stream, run):
+        starts.append(run)
+        return run.each_batch(stream, lambda batch, _: batches.append(rows_of(batch, "received_at")))
+
+    replay.play(start)
+    assert (len(starts), len(batches)) == (2, 5)
+    assert sum(batches, []) == [(at(seconds=second),) for second in range(40)]
 
 
 def test_late_rows_rebuild_only_their_day_even_if_replayed(spark, tmp_path):
@@ -192,7 +133,7 @@ def test_open_windows_are_stored_and_closed_ones_leave_the_state(spark, tmp_path
 
 
 def test_totals_count_a_replayed_batch_once(spark, tmp_path):
-    table = counts.hashtag_totals_table(spark, str(tmp_path / "totals"))
+    table = counts.HashtagTotals(spark, str(tmp_path / "totals"))
     feeder = Feeder(spark, tmp_path, partial(counts.hashtag_totals_stream, table=table))
     feeder.feed(delivery("newest", tags=["t"]))
     ((newest_id,),) = rows_of(table.read(), "last_id")
@@ -202,6 +143,17 @@ def test_totals_count_a_replayed_batch_once(spark, tmp_path):
     assert totals == [("t", 2, 3, at(days=-5), at(), newest_id)]
 
 
+def test_totals_are_appended_to_and_only_now_and_then_folded(spark, tmp_path):
+    totals = counts.HashtagTotals(spark, str(tmp_path / "totals"), n_buckets=1, fold_every=2)
+    feeder = Feeder(spark, tmp_path, partial(counts.hashtag_totals_stream, table=totals))
+    stored = []
+    for _ in range(3):
+        feeder.feed(delivery("", tags=["t"]))
+        stored.append(data_files(totals.table.path))
+    assert stored[0].items() < stored[1].items()
+    assert rows_of(totals.table.read(), "tag", "uses") == [("t", 3)]
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     path = str(tmp_path / "sessions")
     feeder = Feeder(spark, tmp_path, partial(author_sessions_stream, path=path))

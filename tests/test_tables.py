@@ -1,15 +1,18 @@
 """Partitioned tables, their text form, and changes that are stopped halfway."""
 
 from pathlib import Path
+from threading import Barrier
+from unittest import mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from postloom.execution import session_setting
-from postloom.sources.journal import Journal
+from postloom.sources.journal import BatchLabel, Journal
 from postloom.sources.locations import Location
-from postloom.sources.scratch import scratch_path
+from postloom.sources.scratch import ScratchTables, scratch_path
 from postloom.sources.tables import PartitionedTable, raw_table
 from postloom.sources.tsv import raw_tsv_table
 from tests.builders import data_files, digest, post, posts, rows_of
@@ -104,7 +107,7 @@ def test_a_labelled_append_happens_once(spark, table):
 
 
 @pytest.mark.parametrize(
-    ("method", "call"), [("write_text", 1), ("move_to", 2), ("write_text", 2), ("write_text", 3)]
+    ("method", "call"), [("move_to", 2), *[("write_text", call) for call in range(1, 5)]]
 )
 def test_an_append_that_is_stopped_anywhere_is_completed_once(spark, table, method, call):
     rows = posts(spark, [post(3, "new", MONDAY), post(4, "new", TUESDAY)])
@@ -114,6 +117,25 @@ def test_an_append_that_is_stopped_anywhere_is_completed_once(spark, table, meth
     assert texts(table) == [(day, mess) for day in (MONDAY, TUESDAY) for mess in ("new", "old")]
 
 
+def test_a_stream_keeps_one_receipt_for_all_its_batches(spark, table):
+    for number in 0, 1, 1, 2, 0:
+        Journal(table).append(posts(spark, [post(3, "new", MONDAY)]), BatchLabel("feed", number))
+    assert texts(table).count((MONDAY, "new")) == 3
+    assert [file.name for file in Path(table.path).glob("_journal/applied/*.json")] == ["feed.json"]
+
+
+def test_files_of_one_day_are_moved_side_by_side(spark, table):
+    move, two_at_once = Location.move_to, Barrier(2, timeout=60)
+
+    def move_in_company(source, target):
+        two_at_once.wait()
+        move(source, target)
+
+    with mock.patch.object(Location, "move_to", move_in_company):
+        Journal(table).append(posts(spark, [post(i, day=MONDAY) for i in range(96)]).coalesce(1))
+    assert table.read().count() == 98
+
+
 def test_a_rewrite_that_is_stopped_loses_nothing_and_counts_once(table):
     def exclaim(rows):
         return rows.withColumn("mess", F.concat("mess", F.lit("!")))
@@ -131,3 +153,12 @@ def test_a_rewrite_that_is_stopped_loses_nothing_and_counts_once(table):
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     assert scratch_path(spark, "example").startswith(shared)
+
+
+def test_scratch_tables_go_once_they_are_replaced_or_their_block_ends(spark):
+    with ScratchTables() as scratch:
+        first = scratch.store(spark.range(3, numPartitions=1))
+        second = scratch.replace(first, first.selectExpr("id + 1 AS id"))
+        old, new = (Path(urlparse(step.inputFiles()[0]).path) for step in (first, second))
+        assert (old.exists(), rows_of(second)) == (False, [(1,), (2,), (3,)])
+    assert not new.exists()

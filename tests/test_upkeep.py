@@ -17,7 +17,7 @@ from postloom.queries.jobs import compact_raw
 from postloom.sources.tables import raw_table
 from postloom.sources.warehouse import SENTENCES, WORD_INDEX
 from tests.builders import at, data_files, digest, frame, job_in, post, posts, rows_of, spool_line
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_as_if_built_anew, assert_same_table, run_sql
 from tests.faults import Stop, lose_day_while_replacing
 
 SUNDAY, MONDAY, TUESDAY = "20130106", "20130107", "20130108"
@@ -137,6 +137,37 @@ def test_withdrawn_rows_leave_every_copy_and_only_their_days_change(spark, tmp_p
     assert data_files(str(tmp_path)) == files
 
 
+def test_corrections_outlast_late_rows_redeliveries_and_rebuilds(spark, tmp_path):
+    flood = [post(i, "buy it now", MONDAY, name="bot") for i in range(2)]
+    regret, late = post(5, "regret", MONDAY, status_id=5), post(7, "late", MONDAY)
+    twins = [post(6, "twin", MONDAY, status_id=number, rtcnt=1) for number in (6, 60)]
+    job = job_in(spark, tmp_path, [*flood, regret, *twins])
+    job.run([MONDAY])
+    purge_flooding_authors(job)
+    apply_delete_notices(job, frame(spark, [(5,), (6,), (8,)], "deleted_id long"))
+    assert rows_of(job.warehouse.read(WORD_INDEX), "word", "rtcnt") == [("twin", 1)]
+    assert not any(job.missing([MONDAY]).values())
+
+    foretold = post(8, "withdrawn before it came", MONDAY, status_id=8)
+    job.raw.append(frame(spark, [regret, foretold, flood[0], late], schemas.STORED_RAW))
+    for bring_up_to_date in job.update, job.run:
+        bring_up_to_date([MONDAY])
+        assert set(rows_of(job.warehouse.entries(), "term")) == {("late",), ("twin",)}
+        assert set(rows_of(job.raw.at(job.backup_path).read(), "status_id")) == {(None,), (60,)}
+
+
+@pytest.mark.parametrize("published_before", [False, True])
+def test_merging_a_batch_never_passes_for_the_daily_job(spark, tmp_path, published_before):
+    job = job_in(spark, tmp_path, [post(1, "stored", MONDAY)])
+    job.run([MONDAY] * published_before)
+    batch = posts(spark, [post(2, "merged", MONDAY, rtcnt=1)])
+    merge_into_word_index(job.warehouse, batch, job.lexicon, "batch")
+    assert job.missing([MONDAY])[WORD_INDEX] == ([] if published_before else [MONDAY])
+    job.raw.append(batch)
+    job.update([MONDAY])
+    assert_as_if_built_anew(job, [MONDAY])
+
+
 def test_stored_indexes_are_merged_and_rolled_up_without_the_posts(spark, tmp_path):
     rows = [post(1, "big", day, rtcnt=1) for day in (SUNDAY, MONDAY)]
     job = job_in(spark, tmp_path, rows, backup_path=None)
@@ -201,3 +232,14 @@ def test_broken_feed_lines_are_quarantined_unchanged(spark, tmp_path):
     for _ in range(2):
         audit_feed(frame(spark, lines, schemas.STREAM_LINES), quarantine)
     assert Counter(rows_of(quarantine.read(), "line_id", "line")) == {(2, ' {"text": '): 1}
+
+
+def test_a_line_cannot_pass_as_complete_by_closing_or_continuing_its_envelope(spark, tmp_path):
+    # All lines but the first are broken on purpose.
+    whole = '{"text":"a","user":{"lang":"en"}}'
+    tails = ["", ',"x":1', ',"closed":true} junk', f",{whole}", ",{}]} junk", '],"x":[1', "]}", ","]
+    lines = [(number, 7, at(), whole + tail) for number, tail in enumerate(tails)]
+    lines += [(20, 7, at(), f"[{whole}]"), (21, 7, at(), "null"), (22, 7, at(), '{"x":[1')]
+    quarantine = broken_lines_table(spark, str(tmp_path))
+    report = audit_feed(frame(spark, lines, schemas.STREAM_LINES), quarantine)
+    assert rows_of(report, "n_kept", "n_broken") == [(1, len(lines) - 1)]
