@@ -1,19 +1,17 @@
-"""Answers to the saved searches and the tracked terms."""
+"""Answers to the saved searches and the tracked terms. A search first publishes its index."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.operators.posts import post_words
-from postloom.operators.terms import term_counts
-from postloom.operators.text import split_words
-from postloom.schemas import DAY
-from postloom.search import hashtags, patterns, phrases, words
+from postloom.queries.staging import job_on_raw_posts
+from postloom.search import phrases, words
+from postloom.search.published import PublishedSearch
 from postloom.sources.dataset import load
+from postloom.sources.warehouse import HASHTAG_INDEX, PATTERN_INDEX, WORD_INDEX
 
 
 def search_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word search, the posts with all wanted and none of the excluded words."""
-    postings = post_words(load(spark, data_dir, "raw_posts"), "name", "rtcnt")
-    return words.search_words(postings, load(spark, data_dir, "searches"))
+    return _search_in(WORD_INDEX, spark, data_dir).words(load(spark, data_dir, "searches"))
 
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,23 +22,26 @@ def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per phrase search, the posts in which its words stand next to each other, in order."""
-    raw = load(spark, data_dir, "raw_posts")
-    return phrases.search_phrase(raw, load(spark, data_dir, "searches"))
+    return _search_in(WORD_INDEX, spark, data_dir).phrase(load(spark, data_dir, "searches"))
 
 
 def search_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per three-word search, the ten most used patterns that fill its gaps."""
-    entries = term_counts(load(spark, data_dir, "raw_posts"), ["pattern"], by=[DAY])
-    return patterns.search_patterns(split_words(entries, "term"), load(spark, data_dir, "searches"))
+    return _search_in(PATTERN_INDEX, spark, data_dir).pattern(load(spark, data_dir, "searches"))
 
 
 def search_hashtag_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hashtag search, the twenty most reposted posts."""
-    raw = load(spark, data_dir, "raw_posts")
-    return hashtags.search_hashtag_posts(raw, load(spark, data_dir, "searches"))
+    return _search_in(HASHTAG_INDEX, spark, data_dir).hashtag(load(spark, data_dir, "searches"))
 
 
 def term_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a tracked word or phrase, with the words on either side."""
     raw = load(spark, data_dir, "raw_posts")
     return phrases.term_concordance(raw, load(spark, data_dir, "track_terms"))
+
+
+def _search_in(index: str, spark: SparkSession, data_dir: str) -> PublishedSearch:
+    job = job_on_raw_posts(spark, data_dir)
+    job.build({index: job.raw.partitions()})
+    return PublishedSearch(job.raw, job.warehouse)

@@ -11,6 +11,11 @@ from postloom.search.saved import SCOPE, covers_day, searches_of_kind
 ANY_WORD = "*"
 
 
+def pattern_searches(searches: DataFrame) -> DataFrame:
+    """The pattern searches that have exactly three ``pieces``."""
+    return searches_of_kind(searches, "pattern").where(F.size("pieces") == len(PATTERN_WORDS))
+
+
 def search_patterns(entries: DataFrame, searches: DataFrame, n: int = 10) -> DataFrame:
     """Per search, the ``n`` patterns with the most posts on the days that it covers.
 
@@ -18,7 +23,7 @@ def search_patterns(entries: DataFrame, searches: DataFrame, n: int = 10) -> Dat
     eight ways to place stars. Each entry is masked in the ways that are in use, which turns the
     wildcard match into a join on equal text.
     """
-    usable = searches_of_kind(searches, "pattern").where(F.size("pieces") == len(PATTERN_WORDS))
+    usable = pattern_searches(searches)
     stars = [F.col("pieces")[place] == ANY_WORD for place in range(len(PATTERN_WORDS))]
     masked = [
         F.concat_ws(" ", *[F.lit(ANY_WORD) if mask[i] else w for i, w in enumerate(PATTERN_WORDS)])

@@ -1,4 +1,8 @@
-"""Searching through the published indexes, so that only the listed posts are looked at."""
+"""Searching through the published indexes, so that only the listed posts are looked at.
+
+Only the days that some search covers are opened. Index files are sorted by term, so the searched
+words, given to the scan as a filter, skip most row groups. Raw days without a hit are not read.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,15 +13,19 @@ from pyspark.sql import functions as F
 from postloom.operators.joins import join_lookup
 from postloom.operators.postings import explode_postings
 from postloom.operators.posts import distinct_posts
-from postloom.schemas import DAY, POST_KEY
+from postloom.schemas import DAY, PATTERN_WORDS, POST_KEY
 from postloom.search.hashtags import search_hashtag_posts, searched_tags
-from postloom.search.patterns import search_patterns
+from postloom.search.patterns import ANY_WORD, pattern_searches, search_patterns
 from postloom.search.phrases import search_phrase
+from postloom.search.saved import covers_day
 from postloom.search.words import search_words, searched_words
 from postloom.sources.scratch import materialize
 from postloom.sources.tables import PartitionedTable
 from postloom.sources.warehouse import HASHTAG_INDEX, PATTERN_INDEX, WORD_INDEX, Warehouse
 
+# More words than this are in nearly every row group. The join alone then picks their entries.
+_MOST_WORDS_IN_FILTER = 2_000
+
 
 @dataclass(frozen=True)
 class PublishedSearch:
@@ -41,19 +49,44 @@ class PublishedSearch:
 
     def pattern(self, searches: DataFrame) -> DataFrame:
         """The most used patterns that fit each search."""
-        return search_patterns(self.warehouse.tables[PATTERN_INDEX].read(self.days), searches)
+        asked = pattern_searches(searches)
+        entries = self._covered_entries(PATTERN_INDEX, asked)
+        for place, column in enumerate(PATTERN_WORDS):
+            words = _few_values(asked.select(F.col("pieces")[place]))
+            if words is not None and ANY_WORD not in words:
+                entries = entries.where(F.col(column).isin(words))
+        return search_patterns(entries, searches)
 
     def hashtag(self, searches: DataFrame) -> DataFrame:
         """The most reposted posts of each searched tag."""
-        listed = materialize(self._postings(HASHTAG_INDEX, searched_tags(searches)))
+        listed = materialize(self.postings(HASHTAG_INDEX, searched_tags(searches)))
         return search_hashtag_posts(self._rows_of(listed), searches)
 
+    def postings(self, index: str, asked: DataFrame) -> DataFrame:
+        """The posts that an index lists for rows of ``word``, ``first_day`` and ``last_day``."""
+        self.warehouse.layout.require_lists("a search for posts")
+        entries = self._covered_entries(index, asked).select(DAY, "word", "id")
+        words = _few_values(asked.select("word"))
+        if words is None:
+            return explode_postings(entries.join(asked.select("word"), "word", "left_semi"))
+        return explode_postings(entries.where(F.col("word").isin(words)))
+
     def _word_hits(self, searches: DataFrame) -> DataFrame:
-        return search_words(self._postings(WORD_INDEX, searched_words(searches)), searches)
+        return search_words(self.postings(WORD_INDEX, searched_words(searches)), searches)
 
-    def _postings(self, index: str, words: DataFrame) -> DataFrame:
-        entries = self.warehouse.tables[index].read(self.days).select(DAY, "word", "id")
-        return explode_postings(entries.join(words.select("word"), "word", "left_semi"))
+    def _covered_entries(self, index: str, asked: DataFrame) -> DataFrame:
+        table = self.warehouse.tables[index]
+        stored = F.lit(list(table.partitions() if self.days is None else self.days))
+        bounds = asked.select("first_day", "last_day")
+        days = bounds.withColumn(DAY, F.explode(stored.cast("array<string>"))).where(covers_day())
+        return table.read(table.partitions_of(days))
 
     def _rows_of(self, posts: DataFrame) -> DataFrame:
-        return join_lookup(self.raw.read(self.days), posts.select(POST_KEY), POST_KEY, "left_semi")
+        rows = self.raw.read(self.raw.partitions_of(posts))
+        return join_lookup(rows, posts.select(POST_KEY), POST_KEY, "left_semi")
+
+
+def _few_values(column: DataFrame) -> list[str] | None:
+    """The distinct values of a table with one column, or ``None`` if they are too many to list."""
+    values = [value for (value,) in column.dropna().distinct().take(_MOST_WORDS_IN_FILTER + 1)]
+    return sorted(values) if len(values) <= _MOST_WORDS_IN_FILTER else None

@@ -31,12 +31,12 @@ def test_sentences_need_five_columns_and_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize(("shard_digits", "shuffles"), [(1, 2), (3, 1)])
-def test_an_index_is_first_shuffled_by_shard(spark, data_dir, shard_digits, shuffles):
-    plan = plan_of(pattern_index(sentence_table(load(spark, data_dir, "raw_posts")), shard_digits))
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == shuffles
-    assert "shard#" in exchanges[-1]
+@pytest.mark.parametrize("work_digits", [1, 3])
+def test_an_index_of_large_days_is_first_shuffled_in_pieces(spark, data_dir, work_digits):
+    plan = plan_of(pattern_index(sentence_table(load(spark, data_dir, "raw_posts")), work_digits))
+    whole, in_pieces = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "_piece#" in in_pieces
+    assert "_piece#" not in whole
 
 
 def test_an_index_of_small_days_needs_one_shuffle(spark, data_dir):
@@ -62,9 +62,7 @@ def test_the_lexicon_is_broadcast_only_if_it_is_small(spark, data_dir, request):
         "next_word_table",
         "noun_descriptions",
         "pattern_index_without_dots",
-        "search_patterns",
         "search_phrase",
-        "search_words",
         "term_counts",
         "trending_terms",
         "word_positions",
@@ -77,6 +75,12 @@ def test_texts_are_cleaned_once_and_inside_the_jvm(spark, data_dir, capsys, name
     assert not any(word in plan for word in ("Python", "CartesianProduct", "NestedLoop"))
 
 
+def test_a_pattern_search_reads_the_stored_index_without_its_lists(spark, data_dir):
+    result = all_queries()["search_patterns"](spark, data_dir)
+    assert any("/pattern_index/" in file for file in result.inputFiles())
+    assert not any(text in plan_of(result) for text in ("https?://", "id:string"))
+
+
 @pytest.mark.parametrize("name", ["sample_postings", "search_hashtag_posts", "trending_terms"])
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir, name):
     lines = plan_of(all_queries()[name](spark, data_dir)).splitlines()

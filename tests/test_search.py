@@ -1,36 +1,55 @@
-"""Searching through the published indexes gives what scanning the posts gives."""
+"""Searches go through the published indexes and read no more than they need."""
 
 import pytest
 
-from postloom.queries import search
-from postloom.queries.staging import job_on_raw_posts
+from postloom.schemas import SEARCHES
 from postloom.search.published import PublishedSearch
-from postloom.sources.dataset import load
-from tests.builders import rows_of
+from postloom.search.words import searched_words
+from postloom.sources.warehouse import WORD_INDEX
+from tests.builders import digest, frame, job_in, post, rows_of
 
-
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.001")
+SUNDAY, MONDAY, TUESDAY = "20130106", "20130107", "20130108"
+ROWS = [
+    post(1, "big data is fun", SUNDAY, hash="t"),
+    post(2, "big data is big", MONDAY, hash="t", name="ann", rtcnt=3),
+    post(3, "data", TUESDAY),
+]
+ASKED = [("words", "Big data"), ("phrase", "is big"), ("pattern", "big * is"), ("hashtag", "t")]
 
 
 @pytest.fixture(scope="module")
-def published(spark, data_dir):
-    job = job_on_raw_posts(spark, data_dir)
+def published(spark, tmp_path_factory):
+    job = job_in(spark, tmp_path_factory.mktemp("search"), ROWS, backup_path=None)
     job.run(job.raw.partitions())
     return PublishedSearch(job.raw, job.warehouse)
 
 
-@pytest.mark.parametrize(
-    ("through_index", "by_scan"),
-    [
-        (PublishedSearch.words, search.search_words),
-        (PublishedSearch.phrase, search.search_phrase),
-        (PublishedSearch.pattern, search.search_patterns),
-        (PublishedSearch.hashtag, search.search_hashtag_posts),
-    ],
-)
-def test_index_and_scan_agree(spark, data_dir, published, through_index, by_scan):
-    expected = rows_of(by_scan(spark, data_dir))
-    assert expected
-    assert rows_of(through_index(published, load(spark, data_dir, "searches"))) == expected
+@pytest.fixture
+def searches(spark):
+    return frame(spark, [(n, *asked, MONDAY, None) for n, asked in enumerate(ASKED)], SEARCHES)
+
+
+def days_read(result, table: str) -> set[str]:
+    return {file.split("yymmdd=")[1][:8] for file in result.inputFiles() if f"/{table}/" in file}
+
+
+def test_words_and_days_reach_the_scan_of_the_index(published, searches):
+    postings = published.postings(WORD_INDEX, searched_words(searches))
+    assert "PushedFilters: [In(word, [big,data])" in postings._jdf.queryExecution().toString()
+    assert days_read(postings, WORD_INDEX) == {MONDAY, TUESDAY}
+
+
+def test_only_raw_days_with_hits_are_read(published, searches):
+    for search in published.words, published.phrase, published.hashtag:
+        assert days_read(search(searches), "raw") == {MONDAY}
+
+
+@pytest.mark.parametrize("most_words", [0, 100])
+def test_hits_are_the_same_with_a_filter_and_with_a_join(
+    published, searches, monkeypatch, most_words
+):
+    monkeypatch.setattr("postloom.search.published._MOST_WORDS_IN_FILTER", most_words)
+    assert rows_of(published.words(searches)) == [(0, MONDAY, digest(2), "ann", 3)]
+    assert rows_of(published.phrase(searches)) == [(1, MONDAY, digest(2), 1)]
+    assert rows_of(published.pattern(searches)) == [(2, 1, "big", "data", "is", 1, 3)]
+    assert rows_of(published.hashtag(searches), "id", "n_hits") == [(digest(2), 1)]
