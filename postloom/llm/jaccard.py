@@ -31,6 +31,7 @@ from postloom.sources.scratch import ScratchTables, materialize
 
 TILE_BYTES = 1 << 20
 
+_SIDE = ["home", "doc_id", "probes", "lists", "text", "weight"]
 _LEAST_BYTES_PER_TEXT = 1 << 10
 _MOST_IDS_TO_BROADCAST = 500_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -56,8 +57,7 @@ def similar_pairs(
     document, with the least of their texts. An empty table gives empty results.
     """
     with _join(docs, similarity, tile_bytes) as join:
-        sides, blocks = join.neighbourhoods(join.probes, join.postings)
-        links = join.verified(_tiles(sides, blocks), spanning=False)
+        links = join.verified(join.in_blocks(join.neighbourhoods), spanning=False)
         return SimilarPairs(materialize(join.members), materialize(links))
 
 
@@ -68,19 +68,17 @@ def near_duplicate_groups(
 
     The links and the odd cases are those of :func:`similar_pairs`, but a large group of near copies
     does not cost the square of its size. A neighbourhood first meets one block of its members,
-    which connects most of it. After that, only documents of different groups are compared.
+    which connects most of it. After that, its largest group is compared only with the others.
     """
     with _join(docs, similarity, tile_bytes) as join:
-        sides, blocks = join.neighbourhoods(join.probes, join.postings)
-        first_tiles = _tiles(sides, blocks, first_block_only=True)
-        links = join.scratch.store(join.verified(first_tiles, spanning=True))
-        groups = linked_components(links)
-
-        unfinished = blocks.where(F.col("member_blocks") > 1)
-        if not unfinished.isEmpty():
-            rest = join_lookup(sides.drop("text"), unfinished, "home", "left_semi")
-            sides, blocks = join.neighbourhoods(*join.regrouped(rest, groups))
-            more = join.verified(_tiles(sides, blocks), spanning=True)
+        sides = join.in_blocks(join.neighbourhoods)
+        probes, in_first_block = F.col("probes"), F.col("block") == 0
+        first = sides.where(probes | in_first_block).withColumn("member_blocks", F.lit(1))
+        groups = linked_components(join.verified(first, spanning=True))
+
+        rest = sides.where((F.col("member_blocks") > 1) & (probes | ~in_first_block))
+        if not rest.isEmpty():
+            more = join.verified(join.in_blocks(join.parted(rest, groups)), spanning=True)
             groups = linked_components(more.union(groups.select("node", "component")))
 
         named = groups.withColumnRenamed("node", "representative")
@@ -113,7 +111,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 class _Join:
-    """The index of a table, and what its documents have chosen to probe."""
+    """The ``members`` of a table's classes of copies, and the ``neighbourhoods`` to verify."""
 
     def __init__(
         self, docs: DataFrame, similarity: Similarity, tile_bytes: int, scratch: ScratchTables
@@ -128,48 +126,45 @@ class _Join:
         others, self.texts = self._fold_copies(_join_ids(docs, ids.where(~settled), "left_semi"))
         alone = ids.where(settled).select("doc_id", "n_shingles", "doc_id")
         self.members = others.union(alone)
-        self.probes, self.postings = self._probes_and_postings()
-
-    def neighbourhoods(self, probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each home's probing and listed documents, and the block counts of the crowded homes."""
-        wanted = probes.select("home", "group", F.explode("lists").alias("list")).distinct()
-        listed = postings.withColumnRenamed("group", "own_group")
-        listed = join_lookup(listed, self.scratch.store(wanted), "list")
-        unknown = F.coalesce(F.col("group") != F.col("own_group"), F.lit(True))
-        members = listed.where(unknown).groupBy("home", "doc_id")
-        members = members.agg(F.collect_list("list").alias("lists"), F.lit(False).alias("probes"))
-        sides = members.union(probes.select("home", "doc_id", "lists", F.lit(True)))
-        weight = F.greatest(F.length("text"), F.lit(_LEAST_BYTES_PER_TEXT)).alias("weight")
-        sides = self.scratch.store(sides.join(self.texts.select("doc_id", "text", weight), "doc_id"))
+        self.neighbourhoods = self._gather(*self._probes_and_postings())
 
-        def n_blocks(side: Column) -> Column:
-            weights = F.sum(F.when(side, F.col("weight")).otherwise(0))
-            needed = F.least(F.ceil(weights / self.tile_bytes), F.count_if(side))
-            return F.greatest(needed, F.lit(1))
+    def in_blocks(self, sides: DataFrame) -> DataFrame:
+        """Add each home's numbers of blocks, and each document's ``block`` on its own side."""
 
-        blocks = sides.groupBy("home").agg(
-            n_blocks(F.col("probes")).alias("probe_blocks"),
-            n_blocks(~F.col("probes")).alias("member_blocks"),
-        )
-        crowded = blocks.where(F.col("probe_blocks") * F.col("member_blocks") > 1)
-        return sides, self.scratch.store(crowded)
-
-    def regrouped(self, sides: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Probes and postings in which each large group has homes of its own, without itself."""
-        named = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-        sides = self.scratch.store(sides.join(named, "doc_id", "left"))
-        weights = sides.groupBy("group").agg(F.sum("weight").alias("group_weight"))
-        large = self.scratch.store(weights.where(F.col("group_weight") > self.tile_bytes))
-        sides = join_lookup(sides, large, "group", "left")
-        sides = sides.withColumn("group", F.when(F.col("group_weight").isNotNull(), F.col("group")))
-        probes = sides.where("probes").withColumn("home", F.xxhash64("home", "group"))
-        members = sides.where(~F.col("probes"))
-        return probes, members.select("doc_id", "group", F.explode("lists").alias("list")).distinct()
-
-    def verified(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        similarity = self.similarity
-        by_tile = tiles.groupBy("home", "probe_block", "member_block")
-        return by_tile.applyInArrow(lambda tile: verify(tile, similarity, spanning), LINKS)
+        def n_blocks(side: Column) -> Column:
+            weight = F.sum(F.when(side, F.col("weight")).otherwise(0))
+            return F.greatest(F.least(F.ceil(weight / self.tile_bytes), F.count_if(side)), F.lit(1))
+
+        probes, names = F.col("probes"), ["probe_blocks", "member_blocks"]
+        blocks = sides.groupBy("home").agg(n_blocks(probes), n_blocks(~probes)).toDF("home", *names)
+        crowded = self.scratch.store(blocks.where(F.greatest(*names) > 1))
+        own_blocks = F.when(probes, F.col("probe_blocks")).otherwise(F.col("member_blocks"))
+        counted = join_lookup(sides, crowded, "home", "left").fillna(1, names)
+        return counted.withColumn("block", F.pmod(F.xxhash64("doc_id", "home"), own_blocks))
+
+    def parted(self, sides: DataFrame, groups: DataFrame) -> DataFrame:
+        """Let each home's largest group probe in a home of its own, whose members are the others."""
+        named = groups.withColumnRenamed("node", "doc_id")
+        sides = self.scratch.store(sides.select(_SIDE).join(named, "doc_id", "left"))
+        weights = sides.groupBy("home", "component").agg(F.sum("weight").alias("weight")).dropna()
+        heaviest = F.max(F.struct("weight", "component"))["component"].alias("largest")
+        largest = self.scratch.store(weights.groupBy("home").agg(heaviest))
+
+        probes = F.col("probes")
+        inside = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+        old_home = F.when(~(probes & inside), F.col("home"))
+        homes = F.array_compact(F.array(old_home, F.when(probes == inside, F.xxhash64("home"))))
+        marked = join_lookup(sides, largest, "home", "left")
+        return marked.withColumn("home", F.explode(homes)).select(_SIDE)
+
+    def verified(self, sides: DataFrame, spanning: bool) -> DataFrame:
+        """The links that come of each block of probing documents meeting each block of members."""
+        probes, similarity = F.col("probes"), self.similarity
+        other_blocks = F.when(probes, F.col("member_blocks")).otherwise(F.col("probe_blocks"))
+        tile = F.when(probes, F.array("block", "other")).otherwise(F.array("other", "block"))
+        repeated = sides.withColumn("other", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+        by_tile = repeated.select(*_SIDE, tile.alias("tile")).groupBy("home", "tile")
+        return by_tile.applyInArrow(lambda rows: verify(rows, similarity, spanning), LINKS)
 
     def _signatures(self, docs: DataFrame, with_deletions: bool) -> DataFrame:
         sign = partial(signatures, similarity=self.similarity, with_deletions=with_deletions)
@@ -227,9 +222,16 @@ class _Join:
         stays = shared.groupBy("doc_id", "size", "guest").agg(F.collect_list(entry).alias("shared"))
         probes = stays.mapInArrow(partial(allocate, similarity=self.similarity), PROBES)
         name = F.when(deleted, F.bitwise_not("key")).otherwise(F.col("key")).alias("list")
-        no_group = F.lit(None).cast("long").alias("group")
-        postings = shared.where(resident).select("doc_id", no_group, name)
-        return self.scratch.store(probes).select("*", no_group), postings
+        return self.scratch.store(probes), shared.where(resident).select("doc_id", name)
+
+    def _gather(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
+        """Each home's probing documents and the members of their lists, with their texts."""
+        wanted = self.scratch.store(probes.select("home", F.explode("lists").alias("list")).distinct())
+        members = join_lookup(postings, wanted, "list").groupBy("home", "doc_id")
+        members = members.agg(F.collect_list("list").alias("lists"), F.lit(False).alias("probes"))
+        sides = members.union(probes.select("home", "doc_id", "lists", F.lit(True)))
+        weight = F.greatest(F.length("text"), F.lit(_LEAST_BYTES_PER_TEXT)).alias("weight")
+        return self.scratch.store(sides.join(self.texts.select("doc_id", "text", weight), "doc_id"))
 
 
 @contextmanager
@@ -240,20 +242,6 @@ def _join(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> Iterator[
         yield _Join(docs, similarity, tile_bytes, scratch)
 
 
-def _tiles(sides: DataFrame, blocks: DataFrame, first_block_only: bool = False) -> DataFrame:
-    """Give each document a block on its own side, and repeat it for the blocks of the other."""
-    n_probe, n_member = (F.coalesce(name, F.lit(1)) for name in ("probe_blocks", "member_blocks"))
-    wanted = F.lit(1) if first_block_only else n_member
-    probes, draw = F.col("probes"), F.xxhash64("doc_id", "home")
-    other = F.explode(F.sequence(F.lit(0), F.when(probes, wanted).otherwise(n_probe) - 1))
-    tiles = join_lookup(sides, blocks, "home", "left").withColumn("other", other)
-    return tiles.select(
-        *sides.columns,
-        F.when(probes, F.pmod(draw, n_probe)).otherwise(F.col("other")).alias("probe_block"),
-        F.when(probes, F.col("other")).otherwise(F.pmod(draw, n_member)).alias("member_block"),
-    ).where(F.col("member_block") < wanted)
-
-
 def _join_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Filter texts by a stored table of ids, without moving the texts if the ids are few."""
     if ids.count() <= _MOST_IDS_TO_BROADCAST:
