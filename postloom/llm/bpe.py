@@ -16,17 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
-
-from postloom.llm.batches import (
-    list_array,
-    offsets,
-    run_totals,
-    sliced_udf,
-    struct_array,
-    utf8,
-    with_fields,
-)
+from pyspark.sql import DataFrame
+
+from postloom.llm.batches import bound_batches, list_array, run_totals, sliced_udf, utf8
 from postloom.llm.merge_tree import MergeRanks
 from postloom.llm.words import TextBytes
 
@@ -94,18 +86,14 @@ class Tokenizer:
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
-    """Add the ``token_ids`` of each row's whole text, and their number ``n_tokens``.
+    """Add the ``token_ids`` of each row's whole text.
 
     A null or empty text has no tokens. Of pairs with equal rank the leftmost is merged first.
     Repeated rows are encoded alike, and an empty table stays empty.
     """
-
-    def encode(texts: pa.Array) -> pa.StructArray:
-        ids = tokenizer.encode(texts)
-        return struct_array(token_ids=ids, n_tokens=pc.list_value_length(ids).cast(pa.int64()))
-
-    encoded = sliced_udf(encode, "token_ids array<int>, n_tokens long", _SLICE_BYTES)
-    return with_fields(docs, encoded(utf8(text)))
+    bound_batches(docs.sparkSession)
+    encode = sliced_udf(tokenizer.encode, "array<int>", _SLICE_BYTES)
+    return docs.withColumn("token_ids", encode(utf8(text)))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataFrame:
@@ -113,17 +101,5 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids")
 
     A null list gives no bytes. An id that the vocabulary lacks fails the job.
     """
-    decode = sliced_udf(lambda lists: struct_array(decoded=tokenizer.decode(lists)), "decoded binary")
-    return with_fields(rows, decode(ids))
-
-
-def packed_ids(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that trainers map from disk."""
-
-    def pack(lists: pa.ListArray) -> pa.Array:
-        bounds = 4 * offsets(pc.list_value_length(lists).fill_null(0).to_numpy()).astype(np.int32)
-        data = lists.flatten().to_numpy().astype("<u4")
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
-
-    return sliced_udf(pack, "binary")(ids)
+    bound_batches(rows.sparkSession)
+    return rows.withColumn("decoded", sliced_udf(tokenizer.decode, "binary")(ids))

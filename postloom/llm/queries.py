@@ -5,14 +5,18 @@ A corpus is a folder with the Parquet tables ``documents`` (doc_id, text, source
 text) and ``embeddings`` (vec_id, embedding).
 """
 
+import hashlib
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.llm import bpe, chat, mixing, warc
+from postloom.llm.batches import sliced_udf, struct_array
 from postloom.llm.extraction import extract_main_text
 from postloom.llm.jaccard import near_duplicate_groups
 from postloom.llm.quality_classifier import fit_quality_model, score_quality, text_metadata
@@ -129,13 +133,20 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents as token ids, with digests to check them by. The folder defaults to TOKENIZER_DIR."""
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     tokenizer = bpe.Tokenizer.from_file(folder / VOCABULARY_FILE)
-    return bpe.decode_tokens(bpe.encode_texts(docs, tokenizer), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+
+    def with_digests(ids: pa.ListArray) -> pa.StructArray:
+        packed = [row.astype("<u4").tobytes() for row in ids.to_numpy(zero_copy_only=False)]
+        return struct_array(
+            n_tokens=ids.value_lengths().cast(pa.int64()),
+            ids_sha256=_sha256(packed),
+            decoded_sha256=_sha256(tokenizer.decode(ids).to_pylist()),
+            token_ids=ids,
+        )
+
+    # As the only reader of the ids, this runs in the same Python process as the encoder.
+    fields = "n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>"
+    checked = sliced_udf(with_digests, fields)("token_ids").alias("checked")
+    return bpe.encode_texts(docs, tokenizer).select("doc_id", checked).select("doc_id", "checked.*")
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
@@ -180,3 +191,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantized("embedding", 1024).alias("vector"))
     return top_k_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def _sha256(values: Iterable[bytes]) -> pa.Array:
+    return pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string())

@@ -1,6 +1,7 @@
 import base64
 import os
 import random
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,8 +10,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postloom.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_tokens, encode_texts, packed_ids
-from postloom.llm.queries import VOCABULARY_FILE
+from postloom.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_tokens, encode_texts
+from postloom.llm.queries import VOCABULARY_FILE, tokenized
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose
 
@@ -49,16 +50,25 @@ def test_whole_texts_survive_the_round_trip(spark, tokenizer, expected_ids):
     chance = random.Random(1)
     unbroken = "".join(chance.choices("abcde", k=20_000))
     texts = [*ODD_TEXTS, "one", "<|endoftext|> it's", prose(chance, 100_000), unbroken, " " * 3001]
-    docs = frame(spark, [(*row, "old") for row in enumerate(texts)], "id int, text string, n_tokens string")
-    result = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
-    for row in result.withColumn("packed", packed_ids("token_ids")).toArrow().to_pylist():
-        ids = expected_ids(texts[row["id"]] or "")
-        assert (row["token_ids"], row["n_tokens"]) == (ids, len(ids))
+    rows = [(number, text, "old") for number, text in enumerate(texts)]
+    docs = frame(spark, rows, "id int, text string, token_ids string")
+    for row in decode_tokens(encode_texts(docs, tokenizer), tokenizer).toArrow().to_pylist():
+        assert row["token_ids"] == expected_ids(texts[row["id"]] or "")
         assert row["decoded"].decode() == (row["text"] or "")
-        assert row["packed"] == b"".join(token.to_bytes(4, "little") for token in ids)
     assert rows_of(encode_texts(docs.where("id < 0"), tokenizer)) == []
 
 
+def test_digests_come_from_one_pass_through_python(spark, expected_ids):
+    def described(text: str) -> tuple:
+        ids = expected_ids(text)
+        packed = b"".join(token.to_bytes(4, "little") for token in ids)
+        return len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest(), ids
+
+    result = tokenized(frame(spark, enumerate(ODD_TEXTS), "doc_id long, text string"))
+    assert result._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    assert rows_of(result) == [(n, *described(text or "")) for n, text in enumerate(ODD_TEXTS)]
+
+
 def test_of_equal_pairs_the_leftmost_is_merged_in_few_and_in_many_pieces():
     tokenizer = Tokenizer.from_ranks(BYTES | {b"aa": 256})
     assert encode(tokenizer, "aaa") == [[256, 97]]
