@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postloom.llm import mixing, queries
 from postloom.llm.jaccard import drop_near_duplicates
 from postloom.llm.quality_rules import apply_quality_rules
+from postloom.llm.segments import Similarity
 from postloom.sources.scratch import ScratchTables, materialize
 
 
@@ -21,12 +22,16 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model of the corpus's labels takes for junk. Null is scored as empty."""
-    return _rows_where(queries.with_quality_score(_texts(docs), sf_dir), queries.QUALITY.predicted())
+    scored = queries.with_quality_score(_texts(docs), sf_dir)
+    return _rows_where(scored, queries.QUALITY.predicted())
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies. Rows without words or id all stay."""
-    return drop_near_duplicates(docs, queries.NEAR_DUPLICATES)
+    """Keep one row of each group of texts that share 80% of their five-word shingles.
+
+    Rows without words or without an id are in no group and all stay.
+    """
+    return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
