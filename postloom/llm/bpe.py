@@ -66,7 +66,7 @@ class Tokenizer:
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.tokens)))
         tokens = self.tokens.take(pc.if_else(known, flat, None))
         if tokens.null_count:
-            raise ValueError(f"token id {flat.filter(tokens.is_null())[0]} is not in the vocabulary")
+            raise ValueError(f"id {flat.filter(tokens.is_null())[0]} is not in the vocabulary")
         joined = TextBytes.of(tokens)
         lengths = run_totals(joined.lengths, pc.list_value_length(ids).fill_null(0).to_numpy())
         return TextBytes(joined.data, lengths).to_arrow(pa.large_binary()).cast(pa.binary())

@@ -56,7 +56,8 @@ def look_up(keys: DataFrame, uri: str) -> DataFrame:
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         for shard, wanted in groupby(rows, itemgetter(0)):
-            yield from search_shard(SharedFolder(uri), *shards[shard][3:], map(itemgetter(1), wanted))
+            *_, blocks, directory = shards[shard]
+            yield from search_shard(SharedFolder(uri), blocks, directory, (k for _, k in wanted))
 
     routed = map_rows(keys.select("key").distinct(), route, "shard int, key string")
     by_shard = routed.repartitionById(max(len(shards), 1), "shard")

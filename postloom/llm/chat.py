@@ -120,7 +120,8 @@ def _spans(pieces: Column) -> Column:
 
     def advance(so_far: Column, piece: Column) -> Column:
         start, length = so_far["position"], F.length(piece["text"])
-        more = F.array_append(so_far["spans"], F.struct(start.alias("start"), length.alias("length")))
+        span = F.struct(start.alias("start"), length.alias("length"))
+        more = F.array_append(so_far["spans"], span)
         return state(start + length, F.when(piece["trained"], more).otherwise(so_far["spans"]))
 
     nothing = state(F.lit(0), F.array().cast("array<struct<start:int,length:int>>"))

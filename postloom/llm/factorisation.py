@@ -39,7 +39,7 @@ class SparseRows:
 
 @dataclass
 class FactorisationMachine:
-    """Each feature has a weight, and a short vector whose inner products weigh pairs of features."""
+    """Each feature has a weight, and a short vector whose inner products weigh its pairs."""
 
     bias: float
     weights: np.ndarray
@@ -79,7 +79,9 @@ class FactorisationMachine:
         linear = run_totals(self.weights[rows.features] * rows.values, rows.lengths)
         return self.bias + linear + 0.5 * ((sums**2).sum(axis=1) - squares), sums, terms
 
-    def _gradient(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    def _gradient(
+        self, rows: SparseRows, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, float]:
         margins, sums, terms = self._forward(rows)
         errors = (logistic(margins) - labels) / len(labels)
         row = owners(rows.lengths)

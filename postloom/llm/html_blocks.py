@@ -11,8 +11,8 @@ ARTICLE, MAIN, HEADER, FURNITURE, HIDDEN = "article", "main", "header", "furnitu
 
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre
-    section summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav
+    ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FRAME_TAGS = frozenset(("html", "head", "body"))
@@ -191,7 +191,8 @@ class _Reader:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             depth = len(self.block_tags)
             tag = self.block_tags[-1] if depth else ""
-            self.page.blocks.append(Block(text, tag, self.link_length / len(text), depth, self.joint))
+            link_share = self.link_length / len(text)
+            self.page.blocks.append(Block(text, tag, link_share, depth, self.joint))
             self.joint = depth
         self.pieces, self.link_length, self.after_break = [], 0, False
 

@@ -143,7 +143,7 @@ class _Join:
         return counted.withColumn("block", F.pmod(F.xxhash64("doc_id", "home"), own_blocks))
 
     def parted(self, sides: DataFrame, groups: DataFrame) -> DataFrame:
-        """Let each home's largest group probe in a home of its own, whose members are the others."""
+        """Let each home's largest group probe in a new home, whose members are the others."""
         named = groups.withColumnRenamed("node", "doc_id")
         sides = self.scratch.store(sides.select(_SIDE).join(named, "doc_id", "left"))
         weights = sides.groupBy("home", "component").agg(F.sum("weight").alias("weight")).dropna()
@@ -226,7 +226,8 @@ class _Join:
 
     def _gather(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
         """Each home's probing documents and the members of their lists, with their texts."""
-        wanted = self.scratch.store(probes.select("home", F.explode("lists").alias("list")).distinct())
+        probed = probes.select("home", F.explode("lists").alias("list"))
+        wanted = self.scratch.store(probed.distinct())
         members = join_lookup(postings, wanted, "list").groupBy("home", "doc_id")
         members = members.agg(F.collect_list("list").alias("lists"), F.lit(False).alias("probes"))
         sides = members.union(probes.select("home", "doc_id", "lists", F.lit(True)))

@@ -67,14 +67,14 @@ class MergeRanks:
 
 
 class _Forest:
-    """One tree per piece, all of one width. ``tokens`` has a cell per leaf and is changed in place."""
+    """One tree per piece, all of one width. ``tokens`` has a cell per leaf and gets the result."""
 
     def __init__(self, ranks: MergeRanks, tokens: np.ndarray, width: int):
         self.ranks, self.tokens, self.width = ranks, tokens, width
         cells = np.arange(len(tokens)).reshape(-1, width)
         self.after, self.before = (np.roll(cells, step, axis=1).ravel() for step in (-1, 1))
         trees = np.empty((len(cells), 2 * width), np.int64)
-        trees[:, width:] = ranks.leaves(tokens, tokens[self.after], cells.ravel()).reshape(-1, width)
+        trees[:, width:] = ranks.leaves(tokens[cells], tokens[self.after[cells]], cells)
         for first in width >> np.arange(1, width.bit_length()):
             children = trees[:, 2 * first : 4 * first]
             trees[:, first : 2 * first] = np.minimum(children[:, ::2], children[:, 1::2])

@@ -37,7 +37,7 @@ def plan_mix(
     """Decide how many ``copies`` of each row of ``doc_id, text, source`` the mix takes.
 
     ``weight`` is an expression of ``source``, or of its place ``source_number``; null counts as 0.
-    The sources divide ``share`` of all words by weight. None gets more than ``max_copies`` times its
+    The sources divide ``share`` of all words by weight. None gets over ``max_copies`` times its
     own words, and what it cannot take is divided among the rest. ``fan_in`` is the number of
     documents that duel in one node of the tree. Also added are the row's words as ``size``, and
     its source's ``source_size`` and ``target``.
@@ -89,7 +89,7 @@ def _targets(units: DataFrame, weight: Column, share: float, max_copies: int) ->
     sources = sources.withColumns({"source": F.col("origin.source"), "source_number": number})
     sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
 
-    # Sources fill up in the order of their limit per weight. If just those before a source are full,
+    # Sources fill up in order of their limit per weight. If just those before a source are full,
     # the others get ``level`` words per weight, and the true level is the greatest of these.
     limit = max_copies * F.col("source_size")
     by_room = everything.orderBy(F.try_divide(limit, "weight").asc_nulls_last(), "source_number")
@@ -131,7 +131,7 @@ def _contender(unit: Column, words: Column, owed: Column) -> Column:
 
 
 def _duels(contenders: Column, level: int) -> Column:
-    """Let each contender meet the survivor so far. Gives the ``winners`` and the last ``survivor``."""
+    """Let each contender meet the survivor so far. Gives the ``winners`` and the ``survivor``."""
 
     def outcome(survivor: Column, winners: Column) -> Column:
         return F.struct(survivor.alias("survivor"), winners.alias("winners"))

@@ -63,7 +63,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the ``text`` of those documents whose ``doc_id`` has a ``label``, 1 for good.
 
-    ``metadata`` are categorical expressions over the documents, in which null is a value of its own.
+    ``metadata`` are categorical expressions over the documents, in which null is a value too.
     The driver gets the features of at most ``max_examples`` whole texts, each with at most
     ``word_buckets`` numbers. Without any example, every score is 0.5.
     """

@@ -28,7 +28,6 @@ from postloom.operators.joins import join_lookup
 from postloom.sources.dataset import table_path
 from postloom.sources.scratch import materialize, scratch_path
 
-NEAR_DUPLICATES = Similarity(shingle_words=4, percent=85)
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
@@ -101,8 +100,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of exact and near copies."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), NEAR_DUPLICATES)
+    """Each document's group of copies, linked where they share 85% of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=4, percent=85))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, look each up by its URL, and describe the records that are read back."""
     pages, path = read_table(spark, data_dir, "pages"), scratch_path(spark, "archive")
     warc.write_archive(pages, path)
-    figures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    size = F.length("payload").cast("long")
+    figures = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     records = warc.read_captures(pages, path).withColumns(figures)
     records = records.select("page_id", *figures, "record_type", "record_id", "original_id")
     resolved = warc.resolve_revisits(records, tuple(figures))
@@ -130,7 +131,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as token ids, with digests to check them by. The folder defaults to TOKENIZER_DIR."""
+    """Documents as token ids, with digests to check them by. The default is TOKENIZER_DIR."""
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     tokenizer = bpe.Tokenizer.from_file(folder / VOCABULARY_FILE)
 
@@ -156,10 +157,12 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     """
     key, part = F.struct("conv_id").alias("key"), chat.part_number()
     extents = turns.select(key, part.alias("part")).groupBy("key")
-    long_ones = materialize(extents.agg((F.min("part") < F.max("part")).alias("long")).where("long"))
+    is_long = (F.min("part") < F.max("part")).alias("is_long")
+    long_ones = materialize(extents.agg(is_long).where("is_long"))
+    keyed = turns.select(key, "conv_id", "turn", "role", "text")
 
     def read_back(how: str) -> DataFrame:
-        chosen = join_lookup(turns.select(key, "conv_id", "turn", "role", "text"), long_ones, "key", how)
+        chosen = join_lookup(keyed, long_ones, "key", how)
         return chat.format_conversations(chosen).select(
             "conv_id",
             "part",

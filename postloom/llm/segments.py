@@ -2,7 +2,7 @@
 
 Sets are put in bands by size, and each band hashes all tokens into its own number of segments. Two
 similar sets differ in at most d tokens. Give each segment an allowance of 0, 1 or 2, adding up to
-d + 1: by the pigeonhole principle, some segment differs in fewer tokens than its allowance. So there
+d + 1: by the pigeonhole principle, some segment differs in fewer tokens than its allowance. There
 the two subsets are equal, or one is the other with a single token deleted.
 
 A pair is found in the band of its smaller set. A set is therefore a resident of its own band, and a
@@ -128,7 +128,7 @@ def allocate(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Itera
         costs = [np.bincount(cell, lengths, n_segments.sum()) for lengths in (equal, adjacent)]
         allowance = _cheapest_allowances(*costs, n_segments, distance + 1)[cell]
 
-        wanted = np.column_stack([(allowance >= 1) & (equal > 0), (allowance == 2) & (adjacent > 0)])
+        wanted = np.column_stack([equal * (allowance >= 1), adjacent * (allowance == 2)]) > 0
         lists = np.column_stack([key, np.where(deleted, key, ~key)])[wanted]
         entry = np.nonzero(wanted)[0]
         probing, first, n_lists = np.unique(stay[entry], return_index=True, return_counts=True)

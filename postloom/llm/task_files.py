@@ -37,7 +37,7 @@ class SharedFolder:
     def create(self, prefix: str, suffix: str) -> Iterator[NewFile]:
         """Write a hidden file, and then name it by its content.
 
-        A task that is lost leaves nothing half-written in sight, and a second attempt, even one that
+        A lost task leaves nothing half-written in sight, and a second attempt, even one that
         runs at the same time, cannot change what a name stands for.
         """
         self._files.create_dir(self._path)

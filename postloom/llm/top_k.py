@@ -36,8 +36,8 @@ def top_k_inner_products(
 ) -> DataFrame:
     """Rows of ``query_id, rank, vec_id, score`` for each query's ``k`` best candidates.
 
-    Both tables have an integer ``vec_id`` and a ``vector`` of integers. A candidate with the query's
-    own id is skipped, and ties go to the smaller id. A task holds about ``block_rows`` of each side.
+    Both tables have an integer ``vec_id`` and a ``vector`` of integers. A query skips its own id,
+    and ties go to the smaller id. A task holds about ``block_rows`` of each side.
 
     Rows with a null id, vector or component take no part. Rows that repeat an id are one, with the
     least of their vectors. A shorter vector is taken to end in zeros. If either table is empty, so
@@ -48,7 +48,8 @@ def top_k_inner_products(
     queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
     n_candidates, cores = candidates.count(), queries.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(ceil(queries.count() / block_rows), 1)
-    n_shards = max(ceil(n_candidates / block_rows), min(cores, n_candidates // _LEAST_SHARD_ROWS), 1)
+    to_fill_cores = min(cores, n_candidates // _LEAST_SHARD_ROWS)
+    n_shards = max(ceil(n_candidates / block_rows), to_fill_cores, 1)
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return rows.select(

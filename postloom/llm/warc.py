@@ -41,11 +41,11 @@ def write_archive(
 ) -> None:
     """Write a record for each row of ``page_id, url, html`` to a new archive, and index them.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the greatest id is a
+    Of pages with equal payloads of at least ``min_revisit_bytes``, that with the greatest id is a
     response and the others revisit it. A file is closed once it has ``file_bytes``.
 
     A null html is an empty payload, a null or empty URL is ``about:blank``, and a null id is the
-    least. Ties on the id go to the greater URL. A repeated row gives the same record again. An empty
+    least. Ties on the id go to the greater URL. A repeated row gives its record again. An empty
     table gives an archive in which nothing is found. A folder that is in use is refused.
     """
     folder = locate(pages.sparkSession, path)

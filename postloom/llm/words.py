@@ -40,7 +40,7 @@ class TextBytes:
         return self.lengths - self.count(bytes(range(0x80, 0xC0)))
 
     def to_arrow(self, kind: pa.DataType) -> pa.Array:
-        """The texts as a ``large_string`` or ``large_binary`` array, without a check of encoding."""
+        """The texts as a ``large_string`` or ``large_binary`` array. Nothing is copied."""
         buffers = [None, pa.py_buffer(offsets(self.lengths)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(kind, len(self.lengths), buffers)
 

@@ -39,5 +39,6 @@ def edited(chance: random.Random, text: str, n_edits: int) -> str:
     words = text.split()
     for _ in range(n_edits):
         place = chance.randrange(len(words) + 1)
-        words[place : place + chance.randrange(2)] = chance.sample(_vocabulary(), chance.randrange(2))
+        inserted = chance.sample(_vocabulary(), chance.randrange(2))
+        words[place : place + chance.randrange(2)] = inserted
     return " ".join(words)

@@ -32,7 +32,7 @@ def tokenizer(rank_file) -> Tokenizer:
 def expected_ids(rank_file):
     lines = map(bytes.split, rank_file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    known = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    known = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return known.encode_ordinary
 
 

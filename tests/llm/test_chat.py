@@ -13,7 +13,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def test_adjacent_turns_of_a_role_share_a_block(spark):
     turns = [(1, 2, "assistant", "😀 </turn>"), (1, 0, "user", "Hi"), (1, 1, "user", "a < b")]
-    (row,) = format_conversations(frame(spark, [*turns, (1, 3, "assistant", None)], TURNS)).collect()
+    turns.append((1, 3, "assistant", None))
+    (row,) = format_conversations(frame(spark, turns, TURNS)).collect()
     assert row.text == (
         "<turn>user<text>Hi<text>a < b</turn>\n<turn>assistant<text>😀 <\\/turn><text></turn>\n"
     )
@@ -22,8 +23,9 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
 
 def test_any_text_and_role_is_read_back(spark):
     chance = random.Random(1)
-    bits = ["<", "\\", "/", "turn>", "text>", "\n", "<turn>", "</turn>\n", "<text>", "<\\text>", "$1"]
-    texts = [*ODD_TEXTS, "long " * 200_000, *("".join(chance.choices(bits, k=5)) for _ in range(200))]
+    bits = [*"<\\/\n", "turn>", "text>", "<turn>", "</turn>\n", "<text>", "<\\text>", "$1"]
+    jumbles = ["".join(chance.choices(bits, k=5)) for _ in range(200)]
+    texts = [*ODD_TEXTS, "long " * 200_000, *jumbles]
     roles = ["user", "assistant", "assistant", None, "<text>\n</turn>\n"]
     turns = [(n % 7, n, chance.choice(roles), text, "x") for n, text in enumerate(texts)]
     formatted = format_conversations(frame(spark, turns, f"{TURNS}, part string"))

@@ -1,6 +1,7 @@
 """The pages, adverts and comments here are made up for the tests, the broken ones on purpose."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given
@@ -58,12 +59,12 @@ def test_markup_and_references_become_plain_text():
     assert main_text(page) == "A&B <i>s é 1 < 2 line\nopen\nnext link in text"
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<div>x", "</b>", "<![x", "&#9", "9"])
+@pytest.mark.parametrize("unit", [*"<9", "<a ", '<a b="', "<!--", "<div>x", "</b>", "<![x", "&#9"])
 def test_long_broken_pages_are_read_in_linear_time(unit):
     assert main_text(f"<article><p>{ONE}</p></article>&#1{unit * 30_000}") == ONE
 
 
-@given(st.lists(st.sampled_from([*LAYOUTS["semantic"].replace("<", "\0<").split("\0"), "<br>", "<"])))
+@given(st.lists(st.sampled_from([*re.split("(?=<)", LAYOUTS["semantic"]), "<br>", "<"])))
 def test_any_jumble_of_tags_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

@@ -44,8 +44,8 @@ def families(seed: int) -> list:
     texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO words", "école ÉCOLE İi 😀 😀 😀 漢字 漢字"]
     for length in [*range(1, 40), 60, 90, 140, 200, 320]:
         text = prose(chance, length)
-        texts += [text, *(edited(chance, text, chance.randrange(2 + length // 40)) for _ in range(3))]
-        texts += [f"{text} {prose(chance, extra)}" for extra in (1, 1 + length // 6, 2 + length // 5)]
+        texts += [text, *(edited(chance, text, chance.randrange(2 + length // 40)) for _ in "abc")]
+        texts += [f"{text} {prose(chance, n)}" for n in (1, 1 + length // 6, 2 + length // 5)]
         texts.append(f"{shared} {text}")
     chance.shuffle(texts)
     return texts
@@ -54,7 +54,8 @@ def families(seed: int) -> list:
 @pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(1, 50), Similarity(2, 100)])
 def test_pairs_equal_brute_force(spark, similarity):
     texts = families(similarity.percent)
-    members, links = similar_pairs(frame(spark, enumerate(texts), DOCS), similarity, tile_bytes=30_000)
+    docs = frame(spark, enumerate(texts), DOCS)
+    members, links = similar_pairs(docs, similarity, tile_bytes=30_000)
     first = [texts.index(text) if words_of(text) else n for n, text in enumerate(texts)]
     assert rows_of(members, "doc_id", "representative") == list(enumerate(first))
     expected = [(a, b) for a, b in all_links(texts, similarity) if (first[a], first[b]) == (a, b)]
@@ -64,12 +65,14 @@ def test_pairs_equal_brute_force(spark, similarity):
 def test_groups_equal_brute_force_when_a_third_are_near_copies(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(jaccard, "_MOST_IDS_TO_BROADCAST", 0)
     chance, similarity = random.Random(1), Similarity(4, 85)
-    original, long_text, chain = prose(chance, 150), prose(chance, 30_000), prose(chance, 200).split()
+    original, long_text = prose(chance, 150), prose(chance, 30_000)
+    chain = prose(chance, 200).split()
     texts = [*families(1), *(edited(chance, original, chance.randrange(7)) for _ in range(220))]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 5)]
     texts += [long_text, edited(chance, long_text, 500)]
     chance.shuffle(texts)
-    groups = near_duplicate_groups(frame(spark, enumerate(texts), DOCS), similarity, tile_bytes=20_000)
+    docs = frame(spark, enumerate(texts), DOCS)
+    groups = near_duplicate_groups(docs, similarity, tile_bytes=20_000)
     assert rows_of(groups) == all_groups(texts, similarity)
 
 

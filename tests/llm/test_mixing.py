@@ -13,7 +13,7 @@ WEIGHTS = (5, 2, 1)
 
 
 def test_excess_is_shared_out_until_no_source_is_above_its_limit(spark):
-    # By code point the weights are B 5, a 2, é 1 and null 5. Only B's excess lifts a over its limit.
+    # By code point the weights are B 5, a 2, é 1 and null 5. Only B's excess lifts a too high.
     sizes = {"a": 60, "B": 10, None: 500, "é": 430}
     rows = [(number, "w " * size, source) for number, (source, size) in enumerate(sizes.items())]
     plan = plan_mix(frame(spark, rows, DOCS), repeating_weights(WEIGHTS))
@@ -51,7 +51,8 @@ def test_odd_rows_are_planned_and_copied_without_python(spark):
     rows = [(*row, "old", n) for n, row in enumerate([*rows, (99, None, "silent")])]
     plan = plan_mix(frame(spark, rows, f"{DOCS}, size string, unit int"), F.lit(1), share=2.0)
     sizes = [len(words_of(row[1])) for row in rows]
-    assert rows_of(plan, "unit", "size", "copies") == [(n, s, 2 * (s > 0)) for n, s in enumerate(sizes)]
+    expected = [(number, size, 2 if size else 0) for number, size in enumerate(sizes)]
+    assert rows_of(plan, "unit", "size", "copies") == expected
     mix = take_copies(plan)
     assert mix.count() == 2 * sum(size > 0 for size in sizes)
     assert "Python" not in mix._jdf.queryExecution().toString()

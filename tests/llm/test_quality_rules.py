@@ -11,13 +11,14 @@ from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, words_of
 
 DOCS = "doc_id long, text string"
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered_words"]
+MEASURES = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_covered_words".split()
 
 
 def covered(words: list, width: int) -> int:
     windows = [tuple(words[i : i + width]) for i in range(len(words) - width + 1)]
     counts = Counter(windows)
-    return len({i + j for i, window in enumerate(windows) if counts[window] > 1 for j in range(width)})
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    return len({start + step for start in starts for step in range(width)})
 
 
 def measured(text: str | None) -> tuple:
@@ -44,7 +45,7 @@ def test_suffix_array_and_repeats_equal_brute_force(symbols):
     assert common_prefixes(np.array(closed), order).tolist() == [0, *map(shared, order, order[1:])]
     starts = range(len(closed))
     spans = {(a, a + shared(a, b)) for a in starts for b in starts if a != b and shared(a, b)}
-    outermost = [s for s in spans if not any(t != s and t[0] <= s[0] and s[1] <= t[1] for t in spans)]
+    outermost = [(a, b) for a, b in spans if sum(c <= a and b <= d for c, d in spans) == 1]
     assert list(zip(*maximal_repeats(np.array(closed)))) == sorted(outermost)
 
 

@@ -15,7 +15,8 @@ VECTORS = "vec_id long, vector array<long>"
 def best_by_brute_force(vectors: dict[int, list], queries: list[int], k: int) -> list[tuple]:
     rows = []
     for query in queries:
-        scores = {n: sum(map(int.__mul__, vectors[query], v)) for n, v in vectors.items() if n != query}
+        others = vectors.keys() - {query}
+        scores = {n: sum(map(int.__mul__, vectors[query], vectors[n])) for n in others}
         best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
         rows += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
     return sorted(rows)

@@ -87,7 +87,8 @@ def test_a_lookup_reads_only_its_own_block(archive, tmp_path):
 
 
 def test_keys_reverse_the_host():
-    assert url_key("https://me@www.Blog.Example.org:443/A?b=2&a=1#x") == "org,example,blog)/a?a=1&b=2"
+    key = url_key("https://me@www.Blog.Example.org:443/A?b=2&a=1#x")
+    assert key == "org,example,blog)/a?a=1&b=2"
     assert url_key("http://example.org:8080") == "org,example:8080)/"
 
 
