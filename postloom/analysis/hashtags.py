@@ -63,7 +63,8 @@ def hashtag_keywords(raw: DataFrame, n: int = 10, least_posts: int = 3) -> DataF
             return join_lookup(uses, scratch.store(totals.where(F.col(total) >= least_posts)), item)
 
         pairs = common("tag").join(common("word"), POST_KEY)
-        counts = pairs.groupBy("tag", "word", "tag_posts", "word_posts").agg(F.count("*").alias("cnt"))
+        by_pair = pairs.groupBy("tag", "word", "tag_posts", "word_posts")
+        counts = by_pair.agg(F.count("*").alias("cnt"))
         with_totals = materialize(counts.where(cnt >= least_posts))
 
     observed = _wide(cnt) * F.lit(all_posts).cast("long")

@@ -61,7 +61,7 @@ class _Search:
     ) -> tuple[DataFrame, float]:
         """Sweep until that no longer pays. A sweep that does harm is not kept."""
         while True:
-            # Many nodes move at once. Taking turns in halves keeps neighbours from chasing each other.
+            # Taking turns in two halves keeps neighbours from chasing each other.
             goes_first = F.xxhash64(F.lit(next(self._seeds)), "source") < 0
             halfway = self._move(edges, members, goes_first)
             swept = self._move(edges, halfway, ~goes_first)
@@ -82,7 +82,8 @@ class _Search:
             .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"))
         )
         volumes = members.groupBy("name").agg(
-            F.sum("degree").alias("volume"), F.bool_and(F.col("node") == F.col("name")).alias("lone")
+            F.sum("degree").alias("volume"),
+            F.bool_and(F.col("node") == F.col("name")).alias("lone"),
         )
         degree, stays = F.col("degree"), F.col("name") == F.col("current")
         volume_of_others = F.col("volume") - F.when(stays, degree).otherwise(0)

@@ -23,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def linked_components(edges: DataFrame) -> DataFrame:
-    """Like :func:`connected_components`, for just the nodes that have an edge, as a stored table."""
+    """Like :func:`connected_components`, for just the nodes with an edge, as a stored table."""
     with ScratchTables() as scratch:
         edges = scratch.store(both_ways(edges.select("source", "target")))
         renamings: list[DataFrame] = []

@@ -32,7 +32,8 @@ def hashtag_groups(raw: DataFrame, least_posts: int = 2, one_in: int = 20) -> Da
     members = materialize(connected_components(tags.select(F.col("tag").alias("node")), edges))
     sizes = materialize(members.groupBy("component").agg(F.count("*").alias("group_size")))
     described = join_lookup(members, sizes, "component", rows_per_key="group_size")
-    return described.select("node", "component", "group_size").toDF("tag", "group_tag", "group_size")
+    groups = described.select("node", "component", "group_size")
+    return groups.toDF("tag", "group_tag", "group_size")
 
 
 def _tag_usage(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,7 @@
 """Topics of the posts.
 
 A post is too short to mix topics, so the model gives it just one: a mixture of multinomials
-(Nigam and others, 2000), fitted by expectation maximisation. Every word takes part, hashed to one of
+(Nigam and others, 2000), fitted by expectation maximisation. Every word counts, hashed to one of
 a fixed number of features. In every pass the tasks weigh their own posts against the topics and
 Spark adds up the expected counts. The words themselves stay in tables throughout.
 """
@@ -74,7 +74,8 @@ class TopicModel:
     def _weigher(self) -> _Weigher:
         sizes = self.counts.sum(axis=1) + _SMOOTHING * (1 + self.weights.sum())
         log_chances = np.log((self.counts + _SMOOTHING) / sizes[:, None])
-        evidence, log_priors = (log_chances * self.weights).astype("f4"), np.log(sizes / sizes.sum())
+        evidence = (log_chances * self.weights).astype(np.float32)
+        log_priors = np.log(sizes / sizes.sum())
 
         def weigh(lists: pa.ListArray) -> tuple[np.ndarray, float]:
             features, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
@@ -150,7 +151,8 @@ def _leading_words(posts: DataFrame, n: int) -> DataFrame:
     # A word has one row per topic here, and there is one size per topic.
     in_topic = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
     lift = in_topic * posts.count() / F.col("size")
-    scored = uses.join(F.broadcast(sizes), "topic").withColumn("score", F.col("count") * F.log(lift))
+    score = F.col("count") * F.log(lift)
+    scored = uses.join(F.broadcast(sizes), "topic").withColumn("score", score)
     ranked = top_per_group(scored, ["topic"], [F.desc("score"), F.desc("count"), "word"], n)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     return ranked.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))

@@ -39,7 +39,8 @@ def word_vectors(
         sentences = spread(scratch.store(sentences.select("mess").distinct()))
         uses = explode_words(sentences).groupBy("word").count()
         described = scratch.store(uses.where(F.col("count") >= least_uses).select("word"))
-        weights = join_lookup(_association(sentences, window, scratch), described, "word", "left_semi")
+        weights = _association(sentences, window, scratch)
+        weights = join_lookup(weights, described, "word", "left_semi")
         rows = scratch.store(_hashed(weights, n_cells))
         unpack = _unpacker(n_cells)
         basis = _leading_directions(rows, unpack, n_cells, dimensions)

@@ -13,7 +13,8 @@ class Exclusions:
     """Two tables under ``path``: the authors purged from a day, and the withdrawn statuses."""
 
     def __init__(self, spark: SparkSession, path: str):
-        authors, statuses = record(name=STRING, yymmdd=STRING), record(status_id=LONG, bucket=STRING)
+        authors = record(name=STRING, yymmdd=STRING)
+        statuses = record(status_id=LONG, bucket=STRING)
         self.authors = PartitionedTable(spark, f"{path}/purged_authors", authors)
         self.statuses = PartitionedTable(spark, f"{path}/withdrawn_statuses", statuses, ("bucket",))
 

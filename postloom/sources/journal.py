@@ -27,7 +27,7 @@ _FILES_PER_SHARE = 16
 
 
 class BatchLabel(NamedTuple):
-    """Names one batch of a stream. Batches come in order, so only a stream's latest is remembered."""
+    """Names one batch of a stream. They come in order, so only the latest is remembered."""
 
     stream: str
     number: int = 0

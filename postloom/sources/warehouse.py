@@ -109,7 +109,7 @@ class Warehouse:
             self._marker(name, day).write_text(json.dumps(noted))
 
     def register(self, name: str, days: Sequence[str]) -> None:
-        """Make day folders, whoever wrote them, partitions of the named table. Nothing is copied."""
+        """Make day folders partitions of the named table, where they lie."""
         if days and (named := self._named(name)):
             named.register(days, earlier=lambda: self.published_days(name))
 

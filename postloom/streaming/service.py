@@ -30,7 +30,7 @@ class Analysis:
         self._examined: dict[str, str | None] = {}
 
     def catch_up(self) -> None:
-        """Bring the finished days up to date. Days that did not change since last time cost nothing."""
+        """Bring the finished days up to date. Those unchanged since last time are passed over."""
         changes = Journal(self.job.raw).latest_changes()
         finished = {day: changes.get(day) for day in finished_days(self.job.raw)}
         if self.defer_late_rows and finished.keys() <= self._examined.keys():
@@ -51,7 +51,9 @@ class Service:
         self.analysis.job.warehouse.sync_catalog()
         # Under fair scheduling, the collector's tasks then do not queue behind those of a build.
         own_pool = ("spark.scheduler.pool", "analysis")
-        self._worker = ThreadPoolExecutor(1, "analysis", spark.sparkContext.setLocalProperty, own_pool)
+        self._worker = ThreadPoolExecutor(
+            1, initializer=spark.sparkContext.setLocalProperty, initargs=own_pool
+        )
         self._lock = Lock()
         self._latest = self._worker.submit(self._analyse)
         self.collector = collect(spark, settings, after_batch=self._wake)

@@ -91,7 +91,12 @@ def test_a_large_day_still_has_one_row_per_word(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize(
     ("settings", "n_cleaned"),
-    [({}, 2), ({"index_layout": "sharded", "file_format": "tsv"}, 2), ({"index_layout": "counts"}, 3)],
+    [
+        ({}, 2),
+        ({"index_layout": "sharded", "file_format": "tsv"}, 2),
+        # Counts cannot tell a redelivery from a new post, so their day is built whole.
+        ({"index_layout": "counts"}, 3),
+    ],
 )
 def test_late_rows_are_merged_in_without_cleaning_the_old(spark, tmp_path, settings, n_cleaned):
     job = job_in(spark, tmp_path, ROWS, **settings)

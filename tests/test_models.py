@@ -164,7 +164,8 @@ def test_posts_without_words_have_no_topics_or_neighbours(spark):
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "centre", "asked_recall", "least_recall"), [(8, 1, 0.9999, 1.0), (16, 0, 0.95, 0.9)]
+    ("dimensions", "centre", "asked_recall", "least_recall"),
+    [(8, 1, 0.9999, 1.0), (16, 0, 0.95, 0.9)],
 )
 def test_neighbours_against_brute_force(spark, dimensions, centre, asked_recall, least_recall):
     points = np.random.default_rng(6).normal(centre, size=(2_000, dimensions)).astype(np.float32)

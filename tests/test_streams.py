@@ -73,7 +73,7 @@ def test_a_replay_reads_its_input_up_front_and_restarts_once(spark, tmp_path):
 
     def start(stream, run):
         starts.append(run)
-        return run.each_batch(stream, lambda batch, _: batches.append(rows_of(batch, "received_at")))
+        return run.each_batch(stream, lambda rows, _: batches.append(rows_of(rows, "received_at")))
 
     replay.play(start)
     assert (len(starts), len(batches)) == (2, 5)

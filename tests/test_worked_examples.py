@@ -20,7 +20,8 @@ def query(spark, tmp_path):
 
     def run(name, raw_posts=(), **tables):
         for table, rows in {"raw_posts": raw_posts, "lexicon": LEXICON, **tables}.items():
-            pq.write_table(arrow_table(rows, TABLE_SCHEMAS[table]), table_path(str(tmp_path), table))
+            path = table_path(str(tmp_path), table)
+            pq.write_table(arrow_table(rows, TABLE_SCHEMAS[table]), path)
         return rounded(rows_of(all_queries()[name](spark, str(tmp_path))))
 
     return run
@@ -32,7 +33,8 @@ def said():
     numbers = count(1)
 
     def posts(mess=None, n=1, day=JAN1, **fields):
-        return [{"id": f"{next(numbers):02}", "yymmdd": day, "mess": mess} | fields for _ in range(n)]
+        content = {"yymmdd": day, "mess": mess} | fields
+        return [{"id": f"{next(numbers):02}"} | content for _ in range(n)]
 
     return posts
 
@@ -71,7 +73,8 @@ def test_activity_totals_tell_a_null_value_from_a_subtotal(query, said):
         (2, None, "Z", *timed),
         (3, None, None, *both),
     ]
-    expected = [(level + add, day, *rest) for add, day in [(0, JAN1), (4, None)] for level, *rest in per_day]
+    expected = [(level, JAN1, *rest) for level, *rest in per_day]
+    expected += [(level + 4, None, *rest) for level, *rest in per_day]
     assert query("activity_totals", rows) == expected
 
 
@@ -102,7 +105,10 @@ def test_tracked_term_series_has_no_holes_and_forgets_after_a_week(query, said):
 
 def test_lexicon_coverage(query, said):
     rows = said("big big fun odd") * 2 + said("odd", day=JAN2) + said("#none", day=JAN3)
-    assert query("lexicon_coverage", rows) == [(JAN1, 3, 2, 1, 8, 6, 0.75), (JAN2, 1, 0, 0, 1, 0, 0.0)]
+    assert query("lexicon_coverage", rows) == [
+        (JAN1, 3, 2, 1, 8, 6, 0.75),
+        (JAN2, 1, 0, 0, 1, 0, 0.0),
+    ]
 
 
 def test_repost_origins(query, said):
@@ -252,7 +258,11 @@ def test_search_ranked(query, said):
     searches = [(7, "words", "CAT cat -dog", None, JAN1), (8, "words", "-dog", None, None)]
     rarity = math.log(1 + 0.5 / 5.5)
     assert query("search_ranked", rows + said("#wordless"), searches=searches) == rounded(
-        [(7, 1, JAN1, "03", rarity * 4.4 / 3.2), (7, 2, JAN1, "01", rarity), (7, 3, JAN1, "02", rarity)]
+        [
+            (7, 1, JAN1, "03", rarity * 4.4 / 3.2),
+            (7, 2, JAN1, "01", rarity),
+            (7, 3, JAN1, "02", rarity),
+        ]
     )
 
 
@@ -274,7 +284,10 @@ def test_word_index_sharded(query, said):
 
 def test_mention_index(query, said):
     rows = said("RT @Bob: @bob", rtcnt=3) * 2 + said("me@BOB.org @_1é @") + said(None)
-    assert query("mention_index", rows) == [(JAN1, "_1", 1, "02", None), (JAN1, "bob", 2, "01,02", 12)]
+    assert query("mention_index", rows) == [
+        (JAN1, "_1", 1, "02", None),
+        (JAN1, "bob", 2, "01,02", 12),
+    ]
 
 
 def test_split_by_language(query):
