@@ -2,20 +2,21 @@
 
 The first pass judges each block alone. A long one with the stop words of prose is good, and one
 that consists of links, or is long without stop words, is bad. The second pass gives each of the
-others the label of its nearest decided neighbours. Adverts and comments are prose too, so what the
-markup places around or outside the article is set aside first.
+others the label of its nearest decided neighbours. Blocks that the markup places outside the
+article take no part; see :mod:`postloom.llm.page_layout`.
 """
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from postloom.llm import page_layout
 from postloom.llm.batches import sliced_udf, struct_array, utf8, with_fields
-from postloom.llm.html_blocks import ARTICLE, FURNITURE, HEADER, MAIN, Block, Page, parse_page
+from postloom.llm.html_blocks import HEADINGS, Block, parse_page
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -31,9 +32,6 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-_TITLE_REACH = 4
-
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -70,33 +68,38 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """What :func:`extract_main_text` gives for one page."""
     page = parse_page(html)
-    eligible = _outside_furniture(page)
-    labels = [_judge(block, rules) if ok else None for block, ok in zip(page.blocks, eligible)]
-    article = _article(page, eligible, labels, rules)
-    for number, block in enumerate(page.blocks):
-        if article and number not in article and not _is_title_of(article, block, number):
-            eligible[number], labels[number] = False, None
-        elif article and labels[number] is False and block.link_share <= rules.max_link_share:
-            # Tables, code and lists have no stop words, and within the article that is no fault.
-            labels[number] = None
-
-    if not article and True not in labels:
-        short_prose = [
-            number
-            for number, block in enumerate(page.blocks)
-            if eligible[number] and labels[number] is None and rules.is_prose(block.text)
-        ]
-        if short_prose:
-            labels[max(short_prose, key=lambda number: len(page.blocks[number].text))] = True
-    kept = _inherit(page.blocks, labels, eligible, within_article=bool(article))
-    return "\n".join(block.text for block, keep in zip(page.blocks, kept) if keep)
-
-
-def _judge(block: Block, rules: BlockRules) -> bool | None:
-    """The first pass: good, bad, or ``None`` if the block is too short to tell."""
-    if block.link_share > rules.max_link_share and block.tag != "h1":
-        return False
-    return rules.is_prose(block.text) if len(block.text) >= rules.long_chars else None
+    blocks, eligible = page.blocks, page_layout.outside_furniture(page)
+    plain = [ok and block.link_share <= rules.max_link_share for block, ok in zip(blocks, eligible)]
+    title = page_layout.find_title(page, eligible)
+    if article := page_layout.find_article(page, plain, title):
+        eligible = [ok and number in article for number, ok in enumerate(eligible)]
+
+    labels = _judge(blocks, eligible, rules, within_article=bool(article))
+    for number in page_layout.find_replies(page, article, plain) if article else ():
+        labels[number] = False
+    kept = _inherit(blocks, labels, eligible, within_article=bool(article))
+    if article and page_layout.is_title_of(article, title):
+        kept[title] = True
+    return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
+
+
+def _judge(
+    blocks: list[Block], eligible: list[bool], rules: BlockRules, within_article: bool
+) -> list[bool | None]:
+    """The first pass: each block is good, bad, or ``None`` if it cannot be told alone."""
+
+    def label(block: Block) -> bool | None:
+        if block.link_share > rules.max_link_share:
+            return False
+        if len(block.text) < long_chars:
+            return None
+        # Tables, code and lists have no stop words, and within the article that is no fault.
+        return rules.is_prose(block.text) or (None if within_article else False)
+
+    # On a page with nothing but short texts, the longest of them counts as long.
+    texts = (b.text for b in compress(blocks, eligible) if b.link_share <= rules.max_link_share)
+    long_chars = min(rules.long_chars, max(map(len, texts), default=0))
+    return [label(block) if ok else None for block, ok in zip(blocks, eligible)]
 
 
 class _Neighbour(NamedTuple):
@@ -134,98 +137,10 @@ def _inherit(
 
 
 def _follow(block: Block, before: _Neighbour, after: _Neighbour, within_article: bool) -> bool:
-    if block.tag == "h1" and within_article:
-        return True
     if before.good == after.good:
         return before.good
     if before.closeness != after.closeness:
         return max(before, after, key=lambda neighbour: neighbour.closeness).good
-    if block.tag in _HEADINGS:
+    if block.tag in HEADINGS:
         return after.good
     return within_article or block.tag == (before if before.good else after).tag
-
-
-def _outside_furniture(page: Page) -> list[bool]:
-    """Which blocks lie in no menu, header, footer, sidebar, notice, advert, form or comment."""
-    titles = _Totals(block.tag == "h1" for block in page.blocks)
-    prose = _Totals(len(block.text) * (1 - block.link_share) for block in page.blocks)
-    content = [region for region in page.regions if region.kind in (ARTICLE, MAIN)]
-    core = max(
-        (region for region in content if region.kind == MAIN or titles.of(region.blocks)),
-        key=lambda region: prose.of(region.blocks),
-        default=None,
-    )
-
-    def wraps_page(region) -> bool:
-        """Whether the element holds the page's core, as a layout or an unclosed element can."""
-        if core:
-            return region.depth < core.depth and core.blocks.start in region.blocks
-        most = prose.of(region.blocks) > 0.7 * prose.of(range(len(page.blocks)))
-        return most and region.kind == FURNITURE and titles.of(region.blocks) > 0
-
-    def covered(*kinds: str) -> list[int]:
-        changes = [0] * (len(page.blocks) + 1)
-        for region in page.regions:
-            if region.kind in kinds and (region.kind in (ARTICLE, MAIN) or not wraps_page(region)):
-                changes[region.blocks.start] += 1
-                changes[region.blocks.stop] -= 1
-        return list(accumulate(changes))
-
-    zones = zip(page.blocks, covered(FURNITURE), covered(HEADER), covered(ARTICLE, MAIN))
-    return [
-        not furniture and (not header or (in_content > 0 and block.tag in _HEADINGS))
-        for block, furniture, header, in_content in zones
-    ]
-
-
-def _article(
-    page: Page, eligible: list[bool], labels: list[bool | None], rules: BlockRules
-) -> range | None:
-    """The blocks of the element that is marked as the article, or that holds title and prose."""
-    blocks = page.blocks
-    plain = [ok and block.link_share <= rules.max_link_share for block, ok in zip(blocks, eligible)]
-    is_title = [ok and block.tag == "h1" for block, ok in zip(blocks, eligible)]
-    titles = _Totals(is_title)
-    text = _Totals(len(block.text) * ok for block, ok in zip(blocks, plain))
-    good = _Totals(len(block.text) * bool(label) for block, label in zip(blocks, labels))
-    enough = good.of(range(len(blocks))) / 3
-
-    def titled(held: range) -> bool:
-        return titles.of(range(max(held.start - 1, 0), held.stop)) > 0
-
-    for kind in (ARTICLE, MAIN):
-        marked = [region.blocks for region in page.regions if region.kind == kind]
-        marked = [held for held in marked if text.of(held)]
-        best = max(marked, key=lambda held: (titled(held), text.of(held)), default=None)
-        if best and (titled(best) or good.of(best) >= enough):
-            return best
-
-    if True not in is_title or True not in labels[is_title.index(True) :]:
-        return None
-    # Widen the element around the title until it holds enough of the prose, but not to the page.
-    first_prose = labels.index(True, is_title.index(True))
-    start = max(number for number in range(first_prose + 1) if is_title[number])
-    stop = first_prose + 1
-    shared = min((block.joint for block in blocks[start + 1 : stop]), default=0)
-    for depth in range(shared, min((block.joint for block in blocks[1:]), default=0), -1):
-        while start > 0 and blocks[start].joint >= depth:
-            start -= 1
-        while stop < len(blocks) and blocks[stop].joint >= depth:
-            stop += 1
-        if good.of(range(start, stop)) >= enough:
-            return range(start, stop)
-    return None
-
-
-def _is_title_of(article: range, block: Block, number: int) -> bool:
-    return block.tag == "h1" and 0 < article.start - number <= _TITLE_REACH
-
-
-class _Totals:
-    """Sums of a figure over ranges of blocks."""
-
-    def __init__(self, figures: Iterable[float]):
-        self._running = [0, *accumulate(figures)]
-
-    def of(self, blocks: range) -> float:
-        return self._running[blocks.stop] - self._running[blocks.start]

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from html import unescape
 
 ARTICLE, MAIN, HEADER, FURNITURE, HIDDEN = "article", "main", "header", "furniture", "hidden"
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -67,22 +68,25 @@ class Block:
     text: str
     tag: str
     link_share: float
-    depth: int
     joint: int
 
 
 @dataclass
 class Region:
-    """An element whose markup tells what it is, and the numbers of the blocks within it."""
+    """An element that holds several blocks, or whose markup tells its ``kind``.
 
-    kind: str
-    tag: str
+    ``own_blocks`` are those of its ``blocks`` that lie in no smaller region.
+    """
+
+    kind: str | None
     depth: int
     blocks: range
+    own_blocks: list[int]
 
 
 @dataclass
 class Page:
+    title: str = ""
     blocks: list[Block] = field(default_factory=list)
     regions: list[Region] = field(default_factory=list)
 
@@ -100,7 +104,9 @@ def parse_page(html: str) -> Page:
             reader.close(tag)
         elif tag in _RAW_TAGS and not attributes.endswith("/"):
             end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(html, position)
-            position = end.start() if end else len(html)
+            start, position = position, end.start() if end else len(html)
+            if tag == "title" and not reader.page.title:
+                reader.page.title = " ".join(_decoded(html[start:position]).split())
         else:
             reader.open(tag, attributes)
     reader.text(html[position:])
@@ -113,13 +119,14 @@ class _Element:
     kind: str | None
     is_block: bool
     first_block: int
+    own_blocks: list[int] = field(default_factory=list)
 
 
 class _Reader:
     def __init__(self) -> None:
         self.page = Page()
-        self.elements: list[_Element] = []
-        self.block_tags: list[str] = []
+        self.elements = [_Element("body", None, True, 0)]
+        self.containers = self.elements.copy()
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.hiding = self.linking = self.link_length = self.joint = 0
@@ -128,7 +135,7 @@ class _Reader:
     def text(self, raw: str) -> None:
         if not raw or self.hiding:
             return
-        text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1\2", raw)) if "&" in raw else raw
+        text = _decoded(raw)
         self.pieces.append(text)
         self.after_break = self.after_break and text.isspace()
         if self.linking:
@@ -153,7 +160,7 @@ class _Reader:
         self.elements.append(element)
         self._count(element, 1)
         if is_block:
-            self.block_tags.append(tag)
+            self.containers.append(element)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -172,12 +179,13 @@ class _Reader:
         self._count(element, -1)
         if element.is_block:
             self._end_block()
-            held = range(element.first_block, len(self.page.blocks))
-            if element.kind and held:
-                region = Region(element.kind, element.tag, len(self.block_tags), held)
-                self.page.regions.append(region)
-            self.block_tags.pop()
-            self.joint = min(self.joint, len(self.block_tags))
+            self.containers.pop()
+            depth, held = len(self.containers), range(element.first_block, len(self.page.blocks))
+            if len(held) > 1 or (held and element.kind):
+                self.page.regions.append(Region(element.kind, depth, held, element.own_blocks))
+            elif depth:
+                self.containers[-1].own_blocks += element.own_blocks
+            self.joint = min(self.joint, depth)
         return element.tag
 
     def _count(self, element: _Element, change: int) -> None:
@@ -189,14 +197,17 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            depth = len(self.block_tags)
-            tag = self.block_tags[-1] if depth else ""
-            link_share = self.link_length / len(text)
-            self.page.blocks.append(Block(text, tag, link_share, depth, self.joint))
-            self.joint = depth
+            parent, link_share = self.containers[-1], self.link_length / len(text)
+            parent.own_blocks.append(len(self.page.blocks))
+            self.page.blocks.append(Block(text, parent.tag, link_share, self.joint))
+            self.joint = len(self.containers)
         self.pieces, self.link_length, self.after_break = [], 0, False
 
 
+def _decoded(raw: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1\2", raw)) if "&" in raw else raw
+
+
 def _kind(tag: str, attributes: str) -> str | None:
     by_tag = _KIND_OF_TAG.get(tag)
     if not attributes or by_tag == HIDDEN:

@@ -27,6 +27,10 @@ LAYOUTS = {
         <div class="userComments"><p>{OTHER}</p></div><div class='ad'>{OTHER}</div>""",
     "unnamed": f"""<div><div>{MENU}<p>Welcome</p></div><div>{STORY}</div>
         <div><h3>Replies</h3><div><p>{OTHER}</p></div></div><div>© 2020</div></div>""",
+    "replies inside": f"""{MENU}<div>{STORY}<div><h3>Replies</h3>
+        {f"<div><a href=/u>someone</a><p>{OTHER}</p></div>" * 3}</div></div>""",
+    "site name as h1": f"""<title>Title - Site</title><div><h1>Site</h1><p>Our motto</p></div>
+        <div>{STORY.replace("h1>", "h2>")}</div><div><h3>About</h3><p>{OTHER}</p></div>""",
     "flat": f"<body>{MENU}{STORY}<div>{KEYWORDS}</div><div>Print</div>{MENU}<div>© 2020</div>",
     "wrapped in a form": f"<form>{MENU}<article>{STORY}</article><div>{OTHER}</div></form>",
     "unclosed menu": f"<nav>{MENU}<article>{STORY}</article>",
