@@ -114,7 +114,8 @@ def _round_up(units: DataFrame, most_units: int, fan_in: int, scratch: ScratchTa
     winners: list[DataFrame] = []
     while not winners or fan_in ** len(winners) < most_units:
         parent = F.floor(F.col("node") / fan_in).alias("node")
-        met = F.sort_array(F.collect_list("survivor")).alias("met")
+        # The largest go first, so that the one left undecided tends to be small.
+        met = F.sort_array(F.collect_list("survivor"), asc=False).alias("met")
         nodes = contenders.groupBy("origin", parent).agg(met)
         outcome = _duels(F.col("met"), level=len(winners)).alias("outcome")
         nodes = nodes.select("origin", "node", outcome).select("origin", "node", "outcome.*")
@@ -127,7 +128,7 @@ def _round_up(units: DataFrame, most_units: int, fan_in: int, scratch: ScratchTa
 
 
 def _contender(unit: Column, words: Column, owed: Column) -> Column:
-    return F.struct(unit.alias("unit"), words.alias("words"), owed.alias("owed"))
+    return F.struct(words.alias("words"), unit.alias("unit"), owed.alias("owed"))
 
 
 def _duels(contenders: Column, level: int) -> Column:
