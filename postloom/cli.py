@@ -97,7 +97,9 @@ def _backfill(args: Arguments) -> DataFrame:
 def _compact(args: Arguments) -> None:
     """Rewrite raw days that have many small files."""
     job = _job(args)
-    print("compacted:", *compaction.compact_days(job.raw, _days(args, job)))
+    days = _days(args, job)
+    with job.keeping_current(days):
+        print("compacted:", *compaction.compact_days(job.raw, days))
 
 
 def _archive(args: Arguments) -> None:

@@ -89,10 +89,8 @@ def apply_delete_notices(job: DailyJob, notices: DataFrame) -> DataFrame:
         backup.replace(job.exclusions.without_withdrawn(raw), copied, cluster=False)
     sentences = _sentences_without(job, anywhere, withdrawn.select(POST_KEY))
     job.publish(raw, published, job.present_origins(days), sentences)
-    journal.rewrite(partitions, job.exclusions.without_withdrawn)
-    origins = job.present_origins(days)
-    for name, its_days in published.items():
-        job.warehouse.mark_published(name, {day: origins[day] for day in its_days})
+    with job.keeping_current(days):
+        journal.rewrite(partitions, job.exclusions.without_withdrawn)
     return before.join(job.warehouse.term_index(days), key, "left").fillna(0, ["cnt"])
 
 

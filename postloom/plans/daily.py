@@ -6,6 +6,7 @@ build are noticed like any others.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Self
@@ -167,6 +168,20 @@ class DailyJob:
         """The origins that these days would have if they were built now."""
         return {day: Origin(files, self._recipe) for day, files in self.raw.files(days).items()}
 
+    @contextmanager
+    def keeping_current(self, days: Sequence[str]) -> Iterator[None]:
+        """Let raw files be rewritten without effect on the published rows, as compaction does.
+
+        Days that were current before the block are so after it, and are not built again.
+        """
+        behind, warehouse = self.missing(days), self.warehouse
+        yield
+        files = self.raw.files(days)
+        for name in TABLE_NAMES:
+            current = {day: warehouse.origin(name, day) for day in set(days) - set(behind[name])}
+            moved = {day: Origin(files[day], origin.recipe) for day, origin in current.items()}
+            warehouse.mark_published(name, moved)
+
     @property
     def _recipe(self) -> str:
         return f"{self.warehouse.layout}, dots: {self.keep_dots}, backup: {self.backup_path}"

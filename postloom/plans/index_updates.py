@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from postloom.execution import union_all
 from postloom.functions.dates import week_of, weekday
-from postloom.operators.joins import join_lookup
 from postloom.operators.lexicon import tag_parts_of_speech
 from postloom.operators.postings import WHOLE, IndexLayout, unite_entries, work_digits_for
 from postloom.operators.text import explode_words, sentence_table
@@ -31,9 +30,7 @@ def merged_entries(
     """
     index = warehouse.tables[name]
     stored, key = index.read(days), [*index.sort_by, DAY, *warehouse.layout.keys]
-    met, others = (
-        join_lookup(stored, arrivals.select(key), key, how) for how in ("left_semi", "left_anti")
-    )
+    met, others = (stored.join(arrivals, key, how) for how in ("left_semi", "left_anti"))
     united = unite_entries(union_all([met, arrivals]), key)
     if name == WORD_INDEX:
         united = tag_parts_of_speech(united, lexicon)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.operators.joins import join_lookup
 from postloom.operators.postings import explode_postings
 from postloom.schemas import DAY
 from postloom.sources.scratch import materialize
@@ -29,7 +28,7 @@ def reconcile_indexes(old: Warehouse, new: Warehouse) -> DataFrame:
     differing = materialize(sides.where(~F.col("old").eqNullSafe(F.col("new"))))
 
     same_list = F.col("old.digest") == F.col("new.digest")
-    relisted = join_lookup(entries, differing.where(~same_list).select(key), key, "left_semi")
+    relisted = entries.join(differing.where(~same_list), key, "left_semi")
     on_both_sides = (F.bool_or(is_new) & F.bool_or(~is_new)).alias("shared")
     posts = explode_postings(relisted).groupBy(*key, "id").agg(on_both_sides)
     overlaps = posts.groupBy(key).agg(F.count_if("shared").alias("overlap"))

@@ -72,9 +72,9 @@ class Service:
             self.stop()
 
     def stop(self) -> None:
-        """Stop collecting, and let a build that is under way finish."""
+        """Stop collecting, and let the analysis finish what it has been woken for."""
         self.collector.stop()
-        self._worker.shutdown(cancel_futures=True)
+        self._worker.shutdown()
 
     def _wake(self) -> None:
         with self._lock:

@@ -60,6 +60,17 @@ def test_a_stopped_compaction_is_completed_by_the_next(fragmented):
     assert len(files_of_day(fragmented.path, MONDAY)) == 5
 
 
+def test_compaction_leaves_current_days_current_and_stale_ones_stale(spark, tmp_path):
+    rows = [post(1, "big", MONDAY), post(2, "big", TUESDAY)]
+    job = job_in(spark, tmp_path, rows, backup_path=None)
+    job.raw.append(posts(spark, rows[:1]))
+    job.run([MONDAY, TUESDAY])
+    job.raw.append(posts(spark, rows[1:]))
+    with job.keeping_current([MONDAY, TUESDAY]):
+        assert compaction.compact_days(job.raw) == [MONDAY, TUESDAY]
+    assert job.missing([MONDAY, TUESDAY])[WORD_INDEX] == [TUESDAY]
+
+
 def test_text_tables_are_not_rewritten_in_place(spark, tmp_path):
     job = job_in(spark, tmp_path, [post(1, "text", MONDAY)], file_format="tsv", database=None)
     with pytest.raises(ValueError, match="Parquet"):
