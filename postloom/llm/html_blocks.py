@@ -20,11 +20,11 @@ _FRAME_TAGS = frozenset(("html", "head", "body"))
 # Elements whose content is not markup and is never shown as text.
 _RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 # For each element, the open ones that its start tag ends.
-_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "a": ("a",)} | {
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
+_ENDS = (
+    {"a": ("a",), "li": ("li",), "tr": ("td", "th", "tr")}
+    | dict.fromkeys(("dd", "dt"), ("dd", "dt"))
+    | dict.fromkeys(("td", "th"), ("td", "th"))
+)
 _KIND_OF_TAG = (
     {"article": ARTICLE, "main": MAIN, "header": HEADER}
     | dict.fromkeys("aside dialog footer form menu nav".split(), FURNITURE)
