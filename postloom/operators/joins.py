@@ -1,17 +1,12 @@
 """A join for rows in which a few keys, such as common words, are very frequent."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.execution import (
-    cached,
-    estimated_bytes,
-    literal_rows,
-    merge_group,
-    shuffle_partitions,
-)
+from postloom.execution import cached, estimated_bytes, merge_group, shuffle_partitions
 
 # A key is hot from half of a task's even share of the rows, and is cut into much smaller pieces.
 _HOT_KEYS_PER_TASK = 2
@@ -56,23 +51,18 @@ def join_lookup(
     if not salts:
         return rows.join(lookup, keys, how)
 
-    hot = F.broadcast(literal_rows(rows.sparkSession, salts.items(), "_digest long, _salts int"))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_digest", digest).join(hot, "_digest", "left")
-        return marked.withColumn("_salt", salt).drop("_digest", "_salts")
-
+    chosen = [F.when(digest.isin(digests), n) for n, digests in salts.items()]
+    n_salts = F.coalesce(*chosen, F.lit(1))
     # The partition's number takes copies of one row through the salts in turn. Neither it nor the
     # row's content depends on row order, so a task that is run again deals its rows out alike.
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and name.isidentifier()]
     identity = F.hash(*hashable).cast("long") + F.spark_partition_id()
-    n_salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(identity, n_salts).cast("int"))
-    replicated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    dealt = rows.withColumn("_salt", F.pmod(identity, n_salts).cast("int"))
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _estimated_salts(rows: DataFrame, digest: Column) -> dict[int, int]:
+def _estimated_salts(rows: DataFrame, digest: Column) -> dict[int, list[int]]:
     tasks = shuffle_partitions(rows.sparkSession)
     tracked = min(max(16 * _HOT_KEYS_PER_TASK * tasks, 10_000), _LARGEST_SKETCH)
     kept = min(4 * _HOT_KEYS_PER_TASK * tasks, tracked)
@@ -84,10 +74,14 @@ def _estimated_salts(rows: DataFrame, digest: Column) -> dict[int, int]:
         return _salts(counts, sketches.agg(F.sum("rows")).first()[0])
 
 
-def _salts(counts: DataFrame, total: int | None) -> dict[int, int]:
-    """The number of salts for the digest of each hot key: at most two keys per shuffle task."""
+def _salts(counts: DataFrame, total: int | None) -> dict[int, list[int]]:
+    """The digests of the hot keys, at most two per shuffle task, by the salts that they need."""
     if not total:
         return {}
     share = total / shuffle_partitions(counts.sparkSession)
     hot = counts.where(F.col("count") > max(share / _HOT_KEYS_PER_TASK, _FEWEST_HOT_ROWS))
-    return {item: min(n, int(n * _PIECES_PER_TASK / share)) for item, n in hot.collect()}
+    salts = defaultdict(list)
+    for digest, n_rows in hot.collect():
+        pieces = min(n_rows, int(n_rows * _PIECES_PER_TASK / share))
+        salts[1 << pieces.bit_length()].append(digest)
+    return salts
