@@ -6,6 +6,7 @@ others the label of its nearest decided neighbours. Blocks that the markup place
 article take no part; see :mod:`postloom.llm.page_layout`.
 """
 
+import re
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from itertools import compress
@@ -32,6 +33,8 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+_WORD = re.compile(r"\w+")
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -43,7 +46,7 @@ class BlockRules:
     stop_words: Collection[str] = STOP_WORDS
 
     def is_prose(self, text: str) -> bool:
-        words = text.lower().split()
+        words = _WORD.findall(text.lower())
         stop_words = sum(map(self.stop_words.__contains__, words))
         return stop_words >= self.min_stop_word_share * len(words)
 
@@ -93,8 +96,10 @@ def _judge(
             return False
         if len(block.text) < long_chars:
             return None
-        # Tables, code and lists have no stop words, and within the article that is no fault.
-        return rules.is_prose(block.text) or (None if within_article else False)
+        if rules.is_prose(block.text):
+            return True
+        # Tables, code and other languages have no stop words. Within the article that is no fault.
+        return (block.tag == "p" or None) if within_article else False
 
     # On a page with nothing but short texts, the longest of them counts as long.
     texts = (b.text for b in compress(blocks, eligible) if b.link_share <= rules.max_link_share)

@@ -37,10 +37,11 @@ _KIND_OF_ROLE = {"article": ARTICLE, "main": MAIN, "banner": HEADER} | dict.from
 # Words by which class names and ids commonly call what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
-    breadcrumbs comment commentlist comments consent cookie cookies copyright crumbs discussion
-    disqus foot footer gdpr login menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo promoted recommended related replies reply respond responses share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    breadcrumbs byline comment commentlist comments consent cookie cookies copyright crumbs
+    disclaimer discussion disqus feedback foot footer gdpr legal login menu modal nav navbar
+    navigation newsletter notice overlay pager pagination paywall popup promo promoted recommended
+    related replies reply respond responses share sharing side sidebar signup social sponsor
+    sponsored subscribe tags toolbar topbar widget""".split()
 )
 _HEADER_WORDS = frozenset(("head", "header", "masthead"))
 _ARTICLE_NAME = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)?")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import accumulate
 
-from postloom.llm.html_blocks import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, Page, Region
+from postloom.llm.html_blocks import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, Block, Page, Region
 
 NO_TITLE = -1
 
@@ -22,6 +22,7 @@ _BLOCKS_OF_A_REPLY = 4
 def outside_furniture(page: Page) -> list[bool]:
     """Which blocks lie in no menu, header, footer, sidebar, notice, advert, form or comment."""
     titles = _Totals(block.tag == "h1" for block in page.blocks)
+    own_titles = _Totals(block.tag == "h1" and _names_page(block, page) for block in page.blocks)
     text = _Totals(len(block.text) * (1 - block.link_share) for block in page.blocks)
     content = [region for region in page.regions if region.kind in (ARTICLE, MAIN)]
     core = max(
@@ -35,7 +36,7 @@ def outside_furniture(page: Page) -> list[bool]:
         if core:
             return region.depth < core.depth and core.blocks.start in region.blocks
         most = text.of(region.blocks) > 0.7 * text.of(range(len(page.blocks)))
-        return most and region.kind == FURNITURE and titles.of(region.blocks) > 0
+        return region.kind == FURNITURE and (titles if most else own_titles).of(region.blocks) > 0
 
     def covered(*kinds: str) -> list[int]:
         changes = [0] * (len(page.blocks) + 1)
@@ -58,8 +59,7 @@ def find_title(page: Page, eligible: list[bool]) -> int:
         (named, len(block.text), -number)
         for number, block in enumerate(page.blocks)
         if eligible[number] and block.tag in HEADINGS
-        if (named := 3 * len(block.text) >= len(page.title) and block.text in page.title)
-        or block.tag == "h1"
+        if (named := _names_page(block, page)) or block.tag == "h1"
     ]
     return -max(candidates)[2] if candidates else NO_TITLE
 
@@ -97,6 +97,10 @@ def is_title_of(article: range, title: int) -> bool:
     return title != NO_TITLE and article.start - _TITLE_REACH <= title < article.stop
 
 
+def _names_page(heading: Block, page: Page) -> bool:
+    return 3 * len(heading.text) >= len(page.title) and heading.text in page.title
+
+
 def _unmarked(
     page: Page, scope: range, plain: list[bool], text: _Totals, title: int
 ) -> range | None:

@@ -31,6 +31,8 @@ LAYOUTS = {
         {f"<div><a href=/u>someone</a><p>{OTHER}</p></div>" * 3}</div></div>""",
     "site name as h1": f"""<title>Title - Site</title><div><h1>Site</h1><p>Our motto</p></div>
         <div>{STORY.replace("h1>", "h2>")}</div><div><h3>About</h3><p>{OTHER}</p></div>""",
+    "misleading name": f"""<title>Title</title><div class="sidebar-layout"><div>{STORY}</div></div>
+        <div class="comments">{f"<p>{OTHER}</p>" * 5}</div>""",
     "flat": f"<body>{MENU}{STORY}<div>{KEYWORDS}</div><div>Print</div>{MENU}<div>© 2020</div>",
     "wrapped in a form": f"<form>{MENU}<article>{STORY}</article><div>{OTHER}</div></form>",
     "unclosed menu": f"<nav>{MENU}<article>{STORY}</article>",
