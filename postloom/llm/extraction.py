@@ -48,7 +48,7 @@ class BlockRules:
     def is_prose(self, text: str) -> bool:
         words = _WORD.findall(text.lower())
         stop_words = sum(map(self.stop_words.__contains__, words))
-        return stop_words >= self.min_stop_word_share * len(words)
+        return stop_words >= self.min_stop_word_share * max(len(words), 1)
 
 
 def extract_main_text(
