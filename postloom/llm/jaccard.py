@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.execution import session_setting
+from postloom.execution import session_setting, shuffle_partitions
 from postloom.graphs.components import linked_components
 from postloom.llm.batches import bound_batches, sliced_udf, utf8
 from postloom.llm.jaccard_tiles import LINKS, verify
@@ -205,7 +205,9 @@ class _Join:
         return members.select("doc_id", "n_shingles", representative.alias("representative")), texts
 
     def _probes_and_postings(self) -> tuple[DataFrame, DataFrame]:
-        entries = self._signatures(self.texts, with_deletions=True)
+        # Deletion keys are many times the size of their text, so a file is too much for one task.
+        texts = self.texts.repartition(shuffle_partitions(self.texts.sparkSession), "doc_id")
+        entries = self._signatures(texts, with_deletions=True)
         resident, deleted = ~F.col("guest"), F.col("deleted")
         lengths = entries.groupBy("key").agg(
             F.count("*").alias("holders"),
