@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-from postloom.llm.batches import offsets, owners, ranges, run_starts, run_totals
+from postloom.llm.batches import owners, run_starts, run_totals
 from postloom.llm.training import logistic, prior_margin
 
 _STEPS = 600
@@ -32,10 +33,6 @@ class SparseRows:
         values = np.concatenate([part.values for part in parts])
         return cls(features[order], values[order], sum(part.lengths for part in parts))
 
-    def take(self, rows: np.ndarray) -> SparseRows:
-        items = ranges(offsets(self.lengths)[rows], self.lengths[rows])
-        return SparseRows(self.features[items], self.values[items], self.lengths[rows])
-
 
 @dataclass
 class FactorisationMachine:
@@ -47,9 +44,14 @@ class FactorisationMachine:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, n_features: int, rank: int, seed: int = 0
+        cls,
+        rows_of: Callable[[np.ndarray], SparseRows],
+        labels: np.ndarray,
+        n_features: int,
+        rank: int,
+        seed: int = 0,
     ) -> FactorisationMachine:
-        """Minimise the logistic loss with AdaGrad, on small random batches."""
+        """Minimise the logistic loss with AdaGrad. ``rows_of`` builds one small batch at a time."""
         random = np.random.default_rng(seed)
         factors = random.normal(0, _INITIAL_SPREAD if len(labels) else 0, (n_features, rank))
         parameters = np.column_stack([np.zeros(n_features), factors])
@@ -58,7 +60,7 @@ class FactorisationMachine:
         history = np.ones_like(parameters)
         for _ in range(_STEPS if len(labels) else 0):
             picked = random.integers(len(labels), size=_BATCH_ROWS)
-            touched, slopes, bias_slope = model._gradient(rows.take(picked), labels[picked])
+            touched, slopes, bias_slope = model._gradient(rows_of(picked), labels[picked])
             slopes += _PENALTY * parameters[touched]
             history[touched] += slopes**2
             parameters[touched] -= _LEARNING_RATE * slopes / np.sqrt(history[touched])

@@ -73,12 +73,14 @@ def fit_quality_model(
     )
     sample = labelled_sample(docs, labels, inputs, max_examples)
     examples = sample.withColumn("text", describe("text")).toArrow().sort_by("doc_id")
-    described = examples["text"].combine_chunks()
-
+    described, categories = (examples[name].combine_chunks() for name in inputs)
     space = _FeatureSpace.around(_statistics_of(described), word_buckets)
-    rows = space.rows(described, examples["metadata"].combine_chunks())
+
+    def rows_of(picked: np.ndarray) -> SparseRows:
+        return space.rows(described.take(picked), categories.take(picked))
+
     targets = examples["label"].to_numpy()
-    return QualityModel(space, FactorisationMachine.fit(rows, targets, space.size, rank))
+    return QualityModel(space, FactorisationMachine.fit(rows_of, targets, space.size, rank))
 
 
 def score_quality(
