@@ -16,6 +16,7 @@ T = TypeVar("T")
 
 _BYTES_PER_ROW_GROUP = 128 << 20
 _SMALL_SHUFFLE_BYTES = 8 << 20
+_SMALL_INPUT_BYTES = 16 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 _MERGE_GROUPS = 256
 
@@ -25,6 +26,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether the rows come from so few bytes that small files would cost more than a shuffle."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
+    return sum(int(str(size)) for size in sizes) < _SMALL_INPUT_BYTES
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

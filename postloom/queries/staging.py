@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.execution import spread
+from postloom.execution import reads_little, spread
 from postloom.plans.daily import DailyJob
 from postloom.settings import Settings
 from postloom.sources.dataset import load, table_path
@@ -23,7 +23,7 @@ def stored_by_day(rows: DataFrame, purpose: str, *sort_by: str) -> DataFrame:
     spark = rows.sparkSession
     table = PartitionedTable(spark, scratch_path(spark, purpose), rows.schema, sort_by=sort_by)
     # A sorted table is an index, whose lists have been shuffled once and need not be again.
-    table.replace(rows, cluster=not sort_by)
+    table.replace(rows, cluster=not sort_by or reads_little(rows))
     return table.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom import schemas
-from postloom.execution import literal_rows, union_all
+from postloom.execution import literal_rows, reads_little, union_all
 from postloom.operators.postings import WHOLE, IndexLayout
 from postloom.schemas import DAY, PATTERN_WORDS
 from postloom.sources.catalog import NamedTable
@@ -97,8 +97,8 @@ class Warehouse:
                 self._marker(name, day).write_text("stale")
 
     def publish(self, name: str, rows: DataFrame, origins: Mapping[str, Origin]) -> None:
-        """Make the rows the whole content of some days. They are written from where they are."""
-        self.tables[name].replace(rows, list(origins), cluster=False)
+        """Make the rows the whole content of some days. No large table is shuffled for it."""
+        self.tables[name].replace(rows, list(origins), cluster=reads_little(rows))
         self.mark_published(name, origins)
 
     def mark_published(self, name: str, origins: Mapping[str, Origin]) -> None:

@@ -1,7 +1,10 @@
 """Properties of the physical plans that keep the jobs fast on large inputs."""
 
+from unittest import mock
+
 import pytest
 
+from postloom import execution
 from postloom.operators.indexes import pattern_index, word_index
 from postloom.operators.ingest import to_raw
 from postloom.operators.text import sentence_table
@@ -44,6 +47,15 @@ def test_an_index_of_small_days_needs_one_shuffle(spark, data_dir):
     assert plan.count("Exchange") == 1
 
 
+def test_only_a_small_index_is_gathered_by_day_before_it_is_written(spark, data_dir, monkeypatch):
+    with mock.patch("postloom.sources.tables.cluster_by", wraps=execution.cluster_by) as gathering:
+        all_queries()["word_index"](spark, data_dir)
+        assert gathering.call_count == 1
+        monkeypatch.setattr(execution, "_SMALL_INPUT_BYTES", 0)
+        all_queries()["word_index"](spark, data_dir)
+        assert gathering.call_count == 1
+
+
 def test_the_lexicon_is_broadcast_only_if_it_is_small(spark, data_dir, request):
     sentences = sentence_table(load(spark, data_dir, "raw_posts"))
     lexicon = load(spark, data_dir, "lexicon")
