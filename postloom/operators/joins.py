@@ -69,7 +69,9 @@ def _estimated_salts(rows: DataFrame, digest: Column) -> dict[int, list[int]]:
     commonest = F.call_function("approx_top_k", digest, F.lit(kept), F.lit(tracked))
     sketches = rows.groupBy(merge_group()).agg(commonest.alias("keys"), F.count("*").alias("rows"))
     with cached(sketches):
-        counts = sketches.select(F.inline("keys"))
+        # Only keys with a quarter of the hot share in their group are worth adding up.
+        frequent = F.filter("keys", lambda key: key["count"] * kept > F.col("rows"))
+        counts = sketches.select(F.inline(frequent))
         counts = counts.groupBy("item").agg(F.sum("count").alias("count"))
         return _salts(counts, sketches.agg(F.sum("rows")).first()[0])
 
