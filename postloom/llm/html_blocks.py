@@ -45,8 +45,10 @@ _FURNITURE_WORDS = frozenset(
 )
 _HEADER_WORDS = frozenset(("head", "header", "masthead"))
 _ARTICLE_NAME = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)?")
-# Class names that describe a layout, a topic or an article's own top, whatever words they hold.
-_NEUTRAL_NAME = re.compile(r"(has|no|with|tag|category)[-_]|(article|entry|post|story)[-_]*head")
+# Class names for a layout, a topic, an article's own top or its state, whatever words they hold.
+_NEUTRAL_NAME = re.compile(
+    r"(has|no|with|tag|category)[-_]|(article|entry|post|story)[-_]*head|comments[-_](open|closed)"
+)
 
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) (?:>|\Z)
@@ -120,6 +122,7 @@ class _Element:
     kind: str | None
     is_block: bool
     first_block: int
+    is_link: bool = False
     own_blocks: list[int] = field(default_factory=list)
 
 
@@ -157,7 +160,10 @@ class _Reader:
             self._pop()
         if tag in _VOID_TAGS or (not is_block and tag != "a" and attributes.endswith("/")):
             return
-        element = _Element(tag, _kind(tag, attributes), is_block, len(self.page.blocks))
+        values = {name.lower(): text.strip("\"'") for name, text in _ATTRIBUTE.findall(attributes)}
+        kind = _kind(tag, values)
+        is_link = not is_block and self._leads_away(tag, kind, values)
+        element = _Element(tag, kind, is_block, len(self.page.blocks), is_link)
         self.elements.append(element)
         self._count(element, 1)
         if is_block:
@@ -175,6 +181,17 @@ class _Reader:
             self._pop()
         return self.page
 
+    def _leads_away(self, tag: str, kind: str | None, values: dict[str, str]) -> bool:
+        """Whether an inline element's text counts as link text, as that of furniture does too.
+
+        That of a link's target does not, nor a heading's link to itself, nor a comment in code.
+        """
+        if tag != "a":
+            return kind == FURNITURE and not (self.open_tags["pre"] or self.open_tags["code"])
+        if "href" not in values:
+            return "name" not in values and "id" not in values
+        return not (values["href"].startswith("#") and self.containers[-1].tag in HEADINGS)
+
     def _pop(self) -> str:
         element = self.elements.pop()
         self._count(element, -1)
@@ -193,7 +210,7 @@ class _Reader:
         self.open_tags[element.tag] += change
         if element.kind == HIDDEN:
             self.hiding += change
-        elif element.tag == "a" or (element.kind == FURNITURE and not element.is_block):
+        elif element.is_link:
             self.linking += change
 
     def _end_block(self) -> None:
@@ -209,15 +226,16 @@ def _decoded(raw: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub(r"&#\1\2", raw)) if "&" in raw else raw
 
 
-def _kind(tag: str, attributes: str) -> str | None:
+def _kind(tag: str, values: dict[str, str]) -> str | None:
     by_tag = _KIND_OF_TAG.get(tag)
-    if not attributes or by_tag == HIDDEN:
+    if not values or by_tag == HIDDEN:
         return by_tag
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or _INVISIBLE.search(values.get("style", "").lower()):
         return HIDDEN
     declared = _KIND_OF_ROLE.get(values.get("role", "").lower(), by_tag)
-    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('itemprop', '')}".split()
+    # A heading's id spells its text, and says nothing of its purpose.
+    naming = ("class", "itemprop") if tag in HEADINGS else ("class", "id", "itemprop")
+    names = [name for attribute in naming for name in values.get(attribute, "").split()]
     if not names or declared not in (None, ARTICLE):
         return declared
 

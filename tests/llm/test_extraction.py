@@ -38,6 +38,11 @@ LAYOUTS = {
     "unclosed menu": f"<nav>{MENU}<article>{STORY}</article>",
     "own header": f"""<article><header><h1><a href=/>Title</a></h1><p>By someone</p></header>
         {STORY.removeprefix("<h1>Title</h1>")}<footer>Filed under things</footer></article>""",
+    "unclosed link target": f"{MENU}<article><a name=top>{STORY}</article>",
+    "self-closed link target": f'{MENU}<article><a id="top"/>{STORY}</article>',
+    "heading links to itself": f"<article>{STORY.replace('Part', '<a href=#p>Part</a>')}</article>",
+    "misleading heading id": f"<article>{STORY.replace('<h2>', '<h2 id=side-effects>')}</article>",
+    "open for comments": f'<article class="post comments-open">{STORY}</article><p>{OTHER * 9}',
     "title outside": f"""{MENU}<h1>Title</h1><div class="entry-content">
         {STORY.removeprefix("<h1>Title</h1>")}{MENU}</div><div>{OTHER}</div>""",
 }
@@ -58,6 +63,11 @@ def test_an_article_keeps_blocks_without_stop_words_but_not_its_adverts():
     assert main_text(page) == f"{KEYWORDS}\nOk"
 
 
+def test_a_comment_in_highlighted_code_is_no_reader_comment():
+    page = f"<article><p>{ONE}</p><pre>n = 0 <span class=comment># start counting</span></pre>"
+    assert main_text(page) == f"{ONE}\nn = 0 # start counting"
+
+
 def test_markup_and_references_become_plain_text():
     page = """<title>T<p>x</title><article><p title="a>b"> A&amp;B\n\t<b>&lt;i&gt;</b>s &#233;&nbsp;
         <script>let end = "</p>";</script><style>p{}</style><!-- <p>no</p> -->1 < 2<br>line
