@@ -71,7 +71,8 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """What :func:`extract_main_text` gives for one page."""
     page = parse_page(html)
-    blocks, eligible = page.blocks, page_layout.outside_furniture(page)
+    blocks = page.blocks
+    eligible = page_layout.without_comment_sections(page, page_layout.outside_furniture(page))
     plain = [ok and block.link_share <= rules.max_link_share for block, ok in zip(blocks, eligible)]
     title = page_layout.find_title(page, eligible)
     if article := page_layout.find_article(page, plain, title):

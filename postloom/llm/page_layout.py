@@ -6,6 +6,7 @@ article. Their place can.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from itertools import accumulate
 
@@ -17,6 +18,14 @@ NO_TITLE = -1
 _TITLE_REACH = 4
 _PARAGRAPHS_OF_A_BODY = 3
 _BLOCKS_OF_A_REPLY = 4
+# Until this much text has come, a heading like "3 comments" only announces them.
+_CHARS_BEFORE_COMMENTS = 200
+# What pages call their readers' comments in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"""(\d+\ )? (reader\ |user\ )? (comments?|replies|responses|kommentare|commentaires|comentarios)
+        (\ \(\d+\))? :? | leave\ a\ (comment|reply)""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 def outside_furniture(page: Page) -> list[bool]:
@@ -53,6 +62,25 @@ def outside_furniture(page: Page) -> list[bool]:
     ]
 
 
+def without_comment_sections(page: Page, eligible: list[bool]) -> list[bool]:
+    """The ``eligible`` blocks that do not stand under a heading such as "Comments".
+
+    Such a section ends with the element that holds it, or at a heading of the same or higher rank.
+    """
+    kept, heading, depth, n_chars = [], None, None, 0
+    for block, ok in zip(page.blocks, eligible):
+        if heading:
+            depth = block.joint if depth is None else depth
+            if block.joint < depth or (block.tag in HEADINGS and block.tag <= heading):
+                heading = None
+        may_open = ok and not heading and n_chars >= _CHARS_BEFORE_COMMENTS and block.tag != "h1"
+        if may_open and block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            heading, depth = block.tag, None
+        kept.append(ok and not heading)
+        n_chars = 0 if block.tag == "h1" else n_chars + kept[-1] * len(block.text)
+    return kept
+
+
 def find_title(page: Page, eligible: list[bool]) -> int:
     """The longest heading that the page's own title repeats, or else its longest ``h1``."""
     candidates = [

@@ -43,6 +43,11 @@ LAYOUTS = {
     "heading links to itself": f"<article>{STORY.replace('Part', '<a href=#p>Part</a>')}</article>",
     "misleading heading id": f"<article>{STORY.replace('<h2>', '<h2 id=side-effects>')}</article>",
     "open for comments": f'<article class="post comments-open">{STORY}</article><p>{OTHER * 9}',
+    "comments under a heading": f"<div>{STORY}<h2>Comments (2)</h2>{f'<p>{OTHER}</p>' * 2}</div>",
+    "signed comments": f"""<article>{STORY}<h3>3 Comments</h3>
+        {f"<div><h4>Someone</h4><p>{OTHER}</p></div>" * 3}</article>""",
+    "comments in the middle": "<article>"
+    + STORY.replace("<p>The end", f"<div><h3>Comments</h3><p>{OTHER}</p></div><p>The end"),
     "title outside": f"""{MENU}<h1>Title</h1><div class="entry-content">
         {STORY.removeprefix("<h1>Title</h1>")}{MENU}</div><div>{OTHER}</div>""",
 }
@@ -68,6 +73,11 @@ def test_a_comment_in_highlighted_code_is_no_reader_comment():
     assert main_text(page) == f"{ONE}\nn = 0 # start counting"
 
 
+def test_a_count_of_comments_below_the_title_does_not_hide_the_article():
+    page = f"<article><h1>Title</h1><h4><a href=/c>3 comments</a></h4><p>{ONE}</p></article>"
+    assert main_text(page) == f"Title\n{ONE}"
+
+
 def test_markup_and_references_become_plain_text():
     page = """<title>T<p>x</title><article><p title="a>b"> A&amp;B\n\t<b>&lt;i&gt;</b>s &#233;&nbsp;
         <script>let end = "</p>";</script><style>p{}</style><!-- <p>no</p> -->1 < 2<br>line
