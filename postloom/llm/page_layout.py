@@ -22,8 +22,9 @@ _BLOCKS_OF_A_REPLY = 4
 _CHARS_BEFORE_COMMENTS = 200
 # What pages call their readers' comments in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
-    r"""(\d+\ )? (reader\ |user\ )? (comments?|replies|responses|kommentare|commentaires|comentarios)
-        (\ \(\d+\))? :? | leave\ a\ (comment|reply)""",
+    r"""(\d+\ )? (reader\ |user\ )?
+        (comments?|replies|responses|kommentare|commentaires|comentarios) (\ \(\d+\))? :?
+        | leave\ a\ (comment|reply)""",
     re.IGNORECASE | re.VERBOSE,
 )
 
