@@ -5,19 +5,24 @@ community becomes one node, and the same is done on that smaller graph. At the e
 nodes may move once more, which frees those that joined the wrong group early. Unlike plain label
 propagation, this does not let an account that everybody mentions pull the whole graph together.
 
-Sweeps and levels go on for as long as they raise the modularity by a tolerance.
+Sweeps and levels go on for as long as they raise the modularity by a tolerance. There are dozens,
+so no table of nodes is broadcast: each version of it would pass through the driver.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.execution import union_all
-from postloom.graphs.edges import both_ways, rename_ends
-from postloom.operators.joins import can_broadcast, join_lookup
+from postloom.execution import shuffle_partitions, union_all
+from postloom.graphs.edges import both_ways, rename_ends, shuffles_sized_for
+from postloom.operators.joins import join_lookup, standing_join
 from postloom.sources.scratch import ScratchTables, materialize
 
+# Gives each edge from a ``node`` the columns that a table has for its ``target``.
+_Neighbours = Callable[[DataFrame], DataFrame]
+
 
 def find_communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per node of weighted links, whose direction is ignored: its community and how well it fits.
@@ -28,8 +33,9 @@ def find_communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
     with ScratchTables() as scratch:
         edges = scratch.store(_summed(both_ways(links)))
         search = _Search(float(edges.agg(F.sum("weight")).first()[0] or 1), tolerance, scratch)
-        members, _ = search.settle(edges, *search.partition(edges))
-        return materialize(_describe(edges, members))
+        with shuffles_sized_for(edges):
+            members, _ = search.settle(edges, *search.partition(edges))
+            return materialize(_describe(edges, members))
 
 
 class _Search:
@@ -43,15 +49,18 @@ class _Search:
         """Communities, built up from single nodes, and their modularity."""
         degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
         alone = self.scratch.store(degrees.withColumn("name", F.col("node")))
-        at_first = self._modularity(edges)
+        loop = F.when(F.col("source") == F.col("target"), F.col("weight"))
+        parts = edges.select("source", loop, "weight").toDF("name", "inside", "degree")
+        at_first = self._modularity(parts)
         members, modularity = self.settle(edges, alone, at_first)
         if modularity - at_first <= self.tolerance:
             return members, modularity
 
-        coarse_edges = self.scratch.store(_summed(rename_ends(edges, members)))
+        coarse_edges = self.scratch.store(_summed(rename_ends(edges, members, broadcast=False)))
         coarse, modularity = self.partition(coarse_edges)
         merged = coarse.select(F.col("node").alias("name"), F.col("name").alias("merged_name"))
-        renamed = join_lookup(members, merged, "name").withColumn("name", F.col("merged_name"))
+        joined = join_lookup(members, merged, "name", broadcast=False)
+        renamed = joined.withColumn("name", F.col("merged_name"))
         members = self.scratch.replace(members, renamed.drop("merged_name"))
         self.scratch.release(coarse_edges, coarse)
         return members, modularity
@@ -60,55 +69,81 @@ class _Search:
         self, edges: DataFrame, members: DataFrame, modularity: float
     ) -> tuple[DataFrame, float]:
         """Sweep until that no longer pays. A sweep that does harm is not kept."""
-        while True:
-            # Taking turns in two halves keeps neighbours from chasing each other.
-            goes_first = F.xxhash64(F.lit(next(self._seeds)), "source") < 0
-            halfway = self._move(edges, members, goes_first)
-            swept = self._move(edges, halfway, ~goes_first)
-            gain = self._modularity(rename_ends(edges, swept)) - modularity
-            self.scratch.release(halfway, members if gain > 0 else swept)
-            if gain > 0:
-                members, modularity = swept, modularity + gain
-            if gain <= self.tolerance:
-                return members, modularity
-
-    def _move(self, edges: DataFrame, members: DataFrame, takes_part: Column) -> DataFrame:
+        outward = edges.withColumnRenamed("source", "node")
+        outward = join_lookup(outward, members.select("node", "degree"), "node", broadcast=False)
+        with standing_join(outward, "target") as neighbours, ScratchTables() as sweeps:
+            best = members
+            while True:
+                # Taking turns in two halves keeps neighbours from chasing each other.
+                goes_first = F.xxhash64(F.lit(next(self._seeds)), "node") < 0
+                halfway = sweeps.store(self._move(neighbours, best, goes_first))
+                swept = sweeps.replace(halfway, self._move(neighbours, halfway, ~goes_first))
+                gain = self._modularity(_inside_weights(neighbours, swept)) - modularity
+                if gain > 0:
+                    if best is not members:
+                        sweeps.release(best)
+                    best, modularity = swept, modularity + gain
+                if gain <= self.tolerance:
+                    # The first members are kept until now, to rebuild lost edges from.
+                    return self.scratch.replace(members, best), modularity
+
+    def _move(self, neighbours: _Neighbours, members: DataFrame, takes_part: Column) -> DataFrame:
         """Let each node that takes part choose among its own and its neighbours' names."""
-        outward = edges.where(takes_part & (F.col("source") != F.col("target")))
-        ties = join_lookup(outward, members.select(F.col("node").alias("target"), "name"), "target")
+        placed, tasks = _with_volumes(members), shuffle_partitions(members.sparkSession)
+        ties = neighbours(placed.withColumnRenamed("node", "target").drop("degree"))
+        ties = ties.where(takes_part & (F.col("node") != F.col("target")))
         options = (
-            union_all([ties.select(F.col("source").alias("node"), "name", "weight"), members])
-            .groupBy("node", "name")
-            .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"))
-        )
-        volumes = members.groupBy("name").agg(
-            F.sum("degree").alias("volume"),
-            F.bool_and(F.col("node") == F.col("name")).alias("lone"),
+            union_all([ties, placed.where(takes_part).withColumn("stays", F.lit(True))])
+            .fillna({"weight": 0, "stays": False})
+            .groupBy("node", "degree", "name", "volume", "lone")
+            .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
         )
-        degree, stays = F.col("degree"), F.col("name") == F.col("current")
+        degree, stays = F.col("degree"), F.col("stays")
         volume_of_others = F.col("volume") - F.when(stays, degree).otherwise(0)
         gain = F.col("weight") - degree * (volume_of_others / self.total_weight)
-        best = F.max(F.struct(gain, stays, F.xxhash64("name"), "name"))["name"]
+        merit = F.struct(gain, stays, F.xxhash64("name"), "name")
         # Two nodes that are still alone would only swap places, so just one may join the other.
-        at_home = F.col("node") == F.col("current")
-        barred = F.col("lone") & at_home & (F.xxhash64("name") > F.xxhash64("node"))
-        with ScratchTables() as steps:
-            if not can_broadcast(members):
-                # Each salted join below reads its rows an extra time.
-                options = steps.store(options)
-            options = join_lookup(options, volumes, "name")
-            options = join_lookup(options, members.withColumnRenamed("name", "current"), "node")
-            chosen = options.where(~barred).groupBy("node", "degree").agg(best.alias("name"))
-            return self.scratch.store(chosen)
-
-    def _modularity(self, named_edges: DataFrame) -> float:
-        """That of the communities by which both ends of the edges are named."""
-        share = F.col("weight") / self.total_weight
-        inside = F.when(F.col("source") == F.col("target"), share).otherwise(0)
-        parts = named_edges.groupBy("source").agg((F.sum(inside) - F.sum(share) ** 2).alias("part"))
+        at_home = F.bool_or(stays & (F.col("node") == F.col("name")))
+        barred = F.col("lone") & (F.xxhash64("name") > F.xxhash64("node"))
+        best = F.when(at_home, F.max(F.when(~barred, merit))).otherwise(F.max(merit))
+        moved = options.groupBy("node", "degree").agg(best["name"].alias("name"))
+        return moved.unionByName(members.where(~takes_part)).coalesce(tasks)
+
+    def _modularity(self, members: DataFrame) -> float:
+        """That of communities by ``name``, given rows of a ``degree`` and its part ``inside``."""
+        inside, volume = (F.sum(weight) / self.total_weight for weight in ("inside", "degree"))
+        parts = members.groupBy("name").agg((F.ifnull(inside, F.lit(0)) - volume**2).alias("part"))
         return round(parts.agg(F.sum("part")).first()[0] or 0.0, 9)
 
 
+def _with_volumes(members: DataFrame) -> DataFrame:
+    """Add the ``volume`` of each node's community, and whether that is its ``lone`` founder."""
+    # A large community is joined in parts, by different tasks.
+    part = F.pmod(F.xxhash64("node"), F.lit(shuffle_partitions(members.sparkSession)))
+    parted = members.withColumn("part", part)
+    volumes = parted.groupBy("name").agg(
+        F.sum("degree").alias("volume"),
+        F.bool_and(F.col("node") == F.col("name")).alias("lone"),
+        F.collect_set("part").alias("part"),
+    )
+    per_part = volumes.withColumn("part", F.explode("part")).hint("shuffle_hash")
+    return parted.join(per_part, ["name", "part"]).drop("part")
+
+
+def _inside_weights(neighbours: _Neighbours, members: DataFrame) -> DataFrame:
+    """The members with the weight of their edges ``inside`` their own community."""
+    ties = neighbours(members.select(F.col("node").alias("target"), "name")).drop("degree")
+    # Every edge has its reverse, so one of the two can stand for both.
+    both = F.when(F.col("node") == F.col("target"), 1).otherwise(2) * F.col("weight")
+    ties = ties.where(F.col("node") <= F.col("target")).withColumn("weight", both)
+    return (
+        union_all([ties, members])
+        .groupBy("node", "name")
+        .agg(F.sum("weight").alias("inside"), F.max("degree").alias("degree"))
+        .where(F.col("degree").isNotNull())
+    )
+
+
 def _summed(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
@@ -120,9 +155,9 @@ def _describe(edges: DataFrame, members: DataFrame) -> DataFrame:
     )
     inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
     shares = (
-        rename_ends(edges.withColumn("node", F.col("source")), members)
+        rename_ends(edges.withColumn("node", F.col("source")), members, broadcast=False)
         .groupBy("node", F.col("source").alias("name"))
         .agg((F.sum(inside) / F.sum("weight")).alias("inside_share"))
     )
-    described = join_lookup(shares, communities, "name")
+    described = join_lookup(shares, communities, "name", broadcast=False)
     return described.select("node", "community", "community_size", "inside_share")

@@ -1,10 +1,28 @@
 """Operations on tables of edges from ``source`` to ``target``."""
 
+import math
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.execution import session_setting
 from postloom.operators.joins import join_lookup
 
+_MOST_EDGES_PER_TASK = 1_000_000
+_FEWEST_EDGES_PER_TASK = 50_000
+
+
+def shuffles_sized_for(edges: DataFrame) -> AbstractContextManager[None]:
+    """Fit the session's shuffles to a stored table of edges while the block runs.
+
+    Adaptive execution cannot resize the tasks that read cached edges in place.
+    """
+    spark, n_edges = edges.sparkSession, edges.count()
+    busy = min(spark.sparkContext.defaultParallelism, n_edges // _FEWEST_EDGES_PER_TASK + 2)
+    tasks = max(busy, math.ceil(n_edges / _MOST_EDGES_PER_TASK))
+    return session_setting(spark, "spark.sql.shuffle.partitions", str(tasks))
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse, with all other columns."""
@@ -13,9 +31,10 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(ends.alias("source", "target"), *others)
 
 
-def rename_ends(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+def rename_ends(edges: DataFrame, renaming: DataFrame, broadcast: bool = True) -> DataFrame:
     """Replace both ends by the ``name`` that a table gives to each ``node``. Hubs are no burden."""
     for end in ("source", "target"):
         names = renaming.select(F.col("node").alias(end), "name")
-        edges = join_lookup(edges, names, end).withColumn(end, F.col("name")).drop("name")
+        named = join_lookup(edges, names, end, broadcast=broadcast)
+        edges = named.withColumn(end, F.col("name")).drop("name")
     return edges

@@ -1,7 +1,8 @@
 """A join for rows in which a few keys, such as common words, are very frequent."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "inner",
     rows_per_key: str | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without sending all rows of a hot key to one task.
 
@@ -34,12 +36,14 @@ def join_lookup(
     dealt out over as many tasks as its rows need, and only its lookup rows are replicated. Finding
     those keys takes one extra pass over the rows, unless the lookup counts them in a column that
     ``rows_per_key`` names. The size of a computed lookup is known only once it is stored, so
-    ``materialize`` it first.
+    ``materialize`` it first. Without ``broadcast``, no lookup passes through the driver.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
-    if can_broadcast(lookup):
+    if not broadcast:
+        lookup = lookup.hint("merge")
+    elif can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
@@ -51,15 +55,42 @@ def join_lookup(
     if not salts:
         return rows.join(lookup, keys, how)
 
-    chosen = [F.when(digest.isin(digests), n) for n, digests in salts.items()]
-    n_salts = F.coalesce(*chosen, F.lit(1))
+    n_salts = _n_salts(digest, salts)
+    joined = _dealt(rows, n_salts).join(_replicated(lookup, n_salts), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+@contextmanager
+def standing_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins the same rows to one lookup after another, while the block runs.
+
+    The rows are dealt out once, hot keys as in :func:`join_lookup`, and then stay in place. Each
+    lookup is shuffled to them, so the driver's load grows with neither their size nor their number.
+    """
+    digest = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    n_salts, keys = _n_salts(digest, _estimated_salts(rows, digest)), [key, "_salt"]
+    with cached(_dealt(rows, n_salts).repartition(*keys)) as dealt:
+
+        def join(lookup: DataFrame) -> DataFrame:
+            return dealt.join(_replicated(lookup, n_salts).hint("shuffle_hash"), keys).drop("_salt")
+
+        yield join
+
+
+def _n_salts(digest: Column, salts: dict[int, list[int]]) -> Column:
+    return F.coalesce(*[F.when(digest.isin(digests), n) for n, digests in salts.items()], F.lit(1))
+
+
+def _dealt(rows: DataFrame, n_salts: Column) -> DataFrame:
     # The partition's number takes copies of one row through the salts in turn. Neither it nor the
     # row's content depends on row order, so a task that is run again deals its rows out alike.
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and name.isidentifier()]
     identity = F.hash(*hashable).cast("long") + F.spark_partition_id()
-    dealt = rows.withColumn("_salt", F.pmod(identity, n_salts).cast("int"))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", F.pmod(identity, n_salts).cast("int"))
+
+
+def _replicated(lookup: DataFrame, n_salts: Column) -> DataFrame:
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
 
 
 def _estimated_salts(rows: DataFrame, digest: Column) -> dict[int, list[int]]:
