@@ -19,6 +19,8 @@ _SMALL_SHUFFLE_BYTES = 8 << 20
 _SMALL_INPUT_BYTES = 16 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 _MERGE_GROUPS = 256
+# Up to this many partitions, Spark writes a shuffle without holding its rows in memory.
+_STREAMED_PARTITIONS = 200
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,11 +28,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether the rows come from so few bytes that small files would cost more than a shuffle."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the tables that the rows come from."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
-    return sum(int(str(size)) for size in sizes) < _SMALL_INPUT_BYTES
+    return sum(int(str(size)) for size in sizes)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether the rows come from so few bytes that small files would cost more than a shuffle."""
+    return input_bytes(rows) < _SMALL_INPUT_BYTES
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -62,6 +69,20 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 1 and size < _SMALL_SHUFFLE_BYTES else rows
 
 
+def deal_by(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle rows that are about to be grouped by ``keys``, to about so many ``tasks``.
+
+    A grouping would first aggregate in the tasks that make the rows. If that folds little, it only
+    has each of them hold, sort and spill all that it makes. Up to one task leaves the number to
+    Spark. For very large inputs the session's number of shuffle partitions is the limit.
+    """
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    spark = rows.sparkSession
+    most = max(shuffle_partitions(spark), _STREAMED_PARTITIONS)
+    return rows.repartition(min(max(tasks, spark.sparkContext.defaultParallelism), most), *keys)
+
+
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring rows with equal ``keys`` together, but split a large group over many tasks."""
     if (small := spread_by(rows, keys)) is not rows:

@@ -1,4 +1,4 @@
-"""A join for rows in which a few keys, such as common words, are very frequent."""
+"""Joins for rows in which a few keys, such as common words, are very frequent."""
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.execution import cached, estimated_bytes, merge_group, shuffle_partitions
+from postloom.sources.scratch import ScratchTables
 
 # A key is hot from half of a task's even share of the rows, and is cut into much smaller pieces.
 _HOT_KEYS_PER_TASK = 2
@@ -15,6 +16,10 @@ _PIECES_PER_TASK = 64
 _FEWEST_HOT_ROWS = 16
 _LARGEST_SKETCH = 1_000_000
 
+# A bitmap of keys is a table of 64-bit cells: 16 bits per key, and at most 16 MB in all.
+_KEYS_PER_CELL = 4
+_MOST_CELLS = 1 << 21
+
 
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -77,6 +82,24 @@ def standing_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
         yield join
 
 
+def split_by_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], scratch: ScratchTables
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may occur in ``other``, and those whose keys certainly do not.
+
+    The rows are tested against a bitmap of bounded size, and are not shuffled. The first part has
+    all rows that match and about one in sixteen of the rest, or more once the bitmap fills up.
+    """
+    digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    n_keys = other.agg(F.approx_count_distinct(digest)).first()[0]
+    cell = F.pmod(F.shiftright(digest, 6), F.lit(min(n_keys // _KEYS_PER_CELL + 1, _MOST_CELLS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = scratch.store(other.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits")))
+    tested = rows.withColumn("_cell", cell).join(F.broadcast(bitmap), "_cell", "left")
+    is_set = F.ifnull("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return tested.where(is_set).select(rows.columns), tested.where(~is_set).select(rows.columns)
+
+
 def _n_salts(digest: Column, salts: dict[int, list[int]]) -> Column:
     return F.coalesce(*[F.when(digest.isin(digests), n) for n, digests in salts.items()], F.lit(1))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from postloom.execution import estimated_bytes
+from postloom.execution import deal_by, estimated_bytes, input_bytes
 from postloom.functions.values import format_field
 from postloom.schemas import DAY, INT
 
@@ -31,6 +31,9 @@ MAX_LIST_BYTES = 2_000_000_000
 
 # A 128-bit digest cannot be stored in less, however the file is compressed.
 _LEAST_BYTES_PER_ID = 16
+_DIGEST = "[0-9a-f]{32}"
+# The stored bytes of which one task unites the lists. They hold about a million ids.
+_LIST_BYTES_PER_TASK = 20 << 20
 _TOO_LONG = "a posting list does not fit in one row; choose the 'sharded' or the 'counts' layout: "
 
 
@@ -77,11 +80,16 @@ class IndexLayout:
             figures = [F.count_distinct("id").alias("cnt"), F.sum("rtcnt").alias("rtcnt")]
             counted = occurrences.groupBy(*keys).agg(*figures)
             return counted.select(*keys, "cnt", F.lit(None).cast("string").alias("id"), "rtcnt")
-        if self.name == "sharded":
-            value = F.conv(F.substring("id", 1, self.shard_digits), 16, 10)
-            occurrences = occurrences.withColumn("shard", F.ifnull(value.try_cast("int"), F.lit(0)))
-            work_digits = work_digits if work_digits > self.shard_digits else 0
-        return inverted_index(occurrences, [*keys, *self.keys], work_digits=work_digits)
+        if self.name == "sharded" and work_digits <= self.shard_digits:
+            work_digits = 0
+        return inverted_index(self.keyed(occurrences), [*keys, *self.keys], work_digits=work_digits)
+
+    def keyed(self, occurrences: DataFrame) -> DataFrame:
+        """Add the layout's own :attr:`keys` to occurrences with an ``id``."""
+        if self.name != "sharded":
+            return occurrences
+        value = F.conv(F.substring("id", 1, self.shard_digits), 16, 10)
+        return occurrences.withColumn("shard", F.ifnull(value.try_cast("int"), F.lit(0)))
 
 
 WHOLE = IndexLayout()
@@ -92,6 +100,26 @@ def serialize_postings(ids: Column, separator: str = SEPARATOR) -> Column:
     return F.concat_ws(separator, F.sort_array(ids))
 
 
+def pack_lists(rows: DataFrame, column: str = "id") -> DataFrame:
+    """Halve the ids or lists in a column for a shuffle, whose codec cannot shrink hex digits.
+
+    A list of digests moves to a binary column. Any other list stays as it is.
+    """
+    listed = F.col(column)
+    all_digests = listed.rlike(rf"\A{_DIGEST}(?:{SEPARATOR}{_DIGEST})*+\z")
+    digests = F.when(all_digests, F.unhex(F.replace(listed, F.lit(SEPARATOR))))
+    packed = rows.withColumn("_digests", digests)
+    return packed.withColumn(column, F.when(F.col("_digests").isNull(), listed))
+
+
+def unpack_lists(rows: DataFrame, column: str = "id") -> DataFrame:
+    """Undo :func:`pack_lists`."""
+    digits = F.lower(F.hex("_digests"))
+    separated = F.regexp_replace(digits, ".{32}(?!$)", f"$0{SEPARATOR}")
+    listed = F.when(F.octet_length("_digests") > _LEAST_BYTES_PER_ID, separated).otherwise(digits)
+    return rows.withColumn(column, F.coalesce(column, listed)).drop("_digests")
+
+
 def work_digits_for(raw: DataFrame) -> int:
     """The ``work_digits`` that cut the largest day of these rows to ``POSTS_PER_SHARD``."""
     return _digits_for_largest(raw, F.col(DAY), F.count("*"))
@@ -143,7 +171,9 @@ def unite_entries(entries: DataFrame, keys: Sequence[str], flags: Sequence[str]
     if work_digits == 0:
         lists = F.concat_ws(SEPARATOR, F.collect_list("id"))
         ids = F.array_distinct(F.split(lists, SEPARATOR))
-        return _entries(entries, keys, ids, _totals("rtcnt", flags))
+        tasks = input_bytes(entries) // _LIST_BYTES_PER_TASK
+        dealt = unpack_lists(deal_by(pack_lists(entries), keys, tasks))
+        return _entries(dealt, keys, ids, _totals("rtcnt", flags))
 
     listed = F.posexplode(F.split("id", SEPARATOR)).alias("position", "post")
     occurrences = entries.select(*keys, *flags, "rtcnt", listed).withColumn(

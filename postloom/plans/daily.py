@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from postloom.execution import literal_rows, run_together
 from postloom.operators.indexes import hashtag_index, pattern_index, word_index
 from postloom.operators.postings import work_digits_for
-from postloom.operators.text import sentence_table
+from postloom.operators.text import (
+    explode_hashtags,
+    explode_trigrams,
+    explode_words,
+    sentence_table,
+)
 from postloom.plans.archive import copy_of
 from postloom.plans.index_updates import merged_entries
 from postloom.schemas import DAY, LEXICON
@@ -44,6 +49,12 @@ DAYS_PER_PASS = 31
 
 DaysByTable = Mapping[str, Sequence[str]]
 
+_OCCURRENCES = {
+    WORD_INDEX: explode_words,
+    PATTERN_INDEX: explode_trigrams,
+    HASHTAG_INDEX: explode_hashtags,
+}
+
 
 def open_raw_table(spark: SparkSession, settings: Settings) -> PartitionedTable:
     """The raw table that the settings describe."""
@@ -215,8 +226,7 @@ class DailyJob:
             copied = self.exclusions.without_withdrawn(self.raw.verbatim().read_files(gains))
             copy_of(self.raw, self.backup_path).append(copied, cluster=False)
 
-        gained = self.raw.read_files(gains)
-        digits, raw = work_digits_for(gained), self.publishable(gained, days)
+        raw = self.publishable(self.raw.read_files(gains), days)
         with ScratchTables() as scratch:
             sentences = scratch.store(sentence_table(raw, self.keep_dots))
 
@@ -225,8 +235,10 @@ class DailyJob:
                 self.warehouse.mark_published(SENTENCES, origins)
 
             def add_entries(name: str) -> None:
-                new = self._entries(name, raw if name == HASHTAG_INDEX else sentences, digits)
-                rows = merged_entries(self.warehouse, name, days, scratch.store(new), self.lexicon)
+                # An occurrence is an entry with one id, so one shuffle both indexes and merges.
+                occurrences = _OCCURRENCES[name](raw if name == HASHTAG_INDEX else sentences)
+                new = self.warehouse.layout.keyed(occurrences).withColumn("cnt", F.lit(1))
+                rows = merged_entries(self.warehouse, name, days, new, self.lexicon, scratch)
                 self.warehouse.publish(name, rows, origins)
 
             indexes = [partial(add_entries, name) for name in INDEX_OF_KIND.values()]

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from postloom.execution import union_all
 from postloom.functions.dates import week_of, weekday
+from postloom.operators.joins import split_by_keys
 from postloom.operators.lexicon import tag_parts_of_speech
 from postloom.operators.postings import WHOLE, IndexLayout, unite_entries, work_digits_for
 from postloom.operators.text import explode_words, sentence_table
-from postloom.schemas import DAY, INT, POSTINGS, STRING, record
+from postloom.schemas import DAY, INT, PARTS_OF_SPEECH, POSTINGS, STRING, record
 from postloom.settings import checked_days
 from postloom.sources.journal import Journal
-from postloom.sources.scratch import materialize
+from postloom.sources.scratch import ScratchTables, materialize
 from postloom.sources.tables import PartitionedTable
 from postloom.sources.warehouse import WORD_INDEX, Origin, Warehouse
 
@@ -22,19 +23,38 @@ WEEKLY_INDEX = record(record(kind=STRING, week=STRING, term=STRING, n_days=INT),
 
 
 def merged_entries(
-    warehouse: Warehouse, name: str, days: Sequence[str], arrivals: DataFrame, lexicon: DataFrame
+    warehouse: Warehouse,
+    name: str,
+    days: Sequence[str],
+    arrivals: DataFrame,
+    lexicon: DataFrame,
+    scratch: ScratchTables,
 ) -> DataFrame:
-    """Some days of a stored index with the entries of a stored table of ``arrivals`` merged in.
+    """Some days of a stored index with the entries of ``arrivals`` merged in.
 
-    Only the lists of the arriving terms are taken apart. All other entries pass as they are.
+    The arrivals are read several times, and may have many entries per term. Nearly all stored
+    entries that none of them meets pass as they are, without a shuffle.
     """
     index = warehouse.tables[name]
-    stored, key = index.read(days), [*index.sort_by, DAY, *warehouse.layout.keys]
-    met, others = (stored.join(arrivals, key, how) for how in ("left_semi", "left_anti"))
-    united = unite_entries(union_all([met, arrivals]), key)
+    key = [*index.sort_by, DAY, *warehouse.layout.keys]
+    met, others = split_by_keys(index.read(days), arrivals, key, scratch)
     if name == WORD_INDEX:
-        united = tag_parts_of_speech(united, lexicon)
-    return others.unionByName(united)
+        return others.unionByName(_united_words(met, arrivals, key, lexicon))
+    return others.unionByName(unite_entries(union_all([met, arrivals]), key))
+
+
+def _united_words(
+    stored: DataFrame, arrivals: DataFrame, key: Sequence[str], lexicon: DataFrame
+) -> DataFrame:
+    """Unite word entries. Those with arrivals are tagged anew, and the others keep their tags."""
+    old = {f"was_{pos}": F.col(pos).cast("int") for pos in PARTS_OF_SPEECH}
+    entries = union_all([stored.withColumns(old), arrivals.withColumn("arrived", F.lit(1))])
+    tagged = tag_parts_of_speech(unite_entries(entries, key, [*old, "arrived"]), lexicon)
+    tags = {
+        pos: F.when(F.col("arrived") == 1, F.col(pos)).otherwise(F.col(f"was_{pos}") == 1)
+        for pos in PARTS_OF_SPEECH
+    }
+    return tagged.withColumns(tags).select(stored.columns)
 
 
 def merge_into_word_index(
@@ -65,8 +85,9 @@ def merge_into_word_index(
     stored = index.stored(days)
     before = {day: warehouse.origin(WORD_INDEX, day) if day in stored else Origin() for day in days}
     warehouse.mark_stale(WORD_INDEX, days)
-    merged = merged_entries(warehouse, WORD_INDEX, days, arrivals, lexicon)
-    journal.rewrite(days, lambda _: merged, [label], cluster=False)
+    with ScratchTables() as scratch:
+        merged = merged_entries(warehouse, WORD_INDEX, days, arrivals, lexicon, scratch)
+        journal.rewrite(days, lambda _: merged, [label], cluster=False)
     origins = {day: Origin(origin.files) for day, origin in before.items() if origin}
     warehouse.mark_published(WORD_INDEX, origins)
     return arrivals.select(DAY, "word", "action").distinct()

@@ -174,7 +174,9 @@ class PartitionedTable:
         return rows
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
-        writer.options(**_SMALL_ROW_GROUPS if self.sort_by else {}).parquet(path)
+        # Ids are hex digits, which Spark's default codec cannot shrink.
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        writer.options(**_SMALL_ROW_GROUPS if self.sort_by else {}).parquet(path, compression=codec)
 
 
 def bucket_of(key: str, n_buckets: int = KEY_BUCKETS) -> Column:

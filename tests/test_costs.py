@@ -2,12 +2,38 @@
 
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from postloom.graphs.communities import find_communities
-from tests.builders import frame, rows_of
+from postloom.operators import postings
+from postloom.plans.index_updates import merged_entries
+from postloom.schemas import LEXICON
+from postloom.sources.scratch import ScratchTables
+from postloom.sources.warehouse import WORD_INDEX, Warehouse
+from tests.builders import digest, frame, rows_of
+from tests.costs import cost_of
 
 LINKS = "source string, target string, weight long"
+DAY = "20130102"
+N_IDS = 20_000
+
+
+@pytest.fixture
+def lexicon(spark):
+    return frame(spark, [("w0", "noun"), ("w1", "noun")], LEXICON)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """A word index of 200 adjectives, each with 100 ids of its own."""
+    lists = [",".join(sorted(digest((n, i)) for i in range(100))) for n in range(200)]
+    figures = {"yymmdd": DAY, "cnt": 100, "rtcnt": 1, "adj": True, "noun": False}
+    rows = [{"word": f"w{n}", "id": listed} | figures for n, listed in enumerate(lists)]
+    stored = Warehouse(spark, str(tmp_path))
+    index = stored.tables[WORD_INDEX]
+    index.replace(frame(spark, rows, index.schema))
+    return stored
 
 
 def test_communities_are_found_without_broadcasting_the_nodes(spark):
@@ -16,3 +42,34 @@ def test_communities_are_found_without_broadcasting_the_nodes(spark):
         found = rows_of(find_communities(links), "node", "community")
     assert found == [("a", "a"), ("b", "a"), ("c", "c"), ("d", "c")]
     assert not broadcast.called
+
+
+def merged_with_one_arrival(warehouse, lexicon) -> list[tuple]:
+    schema = "word string, yymmdd string, cnt long, id string, rtcnt long"
+    arrivals = frame(warehouse.spark, [("w0", DAY, 1, digest(1), 2)], schema)
+    with ScratchTables() as scratch:
+        merged = merged_entries(warehouse, WORD_INDEX, [DAY], arrivals, lexicon, scratch)
+        return rows_of(merged, "word", "cnt", "rtcnt", "adj", "noun", "id")
+
+
+def test_a_merge_does_not_shuffle_the_entries_that_it_leaves(warehouse, lexicon, no_broadcasts):
+    cost = cost_of(warehouse.spark, lambda: merged_with_one_arrival(warehouse, lexicon))
+    assert 0 < cost.shuffled_bytes < 4 * N_IDS
+
+
+def test_a_full_bitmap_changes_no_entry(warehouse, lexicon):
+    def all_may_match(rows, *_):
+        return rows, rows.limit(0)
+
+    expected = merged_with_one_arrival(warehouse, lexicon)
+    assert expected[0][:5] == ("w0", 101, 3, False, True)
+    assert expected[1][:5] == ("w1", 100, 1, True, False)
+    with mock.patch("postloom.plans.index_updates.split_by_keys", all_may_match):
+        assert merged_with_one_arrival(warehouse, lexicon) == expected
+
+
+def test_any_list_survives_packing(spark):
+    one, many = digest(1), ",".join(map(digest, range(N_IDS)))
+    lists = [one, many, one.upper(), f"{one}\n", f"{one},", f"{many},x", one * 2, "0a", "", None]
+    rows = frame(spark, [(listed,) for listed in lists], "id string")
+    assert rows_of(postings.unpack_lists(postings.pack_lists(rows).repartition(2))) == rows_of(rows)
