@@ -34,6 +34,7 @@ _LEAST_BYTES_PER_ID = 16
 _DIGEST = "[0-9a-f]{32}"
 # The stored bytes of which one task unites the lists. They hold about a million ids.
 _LIST_BYTES_PER_TASK = 20 << 20
+_KEY_BUCKETS = 4_096
 _TOO_LONG = "a posting list does not fit in one row; choose the 'sharded' or the 'counts' layout: "
 
 
@@ -122,7 +123,9 @@ def unpack_lists(rows: DataFrame, column: str = "id") -> DataFrame:
 
 def work_digits_for(raw: DataFrame) -> int:
     """The ``work_digits`` that cut the largest day of these rows to ``POSTS_PER_SHARD``."""
-    return _digits_for_largest(raw, F.col(DAY), F.count("*"))
+    if estimated_bytes(raw) <= POSTS_PER_SHARD * _LEAST_BYTES_PER_ID:
+        return 0
+    return _digits_for(raw.groupBy(DAY).count().agg(F.max("count")).first()[0] or 1)
 
 
 def inverted_index(
@@ -146,16 +149,7 @@ def inverted_index(
     totals = _totals(weight_column, flags)
     if work_digits == 0:
         return _entries(occurrences, keys, F.collect_set(post), totals)
-
-    cut = occurrences.withColumn("_piece", F.substring(format_field(post), 1, work_digits))
-    pieces = _entries(cut, [*keys, "_piece"], F.collect_set(post), totals)
-    pieces = pieces.withColumn("_hash", F.hash(*keys)).withColumn(
-        "_bytes", F.sum(F.octet_length("id") + 1).over(Window.partitionBy("_hash", *keys))
-    )
-    refusal = F.raise_error(F.concat(F.lit(_TOO_LONG), F.struct(*keys).cast("string")))
-    piece = F.when(F.col("_bytes") > MAX_LIST_BYTES, refusal).when(F.col("cnt") > 0, F.col("id"))
-    whole = {"cnt": F.sum("cnt"), "id": serialize_postings(F.collect_list(piece))}
-    return _grouped(pieces, keys, whole | _totals("rtcnt", flags))
+    return _in_pieces(occurrences, keys, id_column, weight_column, work_digits, flags)
 
 
 def explode_postings(index: DataFrame) -> DataFrame:
@@ -164,33 +158,66 @@ def explode_postings(index: DataFrame) -> DataFrame:
 
 
 def unite_entries(entries: DataFrame, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
-    """Merge the index entries that agree in ``keys``: unite their lists and add their weights."""
-    # Keys that share a bucket only make the bound safer, and the keys need not be shuffled.
-    bucket = F.pmod(F.hash(*keys), F.lit(4_096))
-    work_digits = _digits_for_largest(entries, bucket, F.sum("cnt"))
+    """Merge the index entries that agree in ``keys``: unite their lists and add their weights.
+
+    Lists travel whole. Only those that add up to more than ``POSTS_PER_SHARD`` are taken apart.
+    """
+    is_long, work_digits = _long_lists(entries, keys, F.sum("cnt"))
+    ids = F.array_distinct(F.split(F.concat_ws(SEPARATOR, F.collect_list("id")), SEPARATOR))
+    tasks = input_bytes(entries) // _LIST_BYTES_PER_TASK
+    dealt = unpack_lists(deal_by(pack_lists(entries.where(~is_long)), keys, tasks))
+    short = _entries(dealt, keys, ids, _totals("rtcnt", flags))
     if work_digits == 0:
-        lists = F.concat_ws(SEPARATOR, F.collect_list("id"))
-        ids = F.array_distinct(F.split(lists, SEPARATOR))
-        tasks = input_bytes(entries) // _LIST_BYTES_PER_TASK
-        dealt = unpack_lists(deal_by(pack_lists(entries), keys, tasks))
-        return _entries(dealt, keys, ids, _totals("rtcnt", flags))
+        return short
 
     listed = F.posexplode(F.split("id", SEPARATOR)).alias("position", "post")
-    occurrences = entries.select(*keys, *flags, "rtcnt", listed).withColumn(
-        "weight", F.when(F.col("position") == 0, F.col("rtcnt"))
+    occurrences = (
+        entries.where(is_long)
+        .select(*keys, *flags, "rtcnt", listed)
+        .withColumn("weight", F.when(F.col("position") == 0, F.col("rtcnt")))
     )
-    return inverted_index(occurrences, keys, "post", "weight", work_digits, flags)
+    return short.unionByName(_in_pieces(occurrences, keys, "post", "weight", work_digits, flags))
 
 
-def _digits_for_largest(rows: DataFrame, group: Column, size: Column) -> int:
-    """As many hex digits as it takes to number the pieces of the largest group."""
-    if estimated_bytes(rows) <= POSTS_PER_SHARD * _LEAST_BYTES_PER_ID:
-        return 0
-    largest = rows.groupBy(group).agg(size.alias("size")).agg(F.max("size")).first()[0] or 1
-    last_piece = (largest - 1) // POSTS_PER_SHARD
+def _long_lists(rows: DataFrame, keys: Sequence[str], size: Column) -> tuple[Column, int]:
+    """A test for the keys whose lists may be too long for one step, and their ``work_digits``."""
+    if input_bytes(rows) <= POSTS_PER_SHARD * _LEAST_BYTES_PER_ID:
+        return F.lit(False), 0
+    # Keys that share a bucket only make the bound safer, and the keys need not be shuffled.
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = rows.groupBy(bucket).agg(size.alias("size"))
+    long = dict(sizes.where(F.col("size") > POSTS_PER_SHARD).collect())
+    return (bucket.isin(list(long)), _digits_for(max(long.values()))) if long else (F.lit(False), 0)
+
+
+def _digits_for(n_posts: int) -> int:
+    """As many hex digits as it takes to number the pieces of so many posts."""
+    last_piece = (n_posts - 1) // POSTS_PER_SHARD
     return len(f"{last_piece:x}") if last_piece else 0
 
 
+def _in_pieces(
+    occurrences: DataFrame,
+    keys: Sequence[str],
+    id_column: str,
+    weight_column: str,
+    work_digits: int,
+    flags: Sequence[str],
+) -> DataFrame:
+    """Like :func:`inverted_index`, with every list gathered piece by piece."""
+    post = F.col(id_column).cast("string")
+    cut = occurrences.withColumn("_piece", F.substring(format_field(post), 1, work_digits))
+    pieces = _entries(cut, [*keys, "_piece"], F.collect_set(post), _totals(weight_column, flags))
+    pieces = unpack_lists(pack_lists(pieces).repartition(*keys))
+    pieces = pieces.withColumn("_hash", F.hash(*keys)).withColumn(
+        "_bytes", F.sum(F.octet_length("id") + 1).over(Window.partitionBy("_hash", *keys))
+    )
+    refusal = F.raise_error(F.concat(F.lit(_TOO_LONG), F.struct(*keys).cast("string")))
+    piece = F.when(F.col("_bytes") > MAX_LIST_BYTES, refusal).when(F.col("cnt") > 0, F.col("id"))
+    whole = {"cnt": F.sum("cnt"), "id": serialize_postings(F.collect_list(piece))}
+    return _grouped(pieces, keys, whole | _totals("rtcnt", flags))
+
+
 def _entries(
     rows: DataFrame, keys: Sequence[str], ids: Column, totals: dict[str, Column]
 ) -> DataFrame:

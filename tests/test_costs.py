@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postloom.graphs.communities import find_communities
 from postloom.operators import postings
-from postloom.plans.index_updates import merged_entries
+from postloom.plans.index_updates import merged_entries, weekly_entries
 from postloom.schemas import LEXICON
 from postloom.sources.scratch import ScratchTables
 from postloom.sources.warehouse import WORD_INDEX, Warehouse
@@ -73,3 +73,14 @@ def test_any_list_survives_packing(spark):
     lists = [one, many, one.upper(), f"{one}\n", f"{one},", f"{many},x", one * 2, "0a", "", None]
     rows = frame(spark, [(listed,) for listed in lists], "id string")
     assert rows_of(postings.unpack_lists(postings.pack_lists(rows).repartition(2))) == rows_of(rows)
+
+
+def test_one_long_weekly_list_does_not_take_the_others_apart(warehouse, monkeypatch):
+    monkeypatch.setattr(postings, "POSTS_PER_SHARD", 450)
+    daily = warehouse.term_index()
+    later = F.explode(F.lit(["20130103", "20130104", "20130105", "20130106"]))
+    daily = daily.union(daily.where("term = 'w0'").withColumn("yymmdd", later))
+    weekly = weekly_entries(daily)
+    assert cost_of(warehouse.spark, weekly.collect).shuffled_bytes < 24 * N_IDS
+    assert rows_of(weekly, "term", "id") == rows_of(warehouse.term_index(), "term", "id")
+    assert rows_of(weekly.where("n_days > 1"), "term", "n_days", "rtcnt") == [("w0", 5, 5)]
