@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.execution import literal_rows
+from postloom.execution import deal_by, input_bytes, literal_rows
 from postloom.functions import tokens
 from postloom.operators.joins import join_lookup
 from postloom.operators.ordering import top_per_group
@@ -15,6 +15,9 @@ from postloom.sources.scratch import materialize
 # Stands in every post that has a word. No searched or indexed word can hold a space.
 _ANY_WORD = "any word"
 
+# A stored index lists at most a million posts in this many bytes.
+_INDEX_BYTES_PER_TASK = 16 << 20
+
 
 def searched_words(searches: DataFrame) -> DataFrame:
     """One row per search and distinct ``word``: whether it is ``wanted``, and ``n_wanted``."""
@@ -34,11 +37,23 @@ def search_words(postings: DataFrame, searches: DataFrame) -> DataFrame:
 
     ``postings`` has one row per post and ``word``, as from the exploded word index. Its other
     columns describe the post and are returned after ``search_id``.
+
+    The searched words of a post are gathered once, however many searches name them. The post is
+    then compared only with the searches whose longest wanted word it has.
     """
     post = [name for name in postings.columns if name != "word"]
-    matches = join_lookup(postings, searched_words(searches), "word").where(covers_day())
-    fits = F.bool_and("wanted") & (F.count("*") == F.max("n_wanted"))
-    return matches.groupBy("search_id", *post).agg(fits.alias("fits")).where("fits").drop("fits")
+    words, wanted = searched_words(searches), F.col("wanted")
+    asked = words.groupBy(*SCOPE).agg(
+        F.max(F.when(wanted, F.struct(F.length("word"), "word")))["word"].alias("word"),
+        F.collect_set(F.when(wanted, F.col("word"))).alias("all_of"),
+        F.collect_set(F.when(~wanted, F.col("word"))).alias("none_of"),
+    )
+    searched = join_lookup(postings, words.select("word").distinct(), "word", "left_semi")
+    dealt = deal_by(searched, post, input_bytes(postings) // _INDEX_BYTES_PER_TASK)
+    held = dealt.groupBy(*post).agg(F.collect_list("word").alias("held"))
+    matches = join_lookup(held.withColumn("word", F.explode("held")), asked, "word")
+    fits = (F.size(F.array_except("all_of", "held")) == 0) & ~F.arrays_overlap("none_of", "held")
+    return matches.where(covers_day() & fits).select("search_id", *post)
 
 
 def search_ranked(

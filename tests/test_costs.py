@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from postloom.graphs.communities import find_communities
 from postloom.operators import postings
 from postloom.plans.index_updates import merged_entries, weekly_entries
-from postloom.schemas import LEXICON
+from postloom.schemas import LEXICON, SEARCHES
+from postloom.search.words import search_words
 from postloom.sources.scratch import ScratchTables
 from postloom.sources.warehouse import WORD_INDEX, Warehouse
 from tests.builders import digest, frame, rows_of
@@ -84,3 +85,12 @@ def test_one_long_weekly_list_does_not_take_the_others_apart(warehouse, monkeypa
     assert cost_of(warehouse.spark, weekly.collect).shuffled_bytes < 24 * N_IDS
     assert rows_of(weekly, "term", "id") == rows_of(warehouse.term_index(), "term", "id")
     assert rows_of(weekly.where("n_days > 1"), "term", "n_days", "rtcnt") == [("w0", 5, 5)]
+
+
+def test_a_common_word_is_not_repeated_for_every_search(spark):
+    rows = [(DAY, digest(n), "the") for n in range(500)] + [(DAY, digest(7), "rare3")]
+    listed = frame(spark, rows, "yymmdd string, id string, word string")
+    searches = frame(spark, [(n, "words", f"the rare{n}") for n in range(40)], SEARCHES)
+    hits = search_words(listed, searches)
+    assert cost_of(spark, hits.collect).shuffled_rows < 2 * len(rows)
+    assert rows_of(hits) == [(3, DAY, digest(7))]
