@@ -7,7 +7,8 @@ uses a word three times adds 1 to ``cnt`` and 9 to ``rtcnt``.
 A common word can be in half of a day's posts. Ids are digests, so their leading hex digits cut
 any list into even pieces, which different tasks gather and sort. ``work_digits`` says how many
 digits are used for that. It changes the plan and never the rows, whose shape only the caller's
-:class:`IndexLayout` decides.
+:class:`IndexLayout` decides. Of a large input only the long lists are cut, which takes two more
+passes over the occurrences and spares all the others a second shuffle.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from postloom.execution import deal_by, estimated_bytes, input_bytes
+from postloom.execution import deal_by, estimated_bytes, input_bytes, reads_little
 from postloom.functions.values import format_field
 from postloom.schemas import DAY, INT
 
@@ -34,6 +35,8 @@ _LEAST_BYTES_PER_ID = 16
 _DIGEST = "[0-9a-f]{32}"
 # The stored bytes of which one task unites the lists. They hold about a million ids.
 _LIST_BYTES_PER_TASK = 20 << 20
+# The stored bytes of posts of which one task indexes the terms: about a million, too.
+_TEXT_BYTES_PER_TASK = 5 << 20
 _KEY_BUCKETS = 4_096
 _TOO_LONG = "a posting list does not fit in one row; choose the 'sharded' or the 'counts' layout: "
 
@@ -145,11 +148,21 @@ def inverted_index(
         work_digits: See above, and :func:`work_digits_for`. With 0, lists are built in one step.
         flags: Columns of bits that are combined with OR and added to each entry.
     """
-    post = F.col(id_column).cast("string")
-    totals = _totals(weight_column, flags)
-    if work_digits == 0:
-        return _entries(occurrences, keys, F.collect_set(post), totals)
-    return _in_pieces(occurrences, keys, id_column, weight_column, work_digits, flags)
+    how = id_column, weight_column, work_digits, flags
+    if work_digits and reads_little(occurrences):
+        # So few rows are not worth a search for the long lists.
+        return _in_pieces(occurrences, keys, *how)
+
+    is_long, any_long = F.lit(False), False
+    if work_digits:
+        is_long, any_long = _long_lists(occurrences, keys, F.count("*"))
+    posts = occurrences.where(~is_long).withColumn("_post", F.col(id_column).cast("string"))
+    tasks = input_bytes(occurrences) // _TEXT_BYTES_PER_TASK
+    dealt = unpack_lists(deal_by(pack_lists(posts, "_post"), keys, tasks), "_post")
+    short = _entries(dealt, keys, F.collect_set("_post"), _totals(weight_column, flags))
+    if not any_long:
+        return short
+    return short.unionByName(_in_pieces(occurrences.where(is_long), keys, *how))
 
 
 def explode_postings(index: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from postloom import execution
 from postloom.graphs.communities import find_communities
 from postloom.operators import postings
 from postloom.plans.index_updates import merged_entries, weekly_entries
@@ -94,3 +95,16 @@ def test_a_common_word_is_not_repeated_for_every_search(spark):
     hits = search_words(listed, searches)
     assert cost_of(spark, hits.collect).shuffled_rows < 2 * len(rows)
     assert rows_of(hits) == [(3, DAY, digest(7))]
+
+
+@pytest.mark.parametrize("work_digits", [0, 1])
+def test_an_index_shuffles_less_than_the_text_of_its_ids(spark, monkeypatch, work_digits):
+    monkeypatch.setattr(execution, "_SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(postings, "POSTS_PER_SHARD", 250)
+    rows = [("long" if n < 300 else f"w{n // 100}", digest(n), 1) for n in range(N_IDS)]
+    occurrences = frame(spark, rows, "word string, id string, rtcnt int")
+    index = postings.inverted_index(occurrences, ["word"], work_digits=work_digits)
+    assert cost_of(spark, index.collect).shuffled_bytes < 30 * N_IDS
+    entries = rows_of(index)
+    assert entries[0] == ("long", 300, ",".join(sorted(map(digest, range(300)))), 300)
+    assert [entry[1] for entry in entries[1:]] == [100] * 197
