@@ -1,8 +1,11 @@
 """Weighted PageRank by power iteration.
 
-The links are partitioned and sorted once and then stay in place, so a step shuffles only scores.
+Nodes are numbered, and the links are partitioned once and stay in place: a step shuffles numbers.
 Several steps run as one job. The score that every node gets regardless of links is held fixed
 during these, which spares each step a sum over all nodes and leaves the solution the same.
+
+A few accounts that link only to each other settle far more slowly than the rest, but at a known
+rate. Once that rate shows, their remaining way is extrapolated (Haveliwala and others, 2003).
 """
 
 import math
@@ -11,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.execution import cached, union_all
+from postloom.graphs.edges import shuffles_sized_for
 from postloom.operators.joins import join_lookup
 from postloom.sources.scratch import ScratchTables, materialize
 
 LINKS_PER_TASK = 1_000_000
 STEPS_PER_JOB = 6
+# Extrapolation sets back a cycle whose length does not divide a job's steps, so it is rationed.
+_MOST_LEAPS = 2
 
 
 def pagerank(
@@ -30,46 +36,59 @@ def pagerank(
     no score by more than the share ``tolerance``. The links of a node that has more than
     ``links_per_task`` are cut into parts for different tasks.
     """
-    start = {"parts": F.ceil(F.col("n_out") / links_per_task), "score": F.lit(1.0)}
+    start = {
+        "node": F.monotonically_increasing_id(),
+        "parts": F.ceil(F.col("n_out") / links_per_task),
+    }
     with ScratchTables() as scratch:
         links = scratch.store(links)
-        nodes = scratch.store(_degrees(links).withColumns(start))
-        return materialize(_iterate(links, nodes, damping, tolerance, scratch))
+        with shuffles_sized_for(links):
+            nodes = scratch.store(_degrees(links).withColumns(start))
+            scores = _iterate(links, nodes, damping, tolerance, scratch)
+            named = nodes.join(scores.hint("shuffle_hash"), "node")
+            return materialize(named.select(F.col("name").alias("node"), "score", "n_in", "n_out"))
 
 
 def _iterate(
     links: DataFrame, nodes: DataFrame, damping: float, tolerance: float, scratch: ScratchTables
 ) -> DataFrame:
-    n_nodes, most_parts = nodes.agg(F.count("*"), F.max("parts")).first()
+    """The ``score`` of each numbered ``node``."""
+    scores = scratch.store(nodes.select("node", "parts", F.lit(1.0).alias("score")))
+    score = F.col("score")
+    sums = [F.sum(score), F.sum(F.when(F.col("parts") > 0, score))]
+    n_nodes, most_parts, total, sent = scores.agg(F.count("*"), F.max("parts"), *sums).first()
     if not n_nodes:
-        return nodes.select("node", "score", "n_in", "n_out")
+        return scores.select("node", "score")
 
     keys = ["node", "part"] if most_parts > 1 else ["node"]
-    score = F.col("score")
-    sums = [F.sum(score), F.sum(F.when(F.col("n_out") > 0, score))]
-    total, sent = nodes.agg(*sums).first()
     # Twice what the slowest graph needs, in which a step shrinks the error only by the damping.
     step_limit = 2 * math.log(tolerance * (1 - damping) / n_nodes, damping)
-    with cached(_shares(links, nodes).repartition(*keys).sortWithinPartitions(keys)) as shares:
+    slowest, last_change, leaps, start = damping**STEPS_PER_JOB, math.inf, 0, scores
+    with cached(_shares(links, nodes).repartition(*keys)) as shares:
         for _ in range(math.ceil(step_limit / STEPS_PER_JOB)):
             # Scores are kept in units of what every node gets regardless of links.
             unit = (total - damping * sent) / n_nodes
-            nodes = scratch.replace(nodes, _advance(nodes, unit, shares, keys, damping))
-            change = F.max(F.abs(F.col("previous") / score - 1))
-            total, sent, greatest_change = nodes.agg(*sums, change).first()
-            if greatest_change <= tolerance:
-                return nodes.select("node", (score / total).alias("score"), "n_in", "n_out")
+            start = scores = scratch.replace(scores, _advance(start, unit, shares, keys, damping))
+            greatest_change = F.max(F.abs(F.col("previous") / score - 1))
+            total, sent, change = scores.agg(*sums, greatest_change).first()
+            if change <= tolerance:
+                return scores.select("node", (score / total).alias("score"))
+            if leaps < _MOST_LEAPS and math.isclose(change / last_change, slowest, rel_tol=0.02):
+                limit = (score - slowest * F.col("previous")) / (1 - slowest)
+                start, leaps = scores.withColumn("score", F.greatest(limit, F.lit(1.0))), leaps + 1
+                total, sent = start.agg(*sums).first()
+            last_change = change
     raise RuntimeError(f"the scores did not settle to within {tolerance}")
 
 
 def _degrees(links: DataFrame) -> DataFrame:
     ends = [
-        links.select(F.col("source").alias("node"), F.col("weight").alias("outgoing")),
-        links.select(F.col("target").alias("node"), F.col("weight").alias("incoming")),
+        links.select(F.col("source").alias("name"), F.col("weight").alias("outgoing")),
+        links.select(F.col("target").alias("name"), F.col("weight").alias("incoming")),
     ]
     return (
         union_all(ends)
-        .groupBy("node")
+        .groupBy("name")
         .agg(
             F.count("incoming").alias("n_in"),
             F.count("outgoing").alias("n_out"),
@@ -80,13 +99,16 @@ def _degrees(links: DataFrame) -> DataFrame:
 
 def _shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per link: its ``node`` and ``part``, its ``share`` of the score, and the target's parts."""
-    outgoing = join_lookup(links.withColumnRenamed("source", "node"), nodes, "node").select(
+    sources = nodes.withColumnRenamed("name", "source")
+    outgoing = join_lookup(links, sources, "source", rows_per_key="n_out", broadcast=False).select(
         "node",
         F.pmod(F.xxhash64("target"), "parts").alias("part"),
         (F.col("weight") / F.col("weight_out")).alias("share"),
         "target",
     )
-    return join_lookup(outgoing, nodes.select(F.col("node").alias("target"), "parts"), "target")
+    targets = nodes.withColumnsRenamed({"name": "target", "node": "number"})
+    numbered = join_lookup(outgoing, targets, "target", rows_per_key="n_in", broadcast=False)
+    return numbered.select("node", "part", "share", F.col("number").alias("target"), "parts")
 
 
 def _advance(
@@ -101,7 +123,7 @@ def _advance(
     inflow = nodes.select("node", "parts", (F.col("previous") - 1).alias("received"))
     for _ in range(STEPS_PER_JOB):
         senders = inflow.withColumn("part", each_part) if "part" in keys else inflow
-        flowing = shares.join(senders.drop("parts").hint("merge"), keys, "left")
+        flowing = shares.join(senders.drop("parts").hint("shuffle_hash"), keys, "left")
         inflow = flowing.groupBy("target").agg(F.max("parts"), passed_on).toDF(*inflow.columns)
-    arrived = nodes.join(inflow.drop("parts"), "node", "left")
+    arrived = nodes.join(inflow.drop("parts").hint("shuffle_hash"), "node", "left")
     return arrived.withColumn("score", score).drop("received")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postloom import execution
 from postloom.graphs.communities import find_communities
+from postloom.graphs.pagerank import pagerank
 from postloom.operators import postings
 from postloom.plans.index_updates import merged_entries, weekly_entries
 from postloom.schemas import LEXICON, SEARCHES
@@ -108,3 +109,13 @@ def test_an_index_shuffles_less_than_the_text_of_its_ids(spark, monkeypatch, wor
     entries = rows_of(index)
     assert entries[0] == ("long", 300, ",".join(sorted(map(digest, range(300)))), 300)
     assert [entry[1] for entry in entries[1:]] == [100] * 197
+
+
+def test_a_closed_pair_does_not_hold_up_the_ranking(spark):
+    rows = [(f"fan{n}", "star", 1) for n in range(2_000)]
+    links = frame(spark, [*rows, ("a", "b", 1), ("b", "a", 1), ("c", "a", 1)], LINKS)
+    scores = {}
+    cost = cost_of(spark, lambda: scores.update(rows_of(pagerank(links), "node", "score")))
+    assert cost.shuffles < 130
+    assert scores["a"] / scores["c"] == pytest.approx(2.7 / (1 - 0.85**2), rel=1e-8)
+    assert sum(scores.values()) == pytest.approx(1)
