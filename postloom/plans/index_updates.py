@@ -78,19 +78,20 @@ def merge_into_word_index(
     words = explode_words(sentence_table(dated))
     entries = warehouse.layout.entries(words, key, work_digits_for(dated))
     known = index.read(days).select(*key, F.lit("updated").alias("action")).distinct()
-    arrivals = materialize(entries.join(known, key, "left").fillna("inserted", ["action"]))
 
     # A day keeps the raw files that it stands for, and a new one stands for none. It loses its
     # recipe, so that the batch is not merged a second time if it also reaches the raw table.
     stored = index.stored(days)
     before = {day: warehouse.origin(WORD_INDEX, day) if day in stored else Origin() for day in days}
-    warehouse.mark_stale(WORD_INDEX, days)
     with ScratchTables() as scratch:
+        arrivals = scratch.store(entries)
+        changes = materialize(arrivals.select(key).distinct().join(known, key, "left"))
+        warehouse.mark_stale(WORD_INDEX, days)
         merged = merged_entries(warehouse, WORD_INDEX, days, arrivals, lexicon, scratch)
         journal.rewrite(days, lambda _: merged, [label], cluster=False)
     origins = {day: Origin(origin.files) for day, origin in before.items() if origin}
     warehouse.mark_published(WORD_INDEX, origins)
-    return arrivals.select(DAY, "word", "action").distinct()
+    return changes.select(DAY, "word", "action").fillna("inserted", ["action"])
 
 
 def weekly_table(spark: SparkSession, path: str, layout: IndexLayout = WHOLE) -> PartitionedTable:

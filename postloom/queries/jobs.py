@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postloom.execution import cached, run_together, spread
 from postloom.operators import indexes
 from postloom.operators.ingest import to_dated_raw
-from postloom.operators.postings import work_digits_for
+from postloom.operators.postings import pack_lists, unpack_lists, work_digits_for
 from postloom.operators.text import sentence_table
 from postloom.plans import (
     archive,
@@ -168,7 +168,8 @@ def merge_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     batch = to_dated_raw(load_spread(spark, data_dir, "statuses"))
     changes = index_updates.merge_into_word_index(warehouse, batch, lexicon, label="statuses")
-    return index.read().join(changes, [DAY, "word"], "left").fillna("kept", ["action"])
+    reported = pack_lists(index.read()).join(changes, [DAY, "word"], "left")
+    return unpack_lists(reported).fillna("kept", ["action"])
 
 
 def weekly_indexes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from postloom.graphs.communities import find_communities
 from postloom.graphs.pagerank import pagerank
 from postloom.operators import postings
 from postloom.plans.index_updates import merged_entries, weekly_entries
-from postloom.schemas import LEXICON, SEARCHES
+from postloom.queries import jobs
+from postloom.schemas import DELIVERIES, LEXICON, SEARCHES
 from postloom.search.words import search_words
 from postloom.sources.scratch import ScratchTables
 from postloom.sources.warehouse import WORD_INDEX, Warehouse
-from tests.builders import digest, frame, rows_of
+from tests.builders import delivery, digest, frame, post, posts, rows_of
 from tests.costs import cost_of
 
 LINKS = "source string, target string, weight long"
@@ -119,3 +120,17 @@ def test_a_closed_pair_does_not_hold_up_the_ranking(spark):
     assert cost.shuffles < 130
     assert scores["a"] / scores["c"] == pytest.approx(2.7 / (1 - 0.85**2), rel=1e-8)
     assert sum(scores.values()) == pytest.approx(1)
+
+
+def test_the_report_of_a_merge_shuffles_packed_lists(spark, tmp_path, lexicon, no_broadcasts):
+    tables = {
+        "raw_posts": posts(spark, [post(n, f"w{n % 20}") for n in range(N_IDS)]),
+        "statuses": frame(spark, [delivery("w0 new")], DELIVERIES),
+        "lexicon": lexicon,
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    report = jobs.merge_word_index(spark, str(tmp_path))
+    assert cost_of(spark, report.collect).shuffled_bytes < 20 * N_IDS
+    changed = rows_of(report.where("action != 'kept'"), "word", "cnt", "action")
+    assert changed == [("new", 1, "inserted"), ("w0", 1_001, "updated")]
