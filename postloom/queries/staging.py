@@ -32,7 +32,9 @@ def stored_raw_posts(
 ) -> PartitionedTable:
     """A raw table that holds ``raw_posts``."""
     table = raw_table(spark, path or scratch_path(spark, "raw"))
-    table.append(load(spark, data_dir, "raw_posts"))
+    posts = load(spark, data_dir, "raw_posts")
+    # Raw files are small anyway, so the tasks of a large input fill them without a shuffle.
+    table.append(posts, cluster=reads_little(posts))
     return table
 
 

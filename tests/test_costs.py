@@ -10,7 +10,7 @@ from postloom.graphs.communities import find_communities
 from postloom.graphs.pagerank import pagerank
 from postloom.operators import postings
 from postloom.plans.index_updates import merged_entries, weekly_entries
-from postloom.queries import jobs
+from postloom.queries import jobs, staging
 from postloom.schemas import DELIVERIES, LEXICON, SEARCHES
 from postloom.search.words import search_words
 from postloom.sources.scratch import ScratchTables
@@ -134,3 +134,11 @@ def test_the_report_of_a_merge_shuffles_packed_lists(spark, tmp_path, lexicon, n
     assert cost_of(spark, report.collect).shuffled_bytes < 20 * N_IDS
     changed = rows_of(report.where("action != 'kept'"), "word", "cnt", "action")
     assert changed == [("new", 1, "inserted"), ("w0", 1_001, "updated")]
+
+
+def test_a_large_raw_table_is_stored_compactly_and_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "_SMALL_INPUT_BYTES", 0)
+    posts(spark, map(post, range(N_IDS))).write.parquet(f"{tmp_path}/raw_posts.parquet")
+    cost = cost_of(spark, lambda: staging.stored_raw_posts(spark, str(tmp_path)))
+    assert cost.shuffled_rows == 0
+    assert 16 * N_IDS < cost.written_bytes < 24 * N_IDS
