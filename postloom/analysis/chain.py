@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.execution import union_all
 from postloom.operators.joins import can_broadcast, join_lookup
 from postloom.operators.ordering import rank_by_count
 from postloom.operators.posts import post_texts
@@ -34,6 +35,9 @@ def markov_sentences(raw: DataFrame, least_posts: int = 5, max_words: int = 20)
     with ScratchTables() as scratch:
         steps = scratch.store(_likeliest_followers(posts_per_term(raw, "pattern")))
         walks = stored = scratch.store(walks)
+        if not can_broadcast(steps):
+            starts = walks.select(F.col("opening").alias("context"))
+            steps = _within_reach(steps, starts, max_words - 2, scratch)
         for _ in range(max_words - 2):
             # Walks tend to run into the same few words.
             at_end = walks.withColumn("context", F.substring_index("sentence", " ", -2))
@@ -51,6 +55,28 @@ def markov_sentences(raw: DataFrame, least_posts: int = 5, max_words: int = 20)
     return split_words(finished, "opening", ["first", "second"])
 
 
+def _within_reach(
+    steps: DataFrame, contexts: DataFrame, n_steps: int, scratch: ScratchTables
+) -> DataFrame:
+    """A stored table of the steps that walks from some contexts take, which are few among all.
+
+    Walks that meet go on as one here. Their contexts are soon few enough to be broadcast, and the
+    steps are then only scanned.
+    """
+    following = F.concat_ws(" ", F.substring_index("context", " ", -1), "follower")
+    with ScratchTables() as found:
+        taken, seen = [steps.limit(0)], [contexts]
+        for _ in range(n_steps):
+            # Both sides have each context once, so none is hot.
+            taken.append(found.store(steps.join(seen[-1], "context", "left_semi")))
+            reached = taken[-1].select(following.alias("context")).distinct()
+            new = reached.join(union_all(seen).hint("merge"), "context", "left_anti")
+            seen.append(found.store(new))
+            if seen[-1].isEmpty():
+                break
+        return scratch.store(union_all(taken))
+
+
 def _likeliest_followers(patterns: DataFrame) -> DataFrame:
     """Per ``context`` of two words, its commonest ``follower`` and that word's ``chance``."""
     candidate = F.struct(-F.col("cnt"), F.substring_index("term", " ", -1).alias("word"))

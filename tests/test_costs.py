@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postloom import execution
+from postloom.analysis.chain import markov_sentences
 from postloom.graphs.communities import find_communities
 from postloom.graphs.pagerank import pagerank
 from postloom.operators import postings
@@ -142,3 +143,12 @@ def test_a_large_raw_table_is_stored_compactly_and_without_a_shuffle(spark, tmp_
     cost = cost_of(spark, lambda: staging.stored_raw_posts(spark, str(tmp_path)))
     assert cost.shuffled_rows == 0
     assert 16 * N_IDS < cost.written_bytes < 24 * N_IDS
+
+
+def test_walks_do_not_shuffle_the_whole_chain_for_every_word(spark, no_broadcasts):
+    rows = [post(n, " ".join(f"w{n}x{i}" for i in range(52))) for n in range(100)]
+    rows += [post(-n, "big data is fun") for n in range(1, 6)]
+    walks = []
+    cost = cost_of(spark, lambda: walks.extend(rows_of(markov_sentences(posts(spark, rows)))))
+    assert cost.shuffled_rows < 6 * 5_000
+    assert walks == [("big", "data", "big data is fun", 4, 1.0)]
