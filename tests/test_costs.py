@@ -13,10 +13,11 @@ from postloom.operators import postings
 from postloom.plans.index_updates import merged_entries, weekly_entries
 from postloom.queries import jobs, staging
 from postloom.schemas import DELIVERIES, LEXICON, SEARCHES
+from postloom.search.published import PublishedSearch
 from postloom.search.words import search_words
 from postloom.sources.scratch import ScratchTables
 from postloom.sources.warehouse import WORD_INDEX, Warehouse
-from tests.builders import delivery, digest, frame, post, posts, rows_of
+from tests.builders import delivery, digest, frame, job_in, post, posts, rows_of
 from tests.costs import cost_of
 
 LINKS = "source string, target string, weight long"
@@ -152,3 +153,14 @@ def test_walks_do_not_shuffle_the_whole_chain_for_every_word(spark, no_broadcast
     cost = cost_of(spark, lambda: walks.extend(rows_of(markov_sentences(posts(spark, rows)))))
     assert cost.shuffled_rows < 6 * 5_000
     assert walks == [("big", "data", "big data is fun", 4, 1.0)]
+
+
+def test_a_common_word_is_not_repeated_for_every_phrase(spark, tmp_path):
+    rows = [post(n, "the end") for n in range(500)] + [post(-1, "the rare3"), post(-2, "rare3 the")]
+    job = job_in(spark, tmp_path, rows, backup_path=None)
+    job.build({WORD_INDEX: [DAY]})
+    searches = frame(spark, [(n, "phrase", f"the rare{n}") for n in range(40)], SEARCHES)
+    published, hits = PublishedSearch(job.raw, job.warehouse), []
+    cost = cost_of(spark, lambda: hits.extend(rows_of(published.phrase(searches))))
+    assert cost.shuffled_rows < 2 * len(rows)
+    assert hits == [(3, DAY, digest(-1), 1)]
