@@ -45,6 +45,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def most_tasks(spark: SparkSession) -> int:
+    """The number of tasks beyond which :func:`deal_by` makes them larger instead."""
+    return max(shuffle_partitions(spark), _STREAMED_PARTITIONS)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input whose few files would keep only some of them busy.
 
@@ -79,7 +84,7 @@ def deal_by(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     if tasks <= 1:
         return rows.repartition(*keys)
     spark = rows.sparkSession
-    most = max(shuffle_partitions(spark), _STREAMED_PARTITIONS)
+    most = most_tasks(spark)
     return rows.repartition(min(max(tasks, spark.sparkContext.defaultParallelism), most), *keys)
 
 

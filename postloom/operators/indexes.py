@@ -1,4 +1,7 @@
-"""The daily indexes. See :mod:`postloom.operators.postings` for ``work_digits`` and layouts."""
+"""The daily indexes. See :mod:`postloom.operators.postings` for ``work_digits`` and layouts.
+
+``n_words`` is the number of words in the sentences, if known. It only sizes the tasks.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +15,14 @@ from postloom.schemas import DAY, HASHTAG_INDEX, PATTERN_INDEX, POST_KEY, TERM_I
 
 
 def word_index(
-    sentences: DataFrame, lexicon: DataFrame, work_digits: int = 1, layout: IndexLayout = WHOLE
+    sentences: DataFrame,
+    lexicon: DataFrame,
+    work_digits: int = 1,
+    layout: IndexLayout = WHOLE,
+    n_words: int = 0,
 ) -> DataFrame:
     """Each day's words with their parts of speech. There is no stop list or minimum count."""
-    entries = layout.entries(explode_words(sentences), ["word", DAY], work_digits)
+    entries = layout.entries(explode_words(sentences), ["word", DAY], work_digits, n_words)
     return tag_parts_of_speech(entries, lexicon).select(layout.schema(WORD_INDEX).names)
 
 
@@ -28,10 +35,10 @@ def sharded_word_index(
 
 
 def pattern_index(
-    sentences: DataFrame, work_digits: int = 1, layout: IndexLayout = WHOLE
+    sentences: DataFrame, work_digits: int = 1, layout: IndexLayout = WHOLE, n_words: int = 0
 ) -> DataFrame:
     """Each day's three-word patterns. They overlap, but never span two sentences."""
-    entries = layout.entries(explode_patterns(sentences), ["pattern", DAY], work_digits)
+    entries = layout.entries(explode_patterns(sentences), ["pattern", DAY], work_digits, n_words)
     return split_words(entries, "pattern").select(layout.schema(PATTERN_INDEX).names)
 
 

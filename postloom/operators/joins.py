@@ -7,7 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.execution import cached, estimated_bytes, merge_group, shuffle_partitions
+from postloom.execution import (
+    cached,
+    deal_by,
+    estimated_bytes,
+    merge_group,
+    most_tasks,
+    shuffle_partitions,
+)
 from postloom.sources.scratch import ScratchTables
 
 # A key is hot from half of a task's even share of the rows, and is cut into much smaller pieces.
@@ -20,6 +27,8 @@ _LARGEST_SKETCH = 1_000_000
 _KEYS_PER_CELL = 4
 _MOST_CELLS = 1 << 21
 
+_WANTED_KEYS_PER_TASK = 100_000
+
 
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -65,6 +74,21 @@ def join_lookup(
     return joined.drop("_salt")
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``wanted``, a stored table of keys, in all its columns.
+
+    More keys make more tasks. Each holds only its share of the keys while the rows stream past,
+    so the rows that nobody wants are never sorted or held.
+    """
+    keys = wanted.columns
+    if not can_broadcast(wanted):
+        tasks = wanted.count() // _WANTED_KEYS_PER_TASK
+        # A hash table cannot spill, so it is only for shares that are known to be small.
+        method = "shuffle_hash" if tasks <= most_tasks(rows.sparkSession) else "merge"
+        wanted = deal_by(wanted, keys, tasks).hint(method)
+    return join_lookup(rows, wanted, keys, "left_semi")
+
+
 @contextmanager
 def standing_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins the same rows to one lookup after another, while the block runs.

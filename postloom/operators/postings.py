@@ -37,6 +37,8 @@ _DIGEST = "[0-9a-f]{32}"
 _LIST_BYTES_PER_TASK = 20 << 20
 # The stored bytes of posts of which one task indexes the terms: about a million, too.
 _TEXT_BYTES_PER_TASK = 5 << 20
+# A task sorts its occurrences, and then the lists made of them, at about 200 bytes for each.
+_OCCURRENCES_PER_TASK = 500_000
 _KEY_BUCKETS = 4_096
 _TOO_LONG = "a posting list does not fit in one row; choose the 'sharded' or the 'counts' layout: "
 
@@ -78,7 +80,9 @@ class IndexLayout:
         place, added = whole.names.index("cnt"), [StructField(key, INT) for key in self.keys]
         return StructType([*whole.fields[:place], *added, *whole.fields[place:]])
 
-    def entries(self, occurrences: DataFrame, keys: Sequence[str], work_digits: int) -> DataFrame:
+    def entries(
+        self, occurrences: DataFrame, keys: Sequence[str], work_digits: int, n_occurrences: int = 0
+    ) -> DataFrame:
         """Index occurrences that have the keys, an ``id`` and the weight ``rtcnt``."""
         if self.name == "counts":
             figures = [F.count_distinct("id").alias("cnt"), F.sum("rtcnt").alias("rtcnt")]
@@ -86,7 +90,8 @@ class IndexLayout:
             return counted.select(*keys, "cnt", F.lit(None).cast("string").alias("id"), "rtcnt")
         if self.name == "sharded" and work_digits <= self.shard_digits:
             work_digits = 0
-        return inverted_index(self.keyed(occurrences), [*keys, *self.keys], work_digits=work_digits)
+        keyed, keys = self.keyed(occurrences), [*keys, *self.keys]
+        return inverted_index(keyed, keys, work_digits=work_digits, n_occurrences=n_occurrences)
 
     def keyed(self, occurrences: DataFrame) -> DataFrame:
         """Add the layout's own :attr:`keys` to occurrences with an ``id``."""
@@ -138,6 +143,7 @@ def inverted_index(
     weight_column: str = "rtcnt",
     work_digits: int = 1,
     flags: Sequence[str] = (),
+    n_occurrences: int = 0,
 ) -> DataFrame:
     """One entry per key: the keys, cnt, id and rtcnt. Null is a key like any other.
 
@@ -147,6 +153,8 @@ def inverted_index(
         id_column: Ids are compared as text. A null id adds its weight but is not listed.
         work_digits: See above, and :func:`work_digits_for`. With 0, lists are built in one step.
         flags: Columns of bits that are combined with OR and added to each entry.
+        n_occurrences: About how many occurrences there are, if known. Tasks are otherwise sized
+            by the input's stored bytes alone, which understate text that compresses well.
     """
     how = id_column, weight_column, work_digits, flags
     if work_digits and reads_little(occurrences):
@@ -157,7 +165,9 @@ def inverted_index(
     if work_digits:
         is_long, any_long = _long_lists(occurrences, keys, F.count("*"))
     posts = occurrences.where(~is_long).withColumn("_post", F.col(id_column).cast("string"))
-    tasks = input_bytes(occurrences) // _TEXT_BYTES_PER_TASK
+    tasks = max(
+        input_bytes(occurrences) // _TEXT_BYTES_PER_TASK, n_occurrences // _OCCURRENCES_PER_TASK
+    )
     dealt = unpack_lists(deal_by(pack_lists(posts, "_post"), keys, tasks), "_post")
     short = _entries(dealt, keys, F.collect_set("_post"), _totals(weight_column, flags))
     if not any_long:

@@ -53,6 +53,11 @@ def explode_hashtags(rows: DataFrame, column: str = "hash") -> DataFrame:
     return rows.withColumn("word", F.explode(tokens.hashtags(F.col(column)))).drop(column)
 
 
+def count_words(sentences: DataFrame, column: str = "mess") -> int:
+    """The number of words in all sentences, repeats included. Takes one pass over them."""
+    return sentences.agg(F.sum(F.size(F.split(column, " ")))).first()[0] or 0
+
+
 def split_words(rows: DataFrame, column: str, names: Sequence[str] = PATTERN_WORDS) -> DataFrame:
     """Replace a column of space-joined words, in its place, with one column per word."""
     parts = [F.col(column)[position].alias(name) for position, name in enumerate(names)]

@@ -14,10 +14,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.execution import literal_rows, run_together
+from postloom.execution import literal_rows, reads_little, run_together
 from postloom.operators.indexes import hashtag_index, pattern_index, word_index
 from postloom.operators.postings import work_digits_for
 from postloom.operators.text import (
+    count_words,
     explode_hashtags,
     explode_trigrams,
     explode_words,
@@ -199,10 +200,13 @@ class DailyJob:
 
     def _entries(self, name: str, source: DataFrame, work_digits: int) -> DataFrame:
         """One index, from raw rows if it is that of the hashtags, and else from sentences."""
+        if name == HASHTAG_INDEX:
+            return hashtag_index(source, work_digits, self.warehouse.layout)
+        # Stored sentences compress too well for their bytes to tell how much a task has to sort.
+        n_words = 0 if reads_little(source) else count_words(source)
         if name == WORD_INDEX:
-            return word_index(source, self.lexicon, work_digits, self.warehouse.layout)
-        index = pattern_index if name == PATTERN_INDEX else hashtag_index
-        return index(source, work_digits, self.warehouse.layout)
+            return word_index(source, self.lexicon, work_digits, self.warehouse.layout, n_words)
+        return pattern_index(source, work_digits, self.warehouse.layout, n_words)
 
     def _back_up(self, days: Sequence[str]) -> dict[str, frozenset[str]]:
         """Copy the days that the raw table has, and return the files that were copied."""

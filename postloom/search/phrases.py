@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.execution import deal_by, input_bytes
 from postloom.functions import tokens
 from postloom.functions.arrays import join_slice
 from postloom.functions.values import ascii_lower
@@ -13,6 +14,9 @@ from postloom.search.saved import covers_day, searches_of_kind
 
 _ANCHOR_WORDS = 2
 
+# This many stored bytes hold at most a million posts, of which one task counts the hits.
+_POST_BYTES_PER_TASK = 16 << 20
+
 
 def find_phrases(raw: DataFrame, phrases: DataFrame, context_words: int = 5) -> DataFrame:
     """One row per row of ``phrases`` and place at which its array of ``pieces`` occurs.
@@ -56,7 +60,10 @@ def find_phrases(raw: DataFrame, phrases: DataFrame, context_words: int = 5) ->
 def search_phrase(raw: DataFrame, searches: DataFrame) -> DataFrame:
     """Per phrase search and post, the number of ``hits``, overlapping ones included."""
     found = find_phrases(raw, searches_of_kind(searches, "phrase")).where(covers_day())
-    return found.groupBy("search_id", *POST_KEY).agg(F.count("*").alias("hits"))
+    keys = ["search_id", *POST_KEY]
+    # The tasks that find the hits already hold the texts, so others do the counting.
+    dealt = deal_by(found.select(keys), keys, input_bytes(raw) // _POST_BYTES_PER_TASK)
+    return dealt.groupBy(keys).agg(F.count("*").alias("hits"))
 
 
 def term_concordance(raw: DataFrame, track_terms: DataFrame, context_words: int = 5) -> DataFrame:

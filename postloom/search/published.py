@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.operators.joins import join_lookup
+from postloom.operators.joins import rows_with_keys
 from postloom.operators.postings import explode_postings
 from postloom.operators.posts import distinct_posts
 from postloom.schemas import DAY, PATTERN_WORDS, POST_KEY
@@ -83,7 +83,7 @@ class PublishedSearch:
 
     def _rows_of(self, posts: DataFrame) -> DataFrame:
         rows = self.raw.read(self.raw.partitions_of(posts))
-        return join_lookup(rows, posts.select(POST_KEY), POST_KEY, "left_semi")
+        return rows_with_keys(rows, posts.select(POST_KEY))
 
 
 def _few_values(column: DataFrame) -> list[str] | None:

@@ -15,6 +15,28 @@ class Cost(NamedTuple):
 
 def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
     """Do the work, and add up the metrics of its stages."""
+    stages = _stages_of(spark, work)
+    return Cost(
+        sum(stage.shuffleWriteBytes() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.outputBytes() for stage in stages),
+        sum(stage.shuffleWriteRecords() > 0 for stage in stages),
+    )
+
+
+def most_rows_in_a_task(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work, and return the most rows that shuffles brought to any one task."""
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in _stages_of(spark, work):
+        if stage.numTasks() == 0:
+            continue
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()).iterator()
+        while tasks.hasNext():
+            most = max(most, tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead())
+    return most
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = _next_stage(spark)
     work()
@@ -22,12 +44,7 @@ def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
     for number in range(first, _next_stage(spark) - 1):
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stages.append(context.statusStore().lastStageAttempt(number))
-    return Cost(
-        sum(stage.shuffleWriteBytes() for stage in stages),
-        sum(stage.shuffleWriteRecords() for stage in stages),
-        sum(stage.outputBytes() for stage in stages),
-        sum(stage.shuffleWriteRecords() > 0 for stage in stages),
-    )
+    return stages
 
 
 def _next_stage(spark: SparkSession) -> int:

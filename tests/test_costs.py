@@ -9,16 +9,16 @@ from postloom import execution
 from postloom.analysis.chain import markov_sentences
 from postloom.graphs.communities import find_communities
 from postloom.graphs.pagerank import pagerank
-from postloom.operators import postings
+from postloom.operators import joins, postings
 from postloom.plans.index_updates import merged_entries, weekly_entries
 from postloom.queries import jobs, staging
 from postloom.schemas import DELIVERIES, LEXICON, SEARCHES
 from postloom.search.published import PublishedSearch
 from postloom.search.words import search_words
-from postloom.sources.scratch import ScratchTables
-from postloom.sources.warehouse import WORD_INDEX, Warehouse
+from postloom.sources.scratch import ScratchTables, materialize
+from postloom.sources.warehouse import PATTERN_INDEX, WORD_INDEX, Warehouse
 from tests.builders import delivery, digest, frame, job_in, post, posts, rows_of
-from tests.costs import cost_of
+from tests.costs import cost_of, most_rows_in_a_task
 
 LINKS = "source string, target string, weight long"
 DAY = "20130102"
@@ -164,3 +164,43 @@ def test_a_common_word_is_not_repeated_for_every_phrase(spark, tmp_path):
     cost = cost_of(spark, lambda: hits.extend(rows_of(published.phrase(searches))))
     assert cost.shuffled_rows < 2 * len(rows)
     assert hits == [(3, DAY, digest(-1), 1)]
+
+
+@pytest.mark.parametrize(("name", "n_terms"), [(WORD_INDEX, 400), (PATTERN_INDEX, 398)])
+def test_text_that_compresses_well_is_indexed_in_small_tasks(
+    spark, tmp_path, monkeypatch, name, n_terms
+):
+    monkeypatch.setattr(execution, "_SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(postings, "_OCCURRENCES_PER_TASK", 1_000)
+    text = " ".join(f"w{n}" for n in range(400))
+    job = job_in(spark, tmp_path, [post(n, text) for n in range(50)], backup_path=None)
+    assert 0 < most_rows_in_a_task(spark, lambda: job.build({name: [DAY]})) < 2_000
+    listed = ",".join(sorted(map(digest, range(50))))
+    assert rows_of(job.warehouse.read(name), "cnt", "id") == [(50, listed)] * n_terms
+
+
+def test_many_candidates_for_a_phrase_are_checked_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_WANTED_KEYS_PER_TASK", 100)
+    monkeypatch.setattr("postloom.search.phrases._POST_BYTES_PER_TASK", 8 << 10)
+    texts = ["big data big data", "data big", "small data"]
+    rows = [post(n, texts[n % 3]) for n in range(3_000)]
+    job = job_in(spark, tmp_path, rows + rows[:30], backup_path=None)
+    job.build({WORD_INDEX: [DAY]})
+    searches = materialize(frame(spark, [(1, "phrase", "big data")], SEARCHES))
+    # The search can be broadcast, but not its 2,000 candidates.
+    with execution.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "16k"):
+        hits = PublishedSearch(job.raw, job.warehouse).phrase(searches)
+        assert 0 < most_rows_in_a_task(spark, hits.collect) < 400
+    assert rows_of(hits) == sorted((1, DAY, digest(n), 2) for n in range(0, 3_000, 3))
+
+
+@pytest.mark.parametrize(("per_task", "method"), [(100, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_wanted_keys_are_hashed_only_in_small_shares(
+    spark, monkeypatch, no_broadcasts, per_task, method
+):
+    monkeypatch.setattr(joins, "_WANTED_KEYS_PER_TASK", per_task)
+    even, copies = [(n,) for n in range(0, 600, 2)], [(4,)] * 500
+    rows = frame(spark, [(n,) for n in range(600)] + copies + [(None,)], "key int")
+    found = joins.rows_with_keys(rows, frame(spark, even * 2 + [(None,)], "key int"))
+    assert method in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(rows_of(found)) == sorted(even + copies)
